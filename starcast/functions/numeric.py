@@ -3,12 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMALS = 9
-
 
 def rounded(value: Column | str) -> Column:
-    """Round away the last digits, which depend on the order in which Spark added things up."""
-    return F.round(value, DECIMALS)
+    """Round to 9 decimals, which drops the digits that depend on the order of a summation.
+
+    Halves go away from zero. Spark's own round does the same through decimal strings, which is
+    too slow to run on every rating.
+    """
+    size = F.abs(value)
+    return F.signum(value) * F.when(size < 1e6, F.floor(size * 1e9 + 0.5) / 1e9).otherwise(size) + 0.0
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -11,7 +11,8 @@ from starcast.operators.matrix import MatrixSummary, RatingMatrix
 from starcast.operators.neighbors import describe_neighbor, neighbor_lists, neighbor_rows
 from starcast.operators.ratings import PAIR, distinct_pairs
 from starcast.operators.similarity import COSINE
-from starcast.plans.joins import lookup, skew_join
+from starcast.plans.joins import find_in_sorted, lookup, skew_join
+from starcast.plans.tiles import pack
 from starcast.storage.models import load_model, save_model
 from starcast.storage.scratch import materialize
 
@@ -32,6 +33,7 @@ class NeighborModel:
     matrix: RatingMatrix
     lists: DataFrame
     k: int
+    is_stored: bool = False
 
     @classmethod
     def fit(
@@ -46,7 +48,7 @@ class NeighborModel:
 
     def materialized(self) -> "NeighborModel":
         """The same model with its lists computed once, for use in more than one plan."""
-        return NeighborModel(self.matrix, materialize(self.lists), self.k)
+        return self if self.is_stored else NeighborModel(self.matrix, materialize(self.lists), self.k, True)
 
     @property
     def neighbors(self) -> DataFrame:
@@ -56,30 +58,36 @@ class NeighborModel:
     def contributors(self, pairs: DataFrame) -> DataFrame:
         """For each distinct pair, the user's neighbors who rated the item.
 
-        Adds neighbor_id, place, similarity, neighbor_rating and deviation. An item with few raters
-        brings their ids along, so that only true matches become rows. For a popular item each of
-        the k neighbors is looked up instead. Either way a pair costs in the order of k.
+        Adds neighbor_id, place, similarity and deviation. An item with few raters brings them along
+        to be looked up in the user's list, so only true matches become rows. For a popular item
+        each of the k neighbors is looked up among its raters instead. Either way the cost of a pair
+        does not grow with the item's popularity.
         """
-        cells = self.matrix.cells
-        popular = self.matrix.items.filter(f"rater_count > {4 * self.k}")
-        raters = (
-            skew_join(cells, popular, "item_id", "left_anti")
-            .groupBy("item_id")
-            .agg(F.collect_list("user_id").alias("rater_ids"))
-            .unionByName(popular.select("item_id"), allowMissingColumns=True)
+        pairs = distinct_pairs(pairs)
+        ratings = self.matrix.cells.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
+        limit = self.matrix.limits.long_list
+        if self.matrix.summary.longest_column <= limit:
+            return self._raters_among_neighbors(pairs, ratings)
+
+        model = self.materialized()
+        popular = self.matrix.items.filter(f"rater_count > {limit}")
+        niche = model._raters_among_neighbors(pairs, skew_join(ratings, popular, "item_id", "left_anti"))
+        asked = skew_join(skew_join(pairs, popular, "item_id", "left_semi"), model.lists.hint("merge"), "user_id")
+        return niche.unionByName(skew_join(neighbor_rows(asked, "item_id"), ratings, ["neighbor_id", "item_id"]))
+
+    def _raters_among_neighbors(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+        indexed = "arrays_zip(neighbor_ids, sequence(0, array_size(neighbor_ids) - 1))"
+        lists = (
+            self.lists.filter("array_size(neighbor_ids) > 0")
+            .selectExpr("user_id", "zero_count", "similarities", f"sort_array({indexed}) AS by_id")
+            .selectExpr("* EXCEPT (by_id)", "by_id.neighbor_ids AS sorted_ids", "by_id.`1` AS indexes")
         )
-        asked = skew_join(distinct_pairs(pairs), raters, "item_id")
-        likely = "nvl2(rater_ids, array_intersect(neighbor_ids, rater_ids), neighbor_ids)"
-        candidates = (
-            skew_join(asked, self.lists.hint("merge"), "user_id")
-            .selectExpr("*", f"explode_outer({likely}) AS neighbor_id")
-            .selectExpr("*", "int(array_position(neighbor_ids, neighbor_id)) - 1 AS index")
-            .selectExpr(*PAIR, "neighbor_id", *describe_neighbor("index"))
+        raters = pack(ratings, ["item_id"], ["neighbor_id", "deviation"]).toDF("item_id", "raters", "deviations")
+        asked = skew_join(skew_join(pairs, raters, "item_id"), lists.hint("merge"), "user_id")
+        candidates = asked.selectExpr("*", "posexplode(raters) AS (rater, neighbor_id)")
+        return find_in_sorted(candidates, "sorted_ids", "neighbor_id", self.k).selectExpr(
+            *PAIR, "neighbor_id", *describe_neighbor("indexes[found_at]"), "deviations[rater] AS deviation"
         )
-        ratings = cells.selectExpr(
-            "user_id AS neighbor_id", "item_id", "rating AS neighbor_rating", "deviation"
-        )
-        return skew_join(candidates, ratings, ["neighbor_id", "item_id"])
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add item_dev and prediction to rows with a user_id and an item_id."""
@@ -107,18 +115,20 @@ class NeighborModel:
 
     def explain(self, pairs: DataFrame, count: int = 3) -> DataFrame:
         """The `count` contributors who weigh most for each distinct pair, with their weight_share."""
-        entry = "struct(-abs(similarity) AS lightness, neighbor_id, similarity, neighbor_rating)"
-        heaviest = self.contributors(pairs).groupBy(*PAIR).agg(
-            F.expr(f"slice(sort_array(collect_list({entry})), 1, {count}) AS heaviest"),
-            F.expr("sum(abs(similarity)) AS total"),
+        entry = "struct(-abs(similarity) AS lightness, neighbor_id, similarity)"
+        heaviest = (
+            self.contributors(pairs)
+            .groupBy(*PAIR)
+            .agg(
+                F.expr(f"slice(sort_array(collect_list({entry})), 1, {count}) AS heaviest"),
+                F.expr("sum(abs(similarity)) AS total"),
+            )
+            .selectExpr("*", "posexplode_outer(heaviest) AS (index, entry)")
+            .selectExpr(*PAIR, "index + 1 AS place", "entry.neighbor_id", "entry.similarity", "total")
         )
-        return heaviest.selectExpr("*", "posexplode(heaviest) AS (index, entry)").selectExpr(
-            *PAIR,
-            "index + 1 AS place",
-            "entry.neighbor_id",
-            "entry.similarity",
-            "entry.neighbor_rating",
-            "abs(entry.similarity) / total AS weight_share",
+        ratings = self.matrix.cells.selectExpr("user_id AS neighbor_id", "item_id", "rating AS neighbor_rating")
+        return lookup(heaviest, ratings, ["neighbor_id", "item_id"]).selectExpr(
+            "* EXCEPT (total)", "abs(similarity) / total AS weight_share"
         )
 
     def save(self, path: str) -> "NeighborModel":
@@ -135,4 +145,4 @@ class NeighborModel:
         settings, tables = load_model(spark, path, "neighbor")
         summary, scale = MatrixSummary(**settings["summary"]), RatingScale(**settings["scale"])
         matrix = RatingMatrix(tables["deviations"], summary, scale)
-        return cls(matrix, tables["neighbors"], settings["k"])
+        return cls(matrix, tables["neighbors"], settings["k"], is_stored=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import ratio, rounded
 from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.plans.joins import lookup, skew_join
+from starcast.plans.parallel import concurrently
 from starcast.plans.tiles import TileLimits
 from starcast.storage.scratch import materialize
 
@@ -20,6 +21,7 @@ class MatrixSummary:
     user_count: int
     longest_row: int
     global_avg: float | None
+    longest_column: int
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,10 @@ class RatingMatrix:
     ) -> "RatingMatrix":
         """Build the matrix of ratings that hold each user and item at most once."""
         cells = materialize(unit_deviations(ratings, scale))
-        summary = cells.selectExpr(
-            "count(*)", "count_if(is_first)", "ifnull(max(item_count), 0)", "avg(rating)"
-        ).first()
-        return cls(cells, MatrixSummary(*summary), scale, limits)
+        totals = cells.selectExpr("count(*)", "count_if(is_first)", "ifnull(max(item_count), 0)", "avg(rating)")
+        most_raters = cells.groupBy("item_id").count().selectExpr("ifnull(max(count), 0)")
+        by_user, by_item = concurrently(cells.sparkSession, totals.first, most_raters.first)
+        return cls(cells, MatrixSummary(*by_user, *by_item), scale, limits)
 
     @property
     def users(self) -> DataFrame:

@@ -18,6 +18,7 @@ from starcast.operators.similarity import (
     JACCARD,
     USER_PAIR,
     as_entries,
+    as_postings,
     compare_by_join,
     compare_in_tiles,
     overlaps,
@@ -65,7 +66,7 @@ def neighbor_lists(
     lists, parts = compare_in_tiles(
         replace(matrix, limits=replace(matrix.limits, products=math.inf)),
         as_entries(light, similarity),
-        as_entries(candidates, similarity),
+        as_postings(candidates, similarity),
         partial(tile_math.nearest_users, jaccard=similarity == JACCARD, k=k),
         _PARTIAL_LISTS,
         seekers.summary.rating_count,
@@ -115,10 +116,10 @@ def _merge(lists: DataFrame, parts: int, k: int) -> DataFrame:
     return lists
 
 
-def neighbor_rows(lists: DataFrame) -> DataFrame:
-    """Lists as rows of user_id, neighbor_id, place and similarity."""
+def neighbor_rows(lists: DataFrame, *more: str) -> DataFrame:
+    """Lists as rows of user_id, neighbor_id, place and similarity, with `more` of their columns."""
     return lists.selectExpr("*", "posexplode(neighbor_ids) AS (index, neighbor_id)").selectExpr(
-        "user_id", "neighbor_id", *describe_neighbor("index")
+        "user_id", "neighbor_id", *describe_neighbor("index"), *more
     )
 
 

@@ -28,13 +28,17 @@ def last_per_pair(ratings: DataFrame, order: Sequence[str]) -> DataFrame:
     Nulls are earliest and ties go to the highest rating. This is an aggregate and not a window,
     so a pair that is rated over and over shrinks before the shuffle.
     """
-    last = F.expr(f"max(struct({', '.join(order)}, rating)) AS last")
+    last = F.expr(f"max(struct({', '.join([*order, 'rating'])})) AS last")
     return ratings.groupBy(*PAIR).agg(last).select(*PAIR, "last.*")
 
 
 def current_ratings(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> DataFrame:
-    """Each user's latest valid rating of each item. A bad row never hides a good one."""
-    return last_per_pair(valid_ratings(ratings, scale), ["rated_at"])
+    """Each user's latest valid rating of each item. A bad row never hides a good one.
+
+    Latest means by rated_at or, for ratings that come from text files, by line_id.
+    """
+    order = [name for name in ("rated_at", "line_id") if name in ratings.columns]
+    return last_per_pair(valid_ratings(ratings, scale), order)
 
 
 def current_ratings_with_repeats(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> DataFrame:

@@ -5,7 +5,6 @@ rounded to 9 decimals. Jaccard is the number of items both rated over the number
 Uniform is 1 for any two known users.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -100,6 +99,12 @@ def as_entries(cells: DataFrame, similarity: str, *more: str) -> DataFrame:
     )
 
 
+def as_postings(cells: DataFrame, similarity: str, *more: str) -> DataFrame:
+    """`as_entries` without what the similarity does not need, since postings are copied often."""
+    entries = as_entries(cells, similarity, *more)
+    return entries if similarity == JACCARD else entries.drop("size")
+
+
 def split_by_length(matrix: RatingMatrix, cells: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The cells of users who fit into a tile, and of the others if the matrix has any."""
     limit = matrix.limits.row_entries
@@ -112,7 +117,7 @@ def compare_in_tiles(
     matrix: RatingMatrix,
     entries: DataFrame,
     postings: DataFrame,
-    reducer: Callable,
+    reducer: tile_math.Reducer,
     schema: str,
     entry_count: int | None = None,
 ) -> tuple[DataFrame, int]:

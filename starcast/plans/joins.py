@@ -28,3 +28,15 @@ def skew_join(
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Add the columns of a table that has one row per key; null where the key is unknown."""
     return skew_join(rows, table, keys, "left")
+
+
+def find_in_sorted(rows: DataFrame, array: str, value: str, max_length: int) -> DataFrame:
+    """The rows whose ascending array holds their value, with its index from 0 in found_at.
+
+    A binary search, unrolled into generated code, where array_position would scan. Rows are
+    dropped by exploding nothing, because a filter would be pushed down through all the steps.
+    """
+    search = rows.selectExpr("*", "0 AS _at")
+    for bit in reversed(range((max_length - 1).bit_length())):
+        search = search.withColumn("_at", F.expr(f"if(get({array}, _at + {2**bit}) <= {value}, _at + {2**bit}, _at)"))
+    return search.selectExpr(*rows.columns, f"explode(if(get({array}, _at) = {value}, array(_at), null)) AS found_at")

@@ -1,32 +1,33 @@
 """What a task computes on one tile of a sparse product. See `tiles` for how tiles are formed.
 
-A row has entries; an entry's key names a list of postings; a posting lies in a column. Every
-entry is multiplied with every posting of its list, and products add up in cells (row, column).
+A row has entries; an entry's key names a list of postings; a posting lies in a column. Each entry
+is multiplied with every posting of its list, and a row's products add up in one cell per column.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The last decimal kept in similarities and scores.
 STEP = 1e-9
 _TINY = 1e-100
-# Products per vectorized step; small enough to stay in the processor's cache.
-_BATCH = 60_000
-# Lists up to this length are cheaper to scan than to shortlist.
-LONG_LIST = 1_000
+_OUTPUT_BATCH = 100_000
 
-# (rows, the postings of their dominant list, the sign of their entries for it)
+# (rows that share a dominant list, its postings, the sign of the rows' entries for it)
 #   -> (postings in order of promise, how many of them each row has to visit)
 Shortlist = Callable[[np.ndarray, np.ndarray, float], tuple[np.ndarray, np.ndarray]]
+# Reducers yield tuples of equally long columns.
+Reducer = Callable[["Tile"], Iterator[tuple]]
 
 
 class Cells(NamedTuple):
-    """Cells ordered by row and column, and for each product its entry, posting and cell."""
+    """The columns that one row reaches, and the entry, posting and cell of each of its products."""
 
-    row: np.ndarray
+    row: int
     column: np.ndarray
     entry: np.ndarray
     posting: np.ndarray
@@ -34,185 +35,173 @@ class Cells(NamedTuple):
 
     def total(self, per_product: np.ndarray | None = None) -> np.ndarray:
         """Sum a value over each cell's products, or count them."""
-        return np.bincount(self.cell, per_product, len(self.row))
+        return np.bincount(self.cell, per_product, len(self.column))
 
 
 class Tile:
     """Rows and posting lists as flat arrays. Rows and columns are numbered in order of id."""
 
-    def __init__(self, rows: pa.ChunkedArray, lists: pa.ChunkedArray):
-        self.rows, self._entry_count = _unpack(rows, "id")
-        self.postings, lengths = _unpack(lists, "key")
+    def __init__(self, table: pa.Table, long_list: int):
+        self.rows, entry_counts = _unpack(table.filter(table["is_row"]), "row_", "id")
+        self.postings, lengths = _unpack(table.filter(pc.invert(table["is_row"])), "list_", "key")
         self.column_ids, self.column = np.unique(self.postings["id"], return_inverse=True)
-        self.entry_row = np.repeat(np.arange(len(self._entry_count)), self._entry_count)
-        self._first_entry = _starts(self._entry_count)
-
-        keys = self.postings["key"]
-        at = np.searchsorted(keys, self.rows["key"])
-        at[np.append(keys, 0)[at] != self.rows["key"]] = len(keys)
-        self._start, self._length = np.append(_starts(lengths), 0)[at], np.append(lengths, 0)[at]
-
-        by_length = np.lexsort((self._length, self.entry_row))
-        self.longest = by_length[self._first_entry + self._entry_count - 1]
-        self.work = np.bincount(self.entry_row, self._length).astype(np.int64)
-        self.other_work = self.work - self._length[self.longest]
+        self._cell_of = np.empty(len(self.column_ids), np.intp)
+        self._bounds = _bounds(entry_counts)
+
+        found = pc.index_in(self.rows["key"], pa.array(self.postings["key"]))
+        found = found.fill_null(len(lengths)).to_numpy()
+        self._start, self._length = _bounds(lengths)[found], np.append(lengths, 0)[found]
+
+        self.work = np.add.reduceat(self._length, self._bounds[:-1])
+        entry_row = np.repeat(np.arange(len(entry_counts)), entry_counts)
+        dominant = (self._length > long_list) & (3 * self._length > 2 * self.work[entry_row])
+        dominant = np.flatnonzero(dominant & (self.rows["value"] != 0))
+        self.dominant_entry = np.full(len(entry_counts), -1)
+        self.dominant_entry[entry_row[dominant]] = dominant
+
+    @cached_property
+    def column_size(self) -> np.ndarray:
+        """The `size` that each column's postings carry."""
+        size = np.empty(len(self.column_ids), np.int64)
+        size[self.column] = self.postings["size"]
+        return size
 
     def dot(self, cells: Cells) -> np.ndarray:
         """The cells' values in the matrix product."""
         return cells.total(self.rows["value"][cells.entry] * self.postings["value"][cells.posting])
 
-    def cells(
-        self, shortlist: Shortlist | None = None, rows: np.ndarray | None = None
-    ) -> Iterator[Cells]:
-        """The cells of the given rows, in batches of whole rows.
+    def cells(self, shortlist: Shortlist | None = None, rows: np.ndarray | None = None) -> Iterator[Cells]:
+        """The cells of each of the given rows that reaches any.
 
-        A list is dominant for a row if it is longer than all the row's other lists together: the
-        raters of a blockbuster, the ratings of a shared account. With a shortlist it is not
-        scanned. Its postings are looked up for the cells that the other lists reach, and of the
-        cells that it alone reaches only the shortlisted ones appear. Every cell is complete.
+        A long list is dominant for a row if it makes over two thirds of the row's work: the raters
+        of a blockbuster, the ratings of a shared account. With a shortlist it is not scanned. Its
+        postings are looked up for the cells that the other lists reach, and of the cells that it
+        alone reaches only the shortlisted ones appear. Every cell that appears is complete.
         """
-        rows = np.arange(len(self.work)) if rows is None else rows
-        entry = self.longest[rows]
-        sign = np.sign(self.rows["value"][entry])
-        dominant = self._length[entry] > np.maximum(2 * self.other_work[rows], LONG_LIST)
-        dominant &= (sign != 0) & (shortlist is not None)
-        plain = rows[~dominant]
-        for part in _batches(self.work[plain]):
-            yield self._multiply(plain[part])
-
+        rows = np.flatnonzero(self.work) if rows is None else rows[self.work[rows] > 0]
+        shortened = (self.dominant_entry[rows] >= 0) & (shortlist is not None)
+        for row in rows[~shortened]:
+            entry, posting = self._products(row)
+            column, cell = self._distinct(self.column[posting])
+            yield Cells(row, column, entry, posting, cell)
+
+        rows = rows[shortened]
+        group_of = 2 * self._start[self.dominant_entry[rows]] + (self.rows["value"][self.dominant_entry[rows]] > 0)
         posting_in = np.full(len(self.column_ids), -1)
-        group_of = 2 * self._start[entry] + (sign > 0)
-        for group in np.unique(group_of[dominant]):
-            members = rows[dominant & (group_of == group)]
-            postings = group // 2 + np.arange(self._length[self.longest[members[0]]])
-            ordered, reach = shortlist(members, postings, 1.0 if group % 2 else -1.0)
+        for group in np.unique(group_of):
+            members = rows[group_of == group]
+            postings = group // 2 + np.arange(self._length[self.dominant_entry[members[0]]])
+            ordered, reaches = shortlist(members, postings, 1.0 if group % 2 else -1.0)
             posting_in[self.column[postings]] = postings
-            for part in _batches(self.other_work[members] + reach):
-                extra = ordered[_ranges(0, reach[part])]
-                yield self._multiply(members[part], (extra, reach[part], posting_in))
+            for row, reach in zip(members, reaches):
+                yield self._shortened(row, ordered[:reach], posting_in)
             posting_in[self.column[postings]] = -1
 
-    def _multiply(self, rows: np.ndarray, shortlisted: tuple | None = None) -> Cells:
-        width = max(len(self.column_ids), 1)
-        entries = _ranges(self._first_entry[rows], self._entry_count[rows])
-        origin = np.arange(len(rows)) * width
-        lengths = self._length[entries]
-        if shortlisted:
-            lengths = np.where(entries == self.longest[self.entry_row[entries]], 0, lengths)
-        entry, posting = np.repeat(entries, lengths), _ranges(self._start[entries], lengths)
-        codes = np.repeat(np.repeat(origin, self._entry_count[rows]), lengths) + self.column[posting]
-        if not shortlisted:
-            codes, cell = _distinct(codes, len(rows) * width)
-            return Cells(rows[codes // width], codes % width, entry, posting, cell)
-
-        extra, reach, posting_in = shortlisted
-        codes = np.append(codes, np.repeat(origin, reach) + self.column[extra])
-        codes, cell = _distinct(codes, len(rows) * width)
-        row, column = rows[codes // width], codes % width
-        found = np.flatnonzero(posting_in[column] >= 0)
+    def _shortened(self, row: int, visited: np.ndarray, posting_in: np.ndarray) -> Cells:
+        dominant = self.dominant_entry[row]
+        entry, posting = self._products(row, without=dominant)
+        column, cell = self._distinct(self.column[np.concatenate([posting, visited])])
+        looked_up = posting_in[column]
+        found = np.flatnonzero(looked_up >= 0)
         return Cells(
             row,
             column,
-            np.append(entry, self.longest[row[found]]),
-            np.append(posting, posting_in[column[found]]),
-            np.append(cell[: len(posting)], found),
+            np.concatenate([entry, np.full(len(found), dominant)]),
+            np.concatenate([posting, looked_up[found]]),
+            np.concatenate([cell[: len(posting)], found]),
         )
 
+    def _products(self, row: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        entries = np.arange(self._bounds[row], self._bounds[row + 1])
+        entries = entries[entries != without]
+        lengths = self._length[entries]
+        shift = (self._start[entries] + lengths - lengths.cumsum()).repeat(lengths)
+        return entries.repeat(lengths), shift + np.arange(len(shift))
 
-def similar_pairs(tile: Tile, jaccard: bool) -> Iterator[dict]:
-    """Every pair of users with a nonzero similarity, the smaller id first."""
+    def _distinct(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like numpy.unique with the inverse, but unsorted and in linear time."""
+        index = np.arange(len(columns))
+        self._cell_of[columns] = index
+        distinct = columns.compress(self._cell_of[columns] == index)
+        self._cell_of[distinct] = index[: len(distinct)]
+        return distinct, self._cell_of[columns]
+
+
+def similar_pairs(tile: Tile, jaccard: bool) -> Iterator[tuple]:
+    """User, other user, common items, items in all and similarity, where that is not 0."""
     for cells in tile.cells():
-        similarity = _similarity(tile, cells, jaccard)
         user, other = tile.rows["id"][cells.row], tile.column_ids[cells.column]
-        keep = (user < other) & (similarity != 0)
-        common = cells.total()
-        yield {
-            "user_id": user[keep],
-            "other_user_id": other[keep],
-            "common_items": common[keep],
-            "union_items": (_sizes(tile, cells) - common)[keep],
-            "similarity": similarity[keep],
-        }
+        similarity = _similarity(tile, cells, jaccard)
+        keep = np.flatnonzero((user < other) & (similarity != 0))
+        common = cells.total()[keep]
+        either = tile.rows["size"][cells.row] + tile.column_size[cells.column[keep]] - common
+        yield np.full(len(keep), user), other[keep], common, either, similarity[keep]
 
 
-def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[dict]:
-    """Each user's k highest nonzero similarities, and how many are positive and nonzero.
+def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
+    """User, their k best nonzero neighbors, the similarities, and how many are positive and nonzero.
 
     The counts are exact whenever fewer than k are positive, which is when they matter.
     """
-    limit = np.full(len(tile.rows["id"]), k)
 
     def shortlist(rows, postings, sign):
         if jaccard:
             return _strongest(tile, rows, postings, 1 / tile.postings["size"][postings], k, 0.0)
-        slack = 2 * STEP / np.abs(tile.rows["value"][tile.longest[rows]])
+        slack = 2 * STEP / np.abs(tile.rows["value"][tile.dominant_entry[rows]])
         return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], k, slack)
 
     for cells in tile.cells(shortlist):
         similarity = _similarity(tile, cells, jaccard)
-        rows, row = _runs(cells.row)
-        positive = np.bincount(row[similarity > 0], minlength=len(rows))
-        nonzero = np.bincount(row[similarity != 0], minlength=len(rows))
-        has_room = positive + np.maximum(len(tile.column_ids) - 1 - nonzero, 0) < k
-        eligible = np.flatnonzero((similarity > 0) | ((similarity < 0) & has_room[row]))
-        best = eligible[_leading(cells.row[eligible], similarity[eligible], limit)]
-        bounds = np.searchsorted(row[best], np.arange(len(rows) + 1))
-        yield {
-            "user_id": tile.rows["id"][rows],
-            "neighbor_ids": pa.ListArray.from_arrays(bounds, tile.column_ids[cells.column[best]]),
-            "similarities": pa.ListArray.from_arrays(bounds, similarity[best]),
-            "positive_count": positive,
-            "nonzero_count": nonzero,
-        }
-
-
-def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[dict]:
-    """For each entry marked `asked`, its raters' deviations weighted by similarity."""
+        positive, nonzero = np.flatnonzero(similarity > 0), np.flatnonzero(similarity != 0)
+        known_zeros = max(len(tile.column_ids) - 1 - len(nonzero), 0)
+        best = _leading(positive if len(positive) + known_zeros >= k else nonzero, similarity, cells.column, k)
+        neighbors = tile.column_ids[cells.column[best]]
+        yield [tile.rows["id"][cells.row]], [neighbors], [similarity[best]], [len(positive)], [len(nonzero)]
+
+
+def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
+    """User, item, sum(s * deviation) and sum(|s|) over the raters of each entry marked `asked`."""
     for cells in tile.cells(lambda rows, postings, sign: (postings, np.zeros_like(rows))):
-        asked = tile.rows["asked"][cells.entry]
-        similarity = _similarity(tile, cells, jaccard)[cells.cell[asked]]
-        deviation = tile.postings["deviation"][cells.posting[asked]]
-        entries, entry = _runs(cells.entry[asked])
-        yield {
-            "user_id": tile.rows["id"][tile.entry_row[entries]],
-            "item_id": tile.rows["key"][entries],
-            "weighted_sum": np.bincount(entry, similarity * deviation).astype(float),
-            "weight_sum": np.bincount(entry, np.abs(similarity)).astype(float),
-        }
-
-
-def best_items(tile: Tile, low: float, high: float) -> Iterator[dict]:
-    """Each user's `top_n` best unrated items if all of them beat the user's mean.
-
-    Otherwise every scored item, since items that nobody scored then compete with them.
+        asked = np.flatnonzero(tile.rows["asked"][cells.entry])
+        entry, similarity = cells.entry[asked], _similarity(tile, cells, jaccard)[cells.cell[asked]]
+        starts = np.flatnonzero(np.diff(entry, prepend=-1))
+        yield (
+            np.full(len(starts), tile.rows["id"][cells.row]),
+            tile.rows["key"][entry[starts]],
+            np.add.reduceat(similarity * tile.postings["deviation"][cells.posting[asked]], starts),
+            np.add.reduceat(np.abs(similarity), starts),
+        )
+
+
+def best_items(tile: Tile, low: float, high: float) -> Iterator[tuple]:
+    """User, item, score, top_n and whether the user's list is filled with scores above their mean.
+
+    If it is, only the `top_n` best items. If not, all scored ones, since items that no neighbor
+    rated then compete with them.
     """
     mean, top_n = tile.rows["user_avg"], tile.rows["top_n"]
+    unscored = _rounded(mean)
 
     def shortlist(rows, postings, sign):
         slack = 2 * STEP / np.maximum(high - mean[rows], _TINY)
-        strength = sign * tile.postings["value"][postings]
-        return _strongest(tile, rows, postings, strength, top_n[rows], slack)
+        return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], top_n[rows], slack)
 
     for cells in tile.cells(shortlist):
-        row, column, _, score = _unrated_scores(tile, cells, low, high)
-        rows, run = _runs(row)
-        above = score > _rounded(mean[rows])[run]
-        filled = (np.bincount(run[above], minlength=len(rows)) >= top_n[rows])[run]
-        contenders = np.flatnonzero(above & filled)
-        best = contenders[_leading(row[contenders], score[contenders], top_n)]
-        keep = np.append(best, np.flatnonzero(~filled))
-        scored = _scored(tile, row[keep], column[keep], score[keep])
-        yield {**scored, "top_n": top_n[row[keep]], "filled": filled[keep]}
-
-
-def best_users(tile: Tile, low: float, high: float, size: int) -> Iterator[dict]:
-    """Each item's `size` best users among those predicted to rate it above their mean.
-
-    Users are taken in order of id, in groups that double, so a later user has to beat the item's
-    present cutoff outright and ever fewer cells stay in the race.
+        column, _, score = _unrated_scores(tile, cells, low, high)
+        above, wanted = np.flatnonzero(score > unscored[cells.row]), top_n[cells.row]
+        filled = len(above) >= wanted
+        keep = _leading(above, score, column, wanted) if filled else np.arange(len(score))
+        user, wanted, filled = (np.full(len(keep), value) for value in (tile.rows["id"][cells.row], wanted, filled))
+        yield user, tile.column_ids[column[keep]], score[keep], wanted, filled
+
+
+def best_users(tile: Tile, low: float, high: float, size: int) -> Iterator[tuple]:
+    """User, item and score of each item's `size` best users among those it should please.
+
+    Users are taken in order of id, in groups that grow fourfold, so a later user has to beat the
+    item's present cutoff outright and ever fewer cells stay in the race.
     """
     mean = tile.rows["user_avg"]
-    limit = np.full(len(tile.column_ids), size)
     cutoff = np.full(len(tile.column_ids), low - 1.0)
 
     def shortlist(rows, postings, sign):
@@ -223,116 +212,99 @@ def best_users(tile: Tile, low: float, high: float, size: int) -> Iterator[dict]
         order = np.argsort(least_mean)
         return postings[order], np.searchsorted(least_mean[order], mean[rows], "right")
 
-    kept = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    for rows in np.split(np.arange(len(mean)), 2 ** np.arange(6, len(mean).bit_length())):
-        found = [kept]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for rows in np.split(np.arange(len(mean)), 2 ** np.arange(6, len(mean).bit_length(), 2)):
         for cells in tile.cells(shortlist, rows):
-            row, column, deviation, score = _unrated_scores(tile, cells, low, high)
-            keep = (deviation >= STEP / 2) & (score > cutoff[column])
-            found.append((row[keep], column[keep], score[keep]))
+            column, deviation, score = _unrated_scores(tile, cells, low, high)
+            keep = np.flatnonzero((deviation >= STEP / 2) & (score > cutoff[column]))
+            found.append((np.full(len(keep), cells.row), column[keep], score[keep]))
         row, column, score = map(np.concatenate, zip(*found))
-        order = np.argsort(column * len(mean) + row)
-        best = order[_leading(column[order], score[order], limit)]
-        kept = row[best], column[best], score[best]
-        last = best[_places(column[best]) == size - 1]
+        order = np.lexsort((row, -score, column))
+        place = _places(column[order])
+        best, last = order[place < size], order[place == size - 1]
         cutoff[column[last]] = score[last]
-    yield _scored(tile, *kept)
+        found = [(row[best], column[best], score[best])]
+    yield tile.rows["id"][row[best]], tile.column_ids[column[best]], score[best]
+
+
+def record_batches(parts: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Gather a reducer's small outputs into Arrow batches of bounded size."""
+    pending, values = [], 0
+    for part in parts:
+        if len(part[0]):
+            pending.append(part)
+            values += max(len(column) * np.size(column[0]) for column in part)
+        if values >= _OUTPUT_BATCH:
+            yield pa.record_batch([_concatenate(column) for column in zip(*pending)], names)
+            pending, values = [], 0
+    if pending:
+        yield pa.record_batch([_concatenate(column) for column in zip(*pending)], names)
+
+
+def _concatenate(pieces: tuple) -> pa.Array:
+    if not isinstance(pieces[0][0], np.ndarray):
+        return pa.array(np.concatenate(pieces))
+    lists = [values for piece in pieces for values in piece]
+    return pa.ListArray.from_arrays(_bounds([len(values) for values in lists]), np.concatenate(lists))
 
 
 def _strongest(tile, rows, postings, strength, wanted, slack) -> tuple[np.ndarray, np.ndarray]:
     """A shortlist that holds each row's `wanted` best cells among those only this list reaches.
 
-    Such cells rank by `strength`, then id. The row's other lists can claim `other_work` columns,
-    so it visits that many more, and all that lie within `slack` and may round to a tie. If that
-    does not yield enough clearly positive cells, the row visits the whole list.
+    Such cells rank by `strength`, then id. Each product of the row's other lists can claim one
+    column, so the row visits that many more, and all that lie within `slack` and may round to a
+    tie. If that does not yield enough clearly positive cells, the row visits the whole list.
     """
-    depth = np.minimum(wanted + 1 + tile.other_work[rows], len(postings))
+    depth = np.minimum(wanted + 1 + tile.work[rows] - len(postings), len(postings))
     order = np.lexsort((tile.column[postings], -strength))
     surplus = _places(-strength[order]) >= depth.max()
     weakness = -strength[order[~surplus]]
     edge = weakness[depth - 1] + slack
     reach = np.where(edge < 0, np.searchsorted(weakness, edge, "right"), len(postings))
-    return postings[np.append(order[~surplus], order[surplus])], reach
-
-
-def _sizes(tile: Tile, cells: Cells) -> np.ndarray:
-    other = np.empty(len(cells.row), np.int64)
-    other[cells.cell] = tile.postings["size"][cells.posting]
-    return tile.rows["size"][cells.row] + other
+    return postings[np.concatenate([order[~surplus], order[surplus]])], reach
 
 
 def _similarity(tile: Tile, cells: Cells, jaccard: bool) -> np.ndarray:
-    dot = tile.dot(cells)
-    similarity = dot / (_sizes(tile, cells) - dot) if jaccard else _rounded(dot)
-    return np.where(tile.rows["id"][cells.row] == tile.column_ids[cells.column], 0.0, similarity)
+    dot = np.where(tile.column_ids[cells.column] == tile.rows["id"][cells.row], 0.0, tile.dot(cells))
+    return dot / (tile.rows["size"][cells.row] + tile.column_size[cells.column] - dot) if jaccard else _rounded(dot)
 
 
 def _unrated_scores(tile: Tile, cells: Cells, low: float, high: float) -> tuple[np.ndarray, ...]:
-    """Row, column, deviation and score of the cells not reached by a row's own entry, of value 0."""
+    """Column, deviation and score of the cells not reached by the row's own entry, of value 0."""
     similarity = tile.rows["value"][cells.entry]
     weight = cells.total(np.abs(similarity))
     weight[cells.cell[similarity == 0]] = 0
-    unrated = np.flatnonzero(weight)
-    row, deviation = cells.row[unrated], tile.dot(cells)[unrated] / weight[unrated]
-    mean = tile.rows["user_avg"][row]
-    score = _rounded(mean + deviation * np.where(deviation > 0, high - mean, mean - low))
-    return row, cells.column[unrated], deviation, score
-
-
-def _scored(tile: Tile, row: np.ndarray, column: np.ndarray, score: np.ndarray) -> dict:
-    return {"user_id": tile.rows["id"][row], "item_id": tile.column_ids[column], "score": score}
+    unrated = np.flatnonzero(weight > 0)
+    deviation = cells.total(similarity * tile.postings["value"][cells.posting])[unrated] / weight[unrated]
+    mean = tile.rows["user_avg"][cells.row]
+    shift = np.maximum(deviation, 0) * (high - mean) + np.minimum(deviation, 0) * (mean - low)
+    return cells.column[unrated], deviation, _rounded(mean + shift)
 
 
-def _leading(group: np.ndarray, value: np.ndarray, limit: np.ndarray) -> np.ndarray:
-    """Indexes of each group's `limit[group]` highest values, best first; ties keep their order."""
-    order = np.lexsort((-value, group))
-    return order[_places(group[order]) < limit[group[order]]]
+def _leading(among: np.ndarray, value: np.ndarray, column: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` of some indexes by descending value, then column."""
+    if len(among) > count:
+        values = value[among]
+        among = among.compress(values >= np.partition(values, -count)[-count])
+    return among[np.lexsort((column[among], -value[among]))[:count]]
 
 
-def _unpack(structs: pa.ChunkedArray, order: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    table = pa.Table.from_struct_array(structs.combine_chunks().drop_null()).sort_by(order)
-    arrays = {name: table[name].combine_chunks() for name in table.column_names}
+def _unpack(table: pa.Table, prefix: str, order: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    table = table.select([name for name in table.column_names if name.startswith(prefix)]).sort_by(prefix + order)
+    arrays = {name.removeprefix(prefix): table[name].combine_chunks() for name in table.column_names}
     lengths = arrays["value"].value_lengths().to_numpy().astype(np.int64)
-    flat = {name: a.flatten() if pa.types.is_list(a.type) else a for name, a in arrays.items()}
-    return {name: a.to_numpy(zero_copy_only=False) for name, a in flat.items()}, lengths
-
-
-def _distinct(codes: np.ndarray, space: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like numpy.unique with the inverse, but without sorting if the codes are dense."""
-    if space > 20 * len(codes):
-        return np.unique(codes, return_inverse=True)
-    seen = np.zeros(space, bool)
-    seen[codes] = True
-    distinct = np.flatnonzero(seen)
-    index = np.empty(space, np.intp)
-    index[distinct] = np.arange(len(distinct))
-    return distinct, index[codes]
+    flat = {name: array.flatten() if pa.types.is_list(array.type) else array for name, array in arrays.items()}
+    return {name: array.to_numpy(zero_copy_only=False) for name, array in flat.items()}, lengths
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
     return np.trunc(values * 1e9 + np.copysign(0.5, values)) / 1e9
 
 
-def _starts(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths) - lengths
-
-
-def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(starts - _starts(lengths), lengths) + np.arange(lengths.sum())
+def _bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)])
 
 
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a sorted array, and each element's index among them."""
-    first = np.ones(len(ordered), bool)
-    first[1:] = ordered[1:] != ordered[:-1]
-    return ordered[first], np.cumsum(first) - 1
-
-
-def _places(ordered: np.ndarray) -> np.ndarray:
+def _places(ascending: np.ndarray) -> np.ndarray:
     """Each element's index within its run of equal values."""
-    return _ranges(0, np.bincount(_runs(ordered)[1]))
-
-
-def _batches(work: np.ndarray) -> list[np.ndarray]:
-    cuts = np.flatnonzero(np.diff(_starts(work + 1) // _BATCH)) + 1
-    return np.split(np.arange(len(work)), cuts) if len(work) else []
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

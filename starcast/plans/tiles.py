@@ -12,36 +12,41 @@ would; because slices multiply until every tile fits, a hot key cannot overload
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.plans import tile_math
 from starcast.plans.joins import skew_join
 from starcast.plans.parallel import task_slots
+from starcast.storage.scratch import materialize
 
 # Ships with each task, so executors need only numpy and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(tile_math)
 
 _MIN_BLOCK_ENTRIES = 5_000
 _MAX_PARTITIONS = 200_000
+# Up to this many blocks, a right matrix that fits one tile is cheaper to copy than to route.
+_FEW_BLOCKS = 16
 
 
 @dataclass(frozen=True)
 class TileLimits:
     """Bounds on what one task holds and does. They never change a result.
 
-    The defaults keep a Python worker under about 1 GB.
+    The defaults keep a Python worker within about 1 GB.
     """
 
     row_entries: int = 200_000
-    block_entries: int = 1_000_000
+    block_entries: int = 4_000_000
     postings: int = 4_000_000
     products: float = 2e9
+    long_list: int = 1_000
 
 
 def pack(frame: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
@@ -53,7 +58,7 @@ def pack(frame: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
 def multiply(
     rows: DataFrame,
     postings: DataFrame,
-    reducer: Callable[[tile_math.Tile], Iterator[dict]],
+    reducer: tile_math.Reducer,
     schema: str,
     *,
     entry_count: int,
@@ -67,49 +72,69 @@ def multiply(
     Further columns of either side reach the reducer too. The counts are upper bounds on the
     entries of the two sides. A row's cells are spread over all slices, named in column `slice`.
     """
-    busy = min(task_slots(rows.sparkSession), math.ceil(entry_count / _MIN_BLOCK_ENTRIES))
-    blocks = max(1, busy, math.ceil(entry_count / limits.block_entries))
+    slots = task_slots(rows.sparkSession)
+    waves = math.ceil(entry_count / limits.block_entries / slots)
+    blocks = max(1, min(waves * slots, math.ceil(entry_count / min(_MIN_BLOCK_ENTRIES, limits.block_entries))))
     block = f"pmod(xxhash64(id, 'block'), {blocks})"
-    demand = rows.selectExpr(f"{block} AS block", "explode(key) AS key")
-    demand = demand.groupBy("block", "key").agg(F.expr("count(*) AS readers"))
 
-    slices = 1
-    if posting_count > limits.postings // 8:
+    if blocks <= _FEW_BLOCKS and posting_count <= limits.postings:
+        slices = 1
+        lists = _sliced_lists(postings, slices).selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    else:
+        rows = materialize(rows)
+        demand = materialize(rows.selectExpr(f"{block} AS block", "explode(key) AS key").groupBy("block", "key").count())
         slices = _slices_needed(demand, postings, limits)
-        postings = skew_join(postings, demand.select("key").distinct(), "key", "left_semi")
+        wanted = skew_join(postings, demand.select("key").distinct(), "key", "left_semi")
+        lists = skew_join(_sliced_lists(wanted, slices), demand.drop("count"), "key")
 
-    fields = [name for name in postings.columns if name != "key"]
-    sliced = postings.selectExpr("*", f"pmod(xxhash64(id, 'slice'), {slices}) AS slice")
-    lists = skew_join(pack(sliced, ["key", "slice"], fields), demand, "key").selectExpr(
-        f"block * {slices} + slice AS tile", f"struct(key, {', '.join(fields)}) AS list"
-    )
-    copies = rows.selectExpr(
-        f"explode(sequence({block} * {slices}, ({block} + 1) * {slices} - 1)) AS tile",
-        "struct(*) AS row",
-    )
+    lists = lists.selectExpr(f"block * {slices} + slice AS tile", "* EXCEPT (block, slice)")
+    copies = rows.selectExpr(f"explode(sequence({block} * {slices}, ({block} + 1) * {slices} - 1)) AS tile", "*")
+    names, long_list = StructType.fromDDL(schema).names, limits.long_list
 
     def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         index = pa.scalar(table["tile"][0].as_py() % slices, pa.int64())
-        for columns in reducer(tile_math.Tile(table["row"], table["list"])):
-            result = pa.RecordBatch.from_pydict(columns)
+        tile = tile_math.Tile(table, long_list)
+        del table
+        for result in tile_math.record_batches(reducer(tile), names):
             yield result.append_column("slice", pa.repeat(index, result.num_rows))
 
     partitions = min(blocks * slices, _MAX_PARTITIONS)
-    tiles = (
-        copies.unionByName(lists, allowMissingColumns=True)
-        .selectExpr("*", f"int(tile % {partitions}) AS task")
-        .repartitionById(partitions, "task")
-    )
+    tiles = _both_sides(copies, lists).selectExpr("*", f"int(tile % {partitions}) AS task")
+    tiles = tiles.repartitionById(partitions, "task")
     return tiles.groupBy("task", "tile").applyInArrow(reduce_tile, f"{schema}, slice bigint"), slices
 
 
+def _both_sides(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Rows and lists in one table, with their columns prefixed by row_ and list_.
+
+    A side pads the other's arrays with empty ones: Arrow's writer takes quadratic time over a run
+    of null arrays.
+    """
+    sides = {"row": rows, "list": lists}
+
+    def padded(own: str) -> DataFrame:
+        columns = ["tile", f"{own == 'row'} AS is_row"]
+        for side, frame in sides.items():
+            for name, kind in frame.dtypes[1:]:
+                padding = f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind})"
+                columns.append(f"{name if side == own else padding} AS {side}_{name}")
+        return sides[own].selectExpr(*columns)
+
+    return padded("row").union(padded("list"))
+
+
+def _sliced_lists(postings: DataFrame, slices: int) -> DataFrame:
+    sliced = postings.selectExpr("*", f"pmod(xxhash64(id, 'slice'), {slices}) AS slice")
+    return pack(sliced, ["key", "slice"], [name for name in postings.columns if name != "key"])
+
+
 def _slices_needed(demand: DataFrame, postings: DataFrame, limits: TileLimits) -> int:
     lengths = postings.groupBy("key").agg(F.expr("double(count(*)) AS length"))
     load = (
         skew_join(demand, lengths, "key")
         .groupBy("block")
-        .agg(F.expr("sum(length) AS postings"), F.expr("sum(length * readers) AS products"))
+        .agg(F.expr("sum(length) AS postings"), F.expr("sum(length * count) AS products"))
         .selectExpr("ifnull(max(postings), 1) AS postings", "ifnull(max(products), 1) AS products")
         .first()
     )

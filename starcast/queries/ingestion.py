@@ -57,7 +57,7 @@ def audit_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     def parsed(file_format: str) -> DataFrame:
-        lines = load_table(spark, data_dir, f"{file_format}_rating_lines")
+        lines = load_table(spark, data_dir, f"{file_format}_rating_lines", spread=True)
         return parse_rating_lines(lines.selectExpr(f"'{file_format}' AS file_format", "*"), SEPARATORS[file_format])
 
     return parsed("tsv").union(parsed("csv"))

@@ -147,16 +147,19 @@ def weighted_predictions(rows: str, weights: str) -> str:
 def swept_predictions(rows: str, sizes: str = SWEEP, similarity: str = "cosine") -> str:
     """The rows once per neighborhood size k, with covered and prediction."""
     return f"""
-    WITH asked AS (SELECT * FROM ({rows}), {sizes}),
-    shifts AS (
-        SELECT p.user_id, p.item_id, k, sum(s * d) / nullif(sum(abs(s)), 0) AS shift
-        FROM (SELECT DISTINCT user_id, item_id, k FROM asked) p
+    WITH asked AS ({rows}),
+    terms AS MATERIALIZED (
+        SELECT p.user_id, p.item_id, place, s, d
+        FROM (SELECT DISTINCT user_id, item_id FROM asked) p
         JOIN devs ON devs.item_id = p.item_id
-        JOIN ({nearest(943, similarity)}) ON u = p.user_id AND v = devs.user_id AND place <= k
-        GROUP BY ALL
+        JOIN ({nearest(943, similarity)}) ON u = p.user_id AND v = devs.user_id
+    ),
+    shifts AS (
+        SELECT user_id, item_id, k, sum(s * d) FILTER (place <= k) / nullif(sum(abs(s)) FILTER (place <= k), 0) AS shift
+        FROM terms, {sizes} GROUP BY user_id, item_id, k
     )
-    SELECT asked.*, shift IS NOT NULL AS covered, {prediction("shift")} AS prediction
-    FROM asked LEFT JOIN shifts USING (user_id, item_id, k) LEFT JOIN users USING (user_id)"""
+    SELECT sized.*, shift IS NOT NULL AS covered, {prediction("shift")} AS prediction
+    FROM (FROM asked, {sizes}) sized LEFT JOIN shifts USING (user_id, item_id, k) LEFT JOIN users USING (user_id)"""
 
 
 def unrated_scores(users: str = "SELECT user_id FROM users") -> str:

@@ -58,7 +58,7 @@ def normalize_half_star_ratings(
     spark: SparkSession, data_dir: str, scale: RatingScale = HALF_STARS, fixed_scale: RatingScale = WHOLE_STARS
 ) -> DataFrame:
     """Half-star deviations on their true scale, beside those on a scale that starts at 1."""
-    lines = load_table(spark, data_dir, "csv_rating_lines").filter("dataset = 'train'").drop("dataset")
+    lines = load_table(spark, data_dir, "csv_rating_lines", spread=True).filter("dataset = 'train'").drop("dataset")
     return normalize(screen(parse_rating_lines(lines, COMMA)), scale).withColumns(
         {"deviation": rounded("deviation"), "fixed_scale_deviation": rounded(fixed_scale.deviation())}
     )

@@ -5,6 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Iterations and batches repeat their plans, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Spark's defaults would run data that fits one machine in a task or two.
+_ONE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 # Stream state grows with the events seen, so it belongs on disk and not on the heap.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,22 +32,25 @@ def build_session(
     name: str = "starcast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on `master`, or on the one given to spark-submit."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        _set_if_unset(spark, _ONE_MACHINE_SETTINGS | partitions)
     return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+    unset = _set_if_unset(spark, settings)
     try:
         yield
     finally:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.storage.scratch import materialize
@@ -19,24 +19,16 @@ class InvalidInputError(ValueError):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `line`s of a file, folder or glob, with a `line_id` from 1 in file-name and line order.
+    """The `line`s of a file, folder or glob, with a `line_id` that rises in file-name and line order.
 
-    Spark reads the splits of a file in any order, so a line's number is its number within its
-    split plus the sizes of the earlier splits. The window below sees one row per split.
+    True line numbers would take a second pass over the files. The id is a struct instead: the
+    file, the byte at which the line's split starts, and its row among those that its task read.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        """struct(_metadata.file_path AS file, _metadata.file_block_start AS split,
+                  monotonically_increasing_id() % shiftleft(1L, 33) + 1 AS row) AS line_id""",
         "value AS line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS counter",
     )
-    so_far = F.sum("size").over(Window.orderBy("file", "split"))
-    shifts = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("size"), F.max("counter").alias("last"))
-        .select("file", "split", (so_far - F.col("last")).alias("shift"))
-    )
-    return lines.join(shifts, ["file", "split"]).selectExpr("counter + shift AS line_id", "line")
 
 
 def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -52,12 +44,6 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000)
     return lines.selectExpr("dataset", "value AS line")
 
 
-def with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
-    """Add parsed fields such that later filters use their values instead of parsing again."""
-    parsed = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return lines.select("*", F.inline(F.array(parsed)))
-
-
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The parsed values of the accepted lines."""
     return parsed.filter(f"status = '{ACCEPTED}'").drop("line", "status", "reason")
@@ -79,5 +65,5 @@ def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = Fals
     if quarantine:
         malformed = publish(malformed, quarantine)
     if strict and (example := malformed.orderBy("line_id").first()):
-        raise InvalidInputError(f"line {example.line_id}: {example.reason}: {example.line!r}")
+        raise InvalidInputError(f"{example.reason} in {example.line!r} at {example.line_id}")
     return accepted_lines(parsed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.text import as_integer, as_number, as_text, leading_fields
 from starcast.plans.joins import lookup
-from starcast.sources.lines import ACCEPTED, MALFORMED, SKIPPED, read_lines, screen, with_fields
+from starcast.sources.lines import ACCEPTED, MALFORMED, SKIPPED, read_lines, screen
 
 # The user id under which a sheet's ratings are filed unless another is given.
 SHEET_OWNER = 944
@@ -18,12 +18,13 @@ def parse_sheet_lines(lines: DataFrame, user_id: int = SHEET_OWNER) -> DataFrame
     usually the rest of a title with a comma in it, is malformed.
     """
     item, _, rating = leading_fields("line", ",", 3)
-    parsed = with_fields(
-        lines,
-        user_id=F.lit(user_id).cast("bigint"),
-        item_id=as_integer(item),
-        rating=as_number(rating),
-        filled=as_text(rating).isNotNull(),
+    parsed = lines.withColumns(
+        {
+            "user_id": F.lit(user_id).cast("bigint"),
+            "item_id": as_integer(item),
+            "rating": as_number(rating),
+            "filled": as_text(rating).isNotNull(),
+        }
     )
     return parsed.selectExpr(
         "* EXCEPT (filled)",
@@ -38,7 +39,7 @@ def sheet_titles(lines: DataFrame) -> DataFrame:
     """Each item_id with the title on its last line, up to the first comma; null if empty."""
     item, title = leading_fields("line", ",", 2)
     return (
-        with_fields(lines, item_id=as_integer(item), title=as_text(title))
+        lines.withColumns({"item_id": as_integer(item), "title": as_text(title)})
         .filter("item_id IS NOT NULL")
         .groupBy("item_id")
         .agg(F.max_by("title", "line_id").alias("title"))

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.plans.parallel import task_slots
+from starcast.storage.files import size_in_bytes
+
+_MEGABYTE = 2**20
+
 RATINGS = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
 RATING_LINES = "line_id bigint, dataset string, line string"
 RATING_EVENTS = (
@@ -30,6 +35,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema.
+
+    Spark gives a file of a few megabytes to a single task. Ahead of costly work per row, `spread`
+    deals such a table out to all cores; a larger one is left as it is.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    slots = task_slots(spark)
+    if spread and _MEGABYTE < size_in_bytes(spark, path) < slots * _MEGABYTE:
+        return table.repartition(slots)
+    return table

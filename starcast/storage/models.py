@@ -1,7 +1,7 @@
 """Models as a folder of tables and settings that is replaced all at once."""
 
 from functools import partial
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +11,13 @@ from starcast.storage import files
 from starcast.storage.tables import current_version, new_version
 
 
+class Model(Protocol):
+    """Anything fitted that can answer prediction requests."""
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add a prediction to each row with a user_id and an item_id."""
+
+
 def save_model(path: str, kind: str, settings: dict[str, Any], **tables: DataFrame) -> None:
     """Store a model. Until all of it is written, readers keep getting the previous one."""
     spark = next(iter(tables.values())).sparkSession
@@ -22,6 +29,11 @@ def save_model(path: str, kind: str, settings: dict[str, Any], **tables: DataFra
         files.write_json(spark, f"{folder}/model.json", manifest)
 
 
+def model_kind(spark: SparkSession, path: str) -> str:
+    """Which kind of model was last stored at `path`."""
+    return files.read_json(spark, f"{current_version(spark, path)}/model.json")["kind"]
+
+
 def load_model(
     spark: SparkSession, path: str, kind: str
 ) -> tuple[dict[str, Any], dict[str, DataFrame]]:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.events import rate_events
-from starcast.operators.knn import NeighborModel
 from starcast.plans.ranking import top_per_group
+from starcast.storage.models import Model
 from starcast.storage.tables import BatchTable
 from starcast.streaming.job import StreamJob
 
 
 class PredictionService(StreamJob):
-    """Prediction requests in; one answer per request_id from a stored neighbor model out."""
+    """Prediction requests in; one answer per request_id from a stored model out."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: NeighborModel):
+    def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
         self.model = model
         self.answers = BatchTable(

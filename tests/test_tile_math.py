@@ -1,0 +1,119 @@
+"""The tile reducers equal dense arithmetic, above all where a long list is shortlisted and values tie."""
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from starcast.plans import tile_math
+
+examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
+seeds = st.integers(0, 2**32)
+counts = st.sampled_from([1, 2, 5, 40, 500])
+
+# Values that tie exactly, tie only after rounding, and round to 0.
+VALUES = [1.0, 0.5, 0.5 + 1e-13, 0.5 - 2e-10, 0.25, 1e-10, -0.25, -0.5, -0.5 - 1e-13, -1.0]
+
+
+def tile_of(left: np.ndarray, right: np.ndarray, sizes: np.ndarray | None = None, **attributes) -> tile_math.Tile:
+    """The tile of two dense matrices in which NaN marks what is absent."""
+    records = []
+    for row, values in enumerate(left):
+        keys = np.flatnonzero(~np.isnan(values))
+        extra = {f"row_{name}": column[row].item() for name, column in attributes.items()}
+        if len(keys):
+            records.append({"is_row": True, "row_id": row, "row_key": keys, "row_value": values[keys], **extra})
+    for key, values in enumerate(right):
+        ids = np.flatnonzero(~np.isnan(values))[::-1]
+        extra = {} if sizes is None else {"list_size": sizes[ids]}
+        records.append({"is_row": False, "list_key": key, "list_id": ids, "list_value": values[ids], **extra})
+    names = {name for record in records for name in record}
+    return tile_math.Tile(pa.table({name: [record.get(name) for record in records] for name in names}), long_list=3)
+
+
+def sparse(chance: np.random.Generator, density: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    values = chance.choice(chance.choice(VALUES, chance.integers(1, 8)), shape)
+    return np.where(chance.random(shape) < density, values, np.nan)
+
+
+def hot_densities(chance: np.random.Generator, length: int) -> np.ndarray:
+    return np.where(np.arange(length) < chance.integers(1, 4), chance.choice([0.5, 1.0]), 0.03)
+
+
+def rounded(values: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.floor(np.abs(values) * 1e9 + 0.5) / 1e9
+
+
+def best(values: np.ndarray, allowed: np.ndarray, count: int) -> list[int]:
+    return sorted(np.flatnonzero(allowed).tolist(), key=lambda index: (-values[index], index))[:count]
+
+
+@examples
+@given(seeds, counts, st.booleans())
+def test_nearest_users(seed, k, jaccard):
+    chance = np.random.default_rng(seed)
+    weights = sparse(chance, hot_densities(chance, 25), (120, 25))
+    sizes = (~np.isnan(weights)).sum(axis=1)
+    if jaccard:
+        weights = weights / weights
+    dots = np.nan_to_num(weights) @ np.nan_to_num(weights).T
+    similarities = dots / np.maximum(sizes[:, None] + sizes - dots, 1) if jaccard else rounded(dots)
+
+    lists = tile_math.nearest_users(tile_of(weights, weights.T, sizes, size=sizes), jaccard, k)
+    for (user,), (neighbors,), (values,), (positive,), (nonzero,) in lists:
+        row = similarities[user]
+        expected = [other for other in best(row, np.arange(len(row)) != user, k) if row[other] != 0]
+        length = min(k, max(positive, k - (len(row) - 1 - nonzero)))
+        assert neighbors[:length].tolist() == expected
+        assert values[:length].tolist() == row[expected].tolist()
+
+
+def scoring_problem(seed: int) -> tuple[np.ndarray, ...]:
+    """Neighbor weights, deviations and means, with the dense deviations and scores they lead to."""
+    chance = np.random.default_rng(seed)
+    users, items = 150, 100
+    deviations = sparse(chance, hot_densities(chance, users)[:, None], (users, items))
+    weights = np.round(sparse(chance, hot_densities(chance, users) * 0.7, (users, users)), 2)
+    weights[weights == 0] = np.nan
+    np.fill_diagonal(weights, 0)
+    means = chance.choice([1.0, 2.0, 3.0, 3.0 + 1e-13, 5 - 1e-10, 5.0], users)
+    support = np.abs(np.nan_to_num(weights)) @ ~np.isnan(deviations)
+    scored = (support > 0) & np.isnan(deviations)
+    shifts = np.nan_to_num(weights) @ np.nan_to_num(deviations) / np.where(scored, support, np.nan)
+    scores = rounded(means[:, None] + shifts * np.where(shifts > 0, 5 - means[:, None], means[:, None] - 1))
+    return weights, deviations, means, shifts, scores
+
+
+@examples
+@given(seeds, counts)
+def test_best_items(seed, top_n):
+    weights, deviations, means, _, scores = scoring_problem(seed)
+    tile = tile_of(weights, deviations, user_avg=means, top_n=np.full(len(means), top_n))
+    found = {row for part in tile_math.best_items(tile, 1.0, 5.0) for row in zip(*part[:3])}
+    expected = set()
+    for user, row in enumerate(scores):
+        filled = (row > rounded(means[user])).sum() >= top_n
+        expected |= {(user, item, row[item]) for item in best(row, ~np.isnan(row), top_n if filled else len(row))}
+    assert found == expected
+
+
+@examples
+@given(seeds, counts)
+def test_best_users(seed, size):
+    weights, deviations, means, shifts, scores = scoring_problem(seed)
+    tile = tile_of(weights, deviations, user_avg=means)
+    found = {row for part in tile_math.best_users(tile, 1.0, 5.0, size) for row in zip(*part)}
+    pleased = rounded(shifts) > 0
+    assert found == {
+        (user, item, column[user]) for item, column in enumerate(scores.T) for user in best(column, pleased[:, item], size)
+    }
+
+
+def test_an_item_that_everyone_rated_is_not_scanned(monkeypatch):
+    users = 3_000
+    weights = np.random.default_rng(0).choice([-0.5, 0.25, 0.5], (users, 1))
+    tile, products = tile_of(weights, weights.T), []
+    dot = tile.dot
+    monkeypatch.setattr(tile, "dot", lambda cells: products.append(len(cells.cell)) or dot(cells))
+    assert sum(len(part[1][0]) for part in tile_math.nearest_users(tile, False, 10)) == 10 * users
+    assert sum(products) < 50 * users

@@ -10,11 +10,13 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import neighbor_lists, neighbor_rows
 from starcast.operators.similarity import PAIR_SCHEMA, USER_PAIR, overlaps
 from starcast.plans import tile_math
+from starcast.plans.joins import skew_join
 from starcast.plans.ranking import top_per_group
-from starcast.plans.tiles import multiply
+from starcast.plans.tiles import multiply, pack
 from starcast.storage.scratch import materialize
 
-MAX_RATERS = 300
+# Enough for an item's fans, or its critics, to fill a default neighborhood by themselves.
+MAX_RATERS = 2 * DEFAULT_K
 
 _BAND_WIDTH = 3
 # The low bits of a min-hash, which are given over to a fingerprint of the item it came from.
@@ -43,7 +45,7 @@ def approximate_model(
 
 
 def approximate_neighbors(
-    matrix: RatingMatrix, k: int = 10, max_raters: int = MAX_RATERS, oversampling: int = 2
+    matrix: RatingMatrix, k: int = 10, max_raters: int = 300, oversampling: int = 2
 ) -> DataFrame:
     """Nearly each user's k nearest users of positive cosine, with their exact similarity.
 
@@ -76,13 +78,14 @@ def overlapping_users(
         .agg(F.expr("bit_xor(xxhash64(item_id)) AS whole_set"), *hashes)
     )
     buckets = ", ".join(["whole_set", *map(_bucket, range(bands))])
-    users = materialize(sketches.selectExpr("id", f"array_compact(array({buckets})) AS key"))
-    users = users.withColumn("size", F.lit(bands + 1))
+    members = materialize(sketches.selectExpr("id", f"explode(array_compact(array({buckets}))) AS key"))
+    shared = members.groupBy("key").count().filter("count > 1")
+    members = materialize(skew_join(members, shared, "key", "left_semi")).selectExpr("*", "1D AS value", "1 AS size")
     entries = matrix.summary.user_count * (bands + 1)
     candidates, _ = multiply(
-        users.selectExpr("*", "array_repeat(1D, array_size(key)) AS value"),
-        users.selectExpr("id", "size", "explode(key) AS key", "1D AS value"),
-        partial(tile_math.similar_pairs, jaccard=True),
+        pack(members, ["id", "size"], ["key", "value"]),
+        members,
+        partial(tile_math.similar_pairs, jaccard=False),
         PAIR_SCHEMA,
         entry_count=entries,
         posting_count=entries,

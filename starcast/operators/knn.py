@@ -92,7 +92,7 @@ class NeighborModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add item_dev and prediction to rows with a user_id and an item_id."""
         deviations = self.contributors(pairs).groupBy(*PAIR).agg(F.expr(WEIGHTED_DEVIATION))
-        return self.matrix.to_predictions(lookup(pairs, deviations, PAIR))
+        return self.matrix.to_predictions(lookup(self.matrix.with_user_avg(pairs), deviations, PAIR))
 
     def sweep(self, pairs: DataFrame, ks: Sequence[int]) -> DataFrame:
         """Predict each row once per neighborhood size, all in one pass over the contributors.
@@ -108,8 +108,8 @@ class NeighborModel:
         )
         uncovered = ", ".join(f"struct({k} AS k, double(null) AS item_dev)" for k in ks)
         sizes = self.contributors(pairs).groupBy(*PAIR).agg(F.expr(f"array({per_size}) AS _sizes"))
-        rows = lookup(pairs, sizes, PAIR).selectExpr(
-            *pairs.columns, f"inline_outer(ifnull(_sizes, array({uncovered})))"
+        rows = lookup(self.matrix.with_user_avg(pairs), sizes, PAIR).selectExpr(
+            *pairs.columns, "user_avg", f"inline_outer(ifnull(_sizes, array({uncovered})))"
         )
         return self.matrix.to_predictions(rows.withColumn("covered", F.expr("item_dev IS NOT NULL")))
 

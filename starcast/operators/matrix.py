@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import ratio, rounded
@@ -65,17 +65,18 @@ class RatingMatrix:
             return self.cells
         return skew_join(self.cells, users.select("user_id").distinct(), "user_id", "left_semi")
 
+    def with_user_avg(self, rows: DataFrame) -> DataFrame:
+        """Add the user_avg of each row's user_id; null for unknown users."""
+        return lookup(rows, self.users.select("user_id", "user_avg"), "user_id")
+
     def to_predictions(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction for each row's user_id and item_dev, counting a null item_dev as 0.
+        """Turn each row's user_avg and item_dev into a prediction, counting a null item_dev as 0.
 
         Unknown users get the global mean.
         """
-        known = lookup(rows, self.users.select("user_id", "user_avg"), "user_id").withColumn(
-            "item_dev", F.expr("if(user_avg IS NULL, 0D, ifnull(item_dev, 0D))")
-        )
+        rows = rows.withColumn("item_dev", F.expr("if(user_avg IS NULL, 0D, ifnull(item_dev, 0D))"))
         fallback = F.lit(self.summary.global_avg).cast("double")
-        prediction = F.coalesce(self.scale.prediction(), fallback)
-        return known.withColumn("prediction", prediction).drop("user_avg")
+        return rows.withColumn("prediction", F.coalesce(self.scale.prediction(), fallback)).drop("user_avg")
 
 
 def unit_deviations(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> DataFrame:
@@ -108,18 +109,34 @@ def unit_deviations(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> Dat
 
 
 def lists_by_user(cells: DataFrame) -> DataFrame:
-    """One row per user with all their ratings and deviations, in order of item."""
-    entry = F.struct("item_id", "rating", rounded("deviation").alias("deviation"))
+    """One row per user with all their ratings and deviations, in order of item.
+
+    A row grows with its user; see `paged_lists` for rows of bounded size.
+    """
     return cells.groupBy("user_id").agg(
-        F.count("*").alias("item_count"),
-        F.first("user_avg").alias("user_avg"),
-        F.sort_array(F.collect_list(entry)).alias("ratings"),
+        F.count("*").alias("item_count"), F.first("user_avg").alias("user_avg"), _listed("item_id").alias("ratings")
     )
 
 
 def lists_by_item(cells: DataFrame) -> DataFrame:
-    """One row per item with all its raters' ratings and deviations, in order of user."""
-    entry = F.struct("user_id", "rating", rounded("deviation").alias("deviation"))
-    return cells.groupBy("item_id").agg(
-        F.count("*").alias("user_count"), F.sort_array(F.collect_list(entry)).alias("raters")
-    )
+    """One row per item with all its raters' ratings and deviations, in order of user.
+
+    A row grows with its item, and Spark's rows end at 2 GB or about 50 million raters; see
+    `paged_lists` for rows of bounded size.
+    """
+    return cells.groupBy("item_id").agg(F.count("*").alias("user_count"), _listed("user_id").alias("raters"))
+
+
+def paged_lists(cells: DataFrame, owner: str, page_size: int = 250) -> DataFrame:
+    """The lists of each 'user_id' or 'item_id', hashed into page_count pages of about `page_size`.
+
+    Every rating is on exactly one page, and no task or row holds a whole long list.
+    """
+    member = {"user_id": "item_id", "item_id": "user_id"}[owner]
+    page_counts = cells.groupBy(owner).agg(F.expr(f"ceil(count(*) / {page_size}) AS page_count"))
+    page = F.expr(f"1 + pmod(xxhash64({member}), page_count) AS page")
+    return lookup(cells, page_counts, owner).groupBy(owner, page, "page_count").agg(_listed(member).alias("ratings"))
+
+
+def _listed(member: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(member, "rating", rounded("deviation").alias("deviation"))))

@@ -1,6 +1,7 @@
 """Ratings as deviations from their users' means."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import stable_mean
 from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.plans.joins import lookup
+from starcast.plans.parallel import concurrently
+from starcast.storage.scratch import materialize
 from starcast.storage.tables import current_version, new_version
 
 
@@ -32,15 +35,18 @@ def normalize(
 def save_normalized(normalized: DataFrame, path: str) -> DataFrame:
     """Store the rows twice, sorted by user and by item, and return them as stored.
 
-    Parquet statistics then let a lookup skip all row groups but its own. Sorting on both ids
-    spreads a very active user or a very popular item over several files.
+    Parquet statistics then let a lookup skip all row groups but its own. A row number breaks the
+    ties of the sort, which spreads a very active user or a very popular item over many files.
     """
-    spark = normalized.sparkSession
+    spark, rows = normalized.sparkSession, materialize(normalized)
+
+    def write(folder: str, entity: str) -> None:
+        ordered = rows.withColumn("_row", F.monotonically_increasing_id()).orderBy(f"{entity}_id", "_row")
+        ordered.drop("_row").write.parquet(f"{folder}/by_{entity}")
+
     with new_version(spark, path) as folder:
-        normalized.orderBy("user_id", "item_id").write.parquet(f"{folder}/by_user")
-        stored = spark.read.schema(normalized.schema).parquet(f"{folder}/by_user")
-        stored.orderBy("item_id", "user_id").write.parquet(f"{folder}/by_item")
-    return stored
+        concurrently(spark, partial(write, folder, "user"), partial(write, folder, "item"))
+    return spark.read.schema(normalized.schema).parquet(f"{folder}/by_user")
 
 
 def normalized_by_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:

@@ -64,8 +64,8 @@ def distinct_pairs(rows: DataFrame) -> DataFrame:
 
 def one_pair(spark: SparkSession, user_id: int | None, item_id: int | None) -> DataFrame:
     """A single user and item, to ask a predictor about."""
-    ids = (F.lit(value).cast("bigint") for value in (user_id, item_id))
-    return spark.range(0, 1, 1, 1).select(*ids).toDF(*PAIR)
+    ids = {"user": user_id, "item": item_id}
+    return spark.sql("SELECT * FROM VALUES (bigint(:user), bigint(:item)) AS pair(user_id, item_id)", ids)
 
 
 def augment(train: DataFrame, personal: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ is multiplied with every posting of its list, and a row's products add up in one
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -54,8 +54,7 @@ class Tile:
 
         self.work = np.add.reduceat(self._length, self._bounds[:-1])
         entry_row = np.repeat(np.arange(len(entry_counts)), entry_counts)
-        dominant = (self._length > long_list) & (3 * self._length > 2 * self.work[entry_row])
-        dominant = np.flatnonzero(dominant & (self.rows["value"] != 0))
+        dominant = np.flatnonzero((self._length > long_list) & (3 * self._length > 2 * self.work[entry_row]))
         self.dominant_entry = np.full(len(entry_counts), -1)
         self.dominant_entry[entry_row[dominant]] = dominant
 
@@ -66,6 +65,10 @@ class Tile:
         size[self.column] = self.postings["size"]
         return size
 
+    def list_of(self, entry: int) -> range:
+        """The postings that an entry is multiplied with."""
+        return range(self._start[entry], self._start[entry] + self._length[entry])
+
     def dot(self, cells: Cells) -> np.ndarray:
         """The cells' values in the matrix product."""
         return cells.total(self.rows["value"][cells.entry] * self.postings["value"][cells.posting])
@@ -86,12 +89,13 @@ class Tile:
             yield Cells(row, column, entry, posting, cell)
 
         rows = rows[shortened]
-        group_of = 2 * self._start[self.dominant_entry[rows]] + (self.rows["value"][self.dominant_entry[rows]] > 0)
+        group_of = 3 * self._start[self.dominant_entry[rows]] + np.sign(self.rows["value"][self.dominant_entry[rows]])
         posting_in = np.full(len(self.column_ids), -1)
         for group in np.unique(group_of):
             members = rows[group_of == group]
-            postings = group // 2 + np.arange(self._length[self.dominant_entry[members[0]]])
-            ordered, reaches = shortlist(members, postings, 1.0 if group % 2 else -1.0)
+            entry = self.dominant_entry[members[0]]
+            postings, sign = np.array(self.list_of(entry)), np.sign(self.rows["value"][entry])
+            ordered, reaches = (shortlist if sign else _nothing)(members, postings, sign)
             posting_in[self.column[postings]] = postings
             for row, reach in zip(members, reaches):
                 yield self._shortened(row, ordered[:reach], posting_in)
@@ -160,17 +164,40 @@ def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
 
 
 def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
-    """User, item, sum(s * deviation) and sum(|s|) over the raters of each entry marked `asked`."""
-    for cells in tile.cells(lambda rows, postings, sign: (postings, np.zeros_like(rows))):
+    """User, item, and parts of sum(s * deviation) and sum(|s|) over the raters of each `asked` entry.
+
+    Raters who share nothing with the user but a dominant item are not visited one by one. Their
+    similarity depends only on their weight for it, or on their size, so they are summed by level.
+    """
+    deviation = tile.postings["deviation"]
+
+    @lru_cache(maxsize=1)
+    def levels_of(postings: range) -> tuple[np.ndarray, ...]:
+        at = np.array(postings)
+        levels, level = np.unique(tile.postings["size" if jaccard else "value"][at], return_inverse=True)
+        level_in, deviation_in = np.full(len(tile.column_ids), len(levels)), np.zeros(len(tile.column_ids))
+        level_in[tile.column[at]], deviation_in[tile.column[at]] = level, deviation[at]
+        return levels, np.bincount(level), np.bincount(level, deviation[at]), level_in, deviation_in
+
+    for cells in tile.cells(_nothing):
+        user, dominant = tile.rows["id"][cells.row], tile.dominant_entry[cells.row]
         asked = np.flatnonzero(tile.rows["asked"][cells.entry])
         entry, similarity = cells.entry[asked], _similarity(tile, cells, jaccard)[cells.cell[asked]]
         starts = np.flatnonzero(np.diff(entry, prepend=-1))
         yield (
-            np.full(len(starts), tile.rows["id"][cells.row]),
+            np.full(len(starts), user),
             tile.rows["key"][entry[starts]],
-            np.add.reduceat(similarity * tile.postings["deviation"][cells.posting[asked]], starts),
+            np.add.reduceat(similarity * deviation[cells.posting[asked]], starts),
             np.add.reduceat(np.abs(similarity), starts),
         )
+        if dominant >= 0 and tile.rows["asked"][dominant] and (value := tile.rows["value"][dominant]):
+            levels, counts, sums, level_in, deviation_in = levels_of(tile.list_of(dominant))
+            own = np.arange(tile.column_ids.searchsorted(user), tile.column_ids.searchsorted(user, "right"))
+            seen = np.concatenate([cells.column[tile.column_ids[cells.column] != user], own])
+            counts = counts - np.bincount(level_in[seen], None, len(levels) + 1)[:-1]
+            sums = sums - np.bincount(level_in[seen], deviation_in[seen], len(levels) + 1)[:-1]
+            similarity = 1 / (tile.rows["size"][cells.row] + levels - 1) if jaccard else _rounded(value * levels)
+            yield [user], [tile.rows["key"][dominant]], [(similarity * sums).sum()], [(abs(similarity) * counts).sum()]
 
 
 def best_items(tile: Tile, low: float, high: float) -> Iterator[tuple]:
@@ -248,6 +275,10 @@ def _concatenate(pieces: tuple) -> pa.Array:
     return pa.ListArray.from_arrays(_bounds([len(values) for values in lists]), np.concatenate(lists))
 
 
+def _nothing(rows: np.ndarray, postings: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
+    return postings, np.zeros_like(rows)
+
+
 def _strongest(tile, rows, postings, strength, wanted, slack) -> tuple[np.ndarray, np.ndarray]:
     """A shortlist that holds each row's `wanted` best cells among those only this list reaches.
 

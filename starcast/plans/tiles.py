@@ -33,6 +33,10 @@ _MIN_BLOCK_ENTRIES = 5_000
 _MAX_PARTITIONS = 200_000
 # Up to this many blocks, a right matrix that fits one tile is cheaper to copy than to route.
 _FEW_BLOCKS = 16
+# What one more copy of a row's entry costs, counted in copies of a posting.
+_ROW_COPY_COST = 10
+# How much larger than the average block the busiest one is expected to be.
+_HEADROOM = 1.25
 
 
 @dataclass(frozen=True)
@@ -75,18 +79,15 @@ def multiply(
     slots = task_slots(rows.sparkSession)
     waves = math.ceil(entry_count / limits.block_entries / slots)
     blocks = max(1, min(waves * slots, math.ceil(entry_count / min(_MIN_BLOCK_ENTRIES, limits.block_entries))))
-    block = f"pmod(xxhash64(id, 'block'), {blocks})"
 
     if blocks <= _FEW_BLOCKS and posting_count <= limits.postings:
         slices = 1
         lists = _sliced_lists(postings, slices).selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
     else:
         rows = materialize(rows)
-        demand = materialize(rows.selectExpr(f"{block} AS block", "explode(key) AS key").groupBy("block", "key").count())
-        slices = _slices_needed(demand, postings, limits)
-        wanted = skew_join(postings, demand.select("key").distinct(), "key", "left_semi")
-        lists = skew_join(_sliced_lists(wanted, slices), demand.drop("count"), "key")
+        lists, blocks, slices = _routed_lists(rows, postings, blocks, limits)
 
+    block = _block_of(blocks)
     lists = lists.selectExpr(f"block * {slices} + slice AS tile", "* EXCEPT (block, slice)")
     copies = rows.selectExpr(f"explode(sequence({block} * {slices}, ({block} + 1) * {slices} - 1)) AS tile", "*")
     names, long_list = StructType.fromDDL(schema).names, limits.long_list
@@ -129,13 +130,44 @@ def _sliced_lists(postings: DataFrame, slices: int) -> DataFrame:
     return pack(sliced, ["key", "slice"], [name for name in postings.columns if name != "key"])
 
 
-def _slices_needed(demand: DataFrame, postings: DataFrame, limits: TileLimits) -> int:
+def _block_of(blocks: int) -> str:
+    return f"pmod(xxhash64(id, 'block'), {blocks})"
+
+
+def _routed_lists(
+    rows: DataFrame, postings: DataFrame, least_blocks: int, limits: TileLimits
+) -> tuple[DataFrame, int, int]:
+    """Each list once for every block that asks for it, with the numbers of blocks and slices."""
+    readers = rows.selectExpr("explode(key) AS key").groupBy("key").agg(F.expr("count(*) AS readers"))
     lengths = postings.groupBy("key").agg(F.expr("double(count(*)) AS length"))
-    load = (
-        skew_join(demand, lengths, "key")
+    keys = materialize(readers.join(lengths, "key"))
+    blocks = _cheapest_block_count(keys, least_blocks, limits)
+
+    demand = rows.selectExpr(f"{_block_of(blocks)} AS block", "explode(key) AS key")
+    demand = materialize(demand.groupBy("block", "key").count())
+    busiest = (
+        skew_join(demand, keys, "key")
         .groupBy("block")
         .agg(F.expr("sum(length) AS postings"), F.expr("sum(length * count) AS products"))
         .selectExpr("ifnull(max(postings), 1) AS postings", "ifnull(max(products), 1) AS products")
         .first()
     )
-    return math.ceil(max(load.postings / limits.postings, load.products / limits.products))
+    slices = math.ceil(max(busiest.postings / limits.postings, busiest.products / limits.products))
+    lists = _sliced_lists(skew_join(postings, keys, "key", "left_semi"), slices)
+    return skew_join(lists.hint("merge"), demand.drop("count"), "key"), blocks, slices
+
+
+def _cheapest_block_count(keys: DataFrame, least_blocks: int, limits: TileLimits) -> int:
+    """The number of blocks that moves least data.
+
+    Dense data favors few blocks, which share their lists. Sparse data favors many, whose lists fit
+    a single slice, so that rows need not be copied.
+    """
+    options = [least_blocks * 2**doubling for doubling in range(10)]
+    per_block = (f"ifnull(sum(length * (1 - pow(1 - 1 / {blocks}, readers))), 0)" for blocks in options)
+    entries, *volumes = keys.selectExpr("ifnull(sum(readers), 0)", *per_block).first()
+    costs = [
+        blocks * volume + _ROW_COPY_COST * entries * math.ceil(_HEADROOM * volume / limits.postings)
+        for blocks, volume in zip(options, volumes)
+    ]
+    return options[costs.index(min(costs))]

@@ -78,3 +78,13 @@ def ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie with all its raters, their ratings and deviations."""
     return matrix.lists_by_item(normalize(current_ratings(inputs.history(spark, data_dir))))
+
+
+def rating_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ratings and deviations in pages, for accounts too large for one row."""
+    return matrix.paged_lists(inputs.matrix(spark, data_dir).cells, "user_id")
+
+
+def rating_pages_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's raters, ratings and deviations in pages, for hits too large for one row."""
+    return matrix.paged_lists(inputs.matrix(spark, data_dir).cells, "item_id")

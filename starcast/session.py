@@ -13,14 +13,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's defaults would run data that fits one machine in a task or two.
-_ONE_MACHINE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
 # Stream state grows with the events seen, so it belongs on disk and not on the heap.
-STATE_STORE_SETTINGS = {
+_STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,12 +28,26 @@ def build_session(
     """A session on `master`, or on the one given to spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.sparkContext.master.startswith("local"):
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        _set_if_unset(spark, _ONE_MACHINE_SETTINGS | partitions)
+    _set_if_unset(spark, _machine_settings(spark))
     return spark
 
 
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream should start with, unless the session says otherwise."""
+    return _STATE_STORE_SETTINGS | _machine_settings(spark)
+
+
+def _machine_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, as many partitions as cores: Spark's defaults give 200, or just one or two."""
+    if not spark.sparkContext.master.startswith("local"):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+
+
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -125,7 +125,8 @@ def _history(chance: random.Random) -> list[tuple]:
 def _lines(chance: random.Random, separator: str, stars: list) -> list[tuple]:
     lines = []
     for dataset, count in (("train", 700), ("test", 150)):
-        texts = ["{}|{}|{}|1700000000".format(*_pair(chance, dataset == "train"), chance.choice(stars)) for _ in range(count)]
+        pairs = (_pair(chance, known=dataset == "train") for _ in range(count))
+        texts = [f"{user}|{item}|{chance.choice(stars)}|1700000000" for user, item in pairs]
         lines += [(dataset, text.replace("|", separator)) for text in texts + _ODD_LINES]
     return [(number, *line) for number, line in enumerate(lines)]
 

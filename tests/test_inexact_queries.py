@@ -175,3 +175,11 @@ def test_segments_are_balanced_and_alike_within(result, table, value):
     pairs = "everyone JOIN result a ON a.user_id = u JOIN result b ON b.user_id = v"
     within = value(f"{MODEL} SELECT avg(cosine) FROM {pairs} WHERE a.cluster_id = b.cluster_id")
     assert within >= 2 * abs(value(f"{MODEL} SELECT avg(cosine) FROM everyone"))
+
+
+@pytest.mark.parametrize(("name", "folder"), [("rating_pages_by_user", "medium"), ("rating_pages_by_item", "medium")])
+def test_pages_are_short_and_hold_every_rating_once(name, table, value):
+    unpacked = f"SELECT {name.removeprefix('rating_pages_by_')}_id, unnest(ratings, recursive := true) FROM result"
+    expected = table(f"{MODEL} SELECT user_id, item_id, rating, round(d, 9) AS deviation FROM devs")
+    assert_rows(table(unpacked).select(expected.column_names), expected)
+    assert value("SELECT max(page_count) > 1 AND max(len(ratings)) < 300 AND bool_and(page <= page_count) FROM result")

@@ -7,13 +7,13 @@ shortlists, popular items, and joins for users who rated too much for a tile.
 import pytest
 
 from starcast.functions.numeric import rounded
-from starcast.operators import recommend
 from starcast.operators.approximate import overlapping_users
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import full_neighborhoods
 from starcast.operators.personalized import predict_personalized
 from starcast.operators.ratings import current_ratings
+from starcast.operators.recommend import audiences, recommend
 from starcast.operators.similarity import all_similarities, as_entries, compare_in_tiles
 from starcast.plans.tiles import TileLimits
 from starcast.queries import inputs, neighbors_sql, predictions_sql, recommendations_sql
@@ -28,8 +28,8 @@ CASES = {
     "cosine": (lambda *data: predict_personalized(*data, "cosine"), predictions_sql.PREDICT_COSINE),
     "jaccard": (lambda *data: predict_personalized(*data, "jaccard"), predictions_sql.PREDICT_JACCARD),
     "knn": (lambda matrix, pairs: NeighborModel.fit(matrix).predict(pairs), predictions_sql.PREDICT_KNN),
-    "lists": (lambda matrix, _: recommend.recommend(NeighborModel.fit(matrix)), recommendations_sql.RECOMMEND_ALL_USERS),
-    "audiences": (lambda matrix, _: recommend.audiences(NeighborModel.fit(matrix)), recommendations_sql.ITEM_AUDIENCES),
+    "lists": (lambda matrix, _: recommend(NeighborModel.fit(matrix)), recommendations_sql.RECOMMEND_ALL_USERS),
+    "audiences": (lambda matrix, _: audiences(NeighborModel.fit(matrix)), recommendations_sql.ITEM_AUDIENCES),
 }
 
 

@@ -66,9 +66,10 @@ def test_equal_ratings_have_no_weight_despite_float_error(spark):
 
 
 def test_normalized_rows_can_be_fetched_by_user_and_by_item(spark, ratings, tmp_path):
-    normalize.save_normalized(normalize.normalize(ratings), str(tmp_path))
-    assert_rows(normalize.normalized_by_user(spark, str(tmp_path), 4), [(4, 15, 4.0, 3.0, 0.5), (4, 16, 2.0, 3.0, -0.5)])
-    assert_rows(normalize.normalized_by_item(spark, str(tmp_path), 12), [(2, 12, 5.0, 3.0, 1.0), (5, 12, 4.0, 4.0, 0.0)])
+    path = str(tmp_path)
+    normalize.save_normalized(normalize.normalize(ratings), path)
+    assert_rows(normalize.normalized_by_user(spark, path, 4), [(4, 15, 4.0, 3.0, 0.5), (4, 16, 2.0, 3.0, -0.5)])
+    assert_rows(normalize.normalized_by_item(spark, path, 12), [(2, 12, 5.0, 3.0, 1.0), (5, 12, 4.0, 4.0, 0.0)])
 
 
 def test_stored_baseline_falls_back_and_answers_alike_singly_and_in_bulk(spark, ratings, tmp_path):
@@ -113,12 +114,11 @@ def test_no_ratings_give_null_errors_and_no_lists(spark):
 def test_baseline_lists_break_ties_on_the_rounded_score(spark):
     items = spark.range(60).selectExpr("id AS item_id", "(id % 3 - 1) / 2 + id * 1e-12 * (id % 5) AS item_dev")
     means = [1.0, 1 + 1e-7, 3.0, 5 - 1e-7, 5 - 1e-10, 5.0]
-    users = frame(spark, [(user, 2, mean) for user, mean in enumerate(means)], "user_id long, rating_count long, user_avg double")
+    users = frame(spark, enumerate(means), "user_id bigint, user_avg double").withColumn("rating_count", F.lit(2))
     rated = users.selectExpr("user_id", "explode(array(2L, 59L)) AS item_id")
     model = BaselineModel(spark.sql("SELECT 3D AS global_avg"), users, items)
-    unrated = users.crossJoin(items).select(*PAIR).exceptAll(rated)
-    expected = best_scored(users.join(unrated, "user_id").join(items, "item_id").withColumn("score", model.scale.prediction()), 4)
-    assert_rows(recommend_by_baseline(model, rated, 4), expected)
+    scored = users.crossJoin(items).filter("item_id NOT IN (2, 59)").withColumn("score", model.scale.prediction())
+    assert_rows(recommend_by_baseline(model, rated, 4), best_scored(scored, 4))
 
 
 @pytest.mark.parametrize("limits", [TileLimits(), TileLimits(block_entries=30, postings=300)])

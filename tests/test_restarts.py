@@ -125,7 +125,9 @@ def test_live_baseline_drops_the_emptied_and_finishes_a_stopped_batch(spark, tmp
 def test_small_batches_keep_the_neighbor_index_equal_to_a_rebuild(spark, tmp_path, users, items, k):
     chance = random.Random(users)
     history = [
-        (user, item, float(chance.randint(1, 5)), day(2)) for user in range(users) for item in chance.sample(range(items), 4)
+        (user, item, float(chance.randint(1, 5)), day(2))
+        for user in range(users)
+        for item in chance.sample(range(items), 4)
     ]
     index = NeighborIndex(spark, str(tmp_path), k)
     index.start_with(frame(spark, history, RATINGS))

@@ -80,7 +80,9 @@ def test_sheet_gives_ratings_titles_and_a_quarantine(spark, tmp_path):
     assert_rows(read_titles(spark, str(path)), [(1, "New  Name"), (2, '"Ferry'), (3, None), (4, "Unrated")])
 
 
-@pytest.mark.parametrize(("last_line", "expected_count", "passes"), [("1,2,9", 2, True), ("1,2,9", 3, False), ("1", 1, False)])
+@pytest.mark.parametrize(
+    ("last_line", "expected_count", "passes"), [("1,2,9", 2, True), ("1,2,9", 3, False), ("1", 1, False)]
+)
 def test_strict_check_needs_clean_lines_and_the_expected_count(spark, last_line, expected_count, passes):
     rows = [("csv", "train", "1,2,3"), ("csv", "test", last_line)]
     parsed = parse_rating_lines(frame(spark, rows, "file_format string, dataset string, line string"), ",")

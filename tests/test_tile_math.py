@@ -15,18 +15,20 @@ counts = st.sampled_from([1, 2, 5, 40, 500])
 VALUES = [1.0, 0.5, 0.5 + 1e-13, 0.5 - 2e-10, 0.25, 1e-10, -0.25, -0.5, -0.5 - 1e-13, -1.0]
 
 
-def tile_of(left: np.ndarray, right: np.ndarray, sizes: np.ndarray | None = None, **attributes) -> tile_math.Tile:
-    """The tile of two dense matrices in which NaN marks what is absent."""
+def tile_of(left: np.ndarray, right: np.ndarray, per_posting: dict | None = None, **per_row) -> tile_math.Tile:
+    """The tile of two dense matrices in which NaN marks what is absent, with further columns."""
     records = []
     for row, values in enumerate(left):
         keys = np.flatnonzero(~np.isnan(values))
-        extra = {f"row_{name}": column[row].item() for name, column in attributes.items()}
         if len(keys):
-            records.append({"is_row": True, "row_id": row, "row_key": keys, "row_value": values[keys], **extra})
+            records.append({"is_row": True, "row_id": row, "row_key": keys, "row_value": values[keys]})
+            for name, data in per_row.items():
+                records[-1][f"row_{name}"] = data[row, keys] if data.ndim == 2 else data[row].item()
     for key, values in enumerate(right):
         ids = np.flatnonzero(~np.isnan(values))[::-1]
-        extra = {} if sizes is None else {"list_size": sizes[ids]}
-        records.append({"is_row": False, "list_key": key, "list_id": ids, "list_value": values[ids], **extra})
+        records.append({"is_row": False, "list_key": key, "list_id": ids, "list_value": values[ids]})
+        for name, data in (per_posting or {}).items():
+            records[-1][f"list_{name}"] = np.broadcast_to(data, right.shape)[key, ids]
     names = {name for record in records for name in record}
     return tile_math.Tile(pa.table({name: [record.get(name) for record in records] for name in names}), long_list=3)
 
@@ -44,6 +46,11 @@ def rounded(values: np.ndarray) -> np.ndarray:
     return np.sign(values) * np.floor(np.abs(values) * 1e9 + 0.5) / 1e9
 
 
+def dense_similarities(weights: np.ndarray, sizes: np.ndarray, jaccard: bool) -> np.ndarray:
+    dots = np.nan_to_num(weights) @ np.nan_to_num(weights).T
+    return dots / np.maximum(sizes[:, None] + sizes - dots, 1) if jaccard else rounded(dots)
+
+
 def best(values: np.ndarray, allowed: np.ndarray, count: int) -> list[int]:
     return sorted(np.flatnonzero(allowed).tolist(), key=lambda index: (-values[index], index))[:count]
 
@@ -56,10 +63,9 @@ def test_nearest_users(seed, k, jaccard):
     sizes = (~np.isnan(weights)).sum(axis=1)
     if jaccard:
         weights = weights / weights
-    dots = np.nan_to_num(weights) @ np.nan_to_num(weights).T
-    similarities = dots / np.maximum(sizes[:, None] + sizes - dots, 1) if jaccard else rounded(dots)
+    similarities = dense_similarities(weights, sizes, jaccard)
 
-    lists = tile_math.nearest_users(tile_of(weights, weights.T, sizes, size=sizes), jaccard, k)
+    lists = tile_math.nearest_users(tile_of(weights, weights.T, {"size": sizes}, size=sizes), jaccard, k)
     for (user,), (neighbors,), (values,), (positive,), (nonzero,) in lists:
         row = similarities[user]
         expected = [other for other in best(row, np.arange(len(row)) != user, k) if row[other] != 0]
@@ -68,6 +74,29 @@ def test_nearest_users(seed, k, jaccard):
         assert values[:length].tolist() == row[expected].tolist()
 
 
+@examples
+@given(seeds, st.booleans())
+def test_weighted_deviations(seed, jaccard):
+    chance = np.random.default_rng(seed)
+    weights = sparse(chance, hot_densities(chance, 25), (120, 25))
+    rated = ~np.isnan(weights)
+    sizes, deviations = rated.sum(axis=1), rated * chance.uniform(-1, 1, rated.shape)
+    asked = chance.random(rated.shape) < hot_densities(chance, 25)
+    if jaccard:
+        weights = weights / weights
+    similarities = dense_similarities(weights, sizes, jaccard)
+    np.fill_diagonal(similarities, 0)
+
+    entries = np.where(asked, np.nan_to_num(weights), weights)
+    tile = tile_of(entries, weights.T, {"size": sizes, "deviation": deviations.T}, size=sizes, asked=asked)
+    found = np.zeros((2, *rated.shape))
+    for user, item, *sums in tile_math.weighted_deviations(tile, jaccard):
+        found[:, user, item] += sums
+    expected = [asked * (similarities @ deviations), asked * (np.abs(similarities) @ rated)]
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+    assert np.array_equal(found[1] == 0, expected[1] == 0)
+
+
 def scoring_problem(seed: int) -> tuple[np.ndarray, ...]:
     """Neighbor weights, deviations and means, with the dense deviations and scores they lead to."""
     chance = np.random.default_rng(seed)
@@ -105,7 +134,9 @@ def test_best_users(seed, size):
     found = {row for part in tile_math.best_users(tile, 1.0, 5.0, size) for row in zip(*part)}
     pleased = rounded(shifts) > 0
     assert found == {
-        (user, item, column[user]) for item, column in enumerate(scores.T) for user in best(column, pleased[:, item], size)
+        (user, item, column[user])
+        for item, column in enumerate(scores.T)
+        for user in best(column, pleased[:, item], size)
     }
 
 

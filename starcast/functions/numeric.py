@@ -19,11 +19,6 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def stable_mean(name: str) -> Column:
-    """Mean of a column that is exactly x when all values are x, whatever the float error."""
-    return F.expr(f"least(greatest(avg({name}), min({name})), max({name}))")
-
-
 def mean_and_std(name: str) -> tuple[Column, Column]:
     """Aggregates `mean` and population `std` of a column; both are 0 for no rows."""
     return (

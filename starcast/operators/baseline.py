@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.normalize import normalize, user_means
+from starcast.operators.normalize import means_per, normalize
 from starcast.operators.ratings import one_pair
 from starcast.plans.joins import lookup
 from starcast.storage.models import load_model, save_model
@@ -42,14 +42,15 @@ class BaselineModel:
         cls, ratings: DataFrame, scale: RatingScale = WHOLE_STARS, by: Sequence[str] = ()
     ) -> "BaselineModel":
         """Declare the model of these ratings; repeated pairs all count."""
+        users = means_per("user", ratings, by)
         items = _item_means(normalize(ratings, scale, by), by)
-        return cls(_global_mean(ratings, by), user_means(ratings, by), items, scale, by)
+        return cls(_global_mean(users, "user_avg", by), users, items, scale, by)
 
     @classmethod
     def of_matrix(cls, matrix: RatingMatrix) -> "BaselineModel":
         """The model of a matrix's ratings, reusing its means and deviations."""
-        users = matrix.users.selectExpr("user_id", "item_count AS rating_count", "user_avg")
-        return cls(_global_mean(matrix.cells), users, _item_means(matrix.cells), matrix.scale)
+        users = matrix.users.selectExpr("user_id", "user_avg", "item_count AS rating_count")
+        return cls(_global_mean(users, "user_avg"), users, _item_means(matrix.cells), matrix.scale)
 
     def predict_all(self, pairs: DataFrame) -> DataFrame:
         """Add all `PREDICTION_COLUMNS`, item_dev, and the `basis` that the baseline had to go on.
@@ -107,17 +108,18 @@ class BaselineModel:
 
 def predict_mean(ratings: DataFrame, pairs: DataFrame, of: str, name: str = "prediction") -> DataFrame:
     """Add the 'global', 'user' or 'item' mean rating; the global one stands in for unknown ids."""
-    overall = _global_mean(ratings).scalar()
     if of == "global":
-        return pairs.withColumn(name, overall)
+        return pairs.withColumn(name, ratings.agg(F.avg("rating")).scalar())
     if of not in ("user", "item"):
         raise ValueError(f"unknown mean {of!r}")
-    means = ratings.groupBy(f"{of}_id").agg(F.avg("rating").alias(name))
-    return lookup(pairs, means, f"{of}_id").withColumn(name, F.coalesce(name, overall))
+    means = means_per(of, ratings).withColumnRenamed(f"{of}_avg", name)
+    known = lookup(pairs, means.drop("rating_count"), f"{of}_id")
+    return known.withColumn(name, F.coalesce(name, _global_mean(means, name).scalar()))
 
 
-def _global_mean(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return ratings.groupBy(*by).agg(F.avg("rating").alias("global_avg"))
+def _global_mean(means: DataFrame, mean: str, by: Sequence[str] = ()) -> DataFrame:
+    """The mean of all ratings from partial means, which saves a pass over the ratings."""
+    return means.groupBy(*by).agg(F.expr(f"sum({mean} * rating_count) / sum(rating_count) AS global_avg"))
 
 
 def _item_means(normalized: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,8 @@ WEIGHTED_DEVIATION = "sum(similarity * deviation) / sum(abs(similarity)) AS item
 class NeighborModel:
     """Predicts the user's mean, shifted by the similarity-weighted deviation of their neighbors.
 
-    lists is as `neighbor_lists` returns it. A user without a list is predicted their own mean.
+    lists is as `neighbor_lists` returns it, and is_stored tells whether it is a table rather than a
+    plan. A user without a list is predicted their own mean.
     """
 
     matrix: RatingMatrix
@@ -63,31 +64,21 @@ class NeighborModel:
         each of the k neighbors is looked up among its raters instead. Either way the cost of a pair
         does not grow with the item's popularity.
         """
-        pairs = distinct_pairs(pairs)
+        pairs, lists, limit = distinct_pairs(pairs), self.lists, self.matrix.limits.long_list
         ratings = self.matrix.cells.selectExpr("user_id AS neighbor_id", "item_id", "deviation")
-        limit = self.matrix.limits.long_list
+        if self.is_stored:
+            # A batch of requests is small beside a stored model, most of which need not be shuffled.
+            lists = skew_join(lists, pairs.select("user_id").distinct(), "user_id", "left_semi")
+            ratings = skew_join(ratings, pairs.select("item_id").distinct(), "item_id", "left_semi")
         if self.matrix.summary.longest_column <= limit:
-            return self._raters_among_neighbors(pairs, ratings)
-
-        model = self.materialized()
-        popular = self.matrix.items.filter(f"rater_count > {limit}")
-        niche = model._raters_among_neighbors(pairs, skew_join(ratings, popular, "item_id", "left_anti"))
-        asked = skew_join(skew_join(pairs, popular, "item_id", "left_semi"), model.lists.hint("merge"), "user_id")
-        return niche.unionByName(skew_join(neighbor_rows(asked, "item_id"), ratings, ["neighbor_id", "item_id"]))
-
-    def _raters_among_neighbors(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-        indexed = "arrays_zip(neighbor_ids, sequence(0, array_size(neighbor_ids) - 1))"
-        lists = (
-            self.lists.filter("array_size(neighbor_ids) > 0")
-            .selectExpr("user_id", "zero_count", "similarities", f"sort_array({indexed}) AS by_id")
-            .selectExpr("* EXCEPT (by_id)", "by_id.neighbor_ids AS sorted_ids", "by_id.`1` AS indexes")
-        )
-        raters = pack(ratings, ["item_id"], ["neighbor_id", "deviation"]).toDF("item_id", "raters", "deviations")
-        asked = skew_join(skew_join(pairs, raters, "item_id"), lists.hint("merge"), "user_id")
-        candidates = asked.selectExpr("*", "posexplode(raters) AS (rater, neighbor_id)")
-        return find_in_sorted(candidates, "sorted_ids", "neighbor_id", self.k).selectExpr(
-            *PAIR, "neighbor_id", *describe_neighbor("indexes[found_at]"), "deviations[rater] AS deviation"
-        )
+            return _raters_in_lists(pairs, ratings, lists, self.k)
+
+        lists = lists if self.is_stored else materialize(lists)
+        popular = ratings.groupBy("item_id").count().filter(f"count > {limit}")
+        niche = _raters_in_lists(pairs, skew_join(ratings, popular, "item_id", "left_anti"), lists, self.k)
+        asked = _with_lists(skew_join(pairs, popular, "item_id", "left_semi"), lists)
+        hits = skew_join(ratings, popular, "item_id", "left_semi")
+        return niche.unionByName(skew_join(neighbor_rows(asked, "item_id"), hits, ["neighbor_id", "item_id"]))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add item_dev and prediction to rows with a user_id and an item_id."""
@@ -146,3 +137,24 @@ class NeighborModel:
         summary, scale = MatrixSummary(**settings["summary"]), RatingScale(**settings["scale"])
         matrix = RatingMatrix(tables["deviations"], summary, scale)
         return cls(matrix, tables["neighbors"], settings["k"], is_stored=True)
+
+
+def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add each user's list. Spark takes arrays to be short, and would broadcast all the lists."""
+    return skew_join(rows, lists.hint("merge"), "user_id")
+
+
+def _raters_in_lists(pairs: DataFrame, ratings: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The contributors among the given ratings, of which no item may have very many."""
+    indexed = "arrays_zip(neighbor_ids, sequence(0, array_size(neighbor_ids) - 1))"
+    searchable = (
+        lists.filter("array_size(neighbor_ids) > 0")
+        .selectExpr("user_id", "zero_count", "similarities", f"sort_array({indexed}) AS by_id")
+        .selectExpr("* EXCEPT (by_id)", "by_id.neighbor_ids AS sorted_ids", "by_id.`1` AS indexes")
+    )
+    raters = pack(ratings, ["item_id"], ["neighbor_id", "deviation"]).toDF("item_id", "raters", "deviations")
+    asked = _with_lists(skew_join(pairs, raters, "item_id"), searchable)
+    candidates = asked.selectExpr("*", "posexplode(raters) AS (rater, neighbor_id)")
+    return find_in_sorted(candidates, "sorted_ids", "neighbor_id", k).selectExpr(
+        *PAIR, "neighbor_id", *describe_neighbor("indexes[found_at]"), "deviations[rater] AS deviation"
+    )

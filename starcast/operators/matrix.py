@@ -10,6 +10,7 @@ from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.parallel import concurrently
 from starcast.plans.tiles import TileLimits
+from starcast.session import SMALL_TASKS, default_settings
 from starcast.storage.scratch import materialize
 
 
@@ -43,7 +44,8 @@ class RatingMatrix:
         cls, ratings: DataFrame, scale: RatingScale = WHOLE_STARS, limits: TileLimits = TileLimits()
     ) -> "RatingMatrix":
         """Build the matrix of ratings that hold each user and item at most once."""
-        cells = materialize(unit_deviations(ratings, scale))
+        with default_settings(ratings.sparkSession, SMALL_TASKS):
+            cells = materialize(unit_deviations(ratings, scale))
         totals = cells.selectExpr("count(*)", "count_if(is_first)", "ifnull(max(item_count), 0)", "avg(rating)")
         most_raters = cells.groupBy("item_id").count().selectExpr("ifnull(max(count), 0)")
         by_user, by_item = concurrently(cells.sparkSession, totals.first, most_raters.first)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import stable_mean
 from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.plans.joins import lookup
 from starcast.plans.parallel import concurrently
@@ -14,11 +13,14 @@ from starcast.storage.scratch import materialize
 from starcast.storage.tables import current_version, new_version
 
 
-def user_means(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each user's rating_count and user_avg, separately for each group `by`."""
-    return ratings.groupBy(*by, "user_id").agg(
-        F.count("*").alias("rating_count"), stable_mean("rating").alias("user_avg")
-    )
+def means_per(entity: str, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The user_avg or item_avg and the rating_count of each 'user' or 'item', in each group `by`.
+
+    A mean is held between the extremes, so that of equal ratings is exact whatever the float error.
+    It is written with the count, which lets plans that use only one of the two share a shuffle.
+    """
+    mean = f"least(greatest(sum(rating) / count(*), min(rating)), max(rating)) AS {entity}_avg"
+    return ratings.groupBy(*by, f"{entity}_id").agg(F.expr(mean), F.expr("count(*) AS rating_count"))
 
 
 def normalize(
@@ -28,7 +30,7 @@ def normalize(
 
     Means are aggregated and joined back, since a window would sort a whole user in one task.
     """
-    means = user_means(ratings, by).drop("rating_count")
+    means = means_per("user", ratings, by).drop("rating_count")
     return lookup(ratings, means, [*by, "user_id"]).withColumn("deviation", scale.deviation())
 
 

@@ -254,6 +254,18 @@ def best_users(tile: Tile, low: float, high: float, size: int) -> Iterator[tuple
     yield tile.rows["id"][row[best]], tile.column_ids[column[best]], score[best]
 
 
+def highest_scores(tile: Tile, rank: int) -> Iterator[tuple]:
+    """User, item and score of each user's `wanted` best items by factors, if they reach `cutoff`."""
+    rows, items = tile.rows, tile.postings
+    names = [f"factor_{j}" for j in range(1, rank + 1)]
+    left = np.column_stack([np.ones(len(rows["id"])), *(rows[name] for name in names)])
+    right = np.column_stack([items["value"], *(items[name] for name in names)])
+    for row, _, _, posting, _ in tile.cells():
+        score = _rounded(rows["base"][row] + right.take(posting, axis=0) @ left[row])
+        best = _leading(np.flatnonzero(score >= rows["cutoff"][row]), score, tile.column[posting], rows["wanted"][row])
+        yield np.full(len(best), rows["id"][row]), items["id"][posting[best]], score[best]
+
+
 def record_batches(parts: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Gather a reducer's small outputs into Arrow batches of bounded size."""
     pending, values = [], 0

@@ -5,7 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Spark's defaults give a few megabytes of ratings to one task, however much work each row causes.
+# These lower only the minimum size of a task, so they do not affect large data.
+SMALL_TASKS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+_APPLICATION = {
     "spark.ui.enabled": "false",
     # Iterations and batches repeat their plans, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -14,7 +21,7 @@ _SETTINGS = {
 }
 
 # Stream state grows with the events seen, so it belongs on disk and not on the heap.
-_STATE_STORE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,33 +33,15 @@ def build_session(
     name: str = "starcast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on `master`, or on the one given to spark-submit."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_APPLICATION, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_if_unset(spark, _machine_settings(spark))
+    _set_if_unset(spark, SMALL_TASKS | _partition_count(spark))
     return spark
 
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:
     """What a stream should start with, unless the session says otherwise."""
-    return _STATE_STORE_SETTINGS | _machine_settings(spark)
-
-
-def _machine_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, as many partitions as cores: Spark's defaults give 200, or just one or two."""
-    if not spark.sparkContext.master.startswith("local"):
-        return {}
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    }
-
-
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+    return _STATE_STORE | _partition_count(spark)
 
 
 @contextmanager
@@ -64,3 +53,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _partition_count(spark: SparkSession) -> dict[str, str]:
+    """On one machine, as many shuffle partitions as cores. A cluster's count is its owner's to choose."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

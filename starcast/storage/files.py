@@ -28,12 +28,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def _make_folder(spark: SparkSession, parent: str):
     system, location = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
     system.mkdirs(location)

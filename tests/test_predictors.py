@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import mean_and_std, rounded, within_tolerance
 from starcast.functions.scale import HALF_STARS, RatingScale
 from starcast.learning.blend import Blend
+from starcast.learning.factor_lists import recommend_by_factors
 from starcast.learning.factors import FactorModel, FactorSettings
 from starcast.learning.likes import LikeModel
 from starcast.operators import graph, normalize
@@ -121,7 +122,7 @@ def test_baseline_lists_break_ties_on_the_rounded_score(spark):
     assert_rows(recommend_by_baseline(model, rated, 4), best_scored(scored, 4))
 
 
-@pytest.mark.parametrize("limits", [TileLimits(), TileLimits(block_entries=30, postings=300)])
+@pytest.mark.parametrize("limits", [TileLimits(), TileLimits(block_entries=1_000, postings=300)])
 def test_factor_lists_equal_scoring_the_whole_catalog(spark, limits):
     terms = "array(randn(1), randn(2), randn(3)) AS terms"
     items = materialize(spark.range(1_500).selectExpr("id AS item_id", terms))
@@ -129,7 +130,7 @@ def test_factor_lists_equal_scoring_the_whole_catalog(spark, limits):
     everything = users.crossJoin(items.withColumnRenamed("terms", "other"))
     score = F.expr("3 + terms[0] + other[0] + terms[1] * other[1] + terms[2] * other[2]")
     model = FactorModel(users, items, 3.0, FactorSettings(rank=2))
-    lists = model.recommend(everything.filter("item_id < rating_count").select(*PAIR), 5, limits)
+    lists = recommend_by_factors(model, everything.filter("item_id < rating_count").select(*PAIR), 5, limits)
     assert_rows(lists, best_scored(everything.filter("item_id >= rating_count").withColumn("score", score), 5))
 
 

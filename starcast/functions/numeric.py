@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last decimal that `rounded` keeps.
+STEP = 1e-9
+
 
 def rounded(value: Column | str) -> Column:
     """Round to 9 decimals, which drops the digits that depend on the order of a summation.

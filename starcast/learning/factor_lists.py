@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.numeric import STEP
 from starcast.learning.factors import FactorModel
 from starcast.operators.ratings import PAIR
 from starcast.operators.recommend import best_scored
-from starcast.plans.tile_math import STEP, highest_scores
+from starcast.operators.reducers import highest_scores
 from starcast.plans.tiles import TileLimits, multiply
 from starcast.storage.scratch import materialize
 

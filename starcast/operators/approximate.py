@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators import reducers
 from starcast.operators.knn import DEFAULT_K, NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import neighbor_lists, neighbor_rows
 from starcast.operators.similarity import PAIR_SCHEMA, USER_PAIR, overlaps
-from starcast.plans import tile_math
 from starcast.plans.joins import skew_join
 from starcast.plans.ranking import top_per_group
 from starcast.plans.tiles import multiply, pack
@@ -85,7 +85,7 @@ def overlapping_users(
     candidates, _ = multiply(
         pack(members, ["id", "size"], ["key", "value"]),
         members,
-        partial(tile_math.similar_pairs, jaccard=False),
+        partial(reducers.similar_pairs, jaccard=False),
         PAIR_SCHEMA,
         entry_count=entries,
         posting_count=entries,

@@ -76,7 +76,7 @@ class NeighborModel:
         lists = lists if self.is_stored else materialize(lists)
         popular = ratings.groupBy("item_id").count().filter(f"count > {limit}")
         niche = _raters_in_lists(pairs, skew_join(ratings, popular, "item_id", "left_anti"), lists, self.k)
-        asked = _with_lists(skew_join(pairs, popular, "item_id", "left_semi"), lists)
+        asked = with_lists(skew_join(pairs, popular, "item_id", "left_semi"), lists)
         hits = skew_join(ratings, popular, "item_id", "left_semi")
         return niche.unionByName(skew_join(neighbor_rows(asked, "item_id"), hits, ["neighbor_id", "item_id"]))
 
@@ -139,7 +139,7 @@ class NeighborModel:
         return cls(matrix, tables["neighbors"], settings["k"], is_stored=True)
 
 
-def _with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
+def with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """Add each user's list. Spark takes arrays to be short, and would broadcast all the lists."""
     return skew_join(rows, lists.hint("merge"), "user_id")
 
@@ -153,7 +153,7 @@ def _raters_in_lists(pairs: DataFrame, ratings: DataFrame, lists: DataFrame, k:
         .selectExpr("* EXCEPT (by_id)", "by_id.neighbor_ids AS sorted_ids", "by_id.`1` AS indexes")
     )
     raters = pack(ratings, ["item_id"], ["neighbor_id", "deviation"]).toDF("item_id", "raters", "deviations")
-    asked = _with_lists(skew_join(pairs, raters, "item_id"), searchable)
+    asked = with_lists(skew_join(pairs, raters, "item_id"), searchable)
     candidates = asked.selectExpr("*", "posexplode(raters) AS (rater, neighbor_id)")
     return find_in_sorted(candidates, "sorted_ids", "neighbor_id", k).selectExpr(
         *PAIR, "neighbor_id", *describe_neighbor("indexes[found_at]"), "deviations[rater] AS deviation"

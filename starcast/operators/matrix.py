@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import ratio, rounded
 from starcast.functions.scale import WHOLE_STARS, RatingScale
+from starcast.operators.ratings import current_ratings
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.parallel import concurrently
 from starcast.plans.tiles import TileLimits
@@ -16,7 +17,7 @@ from starcast.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class MatrixSummary:
-    """The few numbers that plans are sized by."""
+    """The few numbers that plans are sized by. A row is a user and a column is an item."""
 
     rating_count: int
     user_count: int
@@ -51,6 +52,11 @@ class RatingMatrix:
         by_user, by_item = concurrently(cells.sparkSession, totals.first, most_raters.first)
         return cls(cells, MatrixSummary(*by_user, *by_item), scale, limits)
 
+    @classmethod
+    def of_history(cls, history: DataFrame, scale: RatingScale = WHOLE_STARS) -> "RatingMatrix":
+        """Build the matrix of each user's latest valid rating of each item."""
+        return cls.of(current_ratings(history, scale), scale)
+
     @property
     def users(self) -> DataFrame:
         """Each user_id with its item_count, user_avg and user_norm."""

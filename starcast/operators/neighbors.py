@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators import reducers
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import (
     COSINE,
@@ -24,7 +25,6 @@ from starcast.operators.similarity import (
     overlaps,
     split_by_length,
 )
-from starcast.plans import tile_math
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.parallel import concurrently
 from starcast.plans.ranking import each_of_range, numbered, top_per_group
@@ -62,12 +62,11 @@ def neighbor_lists(
     candidates = (matrix.cells if offered is None else offered).filter(useful)
     light, heavy = split_by_length(seekers, seekers.cells_of(users).filter(useful))
 
-    # Dominant lists are shortlisted and not scanned, so their products need no budget.
     lists, parts = compare_in_tiles(
-        replace(matrix, limits=replace(matrix.limits, products=math.inf)),
+        replace(matrix, limits=matrix.limits.shortlisted()),
         as_entries(light, similarity),
         as_postings(candidates, similarity),
-        partial(tile_math.nearest_users, jaccard=similarity == JACCARD, k=k),
+        partial(reducers.nearest_users, jaccard=similarity == JACCARD, k=k),
         _PARTIAL_LISTS,
         seekers.summary.rating_count,
     )

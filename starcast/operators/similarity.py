@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import rounded
+from starcast.operators import reducers
 from starcast.operators.matrix import RatingMatrix
-from starcast.plans import tile_math
 from starcast.plans.joins import lookup, skew_join
+from starcast.plans.tile_math import Reducer
 from starcast.plans.tiles import multiply, pack
 
 UNIFORM = "uniform"
@@ -36,7 +37,7 @@ def all_similarities(matrix: RatingMatrix, similarity: str) -> DataFrame:
         matrix,
         as_entries(light, similarity),
         as_entries(matrix.cells, similarity),
-        partial(tile_math.similar_pairs, jaccard=similarity == JACCARD),
+        partial(reducers.similar_pairs, jaccard=similarity == JACCARD),
         PAIR_SCHEMA,
     )
     pairs = pairs.drop("slice")
@@ -117,7 +118,7 @@ def compare_in_tiles(
     matrix: RatingMatrix,
     entries: DataFrame,
     postings: DataFrame,
-    reducer: tile_math.Reducer,
+    reducer: Reducer,
     schema: str,
     entry_count: int | None = None,
 ) -> tuple[DataFrame, int]:

@@ -1,20 +1,17 @@
-"""What a task computes on one tile of a sparse product. See `tiles` for how tiles are formed.
+"""Multiplying one tile of a sparse product inside a task. See `tiles` for how tiles are formed.
 
 A row has entries; an entry's key names a list of postings; a posting lies in a column. Each entry
 is multiplied with every posting of its list, and a row's products add up in one cell per column.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The last decimal kept in similarities and scores.
-STEP = 1e-9
-_TINY = 1e-100
 _OUTPUT_BATCH = 100_000
 
 # (rows that share a dominant list, its postings, the sign of the rows' entries for it)
@@ -95,7 +92,7 @@ class Tile:
             members = rows[group_of == group]
             entry = self.dominant_entry[members[0]]
             postings, sign = np.array(self.list_of(entry)), np.sign(self.rows["value"][entry])
-            ordered, reaches = (shortlist if sign else _nothing)(members, postings, sign)
+            ordered, reaches = (shortlist if sign else visit_none)(members, postings, sign)
             posting_in[self.column[postings]] = postings
             for row, reach in zip(members, reaches):
                 yield self._shortened(row, ordered[:reach], posting_in)
@@ -131,139 +128,9 @@ class Tile:
         return distinct, self._cell_of[columns]
 
 
-def similar_pairs(tile: Tile, jaccard: bool) -> Iterator[tuple]:
-    """User, other user, common items, items in all and similarity, where that is not 0."""
-    for cells in tile.cells():
-        user, other = tile.rows["id"][cells.row], tile.column_ids[cells.column]
-        similarity = _similarity(tile, cells, jaccard)
-        keep = np.flatnonzero((user < other) & (similarity != 0))
-        common = cells.total()[keep]
-        either = tile.rows["size"][cells.row] + tile.column_size[cells.column[keep]] - common
-        yield np.full(len(keep), user), other[keep], common, either, similarity[keep]
-
-
-def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
-    """User, their k best nonzero neighbors, the similarities, and how many are positive and nonzero.
-
-    The counts are exact whenever fewer than k are positive, which is when they matter.
-    """
-
-    def shortlist(rows, postings, sign):
-        if jaccard:
-            return _strongest(tile, rows, postings, 1 / tile.postings["size"][postings], k, 0.0)
-        slack = 2 * STEP / np.abs(tile.rows["value"][tile.dominant_entry[rows]])
-        return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], k, slack)
-
-    for cells in tile.cells(shortlist):
-        similarity = _similarity(tile, cells, jaccard)
-        positive, nonzero = np.flatnonzero(similarity > 0), np.flatnonzero(similarity != 0)
-        known_zeros = max(len(tile.column_ids) - 1 - len(nonzero), 0)
-        best = _leading(positive if len(positive) + known_zeros >= k else nonzero, similarity, cells.column, k)
-        neighbors = tile.column_ids[cells.column[best]]
-        yield [tile.rows["id"][cells.row]], [neighbors], [similarity[best]], [len(positive)], [len(nonzero)]
-
-
-def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
-    """User, item, and parts of sum(s * deviation) and sum(|s|) over the raters of each `asked` entry.
-
-    Raters who share nothing with the user but a dominant item are not visited one by one. Their
-    similarity depends only on their weight for it, or on their size, so they are summed by level.
-    """
-    deviation = tile.postings["deviation"]
-
-    @lru_cache(maxsize=1)
-    def levels_of(postings: range) -> tuple[np.ndarray, ...]:
-        at = np.array(postings)
-        levels, level = np.unique(tile.postings["size" if jaccard else "value"][at], return_inverse=True)
-        level_in, deviation_in = np.full(len(tile.column_ids), len(levels)), np.zeros(len(tile.column_ids))
-        level_in[tile.column[at]], deviation_in[tile.column[at]] = level, deviation[at]
-        return levels, np.bincount(level), np.bincount(level, deviation[at]), level_in, deviation_in
-
-    for cells in tile.cells(_nothing):
-        user, dominant = tile.rows["id"][cells.row], tile.dominant_entry[cells.row]
-        asked = np.flatnonzero(tile.rows["asked"][cells.entry])
-        entry, similarity = cells.entry[asked], _similarity(tile, cells, jaccard)[cells.cell[asked]]
-        starts = np.flatnonzero(np.diff(entry, prepend=-1))
-        yield (
-            np.full(len(starts), user),
-            tile.rows["key"][entry[starts]],
-            np.add.reduceat(similarity * deviation[cells.posting[asked]], starts),
-            np.add.reduceat(np.abs(similarity), starts),
-        )
-        if dominant >= 0 and tile.rows["asked"][dominant] and (value := tile.rows["value"][dominant]):
-            levels, counts, sums, level_in, deviation_in = levels_of(tile.list_of(dominant))
-            own = np.arange(tile.column_ids.searchsorted(user), tile.column_ids.searchsorted(user, "right"))
-            seen = np.concatenate([cells.column[tile.column_ids[cells.column] != user], own])
-            counts = counts - np.bincount(level_in[seen], None, len(levels) + 1)[:-1]
-            sums = sums - np.bincount(level_in[seen], deviation_in[seen], len(levels) + 1)[:-1]
-            similarity = 1 / (tile.rows["size"][cells.row] + levels - 1) if jaccard else _rounded(value * levels)
-            yield [user], [tile.rows["key"][dominant]], [(similarity * sums).sum()], [(abs(similarity) * counts).sum()]
-
-
-def best_items(tile: Tile, low: float, high: float) -> Iterator[tuple]:
-    """User, item, score, top_n and whether the user's list is filled with scores above their mean.
-
-    If it is, only the `top_n` best items. If not, all scored ones, since items that no neighbor
-    rated then compete with them.
-    """
-    mean, top_n = tile.rows["user_avg"], tile.rows["top_n"]
-    unscored = _rounded(mean)
-
-    def shortlist(rows, postings, sign):
-        slack = 2 * STEP / np.maximum(high - mean[rows], _TINY)
-        return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], top_n[rows], slack)
-
-    for cells in tile.cells(shortlist):
-        column, _, score = _unrated_scores(tile, cells, low, high)
-        above, wanted = np.flatnonzero(score > unscored[cells.row]), top_n[cells.row]
-        filled = len(above) >= wanted
-        keep = _leading(above, score, column, wanted) if filled else np.arange(len(score))
-        user, wanted, filled = (np.full(len(keep), value) for value in (tile.rows["id"][cells.row], wanted, filled))
-        yield user, tile.column_ids[column[keep]], score[keep], wanted, filled
-
-
-def best_users(tile: Tile, low: float, high: float, size: int) -> Iterator[tuple]:
-    """User, item and score of each item's `size` best users among those it should please.
-
-    Users are taken in order of id, in groups that grow fourfold, so a later user has to beat the
-    item's present cutoff outright and ever fewer cells stay in the race.
-    """
-    mean = tile.rows["user_avg"]
-    cutoff = np.full(len(tile.column_ids), low - 1.0)
-
-    def shortlist(rows, postings, sign):
-        postings = postings[sign * tile.postings["value"][postings] > 0]
-        lift = sign * tile.postings["value"][postings]
-        gap = high - cutoff[tile.column[postings]]
-        least_mean = np.where(gap > 0, high - (gap + STEP) / np.maximum(1 - lift, _TINY), np.inf)
-        order = np.argsort(least_mean)
-        return postings[order], np.searchsorted(least_mean[order], mean[rows], "right")
-
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for rows in np.split(np.arange(len(mean)), 2 ** np.arange(6, len(mean).bit_length(), 2)):
-        for cells in tile.cells(shortlist, rows):
-            column, deviation, score = _unrated_scores(tile, cells, low, high)
-            keep = np.flatnonzero((deviation >= STEP / 2) & (score > cutoff[column]))
-            found.append((np.full(len(keep), cells.row), column[keep], score[keep]))
-        row, column, score = map(np.concatenate, zip(*found))
-        order = np.lexsort((row, -score, column))
-        place = _places(column[order])
-        best, last = order[place < size], order[place == size - 1]
-        cutoff[column[last]] = score[last]
-        found = [(row[best], column[best], score[best])]
-    yield tile.rows["id"][row[best]], tile.column_ids[column[best]], score[best]
-
-
-def highest_scores(tile: Tile, rank: int) -> Iterator[tuple]:
-    """User, item and score of each user's `wanted` best items by factors, if they reach `cutoff`."""
-    rows, items = tile.rows, tile.postings
-    names = [f"factor_{j}" for j in range(1, rank + 1)]
-    left = np.column_stack([np.ones(len(rows["id"])), *(rows[name] for name in names)])
-    right = np.column_stack([items["value"], *(items[name] for name in names)])
-    for row, _, _, posting, _ in tile.cells():
-        score = _rounded(rows["base"][row] + right.take(posting, axis=0) @ left[row])
-        best = _leading(np.flatnonzero(score >= rows["cutoff"][row]), score, tile.column[posting], rows["wanted"][row])
-        yield np.full(len(best), rows["id"][row]), items["id"][posting[best]], score[best]
+def visit_none(rows: np.ndarray, postings: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shortlist of a row that needs no cell which only its dominant list reaches."""
+    return postings, np.zeros_like(rows)
 
 
 def record_batches(parts: Iterable[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -287,51 +154,6 @@ def _concatenate(pieces: tuple) -> pa.Array:
     return pa.ListArray.from_arrays(_bounds([len(values) for values in lists]), np.concatenate(lists))
 
 
-def _nothing(rows: np.ndarray, postings: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
-    return postings, np.zeros_like(rows)
-
-
-def _strongest(tile, rows, postings, strength, wanted, slack) -> tuple[np.ndarray, np.ndarray]:
-    """A shortlist that holds each row's `wanted` best cells among those only this list reaches.
-
-    Such cells rank by `strength`, then id. Each product of the row's other lists can claim one
-    column, so the row visits that many more, and all that lie within `slack` and may round to a
-    tie. If that does not yield enough clearly positive cells, the row visits the whole list.
-    """
-    depth = np.minimum(wanted + 1 + tile.work[rows] - len(postings), len(postings))
-    order = np.lexsort((tile.column[postings], -strength))
-    surplus = _places(-strength[order]) >= depth.max()
-    weakness = -strength[order[~surplus]]
-    edge = weakness[depth - 1] + slack
-    reach = np.where(edge < 0, np.searchsorted(weakness, edge, "right"), len(postings))
-    return postings[np.concatenate([order[~surplus], order[surplus]])], reach
-
-
-def _similarity(tile: Tile, cells: Cells, jaccard: bool) -> np.ndarray:
-    dot = np.where(tile.column_ids[cells.column] == tile.rows["id"][cells.row], 0.0, tile.dot(cells))
-    return dot / (tile.rows["size"][cells.row] + tile.column_size[cells.column] - dot) if jaccard else _rounded(dot)
-
-
-def _unrated_scores(tile: Tile, cells: Cells, low: float, high: float) -> tuple[np.ndarray, ...]:
-    """Column, deviation and score of the cells not reached by the row's own entry, of value 0."""
-    similarity = tile.rows["value"][cells.entry]
-    weight = cells.total(np.abs(similarity))
-    weight[cells.cell[similarity == 0]] = 0
-    unrated = np.flatnonzero(weight > 0)
-    deviation = cells.total(similarity * tile.postings["value"][cells.posting])[unrated] / weight[unrated]
-    mean = tile.rows["user_avg"][cells.row]
-    shift = np.maximum(deviation, 0) * (high - mean) + np.minimum(deviation, 0) * (mean - low)
-    return cells.column[unrated], deviation, _rounded(mean + shift)
-
-
-def _leading(among: np.ndarray, value: np.ndarray, column: np.ndarray, count: int) -> np.ndarray:
-    """The first `count` of some indexes by descending value, then column."""
-    if len(among) > count:
-        values = value[among]
-        among = among.compress(values >= np.partition(values, -count)[-count])
-    return among[np.lexsort((column[among], -value[among]))[:count]]
-
-
 def _unpack(table: pa.Table, prefix: str, order: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
     table = table.select([name for name in table.column_names if name.startswith(prefix)]).sort_by(prefix + order)
     arrays = {name.removeprefix(prefix): table[name].combine_chunks() for name in table.column_names}
@@ -340,14 +162,5 @@ def _unpack(table: pa.Table, prefix: str, order: str) -> tuple[dict[str, np.ndar
     return {name: array.to_numpy(zero_copy_only=False) for name, array in flat.items()}, lengths
 
 
-def _rounded(values: np.ndarray) -> np.ndarray:
-    return np.trunc(values * 1e9 + np.copysign(0.5, values)) / 1e9
-
-
 def _bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
-
-
-def _places(ascending: np.ndarray) -> np.ndarray:
-    """Each element's index within its run of equal values."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

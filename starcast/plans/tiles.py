@@ -13,7 +13,7 @@ would; because slices multiply until every tile fits, a hot key cannot overload
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,7 +43,9 @@ _HEADROOM = 1.25
 class TileLimits:
     """Bounds on what one task holds and does. They never change a result.
 
-    The defaults keep a Python worker within about 1 GB.
+    A row has at most row_entries, a block about block_entries and a tile about that many postings;
+    the defaults keep a Python worker within about 1 GB. Where every product must be computed, a
+    tile has about that many products. Lists of up to long_list postings are always scanned.
     """
 
     row_entries: int = 200_000
@@ -52,6 +54,10 @@ class TileLimits:
     products: float = 2e9
     long_list: int = 1_000
 
+    def shortlisted(self) -> "TileLimits":
+        """The limits for a reducer that skips dominant lists, whose products need no budget."""
+        return replace(self, products=math.inf)
+
 
 def pack(frame: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     """One row per key with an aligned array per field. Callers must bound the groups."""
@@ -125,9 +131,10 @@ def _both_sides(rows: DataFrame, lists: DataFrame) -> DataFrame:
     return padded("row").union(padded("list"))
 
 
-def _sliced_lists(postings: DataFrame, slices: int) -> DataFrame:
+def _sliced_lists(postings: DataFrame, slices: int, *per_key: str) -> DataFrame:
     sliced = postings.selectExpr("*", f"pmod(xxhash64(id, 'slice'), {slices}) AS slice")
-    return pack(sliced, ["key", "slice"], [name for name in postings.columns if name != "key"])
+    keys = ["key", "slice", *per_key]
+    return pack(sliced, keys, [name for name in postings.columns if name not in keys])
 
 
 def _block_of(blocks: int) -> str:
@@ -137,24 +144,32 @@ def _block_of(blocks: int) -> str:
 def _routed_lists(
     rows: DataFrame, postings: DataFrame, least_blocks: int, limits: TileLimits
 ) -> tuple[DataFrame, int, int]:
-    """Each list once for every block that asks for it, with the numbers of blocks and slices."""
+    """Each list once for every block that asks for it, with the numbers of blocks and slices.
+
+    A long list that many blocks ask for is copied in two steps, by way of salts, since one task
+    would otherwise write all its copies.
+    """
     readers = rows.selectExpr("explode(key) AS key").groupBy("key").agg(F.expr("count(*) AS readers"))
     lengths = postings.groupBy("key").agg(F.expr("double(count(*)) AS length"))
     keys = materialize(readers.join(lengths, "key"))
     blocks = _cheapest_block_count(keys, least_blocks, limits)
+    copies = f"least(readers, {blocks})"
+    keys = keys.selectExpr("*", f"if(length * {copies} > {limits.postings}, ceil(sqrt({copies})), 1L) AS salts")
 
-    demand = rows.selectExpr(f"{_block_of(blocks)} AS block", "explode(key) AS key")
-    demand = materialize(demand.groupBy("block", "key").count())
+    demand = rows.selectExpr(f"{_block_of(blocks)} AS block", "explode(key) AS key").groupBy("block", "key").count()
+    demand = materialize(skew_join(demand, keys, "key"))
     busiest = (
-        skew_join(demand, keys, "key")
-        .groupBy("block")
+        demand.groupBy("block")
         .agg(F.expr("sum(length) AS postings"), F.expr("sum(length * count) AS products"))
         .selectExpr("ifnull(max(postings), 1) AS postings", "ifnull(max(products), 1) AS products")
         .first()
     )
     slices = math.ceil(max(busiest.postings / limits.postings, busiest.products / limits.products))
-    lists = _sliced_lists(skew_join(postings, keys, "key", "left_semi"), slices)
-    return skew_join(lists.hint("merge"), demand.drop("count"), "key"), blocks, slices
+
+    lists = _sliced_lists(skew_join(postings, keys.select("key", "salts"), "key"), slices, "salts")
+    salted = lists.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt").hint("merge")
+    routes = demand.selectExpr("key", "block % salts AS salt", "block")
+    return skew_join(salted, routes, ["key", "salt"]).drop("salt"), blocks, slices
 
 
 def _cheapest_block_count(keys: DataFrame, least_blocks: int, limits: TileLimits) -> int:

@@ -21,7 +21,7 @@ def train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """The matrix of each user's latest valid rating of each item."""
-    return RatingMatrix.of(current_ratings(history(spark, data_dir)))
+    return RatingMatrix.of_history(history(spark, data_dir))
 
 
 def held_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1_000)
     """A stream of `line` and `dataset` from text files that land in `<folder>/dataset=<name>/`."""
     reader = spark.readStream.schema("value string, dataset string")
     lines = reader.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
-    return lines.selectExpr("dataset", "value AS line")
+    return lines.selectExpr("ifnull(dataset, '') AS dataset", "value AS line")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def publish(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFr
 
 
 def read_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a published table, or plain files that another tool wrote."""
+    """Read a published table, a `BatchTable`, or plain files that another tool wrote."""
+    if files.exists(spark, f"{path}/_table.json"):
+        return BatchTable(spark, path, **files.read_json(spark, f"{path}/_table.json")).read()
     published = files.exists(spark, f"{path}/_commits")
     return spark.read.format(file_format).load(current_version(spark, path) if published else path)
 
@@ -91,10 +93,11 @@ class BatchTable:
     ):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._schema = StructType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
-        self.columns = self._schema.names[:-2]
+        self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
+        self.columns = self._stored_schema.names[:-2]
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been written."""
@@ -107,6 +110,8 @@ class BatchTable:
             return
         if numbers and batch < numbers[-1]:
             raise ValueError(f"batch {batch} is older than batch {numbers[-1]} of {self.path}")
+        if not numbers:
+            files.write_json(self.spark, f"{self.path}/_table.json", {"schema": self.schema, "keys": self.keys})
         self._store(rows, deleted, batch, CHANGES)
         if self.keys and len(self._live(None)) > self.compact_after:
             self._store(self.read(), "false", batch, SNAPSHOT)
@@ -127,7 +132,7 @@ class BatchTable:
         """The rows that one batch inserted or replaced."""
         commits = _commits(self.spark, self.path)
         folders = [commit.folder for commit in commits if commit[:2] == (batch, CHANGES)]
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
         return rows.filter("NOT _deleted").select(*self.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -137,13 +142,13 @@ class BatchTable:
         key columns if the table has keys.
         """
         folders = self._live(before)
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
         if not folders:
             return rows.select(*self.columns).limit(0)
         if matching is not None:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
         if self.keys and len(folders) > 1:
-            values = [name for name in self._schema.names[:-1] if name not in self.keys]
+            values = [name for name in self._stored_schema.names[:-1] if name not in self.keys]
             latest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in values]
             rows = rows.groupBy(*self.keys).agg(*latest)
         return rows.filter("NOT _deleted").select(*self.columns)
@@ -151,7 +156,7 @@ class BatchTable:
     def _store(self, rows: DataFrame, deleted: str, batch: int, kind: str) -> None:
         marked = rows.selectExpr(*self.columns, f"{deleted} AS _deleted", f"{batch}L AS _batch")
         with _committing(self.spark, self.path, batch, kind) as folder:
-            marked.to(self._schema).write.parquet(folder)
+            marked.to(self._stored_schema).write.parquet(folder)
 
     def _live(self, before: int | None) -> list[str]:
         folders = []

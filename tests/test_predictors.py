@@ -14,13 +14,14 @@ from starcast.learning.likes import LikeModel
 from starcast.operators import graph, normalize
 from starcast.operators.approximate import strongest_raters
 from starcast.operators.baseline import BaselineModel
+from starcast.operators.baseline_lists import recommend_by_baseline
 from starcast.operators.custom import function_predictor, score_predictors
 from starcast.operators.evaluation import knn_sweep, sample_ratings
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import full_neighborhoods
 from starcast.operators.ratings import PAIR, current_ratings, one_pair
-from starcast.operators.recommend import best_scored, recommend, recommend_by_baseline
+from starcast.operators.recommend import best_scored, recommend
 from starcast.plans.tiles import TileLimits
 from starcast.sources.tables import RATINGS
 from starcast.storage.scratch import materialize

@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.plans import tile_math
+from starcast.operators import reducers
+from starcast.plans.tile_math import Tile
 
 examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 seeds = st.integers(0, 2**32)
@@ -15,7 +16,7 @@ counts = st.sampled_from([1, 2, 5, 40, 500])
 VALUES = [1.0, 0.5, 0.5 + 1e-13, 0.5 - 2e-10, 0.25, 1e-10, -0.25, -0.5, -0.5 - 1e-13, -1.0]
 
 
-def tile_of(left: np.ndarray, right: np.ndarray, per_posting: dict | None = None, **per_row) -> tile_math.Tile:
+def tile_of(left: np.ndarray, right: np.ndarray, per_posting: dict | None = None, **per_row) -> Tile:
     """The tile of two dense matrices in which NaN marks what is absent, with further columns."""
     records = []
     for row, values in enumerate(left):
@@ -30,7 +31,7 @@ def tile_of(left: np.ndarray, right: np.ndarray, per_posting: dict | None = None
         for name, data in (per_posting or {}).items():
             records[-1][f"list_{name}"] = np.broadcast_to(data, right.shape)[key, ids]
     names = {name for record in records for name in record}
-    return tile_math.Tile(pa.table({name: [record.get(name) for record in records] for name in names}), long_list=3)
+    return Tile(pa.table({name: [record.get(name) for record in records] for name in names}), long_list=3)
 
 
 def sparse(chance: np.random.Generator, density: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -65,7 +66,7 @@ def test_nearest_users(seed, k, jaccard):
         weights = weights / weights
     similarities = dense_similarities(weights, sizes, jaccard)
 
-    lists = tile_math.nearest_users(tile_of(weights, weights.T, {"size": sizes}, size=sizes), jaccard, k)
+    lists = reducers.nearest_users(tile_of(weights, weights.T, {"size": sizes}, size=sizes), jaccard, k)
     for (user,), (neighbors,), (values,), (positive,), (nonzero,) in lists:
         row = similarities[user]
         expected = [other for other in best(row, np.arange(len(row)) != user, k) if row[other] != 0]
@@ -90,7 +91,7 @@ def test_weighted_deviations(seed, jaccard):
     entries = np.where(asked, np.nan_to_num(weights), weights)
     tile = tile_of(entries, weights.T, {"size": sizes, "deviation": deviations.T}, size=sizes, asked=asked)
     found = np.zeros((2, *rated.shape))
-    for user, item, *sums in tile_math.weighted_deviations(tile, jaccard):
+    for user, item, *sums in reducers.weighted_deviations(tile, jaccard):
         found[:, user, item] += sums
     expected = [asked * (similarities @ deviations), asked * (np.abs(similarities) @ rated)]
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
@@ -118,7 +119,7 @@ def scoring_problem(seed: int) -> tuple[np.ndarray, ...]:
 def test_best_items(seed, top_n):
     weights, deviations, means, _, scores = scoring_problem(seed)
     tile = tile_of(weights, deviations, user_avg=means, top_n=np.full(len(means), top_n))
-    found = {row for part in tile_math.best_items(tile, 1.0, 5.0) for row in zip(*part[:3])}
+    found = {row for part in reducers.best_items(tile, 1.0, 5.0) for row in zip(*part[:3])}
     expected = set()
     for user, row in enumerate(scores):
         filled = (row > rounded(means[user])).sum() >= top_n
@@ -131,7 +132,7 @@ def test_best_items(seed, top_n):
 def test_best_users(seed, size):
     weights, deviations, means, shifts, scores = scoring_problem(seed)
     tile = tile_of(weights, deviations, user_avg=means)
-    found = {row for part in tile_math.best_users(tile, 1.0, 5.0, size) for row in zip(*part)}
+    found = {row for part in reducers.best_users(tile, 1.0, 5.0, size) for row in zip(*part)}
     pleased = rounded(shifts) > 0
     assert found == {
         (user, item, column[user])
@@ -146,5 +147,5 @@ def test_an_item_that_everyone_rated_is_not_scanned(monkeypatch):
     tile, products = tile_of(weights, weights.T), []
     dot = tile.dot
     monkeypatch.setattr(tile, "dot", lambda cells: products.append(len(cells.cell)) or dot(cells))
-    assert sum(len(part[1][0]) for part in tile_math.nearest_users(tile, False, 10)) == 10 * users
+    assert sum(len(part[1][0]) for part in reducers.nearest_users(tile, False, 10)) == 10 * users
     assert sum(products) < 50 * users

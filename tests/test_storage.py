@@ -50,6 +50,7 @@ def test_keyed_batches_insert_replace_and_delete(spark, tmp_path, compact_after)
     table.write(1, frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS))
     table.write(2, frame(spark, [(1, None), (2, 0), (4, 40)], COUNTS), deleted="amount <=> 0")
     assert_rows(table.read(), [(1, None), (3, 30), (4, 40)])
+    assert_rows(read_table(spark, str(tmp_path)), table.read())
     assert_rows(table.read(before=2), [(1, 10), (2, 20), (3, 30)])
     assert_rows(table.read(matching=spark.range(2, 4)), [(3, 30)])
     assert_rows(table.read_batch(2), [(1, None), (4, 40)])

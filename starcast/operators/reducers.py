@@ -42,13 +42,15 @@ def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
         slack = 2 * STEP / np.abs(tile.rows["value"][tile.dominant_entry[rows]])
         return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], k, slack)
 
+    tile.fold_copies(keep=k + 1)
     for cells in tile.cells(shortlist):
-        similarity = _similarity(tile, cells, jaccard)
+        user, other = tile.rows["id"][cells.row], tile.column_ids[cells.column]
+        similarity = np.where(other == user, 0.0, _similarity(tile, cells, jaccard))
         positive, nonzero = np.flatnonzero(similarity > 0), np.flatnonzero(similarity != 0)
-        known_zeros = max(len(tile.column_ids) - 1 - len(nonzero), 0)
+        nonzero_count = tile.copies[cells.column[nonzero]].sum()
+        known_zeros = max(len(tile.column_ids) - 1 - nonzero_count, 0)
         best = _leading(positive if len(positive) + known_zeros >= k else nonzero, similarity, cells.column, k)
-        neighbors = tile.column_ids[cells.column[best]]
-        yield [tile.rows["id"][cells.row]], [neighbors], [similarity[best]], [len(positive)], [len(nonzero)]
+        yield [user], [other[best]], [similarity[best]], [len(positive)], [nonzero_count]
 
 
 def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
@@ -57,37 +59,51 @@ def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
     Raters who share nothing with the user but a dominant item are not visited one by one. Their
     similarity depends only on their weight for it, or on their size, so they are summed by level.
     """
-    deviation = tile.postings["deviation"]
-
-    @lru_cache(maxsize=1)
-    def levels_of(postings: range) -> tuple[np.ndarray, ...]:
-        at = np.array(postings)
-        levels, level = np.unique(tile.postings["size" if jaccard else "value"][at], return_inverse=True)
-        level_in, deviation_in = np.full(len(tile.column_ids), len(levels)), np.zeros(len(tile.column_ids))
-        level_in[tile.column[at]], deviation_in[tile.column[at]] = level, deviation[at]
-        return levels, np.bincount(level), np.bincount(level, deviation[at]), level_in, deviation_in
+    tile.fold_copies(keep=1)
+    deviation, own_columns = tile.postings["deviation"], tile.own_columns()
+    levels_of = lru_cache(maxsize=1)(lambda postings: _Levels(tile, np.array(postings), "size" if jaccard else "value"))
 
     for cells in tile.cells(visit_none):
-        user, dominant = tile.rows["id"][cells.row], tile.dominant_entry[cells.row]
+        user, own, dominant = tile.rows["id"][cells.row], own_columns[cells.row], tile.dominant_entry[cells.row]
+        others = tile.copies[cells.column] - (cells.column == own)
         asked = np.flatnonzero(tile.rows["asked"][cells.entry])
-        entry, similarity = cells.entry[asked], _similarity(tile, cells, jaccard)[cells.cell[asked]]
+        entry, weight = cells.entry[asked], (others * _similarity(tile, cells, jaccard))[cells.cell[asked]]
         starts = np.flatnonzero(np.diff(entry, prepend=-1))
         yield (
             np.full(len(starts), user),
             tile.rows["key"][entry[starts]],
-            np.add.reduceat(similarity * deviation[cells.posting[asked]], starts),
-            np.add.reduceat(np.abs(similarity), starts),
+            np.add.reduceat(weight * deviation[cells.posting[asked]], starts),
+            np.add.reduceat(np.abs(weight), starts),
         )
         if dominant >= 0 and tile.rows["asked"][dominant] and (value := tile.rows["value"][dominant]):
-            levels, counts, sums, level_in, deviation_in = levels_of(tile.list_of(dominant))
-            own = np.arange(tile.column_ids.searchsorted(user), tile.column_ids.searchsorted(user, "right"))
-            seen = np.concatenate([cells.column[tile.column_ids[cells.column] != user], own])
-            counts = counts - np.bincount(level_in[seen], None, len(levels) + 1)[:-1]
-            sums = sums - np.bincount(level_in[seen], deviation_in[seen], len(levels) + 1)[:-1]
-            similarity = 1 / (tile.rows["size"][cells.row] + levels - 1) if jaccard else _rounded(value * levels)
+            raters = levels_of(tile.list_of(dominant))
+            counts, sums = raters.without(np.append(cells.column, own), np.append(others, 1))
+            size = tile.rows["size"][cells.row]
+            similarity = 1 / (size + raters.levels - 1) if jaccard else _rounded(value * raters.levels)
             yield [user], [tile.rows["key"][dominant]], [(similarity * sums).sum()], [(abs(similarity) * counts).sum()]
 
 
+class _Levels:
+    """The raters of one item, grouped by the distinct `levels` of one field of their postings."""
+
+    def __init__(self, tile: Tile, postings: np.ndarray, field: str):
+        self.levels, level = np.unique(tile.postings[field][postings], return_inverse=True)
+        columns = tile.column[postings]
+        # Columns that did not rate the item, and the column -1, fall into a spare level.
+        self._level = np.full(len(tile.column_ids) + 1, len(self.levels))
+        self._deviation = np.zeros(len(self._level))
+        self._level[columns], self._deviation[columns] = level, tile.postings["deviation"][postings]
+        self._totals = self._tally(columns, tile.copies[columns])
+
+    def without(self, columns: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        """Per level the number of raters and the sum of their deviations, less the given ones."""
+        return [total - part for total, part in zip(self._totals, self._tally(columns, times))]
+
+    def _tally(self, columns: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        level, amounts = self._level[columns], (times, times * self._deviation[columns])
+        return [np.bincount(level, amount, len(self.levels) + 1)[:-1] for amount in amounts]
+
+
 def best_items(tile: Tile, low: float, high: float) -> Iterator[tuple]:
     """User, item, score, top_n and whether the user's list is filled with scores above their mean.
 
@@ -178,7 +194,7 @@ def _strongest(
 
 
 def _similarity(tile: Tile, cells: Cells, jaccard: bool) -> np.ndarray:
-    dot = np.where(tile.column_ids[cells.column] == tile.rows["id"][cells.row], 0.0, tile.dot(cells))
+    dot = tile.dot(cells)
     return dot / (tile.rows["size"][cells.row] + tile.column_size[cells.column] - dot) if jaccard else _rounded(dot)
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 _OUTPUT_BATCH = 100_000
 
@@ -40,21 +41,57 @@ class Tile:
 
     def __init__(self, table: pa.Table, long_list: int):
         self.rows, entry_counts = _unpack(table.filter(table["is_row"]), "row_", "id")
-        self.postings, lengths = _unpack(table.filter(pc.invert(table["is_row"])), "list_", "key")
+        self.postings, self._list_lengths = _unpack(table.filter(pc.invert(table["is_row"])), "list_", "key")
         self.column_ids, self.column = np.unique(self.postings["id"], return_inverse=True)
+        self.copies = np.ones(len(self.column_ids), np.int64)
+        self._stand_in = np.arange(len(self.column_ids))
         self._cell_of = np.empty(len(self.column_ids), np.intp)
         self._bounds = _bounds(entry_counts)
+        self._long_list = long_list
+        self._link_entries()
 
+    def _link_entries(self) -> None:
+        """Find each entry's list, each row's work in products, and its dominant entry or -1."""
         found = pc.index_in(self.rows["key"], pa.array(self.postings["key"]))
-        found = found.fill_null(len(lengths)).to_numpy()
-        self._start, self._length = _bounds(lengths)[found], np.append(lengths, 0)[found]
+        found = found.fill_null(len(self._list_lengths)).to_numpy()
+        self._start, self._length = _bounds(self._list_lengths)[found], np.append(self._list_lengths, 0)[found]
 
         self.work = np.add.reduceat(self._length, self._bounds[:-1])
-        entry_row = np.repeat(np.arange(len(entry_counts)), entry_counts)
-        dominant = np.flatnonzero((self._length > long_list) & (3 * self._length > 2 * self.work[entry_row]))
-        self.dominant_entry = np.full(len(entry_counts), -1)
+        entry_row = np.repeat(np.arange(len(self.work)), np.diff(self._bounds))
+        dominant = np.flatnonzero((self._length > self._long_list) & (3 * self._length > 2 * self.work[entry_row]))
+        self.dominant_entry = np.full(len(self.work), -1)
         self.dominant_entry[entry_row[dominant]] = dominant
 
+    def fold_copies(self, keep: int) -> None:
+        """Of columns with equal postings keep the first few; the last of them stands in for the rest.
+
+        `copies` then says how many columns each one counts for. A farm of identical accounts thus
+        costs as much as `keep` of them. Equality is judged by a 64-bit hash.
+        """
+        if self._list_lengths.max(initial=0) <= self._long_list:
+            return
+        in_list = np.repeat(np.arange(len(self._list_lengths)), self._list_lengths)
+        hashes = hash_array(in_list + 1)
+        for name in self.postings.keys() - {"key", "id"}:
+            hashes = hash_array(hashes + hash_array(self.postings[name]))
+        signature = np.zeros(len(self.column_ids), np.uint64)
+        np.add.at(signature, self.column, hashes)
+
+        order = np.argsort(signature, kind="stable")
+        first = np.searchsorted(signature[order], signature[order])
+        self._stand_in[order] = order[np.minimum(np.arange(len(order)), first + keep - 1)]
+        self.copies = np.bincount(self._stand_in, minlength=len(order))
+        kept = self.copies[self.column] > 0
+        self.postings = {name: values if name == "key" else values[kept] for name, values in self.postings.items()}
+        self.column = self.column[kept]
+        self._list_lengths = np.bincount(in_list[kept], minlength=len(self._list_lengths))
+        self._link_entries()
+
+    def own_columns(self) -> np.ndarray:
+        """For each row, the column that stands for the row's own id, or -1."""
+        found = pc.index_in(self.rows["id"], pa.array(self.column_ids))
+        return np.append(self._stand_in, -1)[found.fill_null(-1).to_numpy()]
+
     @cached_property
     def column_size(self) -> np.ndarray:
         """The `size` that each column's postings carry."""

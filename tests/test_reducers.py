@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,6 +44,13 @@ def hot_densities(chance: np.random.Generator, length: int) -> np.ndarray:
     return np.where(np.arange(length) < chance.integers(1, 4), chance.choice([0.5, 1.0]), 0.03)
 
 
+def user_vectors(chance: np.random.Generator) -> np.ndarray:
+    """Weights of 120 users for 25 items, often with many users being copies of a few."""
+    weights = sparse(chance, hot_densities(chance, 25), (120, 25))
+    copied = chance.random(120) < chance.choice([0, 0.4, 0.95])
+    return weights[np.where(copied, chance.integers(0, 4, 120), np.arange(120))]
+
+
 def rounded(values: np.ndarray) -> np.ndarray:
     return np.sign(values) * np.floor(np.abs(values) * 1e9 + 0.5) / 1e9
 
@@ -60,7 +68,7 @@ def best(values: np.ndarray, allowed: np.ndarray, count: int) -> list[int]:
 @given(seeds, counts, st.booleans())
 def test_nearest_users(seed, k, jaccard):
     chance = np.random.default_rng(seed)
-    weights = sparse(chance, hot_densities(chance, 25), (120, 25))
+    weights = user_vectors(chance)
     sizes = (~np.isnan(weights)).sum(axis=1)
     if jaccard:
         weights = weights / weights
@@ -79,7 +87,7 @@ def test_nearest_users(seed, k, jaccard):
 @given(seeds, st.booleans())
 def test_weighted_deviations(seed, jaccard):
     chance = np.random.default_rng(seed)
-    weights = sparse(chance, hot_densities(chance, 25), (120, 25))
+    weights = user_vectors(chance)
     rated = ~np.isnan(weights)
     sizes, deviations = rated.sum(axis=1), rated * chance.uniform(-1, 1, rated.shape)
     asked = chance.random(rated.shape) < hot_densities(chance, 25)
@@ -141,9 +149,13 @@ def test_best_users(seed, size):
     }
 
 
-def test_an_item_that_everyone_rated_is_not_scanned(monkeypatch):
-    users = 3_000
-    weights = np.random.default_rng(0).choice([-0.5, 0.25, 0.5], (users, 1))
+@pytest.mark.parametrize(
+    "weights",
+    [np.random.default_rng(0).uniform(-1, 1, (3_000, 1)), np.tile([0.6, -0.8], (3_000, 1))],
+    ids=["one item that everyone rated", "copies of one account"],
+)
+def test_hot_groups_cost_a_few_products_per_user(monkeypatch, weights):
+    users = len(weights)
     tile, products = tile_of(weights, weights.T), []
     dot = tile.dot
     monkeypatch.setattr(tile, "dot", lambda cells: products.append(len(cells.cell)) or dot(cells))

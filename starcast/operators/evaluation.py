@@ -149,7 +149,7 @@ def hit_rates(
     """Precision and recall of neighbor recommendations, for each list length top_n.
 
     A hit is an item that the user liked in `test` and had not rated before. Known users with such
-    an item are judged.
+    an item are counted.
     """
     likes = distinct_pairs(test.filter(F.col("rating") >= LIKE_RATING))
     likes = lookup(likes.join(matrix.cells, PAIR, "left_anti"), matrix.users, "user_id")

@@ -21,7 +21,7 @@ def mutual_components(users: DataFrame, neighbors: DataFrame) -> DataFrame:
         .count()
         .filter("count = 2")
     )
-    stars = _contract_to_stars(links.drop("count")).toDF("user_id", "component_id")
+    stars = _reduce_to_stars(links.drop("count")).toDF("user_id", "component_id")
     sizes = stars.groupBy("component_id").agg(F.expr("count(*) + 1 AS component_size"))
     members = users.join(stars, "user_id", "left").selectExpr(
         "user_id", "ifnull(component_id, user_id) AS component_id"
@@ -29,7 +29,7 @@ def mutual_components(users: DataFrame, neighbors: DataFrame) -> DataFrame:
     return lookup(members, sizes, "component_id").fillna(1, "component_size")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _reduce_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links (high, low) until each node points straight at its component's smallest.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in

@@ -135,7 +135,7 @@ class NeighborModel:
         """Open the model last stored at `path`."""
         settings, tables = load_model(spark, path, "neighbor")
         summary, scale = MatrixSummary(**settings["summary"]), RatingScale(**settings["scale"])
-        matrix = RatingMatrix(tables["deviations"], summary, scale)
+        matrix = RatingMatrix(tables["deviations"], tables["users"], summary, scale)
         return cls(matrix, tables["neighbors"], settings["k"], is_stored=True)
 
 

@@ -32,10 +32,12 @@ class RatingMatrix:
 
     cells has user_id, item_id, rating, deviation and weight (the deviation over user_norm, which
     gives each user's weights length one). It repeats the user's item_count, user_avg and
-    user_norm in every cell, and marks one cell per user with is_first.
+    user_norm in every cell, and marks one cell per user with is_first. users has those three
+    values once per user_id.
     """
 
     cells: DataFrame
+    users: DataFrame
     summary: MatrixSummary
     scale: RatingScale = WHOLE_STARS
     limits: TileLimits = TileLimits()
@@ -50,18 +52,14 @@ class RatingMatrix:
         totals = cells.selectExpr("count(*)", "count_if(is_first)", "ifnull(max(item_count), 0)", "avg(rating)")
         most_raters = cells.groupBy("item_id").count().selectExpr("ifnull(max(count), 0)")
         by_user, by_item = concurrently(cells.sparkSession, totals.first, most_raters.first)
-        return cls(cells, MatrixSummary(*by_user, *by_item), scale, limits)
+        users = cells.filter("is_first").select("user_id", "item_count", "user_avg", "user_norm")
+        return cls(cells, users, MatrixSummary(*by_user, *by_item), scale, limits)
 
     @classmethod
     def of_history(cls, history: DataFrame, scale: RatingScale = WHOLE_STARS) -> "RatingMatrix":
         """Build the matrix of each user's latest valid rating of each item."""
         return cls.of(current_ratings(history, scale), scale)
 
-    @property
-    def users(self) -> DataFrame:
-        """Each user_id with its item_count, user_avg and user_norm."""
-        return self.cells.filter("is_first").select("user_id", "item_count", "user_avg", "user_norm")
-
     @property
     def items(self) -> DataFrame:
         """Each item_id with its rater_count."""

@@ -66,7 +66,7 @@ class Tile:
         """Of columns with equal postings keep the first few; the last of them stands in for the rest.
 
         `copies` then says how many columns each one counts for. A farm of identical accounts thus
-        costs as much as `keep` of them. Equality is judged by a 64-bit hash.
+        costs as much as `keep` of them. Equality is decided by a 64-bit hash.
         """
         if self._list_lengths.max(initial=0) <= self._long_list:
             return

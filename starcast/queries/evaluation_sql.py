@@ -34,8 +34,8 @@ errors AS (
     SELECT k, {_MAE} AS mae, (SELECT {_MAE} FROM ({_BASELINE})) AS baseline_mae
     FROM {sql.SWEEP} LEFT JOIN ({sql.swept_predictions(sql.VALID_TEST)}) USING (k) GROUP BY k
 ),
-judged AS (SELECT *, coalesce(round(mae, 9) < round(baseline_mae, 9), false) AS beats_baseline FROM errors)
-SELECT *, coalesce(k = (SELECT min(k) FROM judged WHERE beats_baseline), false) AS is_min_k FROM judged"""
+compared AS (SELECT *, coalesce(round(mae, 9) < round(baseline_mae, 9), false) AS beats_baseline FROM errors)
+SELECT *, coalesce(k = (SELECT min(k) FROM compared WHERE beats_baseline), false) AS is_min_k FROM judged"""
 
 JACCARD_KNN_SWEEP = f"""{_MODEL}
 SELECT k, {_MAE} AS mae, count(*) FILTER (covered) AS covered_rows
@@ -99,11 +99,11 @@ liked AS (
     WHERE rating BETWEEN 4 AND 5
 ),
 lengths AS (SELECT unnest([3, 10, 50]) AS top_n),
-judged AS (
+compared AS (
     SELECT top_n, user_id, count(*) AS likes, count(*) FILTER (place <= top_n) AS found
     FROM liked LEFT JOIN ({sql.ranked_lists(sql.unrated_scores(), 50)}) USING (user_id, item_id), lengths GROUP BY ALL
 )
 SELECT top_n, count(user_id) AS user_count, coalesce(sum(found), 0)::BIGINT AS hits,
        count(*) FILTER (found > 0) AS users_with_hit, avg(found / top_n) AS mean_precision,
        avg(found / likes) AS mean_recall
-FROM lengths LEFT JOIN judged USING (top_n) GROUP BY top_n"""
+FROM lengths LEFT JOIN compared USING (top_n) GROUP BY top_n"""

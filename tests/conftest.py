@@ -1,6 +1,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
 import pyarrow as pa
 import pytest
@@ -36,23 +37,27 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, folders) -> Iterator[Callable[[str, str], pa.Table]]:
-    """Results by query name and data folder.
+def ahead(request) -> Iterator[Callable]:
+    """Turn a slow function of test parameters into one whose results are computed ahead.
 
-    On small data a query mostly waits, so those that the module's selected tests name in their
-    `name` and `folder` parameters are started ahead, several at a time.
+    On small data a Spark job mostly waits, so the calls that the module's selected tests will make
+    are started several at a time. A test gets its own call's result, or its exception.
     """
-    queries, started = all_queries(), {}
     pool = ThreadPoolExecutor(5)
 
-    def start(name: str, folder: str):
-        if (name, folder) not in started:
-            started[name, folder] = pool.submit(lambda: queries[name](spark, folders[folder]).toArrow())
-        return started[name, folder]
+    def prefetched(function: Callable, *parameters: str) -> Callable:
+        start = cache(partial(pool.submit, function))
+        for test in request.session.items:
+            values = test.callspec.params if hasattr(test, "callspec") else {}
+            if test.module is request.module and values.keys() >= set(parameters):
+                start(*(values[name] for name in parameters))
+        return lambda *arguments: start(*arguments).result()
 
-    for test in request.session.items:
-        parameters = test.callspec.params if hasattr(test, "callspec") else {}
-        if test.module is request.module and {"name", "folder"} <= parameters.keys():
-            start(parameters["name"], parameters["folder"])
-    yield lambda name, folder: start(name, folder).result()
+    yield prefetched
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def result_of(ahead, spark, folders) -> Callable[[str, str], pa.Table]:
+    """Results by query name and data folder."""
+    return ahead(lambda name, folder: all_queries()[name](spark, folders[folder]).toArrow(), "name", "folder")

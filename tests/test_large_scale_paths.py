@@ -40,14 +40,21 @@ def matrix(spark, folders):
     return matrix
 
 
+@pytest.fixture(scope="module")
+def outcome_of(ahead, spark, folders, matrix):
+    def run(case: str):
+        result = CASES[case][0](matrix, inputs.held_out_pairs(spark, folders["awkward"]))
+        if "item_dev" in result.columns:
+            result = result.withColumn("item_dev", rounded("item_dev"))
+        return result.toArrow()
+
+    return ahead(run, "case")
+
+
 @pytest.mark.parametrize("case", CASES)
-def test_result_does_not_depend_on_the_limits(spark, folders, matrix, case):
-    compute, statement = CASES[case]
-    expected = run_sql(statement, folders["awkward"])
-    result = compute(matrix, inputs.held_out_pairs(spark, folders["awkward"]))
-    if "item_dev" in result.columns:
-        result = result.withColumn("item_dev", rounded("item_dev"))
-    assert_rows(result.select(*expected.column_names), expected)
+def test_result_does_not_depend_on_the_limits(outcome_of, folders, case):
+    expected = run_sql(CASES[case][1], folders["awkward"])
+    assert_rows(outcome_of(case).select(expected.column_names), expected)
 
 
 def test_min_hash_pairs_do_not_depend_on_the_limits(spark, folders, matrix):

@@ -43,54 +43,63 @@ def day(number: int) -> datetime:
     return datetime(2025, 1, number)
 
 
-def stop_after_writing(patch: pytest.MonkeyPatch, table_name: str, stopping_batch: int) -> None:
-    write = BatchTable.write
+@pytest.fixture(scope="module")
+def stops():
+    """A set of (table path, batch). Right after writing one of them, its job is stopped once."""
+    planned, write = set(), BatchTable.write
 
     def write_then_stop(table, batch, *args, **options):
         write(table, batch, *args, **options)
-        if batch == stopping_batch and table.path.endswith(table_name):
+        if (table.path, batch) in planned:
+            planned.remove((table.path, batch))
             raise RuntimeError("stopped")
 
-    patch.setattr(BatchTable, "write", write_then_stop)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "write", write_then_stop)
+        yield planned
 
 
 @pytest.fixture(scope="module")
-def baseline(spark, folders, tmp_path_factory):
-    return train_baseline(inputs.history(spark, folders["awkward"]), str(tmp_path_factory.mktemp("model")))
+def resumed_result_of(ahead, spark, folders, stops, tmp_path_factory):
+    baseline = train_baseline(inputs.history(spark, folders["awkward"]), str(tmp_path_factory.mktemp("model")))
+    root = tmp_path_factory.mktemp("streams")
 
+    def land(job: type, part: int) -> None:
+        for name in JOBS[job][0]:
+            rows, landing = pq.read_table(table_path(folders["awkward"], name)), root / job.__name__ / name
+            landing.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
 
-@pytest.mark.parametrize("job", JOBS)
-def test_stream_resumes_without_loss_or_double_counting(spark, folders, baseline, tmp_path, monkeypatch, job):
-    tables, stopping_table, statement = JOBS[job]
+    def run(job: type):
+        reader = spark.readStream.option("maxFilesPerTrigger", 1)
+        streams = [reader.schema(SCHEMAS[name]).parquet(f"{root}/{job.__name__}/{name}") for name in JOBS[job][0]]
+        return job(spark, f"{root}/{job.__name__}", *([baseline] if job in NEED_A_MODEL else [])).catch_up(*streams)
 
-    def land(part: int) -> None:
-        for name in tables:
-            rows = pq.read_table(table_path(folders["awkward"], name))
-            (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(rows.take(list(range(part, len(rows), 3))), tmp_path / name / f"{part}.parquet")
+    def stop_and_resume(job: type):
+        land(job, 0)
+        land(job, 1)
+        stops.add((f"{root}/{job.__name__}/{JOBS[job][1]}", 2))
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run(job)
+        land(job, 2)
+        return run(job).toArrow()
+
+    return ahead(stop_and_resume, "job")
 
-    def run():
-        reader = spark.readStream.option("maxFilesPerTrigger", 1)
-        streams = [reader.schema(SCHEMAS[name]).parquet(f"{tmp_path}/{name}") for name in tables]
-        return job(spark, f"{tmp_path}/job", *([baseline] if job in NEED_A_MODEL else [])).catch_up(*streams)
 
-    land(0)
-    land(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_after_writing(patch, stopping_table, 2)
-        run()
-    land(2)
-    assert_rows(run(), run_sql(statement, folders["awkward"]))
+@pytest.mark.parametrize("job", JOBS)
+def test_stream_resumes_without_loss_or_double_counting(resumed_result_of, folders, job):
+    assert_rows(resumed_result_of(job), run_sql(JOBS[job][2], folders["awkward"]))
 
 
-def test_equal_lines_each_load_once_across_a_restart(spark, tmp_path, monkeypatch):
+def test_equal_lines_each_load_once_across_a_restart(spark, tmp_path, stops):
     landing = tmp_path / "landing" / "dataset=train"
     landing.mkdir(parents=True)
     job = RatingFileLoader(spark, f"{tmp_path}/job")
     # The lines are made up, the last one corrupted on purpose.
     (landing / "a.csv").write_text("user,item,rating\n1,2,3\n1,2,3\n1,x,3\n")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        stop_after_writing(patch, "ratings", 1)
+    stops.add((job.ratings.path, 1))
+    with pytest.raises(StreamingQueryException, match="stopped"):
         job.catch_up(stream_lines(spark, str(landing.parent)))
     (landing / "b.csv").write_text("1,2,3\n")
     assert_rows(job.catch_up(stream_lines(spark, str(landing.parent))), [("train", 1, 2, 3.0)] * 3)
@@ -108,12 +117,12 @@ def test_a_late_rating_does_not_revive_a_retracted_pair(spark, tmp_path):
     assert_rows(store.quarantine.read().select("event_id", "reason"), [(3, "kind changes no rating")])
 
 
-def test_live_baseline_drops_the_emptied_and_finishes_a_stopped_batch(spark, tmp_path, monkeypatch):
+def test_live_baseline_drops_the_emptied_and_finishes_a_stopped_batch(spark, tmp_path, stops):
     model = LiveBaseline(spark, str(tmp_path))
     model.start_with(frame(spark, [(1, 1, 5.0, None), (2, 2, 3.0, None)], RATINGS))
     events = frame(spark, [(1, 2, 2, "retract", None, day(1)), (2, 1, 3, "rate", 3.0, day(1))], RATING_EVENTS)
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        stop_after_writing(patch, "ratings", 1)
+    stops.add((model.ratings.table.path, 1))
+    with pytest.raises(RuntimeError, match="stopped"):
         model.apply(events, 1)
     for _ in range(2):
         model.apply(events, 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.scale import LIKE_RATING
-from starcast.operators.ratings import PAIR, distinct_pairs
+from starcast.operators.ratings import PAIR, distinct_pairs, one_pair
 from starcast.plans.iteration import iterate
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.ranking import top_per_group
@@ -122,7 +122,7 @@ def random_walk_recommendations(
     links = materialize(links)
 
     def home(mass: float) -> DataFrame:
-        return ratings.sparkSession.sql(f"SELECT {int(user_id)}L AS user_id, {mass}D AS mass")
+        return one_pair(ratings.sparkSession, user_id, None).select("user_id", F.lit(mass).alias("mass"))
 
     def send(mass: DataFrame, source: str, target: str) -> DataFrame:
         sent = skew_join(links, mass, source).selectExpr(target, f"mass * {source}_share AS mass")

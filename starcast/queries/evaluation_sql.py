@@ -35,7 +35,7 @@ errors AS (
     FROM {sql.SWEEP} LEFT JOIN ({sql.swept_predictions(sql.VALID_TEST)}) USING (k) GROUP BY k
 ),
 compared AS (SELECT *, coalesce(round(mae, 9) < round(baseline_mae, 9), false) AS beats_baseline FROM errors)
-SELECT *, coalesce(k = (SELECT min(k) FROM compared WHERE beats_baseline), false) AS is_min_k FROM judged"""
+SELECT *, coalesce(k = (SELECT min(k) FROM compared WHERE beats_baseline), false) AS is_min_k FROM compared"""
 
 JACCARD_KNN_SWEEP = f"""{_MODEL}
 SELECT k, {_MAE} AS mae, count(*) FILTER (covered) AS covered_rows

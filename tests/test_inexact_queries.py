@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starcast.queries import inputs_sql as sql
+from starcast.queries.predictions import approx_knn_predictions
 from starcast.queries.predictions_sql import PREDICT_BASELINE, PREDICT_KNN
 from tests.support import TOLERANCE, assert_rows, run_sql, sql_value
 
@@ -72,6 +73,13 @@ def test_approximate_predictions_stay_near_the_exact_ones(result, table, value):
     assert value(mae("FROM result")) <= 1.03 * value(mae(PREDICT_KNN))
 
 
+def test_a_tight_rater_limit_changes_predictions_only_a_little(spark, folders):
+    capped = approx_knn_predictions(spark, folders["medium"], max_raters=200).toArrow()
+    both = f"capped JOIN ({PREDICT_KNN}) exact USING (user_id, item_id)"
+    difference = f"SELECT avg(abs(capped.prediction - exact.prediction)) FROM {both}"
+    assert 0.01 < sql_value(difference, folders["medium"], capped=capped) <= 0.2
+
+
 @about("approx_monthly_profile")
 def test_monthly_estimates_are_within_five_percent(result, table):
     exact = table(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scale import LIKE_RATING
 from starcast.operators.ratings import PAIR, distinct_pairs, one_pair
+from starcast.plans.components import reduce_to_stars
 from starcast.plans.iteration import iterate
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.ranking import top_per_group
@@ -21,7 +22,7 @@ def mutual_components(users: DataFrame, neighbors: DataFrame) -> DataFrame:
         .count()
         .filter("count = 2")
     )
-    stars = _reduce_to_stars(links.drop("count")).toDF("user_id", "component_id")
+    stars = reduce_to_stars(links.drop("count")).toDF("user_id", "component_id")
     sizes = stars.groupBy("component_id").agg(F.expr("count(*) + 1 AS component_size"))
     members = users.join(stars, "user_id", "left").selectExpr(
         "user_id", "ifnull(component_id, user_id) AS component_id"
@@ -29,28 +30,6 @@ def mutual_components(users: DataFrame, neighbors: DataFrame) -> DataFrame:
     return lookup(members, sizes, "component_id").fillna(1, "component_size")
 
 
-def _reduce_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links (high, low) until each node points straight at its component's smallest.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond", so a long chain takes a logarithmic number of passes.
-    """
-    links = materialize(links)
-    while not _is_stars(links):
-        parents = links.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-        links = lookup(links, parents, "low").selectExpr("high", "ifnull(parent, low) AS low")
-        parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-        links = lookup(links, parents, "high").selectExpr("if(low = parent, high, low) AS high", "parent AS low")
-        links = materialize(links.distinct())
-    return links
-
-
-def _is_stars(links: DataFrame) -> bool:
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    nodes = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS unsettled"))
-    return nodes.filter("unsettled").isEmpty()
-
-
 def influence(users: DataFrame, neighbors: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank over positive neighbors, weighted by similarity and scaled to a mean of 1.
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 100 MB as a hash table, for rows of a few numbers.
+BROADCAST_ROWS = 2_000_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -30,6 +33,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> Data
     return skew_join(rows, table, keys, "left")
 
 
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a join's side for broadcast if its counted `rows` of a few numbers are few; else it is shuffled."""
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
 def find_in_sorted(rows: DataFrame, array: str, value: str, max_length: int) -> DataFrame:
     """The rows whose ascending array holds their value, with its index from 0 in found_at.
 

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -73,3 +73,12 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and drop whatever it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        frame = compute()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -102,6 +102,13 @@ class Words:
         return self.each(hash_strings(self.vocabulary))
 
 
+def code_points(strings: pa.Array) -> Ragged:
+    """Each string as a row of unsigned 32-bit code points."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar("", strings.type))
+    codes = np.frombuffer(joined[0].as_py().encode("utf-32-le"), "<u4")
+    return Ragged.of_lengths(codes, pc.utf8_length(strings).to_numpy())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """Unsigned 64-bit hashes that are the same in every process."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -134,8 +134,9 @@ def _sequence_row(pieces: list[Piece]) -> dict:
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the CRC-32 of its ids: the map from documents to sequences."""
+    """One row per piece, with its ids and their CRC-32: the map from documents to sequences."""
     ids = f"substring(ids, int(offset * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize}))"
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id", "start", "length", f"crc32({ids}) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", F.expr(ids))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -1,20 +1,97 @@
 """The corpus operators with their production settings, as functions of (spark, data_dir)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcast.llm.decontamination import contamination, find_leaks
+from starcast.llm.identifiers import KINDS
+from starcast.llm.language import learn_filters
+from starcast.llm.near_duplicates import near_duplicates
 from starcast.llm.packing import pack_documents, pieces_of
+from starcast.llm.quality import QualityModel, trusted_documents
+from starcast.llm.sanitisation import sanitise
+from starcast.llm.shingles import Resemblance
 from starcast.llm.tables import load_table
 from starcast.llm.token_store import read_tokens, write_tokens
 from starcast.llm.tokens import tokenizer_path
+from starcast.llm.urls import ALLOW, BLOCK, UNWANTED_CONTENT, Rule, RuleIndex, url_host, url_path
 from starcast.storage.scratch import fresh_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+SITE_RULES = (
+    Rule.for_site(ALLOW, "org"),
+    Rule.for_site(BLOCK, "example.org", "/es/"),
+    Rule.for_site(BLOCK, "example.org", "/en/1"),
+    Rule.for_site(ALLOW, "com", "/fr/"),
+    Rule.for_site(BLOCK, "com", "/de/"),
+)
+
+
+def _held_out() -> Column:
+    """A third of the documents, from which models do not learn, so that they can be measured there."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the good labels alone and from unlabelled documents."""
+    documents = load_table(spark, data_dir, "documents")
+    trusted = trusted_documents(documents, load_table(spark, data_dir, "labels").filter(~_held_out()))
+    model = QualityModel.fit(trusted, documents.filter(~_held_out()))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), model.score().alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 85% of three-word shingles."""
+    return near_duplicates(load_table(spark, data_dir, "documents"), Resemblance(shingle_words=3, percent=85))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, as told from its text."""
+    documents = load_table(spark, data_dir, "documents")
+    filters = learn_filters(documents.filter(~_held_out()))
+    identified = documents.select("doc_id", _held_out().alias("held_out"), filters.identify().alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sanitising replaces in every document: the identifiers by kind, their digest, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    identifiers = f"filter(spans, span -> span.kind IN {KINDS})"
+    return sanitise(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(identifiers)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page: by the site rule that fits its URL, or else by the unwanted words in it."""
+    pages = load_table(spark, data_dir, "pages")
+    index = RuleIndex.build([*SITE_RULES, *UNWANTED_CONTENT], pages)
+    parts = url_host("url").alias("host"), url_path("url").alias("path")
+    return pages.select("page_id", *parts, index.judge().alias("winner")).selectExpr(
+        "* EXCEPT (winner)",
+        "if(winner.priority > 0, trim(LEADING '|' FROM winner.pattern), null) AS rule",
+        "winner.action AS verdict",
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    return pieces_of(pack_documents(load_table(spark, data_dir, "documents"), tokenizer_path(VOCABULARY), END_ID))
+    sequences = pack_documents(load_table(spark, data_dir, "documents"), tokenizer_path(VOCABULARY), END_ID)
+    return pieces_of(sequences).drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether benchmark items leaked into it, and how fully."""
+    documents = load_table(spark, data_dir, "documents")
+    return contamination(documents, find_leaks(documents, load_table(spark, data_dir, "benchmark")))
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ it would overfit (Kiryo et al., 2017).
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ SIGNALS = (
     "line_breaks",
 )
 SAMPLE_SIZE = 10_000
-# A signal counts against a text from these distances on, in standard deviations of trusted texts.
-_KNOTS = np.array([1.0, 2.0, 4.0])
+# A signal counts from these distances on, in spreads of a norm.
+_KNOTS = (1, 2, 4)
 # In a text of so many words, chance moves a signal about as much as style does.
 _NOISY_WORDS = 30
 _WEIGHT_DECAY = 1e-3
@@ -80,16 +81,39 @@ def _last_of(rows: Ragged) -> np.ndarray:
     return np.append(0, rows.values)[rows.bounds[1:]]
 
 
+@dataclass(frozen=True)
+class Norm:
+    """The typical signals of a sample, and how far they commonly stray."""
+
+    center: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, share: float) -> "Norm":
+        """Two spreads cover the given share of the rows."""
+        center = np.median(rows[:, 1:], axis=0)
+        return cls(center, np.maximum(np.quantile(np.abs(cls(center, 1).offsets(rows)), share, axis=0) / 2, 0.02))
+
+    def offsets(self, rows: np.ndarray) -> np.ndarray:
+        """How many spreads the signals lie from the center, discounted for short texts."""
+        return (rows[:, 1:] - self.center) / self.spread * np.sqrt(rows[:, :1] / (rows[:, :1] + _NOISY_WORDS))
+
+    def distances(self, rows: np.ndarray) -> np.ndarray:
+        """For every signal, side and knot a value from 0 to 1."""
+        offsets = self.offsets(rows)
+        return np.hstack([np.tanh(np.maximum(side * offsets / knot - 1, 0)) for side in (1, -1) for knot in _KNOTS])
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far a text's signals lie from those of trusted texts.
+    """A logistic model of how far a text's signals lie from the norms of trusted and of unlabelled texts.
 
-    Distance can only lower the score, so kinds of junk that training never met are not rewarded.
-    `prior` is the estimated share of good documents in the unlabelled text.
+    Distance from the first can only lower the score and distance from the second only raise it, which
+    keeps the model sound on a few dozen trusted texts. `prior` is the estimated share of good documents
+    in the unlabelled text.
     """
 
-    center: np.ndarray
-    spread: np.ndarray
+    norms: tuple[Norm, ...]
     weights: np.ndarray
     prior: float
 
@@ -105,20 +129,21 @@ class QualityModel:
     def of_signals(cls, trusted: np.ndarray, unlabelled: np.ndarray) -> "QualityModel":
         trusted, unlabelled = trusted[trusted[:, 0] > 0], unlabelled[unlabelled[:, 0] > 0]
         if not len(trusted) or not len(unlabelled):
-            return cls(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS)), np.zeros(2 * len(_KNOTS) * len(SIGNALS) + 1), 1.0)
-        center = np.median(trusted[:, 1:], axis=0)
-        spread = np.maximum(np.quantile(np.abs(_offsets(trusted, center)), 0.95, axis=0) / 2, 0.02)
-        positive, mixture = _distances(trusted, center, spread), _distances(unlabelled, center, spread)
-        # Equal weights already put the most typical texts first, which is all that the prior needs.
-        # They are not fitted, so they cannot flatter the trusted sample.
-        weights = np.full(positive.shape[1], 0.5, np.float32)
-        prior = estimate_prior(positive @ weights, mixture @ weights)
-        weights[0] -= np.quantile(positive @ weights, 0.05)
-        weights = _descend(lambda weights: non_negative_risk(positive, mixture, weights, prior)[1], weights)
-        return cls(center, spread, weights, prior)
+            return cls((), np.zeros(1), 1.0)
+        norms = Norm.of(trusted, 0.95), Norm.of(unlabelled, 0.75)
+        positive, mixture = _features(trusted, norms), _features(unlabelled, norms)
+        # The prior needs only a ranking with good texts on top. These two are too plain to flatter the sample.
+        typical = (np.arange(positive.shape[1]) <= positive.shape[1] // 2).astype(np.float32)
+        contrasting = np.maximum(positive.mean(axis=0) - mixture.mean(axis=0), 0)
+        estimates = [(*estimate_prior(positive @ start, mixture @ start), start) for start in (typical, contrasting)]
+        prior, _, start = min(estimates, key=itemgetter(1))
+        start = start / max(2 * start.max(), 1e-6)
+        start[0] -= np.quantile(positive @ start, 0.05)
+        weights = _descend(lambda weights: non_negative_risk(positive, mixture, weights, prior)[1], start)
+        return cls(norms, weights, prior)
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        logits = (_distances(rows, self.center, self.spread) * self.weights).sum(axis=1, dtype=np.float64)
+        logits = (_features(rows, self.norms) * self.weights).sum(axis=1, dtype=np.float64)
         return np.where(rows[:, 0] > 0, _sigmoid(logits), 0.0)
 
     def score(self, text: Column | str = "text") -> Column:
@@ -143,21 +168,16 @@ def _sampled_signals(documents: DataFrame, size: int) -> np.ndarray:
     return from_binary(sample.distinct().toArrow().sort_by("key")["signals"], "f8")
 
 
-def _offsets(rows: np.ndarray, center: np.ndarray) -> np.ndarray:
-    """How far the signals lie from the center, discounted for short texts."""
-    return (rows[:, 1:] - center) * np.sqrt(rows[:, :1] / (rows[:, :1] + _NOISY_WORDS))
-
-
-def _distances(rows: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """A constant, then for every signal, side and knot a value from 0 down to -1."""
-    standard = _offsets(rows, center) / spread
-    beyond = np.maximum(np.hstack([standard, -standard])[:, :, None] / _KNOTS - 1, 0)
-    flat = beyond.reshape(len(rows), 2 * len(SIGNALS) * len(_KNOTS))
-    return np.column_stack([np.ones(len(rows)), -np.tanh(flat)]).astype(np.float32)
+def _features(rows: np.ndarray, norms: tuple[Norm, ...]) -> np.ndarray:
+    """A constant, then the distances from each norm with their signs."""
+    distances = (sign * norm.distances(rows) for sign, norm in zip((-1, 1), norms))
+    return np.column_stack([np.ones(len(rows)), *distances]).astype(np.float32)
 
 
-def estimate_prior(trusted_scores: np.ndarray, unlabelled_scores: np.ndarray, error_chance: float = 0.1) -> float:
-    """The share of good texts among the unlabelled, by best-bin estimation (Garg et al., 2021).
+def estimate_prior(
+    trusted_scores: np.ndarray, unlabelled_scores: np.ndarray, error_chance: float = 0.1
+) -> tuple[float, float]:
+    """The share of good texts among the unlabelled and its upper bound, by best-bin estimation (Garg et al., 2021).
 
     Above a score that only good texts reach, the two samples' shares differ by just that factor. The
     score is chosen where the upper confidence bound on their ratio is lowest.
@@ -166,8 +186,8 @@ def estimate_prior(trusted_scores: np.ndarray, unlabelled_scores: np.ndarray, er
     samples = (trusted_scores, unlabelled_scores)
     trusted, unlabelled = (1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in samples)
     slack = sum(np.sqrt(np.log(4 / error_chance) / (2 * len(scores))) for scores in samples)
-    best = np.argmin((unlabelled + slack) / trusted)
-    return min(float(unlabelled[best] / trusted[best]), 1.0)
+    bounds = (unlabelled + slack) / trusted
+    return min(float((unlabelled / trusted)[bounds.argmin()]), 1.0), float(bounds.min())
 
 
 def non_negative_risk(

@@ -7,7 +7,7 @@
 4. What is left in circles of several blocks is settled exactly. Documents with too many shingles that
    no other component has are ruled out, and the rest are compared block against block.
 
-Only the texts of documents that share a bucket are moved.
+Only the documents that share a bucket are compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +29,7 @@ from starcast.llm.shingles import Resemblance
 from starcast.llm.text import chunks, text_function, whole_text
 from starcast.plans.components import reduce_to_stars
 from starcast.plans.joins import broadcast_if_few, lookup, skew_join
+from starcast.plans.ranking import each_of_range
 from starcast.storage.scratch import materialize, materialize_result
 
 _OUTPUT_ROWS = 1_000
@@ -126,8 +127,9 @@ def _circles(sets: DataFrame) -> DataFrame:
 def _compare_blocks(texts: DataFrame, circles: DataFrame, resemblance: Resemblance, limits: BlockLimits) -> DataFrame:
     """Each member with a `label` that it is connected to and, in a large circle, its shingles that the leader lacks."""
     sizes = circles.groupBy("leader").agg(F.expr(f"{limits.blocks_for()} AS blocks"))
-    block = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
-    seats = skew_join(circles, sizes, "leader").selectExpr("*", "doc_id AS label", f"explode({block}) AS tile")
+    members = skew_join(circles, sizes, "leader").withColumn("label", F.col("doc_id"))
+    first, last = (f"if(doc_id = leader, {end}, pmod(xxhash64(doc_id), blocks))" for end in ("0", "blocks - 1"))
+    seats = each_of_range(members, first, last, "tile")
 
     def report(tile: _Tile) -> Iterator[dict]:
         for row, shingles, label in zip(tile.rows, tile.sets, tile.labels.tolist()):
@@ -170,15 +172,15 @@ def _compare_across_blocks(
         F.expr("min(label) < max(label) AS divided"),
     )
     block = "if(loose, pmod(xxhash64(doc_id), n_loose), n_loose + pmod(xxhash64(doc_id), n_core)) AS block"
-    other = "explode(sequence(0, n_loose + if(loose, n_core, 0) - 1)) AS other"
+    members = skew_join(members, sizes.filter("divided"), "leader").selectExpr("*", block)
+    meetings = each_of_range(members, "0", "n_loose + if(loose, n_core, 0) - 1", "other")
     tile = "greatest(block, other) * n_loose + least(block, other) AS tile"
-    seats = skew_join(members, sizes.filter("divided"), "leader").selectExpr("*", block, other)
+    seats = meetings.selectExpr("leader", "doc_id", "label", tile)
 
     def report(tile: _Tile) -> Iterator[dict]:
         links = {(row["label"], label) for row, label in zip(tile.rows, tile.labels.tolist())}
         return ({"doc_id": old, "label": new} for old, new in links if old != new)
 
-    seats = seats.selectExpr("leader", "doc_id", "label", tile)
     return _link_tiles(texts, seats, resemblance, report, "doc_id bigint, label bigint")
 
 

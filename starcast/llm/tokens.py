@@ -20,7 +20,7 @@ _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 200
 # Stands between the words that are encoded in one call.
 _SEPARATOR = " ~ "
-_PROBE = "It's  a probe,\tof the\r\nspaces\x0b\x0c in 12 345 words .\n\n Été "
+_PROBE = "It's  a probe,\tof\rthe\nspaces\x0bin\x0call 12 345 words .\n\n Été "
 
 
 class Encoder:

@@ -45,7 +45,8 @@ def test_joint_estimate_is_the_peak_of_the_likelihood(start, stop):
     alone = (u - (1 - u) * grid, 1 - u - u * grid)
     larger, smaller = (-np.log1p(-share * (base - 1) / base) / np.log(base) for share in alone)
     counts = np.array([(one > other).sum(), (one < other).sum(), (one == other).sum()])
-    assert estimate == pytest.approx(grid[np.argmax(counts @ np.log([larger, smaller, 1 - larger - smaller]))], abs=2e-3)
+    likelihoods = counts @ np.log([larger, smaller, 1 - larger - smaller])
+    assert estimate == pytest.approx(grid[likelihoods.argmax()], abs=2e-3)
 
 
 def brute_force(texts: list[str | None], size: int, percent: int) -> list[tuple]:
@@ -130,4 +131,5 @@ def test_dropping_keeps_columns_and_defines_odd_ids(spark):
 
 def test_query_equals_its_sql(spark, folders):
     table = pa.Table.from_pylist(given(folders["medium"], "documents"))
-    assert_rows(queries.duplicate_groups(spark, folders["medium"]), run_sql(queries_sql.DUPLICATE_GROUPS, documents=table))
+    expected = run_sql(queries_sql.DUPLICATE_GROUPS, documents=table)
+    assert_rows(queries.duplicate_groups(spark, folders["medium"]), expected)

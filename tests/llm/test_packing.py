@@ -42,13 +42,14 @@ def test_a_badly_fitting_document_gives_up_a_head_that_fills_a_slot():
 
 def test_odd_rows_come_back_whole_and_in_any_row_order(spark):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
-    packs = [
-        pack_documents(with_clashing_columns(frame(spark, listed, TEXTS)).coalesce(1), tokenizer_path(queries.VOCABULARY), 2)
-        for listed in (rows, rows[::-1], [])
-    ]
+    tables = (with_clashing_columns(frame(spark, listed, TEXTS)).coalesce(1) for listed in (rows, rows[::-1], []))
+    packs = [pack_documents(table, tokenizer_path(queries.VOCABULARY), 2) for table in tables]
     assert packs[0].collect() == packs[1].collect() and packs[2].collect() == []
-    pieces = pieces_of(packs[0]).collect()
-    found = Counter((p.doc_id, *token) for p in pieces for token in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start))
+    found = Counter(
+        (piece.doc_id, *token)
+        for piece in pieces_of(packs[0]).collect()
+        for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
+    )
     expected = zip(rows, token_ids([text for _, text in rows]))
     assert found == Counter((row[0], *token) for row, ids in expected for token in enumerate(ids))
 

@@ -1,5 +1,7 @@
 """The planted texts and the address in them are made up for the test."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def test_each_stage_removes_its_own_cases_from_what_it_is_given(spark, folders):
     folder = folders["small"]
     texts = {row["doc_id"]: row["text"] for row in given(folder, "documents")}
     good = [texts[label["doc_id"]].split(" ") for label in given(folder, "labels") if label["quality"]]
-    fresh = [" ".join(reversed(text[:300])) for text in good if len(text) > 300 and not set("0123456789") & set(str(text))]
+    fresh = [" ".join(reversed(text[:300])) for text in good if len(text) > 300 and not re.search("[0-9]", str(text))]
     texts |= {
         1_000: fresh[0],
         1_001: f"{fresh[0]} and so on",

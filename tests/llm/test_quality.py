@@ -67,4 +67,5 @@ def test_held_out_accuracy_on_the_given_labels(spark, folders, folder):
     labels = [label for label in given(folders[folder], "labels") if scores[label["doc_id"]].held_out]
     assert len(scores) == len(given(folders[folder], "documents"))
     for quality in (0, 1):
-        assert np.mean([scores[one["doc_id"]].predicted == quality for one in labels if one["quality"] == quality]) > 0.9
+        predicted = [scores[label["doc_id"]].predicted for label in labels if label["quality"] == quality]
+        assert predicted.count(quality) > 0.9 * len(predicted)

@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "1.2.3", "0255", "256", "4111 1111 1111 1111", "+1 (555)", "0199", " ", "-", "😀"]
+PARTS = ["a", "_", "@", "b.c", ".", "1.2.3", "0255", "256", "4111 1111 1111 1111", "+1 (555)", "0199", " ", "-", "😀"]
 
 
 def plain_search(text: str) -> list[tuple]:
@@ -42,7 +42,7 @@ def plain_search(text: str) -> list[tuple]:
 
 
 @settings(max_examples=600, deadline=None, derandomize=True, database=None)
-@for_all(st.lists(st.sampled_from(FRAGMENTS), min_size=6, max_size=30).map("".join))
+@for_all(st.lists(st.sampled_from(PARTS), min_size=6, max_size=30).map("".join))
 def test_identifiers_equal_the_plain_patterns(text):
     assert find_identifiers(text) == plain_search(text)
 
@@ -69,7 +69,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch):
     assert result.columns == ["doc_id", "text", *CLASHING]
     rows = sorted(result.collect())
     assert [row.text for row in rows] == [personal.get(text, text) for text in texts]
-    assert [texts[1][span.start : span.end] for span in rows[1].spans] == ["ZQ@example.org", "zorbel", "Quaxton", "94110"]
+    assert [texts[1][start:end] for _, start, end in rows[1].spans] == ["ZQ@example.org", "zorbel", "Quaxton", "94110"]
     assert {(row.terms, row.text_key) for row in rows} == {("extra", "extra")}
 
 

@@ -11,9 +11,14 @@ from starcast.operators.ratings import current_ratings
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.parallel import concurrently
 from starcast.plans.tiles import TileLimits
-from starcast.session import SMALL_TASKS, default_settings
+from starcast.session import SMALL_TASKS, apply_defaults
 from starcast.storage.scratch import materialize
 
+CELLS = (
+    "user_id bigint, item_id bigint, rating double, user_avg double, item_count bigint, user_norm double,"
+    " deviation double, weight double, is_first boolean"
+)
+
 
 @dataclass(frozen=True)
 class MatrixSummary:
@@ -47,8 +52,15 @@ class RatingMatrix:
         cls, ratings: DataFrame, scale: RatingScale = WHOLE_STARS, limits: TileLimits = TileLimits()
     ) -> "RatingMatrix":
         """Build the matrix of ratings that hold each user and item at most once."""
-        with default_settings(ratings.sparkSession, SMALL_TASKS):
-            cells = materialize(unit_deviations(ratings, scale))
+        return cls.of_cells(unit_deviations(ratings, scale), scale, limits)
+
+    @classmethod
+    def of_cells(
+        cls, cells: DataFrame, scale: RatingScale = WHOLE_STARS, limits: TileLimits = TileLimits()
+    ) -> "RatingMatrix":
+        """The matrix of cells that are normalized already."""
+        apply_defaults(cells.sparkSession, SMALL_TASKS)
+        cells = materialize(cells)
         totals = cells.selectExpr("count(*)", "count_if(is_first)", "ifnull(max(item_count), 0)", "avg(rating)")
         most_raters = cells.groupBy("item_id").count().selectExpr("ifnull(max(count), 0)")
         by_user, by_item = concurrently(cells.sparkSession, totals.first, most_raters.first)

@@ -1,7 +1,6 @@
 """Spark sessions for the command line, and settings that jobs fall back on."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +34,7 @@ def build_session(
     """A session on `master`, or on the one given to spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**_APPLICATION, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_if_unset(spark, SMALL_TASKS | _partition_count(spark))
+    apply_defaults(spark, SMALL_TASKS | _partition_count(spark))
     return spark
 
 
@@ -44,15 +43,11 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
     return _STATE_STORE | _partition_count(spark)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = _set_if_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Set what the session has not chosen itself. Nothing is unset again, so jobs in other threads can rely on it."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _partition_count(spark: SparkSession) -> dict[str, str]:
@@ -60,10 +55,3 @@ def _partition_count(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     is_local = context.master.startswith("local")
     return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
-
-
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

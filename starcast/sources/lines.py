@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.session import SMALL_TASKS, default_settings
+from starcast.session import SMALL_TASKS, apply_defaults
 from starcast.storage.scratch import materialize
 from starcast.storage.tables import publish
 
@@ -61,8 +61,8 @@ def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = Fals
 
     In strict mode a malformed line raises InvalidInputError.
     """
-    with default_settings(parsed.sparkSession, SMALL_TASKS):
-        parsed = materialize(parsed.withColumn("line", F.expr(f"if(status = '{MALFORMED}', line, null)")))
+    apply_defaults(parsed.sparkSession, SMALL_TASKS)
+    parsed = materialize(parsed.withColumn("line", F.expr(f"if(status = '{MALFORMED}', line, null)")))
     malformed = malformed_lines(parsed)
     if quarantine:
         malformed = publish(malformed, quarantine)

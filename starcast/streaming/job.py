@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.session import default_settings, stream_settings
+from starcast.session import apply_defaults, stream_settings
 from starcast.storage.scratch import materialize, scratch_scope
 
 
@@ -45,8 +45,8 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with default_settings(self.spark, stream_settings(self.spark)):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        apply_defaults(self.spark, stream_settings(self.spark))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""

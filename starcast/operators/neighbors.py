@@ -6,6 +6,7 @@ neighbors, but count the zero ones to put negative neighbors in their true place
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import reducers
+from starcast.operators.hits import routed_hits, without_hits
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.similarity import (
     COSINE,
@@ -32,10 +34,12 @@ from starcast.storage.scratch import materialize
 
 _PARTIAL_LISTS = (
     "user_id bigint, neighbor_ids array<bigint>, similarities array<double>,"
-    " positive_count bigint, nonzero_count bigint"
+    " positive_count bigint, nonzero_count bigint, lowered_count bigint"
 )
 # How many partial lists of one user are merged in one step.
 _FAN_IN = 128
+# How many more than k of the hits' best raters are kept, in case other movies set some of them back.
+_SPARE_CONTENDERS = 20
 
 
 def neighbor_lists(
@@ -61,16 +65,26 @@ def neighbor_lists(
     useful = "weight != 0" if similarity == COSINE else "true"
     candidates = (matrix.cells if offered is None else offered).filter(useful)
     light, heavy = split_by_length(seekers, seekers.cells_of(users).filter(useful))
-
-    lists, parts = compare_in_tiles(
-        replace(matrix, limits=matrix.limits.shortlisted()),
-        as_entries(light, similarity),
-        as_postings(candidates, similarity),
-        partial(reducers.nearest_users, jaccard=similarity == JACCARD, k=k),
-        _PARTIAL_LISTS,
-        seekers.summary.rating_count,
-    )
-    lists = _merge(lists, parts, k)
+    entries, postings = as_entries(light, similarity), as_postings(candidates, similarity)
+
+    def search(entries: DataFrame, entry_count: int, postings: DataFrame, hits: Sequence[int] = ()) -> DataFrame:
+        reducer = partial(reducers.nearest_users, jaccard=similarity == JACCARD, k=k, hits=hits)
+        unbudgeted = replace(matrix, limits=matrix.limits.shortlisted())
+        return _merge(*compare_in_tiles(unbudgeted, entries, postings, reducer, _PARTIAL_LISTS, entry_count), k)
+
+    if hits := routed_hits(matrix):
+        # A rater who was left out has k + spare contenders ahead of them. A list is therefore exact unless it
+        # is short or the spare ones were all set back, and only such users need the whole lists.
+        contenders = without_hits(postings, hits, k + _SPARE_CONTENDERS)
+        lists = materialize(search(entries, seekers.summary.rating_count, contenders, hits))
+        exact = lists.filter(f"positive_count >= {k} AND lowered_count < {_SPARE_CONTENDERS}").select("user_id")
+        unsure = materialize(entries.filter(F.col("key").isin(hits)).select("id").subtract(exact))
+        entries = skew_join(entries, unsure, "id", "left_semi")
+        if entry_count := entries.count():
+            lists = lists.join(unsure.toDF("user_id"), "user_id", "left_anti")
+            lists = lists.unionByName(search(entries, entry_count, postings))
+    else:
+        lists = search(entries, seekers.summary.rating_count, postings)
     if heavy is not None:
         parts = max(matrix.summary.user_count, 2)
         singles = compare_by_join(heavy, candidates, similarity).selectExpr(
@@ -79,6 +93,7 @@ def neighbor_lists(
             "array(similarity) AS similarities",
             "if(similarity > 0, 1L, 0L) AS positive_count",
             "1L AS nonzero_count",
+            "0L AS lowered_count",
             f"pmod(xxhash64(other_user_id), {parts}) AS slice",
         )
         lists = lists.unionByName(_merge(singles, parts, k))
@@ -105,6 +120,7 @@ def _merge(lists: DataFrame, parts: int, k: int) -> DataFrame:
                 F.expr(f"{best} AS best"),
                 F.expr("sum(positive_count) AS positive_count"),
                 F.expr("sum(nonzero_count) AS nonzero_count"),
+                F.expr("sum(lowered_count) AS lowered_count"),
             )
             .selectExpr(
                 "* EXCEPT (best)",

@@ -4,19 +4,24 @@ Each function is a `tile_math.Reducer`, and yields the columns that its docstrin
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
 
 from starcast.functions.numeric import STEP
-from starcast.plans.tile_math import Cells, Tile, visit_none
+from starcast.plans.tile_math import MAX_HOT_LISTS, Cells, Tile, ranges, visit_none
 
 # Ships with each task, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TINY = 1e-100
+# A box holds this many smaller ones, or between half as many and this many profiles.
+_BOX = 16
+# Below this weight on the hits, rounding may tie the cosines of profiles that lie well apart.
+_FAINT = 1e-5
+_COUNTLESS = 2**31
 
 
 def similar_pairs(tile: Tile, jaccard: bool) -> Iterator[tuple]:
@@ -30,10 +35,11 @@ def similar_pairs(tile: Tile, jaccard: bool) -> Iterator[tuple]:
         yield np.full(len(keep), user), other[keep], common, either, similarity[keep]
 
 
-def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
-    """User, their k best nonzero neighbors, the similarities, and how many are positive and nonzero.
+def nearest_users(tile: Tile, jaccard: bool, k: int, hits: Sequence[int] = ()) -> Iterator[tuple]:
+    """User, their k best nonzero neighbors, the similarities, and how many are positive, nonzero and lowered.
 
-    The counts are exact whenever fewer than k are positive, which is when they matter.
+    The first two counts are exact whenever fewer than k are positive, which is when they matter.
+    Lowered are those whom the named `hits` alone would put on the list, and whom other items set back.
     """
 
     def shortlist(rows, postings, sign):
@@ -42,32 +48,121 @@ def nearest_users(tile: Tile, jaccard: bool, k: int) -> Iterator[tuple]:
         slack = 2 * STEP / np.abs(tile.rows["value"][tile.dominant_entry[rows]])
         return _strongest(tile, rows, postings, sign * tile.postings["value"][postings], k, slack)
 
+    def compared(cells: Cells) -> tuple[Cells, np.ndarray]:
+        is_self = tile.column_ids[cells.column] == tile.rows["id"][cells.row]
+        return cells, np.where(is_self, 0.0, _similarity(tile, cells, jaccard))
+
     tile.fold_copies(keep=k + 1)
+    tile.set_aside(hits)
+    raters = _HitRaters(tile, jaccard)
     for cells in tile.cells(shortlist):
-        user, other = tile.rows["id"][cells.row], tile.column_ids[cells.column]
-        similarity = np.where(other == user, 0.0, _similarity(tile, cells, jaccard))
+        row, has_hits = cells.row, tile.has_hot[cells.row]
+        cells, similarity = compared(tile.widened(cells, raters.best(cells, k + 1)) if has_hits else cells)
+        if has_hits and np.count_nonzero(similarity > 0) < k:
+            cells, similarity = compared(tile.widened(cells, raters.columns))
         positive, nonzero = np.flatnonzero(similarity > 0), np.flatnonzero(similarity != 0)
         nonzero_count = tile.copies[cells.column[nonzero]].sum()
         known_zeros = max(len(tile.column_ids) - 1 - nonzero_count, 0)
         best = _leading(positive if len(positive) + known_zeros >= k else nonzero, similarity, cells.column, k)
-        yield [user], [other[best]], [similarity[best]], [len(positive)], [nonzero_count]
+
+        lowered = 0
+        if hits and has_hits:
+            alone = _finished(tile, row, cells.column, tile.hot_dot(row, cells.column), jaccard)
+            cutoff = similarity[best[-1]] if len(positive) >= k else 0.0
+            set_back = tile.copies[cells.column[(alone >= cutoff - STEP) & (similarity < alone)]].sum()
+            lowered = set_back if np.abs(tile.row_hot[row]).sum() >= _FAINT else _COUNTLESS
+        others = tile.column_ids[cells.column[best]]
+        yield [tile.rows["id"][row]], [others], [similarity[best]], [len(positive)], [nonzero_count], [lowered]
+
+
+class _HitRaters:
+    """The raters of the lists that a tile has set aside, arranged for finding the most similar by those alone.
+
+    Raters with the same values, and for Jaccard the same size, share a profile. Profiles are halved along
+    their widest axis into nested boxes, and a box is opened only if its best corner could make the list.
+    """
+
+    def __init__(self, tile: Tile, jaccard: bool):
+        self._tile, self._jaccard = tile, jaccard
+        self.columns = columns = np.unique(tile.column[tile.postings_of(tile.hot_keys)])
+        if not len(columns):
+            return
+        traits = _traits(tile, columns, tile.column_hot[columns], jaccard)
+        points, profile, self._counts = np.unique(traits, axis=0, return_inverse=True, return_counts=True)
+        self.columns = columns[np.argsort(profile, kind="stable")]
+        self._starts = self._counts.cumsum() - self._counts
+
+        boxes = [np.arange(len(points))]
+        while len(boxes[0]) > _BOX:
+            along_widest = (box[np.argsort(points[box, np.ptp(points[box], axis=0).argmax()])] for box in boxes)
+            boxes = [half for box in along_widest for half in np.array_split(box, 2)]
+        self._boxed, self._box_sizes = np.concatenate(boxes), np.array([len(box) for box in boxes])
+        self._box_starts = self._box_sizes.cumsum() - self._box_sizes
+        # Per box, how far its profiles reach along each axis and against it; the outermost boxes come first.
+        self._extents = [np.maximum.reduceat(np.hstack([-points, points[:, 1:]])[self._boxed], self._box_starts)]
+        while len(outer := self._extents[0]) > _BOX**2:
+            self._extents.insert(0, outer.reshape(-1, _BOX, outer.shape[1]).max(axis=1))
+
+    def best(self, cells: Cells, wanted: int) -> np.ndarray:
+        """Columns that include the row's `wanted` best among those that are not in `cells` yet."""
+        row, depth = cells.row, wanted + len(cells.column)
+        if depth >= len(self.columns):
+            return self.columns
+        promising = self._descend(row, lambda bounds: np.argsort(-bounds)[: 2 * depth // _BOX + 1])
+        *_, floor = self._open(row, promising, depth)
+        profiles, scores, floor = self._open(row, self._descend(row, lambda bounds: bounds >= floor - 2 * STEP), depth)
+        profiles = profiles[scores >= floor - STEP]
+        return self.columns[ranges(self._starts[profiles], np.minimum(self._counts[profiles], depth))]
+
+    def _descend(self, row: int, choose: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The innermost boxes that are reached by choosing on every level among the upper bounds."""
+        weights = self._tile.row_hot[row]
+        pull, boxes = np.concatenate([[0], -weights, weights]).clip(min=0), np.arange(len(self._extents[0]))
+        for level, extents in enumerate(self._extents):
+            if level:
+                boxes = (_BOX * boxes[:, None] + np.arange(_BOX)).ravel()
+                extents = extents.take(boxes, axis=0)
+            bounds = extents @ pull
+            if self._jaccard:
+                bounds /= self._tile.rows["size"][row] + np.maximum(-extents[:, 0] - bounds, 0)
+            boxes = boxes[choose(bounds)]
+        return boxes
+
+    def _open(self, row: int, boxes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """The boxes' profiles, their scores, and the score that `depth` of their raters reach."""
+        profiles = self._boxed[ranges(self._box_starts[boxes], self._box_sizes[boxes])]
+        columns = self.columns[self._starts[profiles]]
+        scores = _finished(self._tile, row, columns, self._tile.hot_dot(row, columns), self._jaccard)
+        order = np.argsort(-scores)
+        return profiles, scores, scores[order[np.searchsorted(self._counts[profiles[order]].cumsum(), depth)]]
+
+
+def cosines_with_last(tile: Tile) -> Iterator[tuple]:
+    """User, the keys of their row but the last, and the product of each one's list with the last one's."""
+    for cells in tile.cells(visit_none):
+        entries, weights = tile.entries_of(cells.row), tile.postings["value"][cells.posting]
+        last = cells.total(weights * (cells.entry == entries[-1]))
+        dots = np.bincount(cells.entry - entries[0], weights * last[cells.cell], len(entries)).astype(float)
+        yield [tile.rows["id"][cells.row]], [tile.rows["key"][entries[:-1]]], [dots[:-1]]
 
 
-def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
+def weighted_deviations(tile: Tile, jaccard: bool, hits: Sequence[int] = ()) -> Iterator[tuple]:
     """User, item, and parts of sum(s * deviation) and sum(|s|) over the raters of each `asked` entry.
 
-    Raters who share nothing with the user but a dominant item are not visited one by one. Their
-    similarity depends only on their weight for it, or on their size, so they are summed by level.
+    Raters who share nothing with the user but hits are not visited one by one. Their similarity
+    depends only on their values for those and on their size, so they are summed by level.
     """
     tile.fold_copies(keep=1)
+    tile.set_aside(hits)
     deviation, own_columns = tile.postings["deviation"], tile.own_columns()
-    levels_of = lru_cache(maxsize=1)(lambda postings: _Levels(tile, np.array(postings), "size" if jaccard else "value"))
+    levels_of = lru_cache(MAX_HOT_LISTS + 1)(lambda postings, is_hot: _Levels(tile, postings, is_hot, jaccard))
 
     for cells in tile.cells(visit_none):
-        user, own, dominant = tile.rows["id"][cells.row], own_columns[cells.row], tile.dominant_entry[cells.row]
+        user, own = tile.rows["id"][cells.row], own_columns[cells.row]
         others = tile.copies[cells.column] - (cells.column == own)
         asked = np.flatnonzero(tile.rows["asked"][cells.entry])
-        entry, weight = cells.entry[asked], (others * _similarity(tile, cells, jaccard))[cells.cell[asked]]
+        weights = others * _similarity(tile, cells, jaccard)
+        entry, weight = cells.entry[asked], weights[cells.cell[asked]]
         starts = np.flatnonzero(np.diff(entry, prepend=-1))
         yield (
             np.full(len(starts), user),
@@ -75,33 +170,50 @@ def weighted_deviations(tile: Tile, jaccard: bool) -> Iterator[tuple]:
             np.add.reduceat(weight * deviation[cells.posting[asked]], starts),
             np.add.reduceat(np.abs(weight), starts),
         )
-        if dominant >= 0 and tile.rows["asked"][dominant] and (value := tile.rows["value"][dominant]):
-            raters = levels_of(tile.list_of(dominant))
-            counts, sums = raters.without(np.append(cells.column, own), np.append(others, 1))
-            size = tile.rows["size"][cells.row]
-            similarity = 1 / (size + raters.levels - 1) if jaccard else _rounded(value * raters.levels)
-            yield [user], [tile.rows["key"][dominant]], [(similarity * sums).sum()], [(abs(similarity) * counts).sum()]
+        for entry in tile.unscanned_entries(cells.row):
+            if tile.rows["asked"][entry]:
+                raters = levels_of(tile.list_of(entry), tile.has_hot[cells.row])
+                counts, sums = raters.without(np.append(cells.column, own), np.append(others, 1))
+                similarity = raters.similarity(cells.row, entry)
+                totals = np.array([similarity @ sums, np.abs(similarity) @ counts])
+                if tile.has_hot[cells.row]:
+                    totals += raters.among(cells.column, weights)
+                yield [user], [tile.rows["key"][entry]], totals[:1], totals[1:]
 
 
 class _Levels:
-    """The raters of one item, grouped by the distinct `levels` of one field of their postings."""
-
-    def __init__(self, tile: Tile, postings: np.ndarray, field: str):
-        self.levels, level = np.unique(tile.postings[field][postings], return_inverse=True)
-        columns = tile.column[postings]
+    """The raters in an unscanned list, grouped by what their similarity depends on if no other list has them."""
+
+    def __init__(self, tile: Tile, postings: range, is_hot: bool, jaccard: bool):
+        self._tile, self._is_hot, self._jaccard = tile, is_hot, jaccard
+        postings = slice(postings.start, postings.stop)
+        columns, values = tile.column[postings], tile.postings["value"][postings]
+        traits = _traits(tile, columns, tile.column_hot[columns] if is_hot else values, jaccard)
+        _, first, level = np.unique(traits, axis=0, return_index=True, return_inverse=True)
+        self._columns, self._values = columns[first], values[first]
         # Columns that did not rate the item, and the column -1, fall into a spare level.
-        self._level = np.full(len(tile.column_ids) + 1, len(self.levels))
+        self._level = np.full(len(tile.column_ids) + 1, len(first))
         self._deviation = np.zeros(len(self._level))
         self._level[columns], self._deviation[columns] = level, tile.postings["deviation"][postings]
         self._totals = self._tally(columns, tile.copies[columns])
 
+    def similarity(self, row: int, entry: int) -> np.ndarray:
+        """Each level's similarity to the row that has this entry for the list."""
+        tile = self._tile
+        dot = tile.hot_dot(row, self._columns) if self._is_hot else tile.rows["value"][entry] * self._values
+        return _finished(tile, row, self._columns, dot, self._jaccard)
+
+    def among(self, columns: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+        """The sums of weight * deviation and of |weight| over those columns that are raters."""
+        return weights @ self._deviation[columns], np.abs(weights[self._level[columns] < len(self._columns)]).sum()
+
     def without(self, columns: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
         """Per level the number of raters and the sum of their deviations, less the given ones."""
         return [total - part for total, part in zip(self._totals, self._tally(columns, times))]
 
     def _tally(self, columns: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
         level, amounts = self._level[columns], (times, times * self._deviation[columns])
-        return [np.bincount(level, amount, len(self.levels) + 1)[:-1] for amount in amounts]
+        return [np.bincount(level, amount, len(self._columns) + 1)[:-1] for amount in amounts]
 
 
 def best_items(tile: Tile, low: float, high: float) -> Iterator[tuple]:
@@ -194,8 +306,16 @@ def _strongest(
 
 
 def _similarity(tile: Tile, cells: Cells, jaccard: bool) -> np.ndarray:
-    dot = tile.dot(cells)
-    return dot / (tile.rows["size"][cells.row] + tile.column_size[cells.column] - dot) if jaccard else _rounded(dot)
+    return _finished(tile, cells.row, cells.column, tile.dot(cells), jaccard)
+
+
+def _finished(tile: Tile, row: int, columns: np.ndarray, dot: np.ndarray, jaccard: bool) -> np.ndarray:
+    return dot / (tile.rows["size"][row] + tile.column_size[columns] - dot) if jaccard else _rounded(dot)
+
+
+def _traits(tile: Tile, columns: np.ndarray, values: np.ndarray, jaccard: bool) -> np.ndarray:
+    """The columns' sizes, as far as they matter, followed by their values."""
+    return np.column_stack([tile.column_size[columns] if jaccard else np.zeros(len(columns)), values])
 
 
 def _unrated_scores(tile: Tile, cells: Cells, low: float, high: float) -> tuple[np.ndarray, ...]:

@@ -4,7 +4,7 @@ A row has entries; an entry's key names a list of postings; a posting lies in a
 is multiplied with every posting of its list, and a row's products add up in one cell per column.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
 
+MAX_HOT_LISTS = 5
 _OUTPUT_BATCH = 100_000
 
 # (rows that share a dominant list, its postings, the sign of the rows' entries for it)
@@ -48,37 +49,58 @@ class Tile:
         self._cell_of = np.empty(len(self.column_ids), np.intp)
         self._bounds = _bounds(entry_counts)
         self._long_list = long_list
+        self.hot_keys = np.empty(0, np.int64)
         self._link_entries()
 
     def _link_entries(self) -> None:
         """Find each entry's list, each row's work in products, and its dominant entry or -1."""
         found = pc.index_in(self.rows["key"], pa.array(self.postings["key"]))
-        found = found.fill_null(len(self._list_lengths)).to_numpy()
+        self._list = found = found.fill_null(len(self._list_lengths)).to_numpy()
         self._start, self._length = _bounds(self._list_lengths)[found], np.append(self._list_lengths, 0)[found]
+        self._is_hot = np.isin(self.rows["key"], self.hot_keys)
+        self.has_hot = np.logical_or.reduceat(self._is_hot, self._bounds[:-1])
 
-        self.work = np.add.reduceat(self._length, self._bounds[:-1])
-        entry_row = np.repeat(np.arange(len(self.work)), np.diff(self._bounds))
-        dominant = np.flatnonzero((self._length > self._long_list) & (3 * self._length > 2 * self.work[entry_row]))
+        self.work = np.add.reduceat(self._length * ~self._is_hot, self._bounds[:-1])
+        self._entry_row = row = np.repeat(np.arange(len(self.work)), np.diff(self._bounds))
+        is_long = (self._length > self._long_list) & ~self.has_hot[row]
+        dominant = np.flatnonzero(is_long & (3 * self._length > 2 * self.work[row]))
         self.dominant_entry = np.full(len(self.work), -1)
-        self.dominant_entry[entry_row[dominant]] = dominant
+        self.dominant_entry[row[dominant]] = dominant
+
+    def set_aside(self, hot_keys: Sequence[int] = ()) -> None:
+        """Take the lists that cause most products, or else the named ones, out of `cells` and into `hot_dot`.
+
+        Named lists may be incomplete if all postings carry their column's values in hot_0, hot_1, ...
+        """
+        self.hot_keys = np.array(hot_keys, np.int64) if hot_keys else self._busiest_keys()
+        self.row_hot = np.zeros((len(self.work), len(self.hot_keys)))
+        self.column_hot = np.zeros((len(self.column_ids), len(self.hot_keys)))
+        for number, key in enumerate(self.hot_keys):
+            entries = np.flatnonzero(self.rows["key"] == key)
+            self.row_hot[self._entry_row[entries], number] = self.rows["value"][entries]
+            postings, field = (slice(None), f"hot_{number}") if hot_keys else (self.postings_of([key]), "value")
+            self.column_hot[self.column[postings], number] = self.postings[field][postings]
+        self._link_entries()
+
+    def _busiest_keys(self) -> np.ndarray:
+        lengths = self._list_lengths
+        products = lengths * np.bincount(self._list, minlength=len(lengths) + 1)[:-1]
+        busiest = np.argsort(-products)[:MAX_HOT_LISTS]
+        count = count_hot_lists(lengths[busiest], products[busiest], products.sum(), self._long_list)
+        return self.postings["key"][busiest[:count]]
 
     def fold_copies(self, keep: int) -> None:
         """Of columns with equal postings keep the first few; the last of them stands in for the rest.
 
         `copies` then says how many columns each one counts for. A farm of identical accounts thus
-        costs as much as `keep` of them. Equality is decided by a 64-bit hash.
+        costs as much as `keep` of them.
         """
         if self._list_lengths.max(initial=0) <= self._long_list:
             return
         in_list = np.repeat(np.arange(len(self._list_lengths)), self._list_lengths)
-        hashes = hash_array(in_list + 1)
-        for name in self.postings.keys() - {"key", "id"}:
-            hashes = hash_array(hashes + hash_array(self.postings[name]))
-        signature = np.zeros(len(self.column_ids), np.uint64)
-        np.add.at(signature, self.column, hashes)
-
-        order = np.argsort(signature, kind="stable")
-        first = np.searchsorted(signature[order], signature[order])
+        original = self._originals([in_list, *(self.postings[name] for name in self.postings.keys() - {"key", "id"})])
+        order = np.argsort(original, kind="stable")
+        first = np.searchsorted(original[order], original[order])
         self._stand_in[order] = order[np.minimum(np.arange(len(order)), first + keep - 1)]
         self.copies = np.bincount(self._stand_in, minlength=len(order))
         kept = self.copies[self.column] > 0
@@ -87,6 +109,25 @@ class Tile:
         self._list_lengths = np.bincount(in_list[kept], minlength=len(self._list_lengths))
         self._link_entries()
 
+    def _originals(self, fields: list[np.ndarray]) -> np.ndarray:
+        """For each column the first with the same hash, if their postings agree in all fields; else itself."""
+        hashes = np.ones(len(self.column), np.uint64)
+        for values in fields:
+            hashes = hash_array(hashes + hash_array(values))
+        signature = np.zeros(len(self.column_ids), np.uint64)
+        np.add.at(signature, self.column, hashes)
+        _, first, group = np.unique(signature, return_index=True, return_inverse=True)
+        sizes = np.bincount(self.column)
+        original = np.where(sizes == sizes[first[group]], first[group], np.arange(len(sizes)))
+
+        order, starts = np.argsort(self.column, kind="stable"), _bounds(sizes)
+        column = self.column[order]
+        counterpart = order[np.arange(len(order)) - starts[column] + starts[original[column]]]
+        for values in fields:
+            differing = column[values[order] != values[counterpart]]
+            original[differing] = differing
+        return original
+
     def own_columns(self) -> np.ndarray:
         """For each row, the column that stands for the row's own id, or -1."""
         found = pc.index_in(self.rows["id"], pa.array(self.column_ids))
@@ -103,9 +144,32 @@ class Tile:
         """The postings that an entry is multiplied with."""
         return range(self._start[entry], self._start[entry] + self._length[entry])
 
+    def postings_of(self, keys: Sequence[int]) -> np.ndarray:
+        """The postings in the lists of these keys."""
+        return np.flatnonzero(np.isin(self.postings["key"], keys).repeat(self._list_lengths))
+
+    def entries_of(self, row: int) -> np.ndarray:
+        """A row's entries, in the order in which they were given."""
+        return np.arange(self._bounds[row], self._bounds[row + 1])
+
+    def unscanned_entries(self, row: int) -> np.ndarray:
+        """A row's entries for the lists that are set aside, or its dominant entry."""
+        entries = self.entries_of(row)
+        return entries[self._is_hot[entries] | (entries == self.dominant_entry[row])]
+
     def dot(self, cells: Cells) -> np.ndarray:
         """The cells' values in the matrix product."""
-        return cells.total(self.rows["value"][cells.entry] * self.postings["value"][cells.posting])
+        scanned = cells.total(self.rows["value"][cells.entry] * self.postings["value"][cells.posting])
+        return scanned + self.hot_dot(cells.row, cells.column) if self.has_hot[cells.row] else scanned
+
+    def hot_dot(self, row: int, columns: np.ndarray) -> np.ndarray:
+        """What the lists that are set aside add to a row's cells."""
+        return self.column_hot.take(columns, axis=0) @ self.row_hot[row]
+
+    def widened(self, cells: Cells, columns: np.ndarray) -> Cells:
+        """The cells together with those of further columns, which no scanned list reaches."""
+        column, cell = self._distinct(np.concatenate([cells.column, columns]))
+        return Cells(cells.row, column, cells.entry, cells.posting, cell[cells.cell])
 
     def cells(self, shortlist: Shortlist | None = None, rows: np.ndarray | None = None) -> Iterator[Cells]:
         """The cells of each of the given rows that reaches any.
@@ -115,7 +179,8 @@ class Tile:
         postings are looked up for the cells that the other lists reach, and of the cells that it
         alone reaches only the shortlisted ones appear. Every cell that appears is complete.
         """
-        rows = np.flatnonzero(self.work) if rows is None else rows[self.work[rows] > 0]
+        busy = (self.work > 0) | self.has_hot
+        rows = np.flatnonzero(busy) if rows is None else rows[busy[rows]]
         shortened = (self.dominant_entry[rows] >= 0) & (shortlist is not None)
         for row in rows[~shortened]:
             entry, posting = self._products(row)
@@ -150,11 +215,10 @@ class Tile:
         )
 
     def _products(self, row: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        entries = np.arange(self._bounds[row], self._bounds[row + 1])
-        entries = entries[entries != without]
+        entries = self.entries_of(row)
+        entries = entries[~self._is_hot[entries] if self.has_hot[row] else entries != without]
         lengths = self._length[entries]
-        shift = (self._start[entries] + lengths - lengths.cumsum()).repeat(lengths)
-        return entries.repeat(lengths), shift + np.arange(len(shift))
+        return entries.repeat(lengths), ranges(self._start[entries], lengths)
 
     def _distinct(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like numpy.unique with the inverse, but unsorted and in linear time."""
@@ -165,6 +229,19 @@ class Tile:
         return distinct, self._cell_of[columns]
 
 
+def count_hot_lists(lengths: np.ndarray, products: np.ndarray, all_products: float, long_list: int) -> int:
+    """How many of the busiest lists to set aside: up to the last that causes a quarter of the products left."""
+    left = all_products - products.cumsum() + products
+    worthwhile = np.logical_and.accumulate(lengths > long_list) & (4 * products > left)
+    return int(np.flatnonzero(worthwhile).max(initial=-1)) + 1
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of consecutive integers, one after the other."""
+    shift = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    return shift + np.arange(len(shift))
+
+
 def visit_none(rows: np.ndarray, postings: np.ndarray, sign: float) -> tuple[np.ndarray, np.ndarray]:
     """The shortlist of a row that needs no cell which only its dominant list reaches."""
     return postings, np.zeros_like(rows)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.operators import reducers
+from starcast.plans import tile_math
 from starcast.plans.tile_math import Tile
 
 examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -75,7 +76,7 @@ def test_nearest_users(seed, k, jaccard):
     similarities = dense_similarities(weights, sizes, jaccard)
 
     lists = reducers.nearest_users(tile_of(weights, weights.T, {"size": sizes}, size=sizes), jaccard, k)
-    for (user,), (neighbors,), (values,), (positive,), (nonzero,) in lists:
+    for (user,), (neighbors,), (values,), (positive,), (nonzero,), _ in lists:
         row = similarities[user]
         expected = [other for other in best(row, np.arange(len(row)) != user, k) if row[other] != 0]
         length = min(k, max(positive, k - (len(row) - 1 - nonzero)))
@@ -149,15 +150,51 @@ def test_best_users(seed, size):
     }
 
 
+def test_columns_are_folded_only_if_their_postings_are_equal(monkeypatch):
+    monkeypatch.setattr(tile_math, "hash_array", lambda values: np.zeros(len(values), np.uint64))
+    weights = np.array([[0.6, 0.8]] * 4 + [[0.8, 0.6], [0.6, np.nan], [0.6, -0.8], [0.6, 0.8]])
+    tile = tile_of(weights, weights.T)
+    tile.fold_copies(keep=1)
+    assert tile.copies.tolist() == [5, 0, 0, 0, 1, 1, 1, 0]
+
+
+def products_of(monkeypatch, tile: Tile) -> list[int]:
+    """A list that grows by the number of products whenever the tile computes some."""
+    products, dot, hot_dot = [], tile.dot, tile.hot_dot
+    monkeypatch.setattr(tile, "dot", lambda cells: products.append(len(cells.cell)) or dot(cells))
+    monkeypatch.setattr(tile, "hot_dot", lambda row, at: products.append(tile.column_hot[at].size) or hot_dot(row, at))
+    return products
+
+
 @pytest.mark.parametrize(
     "weights",
     [np.random.default_rng(0).uniform(-1, 1, (3_000, 1)), np.tile([0.6, -0.8], (3_000, 1))],
     ids=["one item that everyone rated", "copies of one account"],
 )
 def test_hot_groups_cost_a_few_products_per_user(monkeypatch, weights):
-    users = len(weights)
-    tile, products = tile_of(weights, weights.T), []
-    dot = tile.dot
-    monkeypatch.setattr(tile, "dot", lambda cells: products.append(len(cells.cell)) or dot(cells))
+    users, tile = len(weights), tile_of(weights, weights.T)
+    products = products_of(monkeypatch, tile)
     assert sum(len(part[1][0]) for part in reducers.nearest_users(tile, False, 10)) == 10 * users
     assert sum(products) < 50 * users
+
+
+@pytest.mark.parametrize("jaccard", [False, True])
+@pytest.mark.parametrize("hits", [2, 3])
+def test_products_grow_in_step_with_the_users_when_everyone_rated_several_items(monkeypatch, hits, jaccard):
+    def cost(users: int) -> int:
+        chance = np.random.default_rng(0)
+        weights = np.full((users, hits + users), np.nan)
+        for row in weights:
+            items = [*range(hits), *(hits + chance.choice(users, chance.integers(4, 12), replace=False))]
+            values = chance.normal(size=len(items))
+            row[items] = 1 if jaccard else values / np.linalg.norm(values)
+        sizes = (~np.isnan(weights)).sum(axis=1)
+        tile = tile_of(weights, weights.T, {"size": sizes}, size=sizes)
+        products = products_of(monkeypatch, tile)
+        similarities = dense_similarities(weights, sizes, jaccard)
+        np.fill_diagonal(similarities, -1)
+        found = [part[1][0] for part in reducers.nearest_users(tile, jaccard, 10)]
+        assert np.array_equal(found, np.argsort(-similarities, axis=1, kind="stable")[:, :10])
+        return sum(products)
+
+    assert cost(3_000) <= 2.3 * cost(1_500)

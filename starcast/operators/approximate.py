@@ -1,103 +1,111 @@
-"""Neighbor searches that give up a little recall for a cost that is linear in the ratings."""
+"""Neighbor search that gives up a measured share of the true neighbors for less work on popular movies.
 
-from functools import partial
+Each movie offers only its strongest raters, which proposes candidates. These are then compared on
+their whole vectors, so every similarity is exact. How many raters it takes depends on the data, and
+is settled against the exact lists of a sample of users.
+"""
+
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.numeric import rounded
 from starcast.operators import reducers
 from starcast.operators.knn import DEFAULT_K, NeighborModel
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import neighbor_lists, neighbor_rows
-from starcast.operators.similarity import PAIR_SCHEMA, USER_PAIR, overlaps
-from starcast.plans.joins import skew_join
+from starcast.operators.neighbors import neighbor_lists
 from starcast.plans.ranking import top_per_group
-from starcast.plans.tiles import multiply, pack
+from starcast.plans.tiles import multiply
 from starcast.storage.scratch import materialize
 
-# Enough for an item's fans, or its critics, to fill a default neighborhood by themselves.
-MAX_RATERS = 2 * DEFAULT_K
-
-_BAND_WIDTH = 3
-# The low bits of a min-hash, which are given over to a fingerprint of the item it came from.
-_FINGERPRINT = 0xFFFF
-
-
-def strongest_raters(matrix: RatingMatrix, max_raters: int) -> DataFrame:
-    """Per item, the cells of up to `max_raters` users: half most for it, half most against it."""
-    if max_raters < 2:
-        raise ValueError(f"max_raters must be at least 2, got {max_raters}")
-    cells = matrix.cells.filter("weight != 0").withColumn("_liked", F.expr("weight > 0"))
-    order = [F.abs("weight").desc(), "user_id"]
-    return top_per_group(cells, ["item_id", "_liked"], order, max_raters // 2).drop("_liked", "place")
+_LEAST_RATERS = 300
+_LEAST_CANDIDATES = 100
+_SAMPLE_USERS = 500
+# A limit is worth trying only if it leaves at most this share of the exact search's products.
+_WORTHWHILE = 0.7
 
 
 def approximate_model(
-    matrix: RatingMatrix, k: int = DEFAULT_K, max_raters: int = MAX_RATERS, users: DataFrame | None = None
+    matrix: RatingMatrix,
+    k: int = DEFAULT_K,
+    max_raters: int | None = None,
+    users: DataFrame | None = None,
+    min_recall: float = 0.9,
 ) -> NeighborModel:
-    """A neighbor model in which each rating is compared with at most `max_raters` others.
+    """A neighbor model whose candidates come from at most `max_raters` raters of each item.
 
-    The ratings that weigh least in their users' vectors are left out of the similarities. They
-    still count when a neighbor's rating of the predicted item is looked up.
+    By default that is the `sufficient_raters` for `min_recall`, and the search is exact if no limit
+    both reaches it and saves work. A limit that is given holds whatever the recall.
     """
-    offered = strongest_raters(matrix, max_raters)
-    return NeighborModel(matrix, neighbor_lists(matrix, k, users=users, offered=offered), k)
+    limit = sufficient_raters(matrix, k, min_recall) if max_raters is None else max_raters
+    if limit is None:
+        return NeighborModel.fit(matrix, k, users=users)
+    return NeighborModel(matrix, _limited_lists(matrix, k, limit, users), k)
 
 
-def approximate_neighbors(
-    matrix: RatingMatrix, k: int = 10, max_raters: int = 300, oversampling: int = 2
-) -> DataFrame:
-    """Nearly each user's k nearest users of positive cosine, with their exact similarity.
+def approximate_neighbors(matrix: RatingMatrix, k: int = 10, max_raters: int | None = None) -> DataFrame:
+    """Nearly each user's k nearest users of positive cosine, with their exact similarity."""
+    return approximate_model(matrix, k, max_raters).neighbors.filter("similarity > 0").drop("place")
 
-    The approximate model proposes `oversampling` times k users, who are then compared in full.
-    """
-    proposed = neighbor_rows(approximate_model(matrix, oversampling * k, max_raters).lists)
-    pairs = materialize(proposed.select("user_id", "neighbor_id").toDF(*USER_PAIR))
-    exact = overlaps(matrix, pairs).selectExpr("user_id", "other_user_id AS neighbor_id", "cosine AS similarity")
-    order = [F.desc("similarity"), "neighbor_id"]
-    return top_per_group(exact.filter("similarity > 0"), ["user_id"], order, k).drop("place")
 
+def strongest_raters(matrix: RatingMatrix, max_raters: int) -> DataFrame:
+    """Per item, the cells of up to `max_raters` users: half most for it, half most against it."""
+    if max_raters < 2:
+        raise ValueError(f"max_raters must be at least 2, got {max_raters}")
+    cells = matrix.cells.filter("weight != 0").withColumn("_liked", F.expr("weight > 0"))
+    order = [F.abs("weight").desc(), "user_id"]
+    return top_per_group(cells, ["item_id", "_liked"], order, max_raters // 2).drop("_liked", "place")
 
-def overlapping_users(
-    matrix: RatingMatrix, threshold: float = 0.5, min_items: int = 5, bands: int = 30
-) -> DataFrame:
-    """Pairs of users with `min_items` or more whose Jaccard similarity reaches the threshold.
 
-    Users are compared only if a band of three min-hashes agrees, which finds a pair of similarity
-    0.5 about 98 times in 100 and equal sets always. A band whose hashes all stem from one item is
-    discarded, or everyone who saw the same blockbuster would meet there.
-    """
-    hashes = [
-        F.expr(f"min(xxhash64(item_id, {seed}) & ~{_FINGERPRINT} | fingerprint) AS hash_{seed}")
-        for seed in range(bands * _BAND_WIDTH)
-    ]
-    sketches = (
-        matrix.cells.filter(f"item_count >= {min_items}")
-        .selectExpr("user_id AS id", "item_id", f"xxhash64(item_id) & {_FINGERPRINT} AS fingerprint")
-        .groupBy("id")
-        .agg(F.expr("bit_xor(xxhash64(item_id)) AS whole_set"), *hashes)
-    )
-    buckets = ", ".join(["whole_set", *map(_bucket, range(bands))])
-    members = materialize(sketches.selectExpr("id", f"explode(array_compact(array({buckets}))) AS key"))
-    shared = members.groupBy("key").count().filter("count > 1")
-    members = materialize(skew_join(members, shared, "key", "left_semi")).selectExpr("*", "1D AS value", "1 AS size")
-    entries = matrix.summary.user_count * (bands + 1)
-    candidates, _ = multiply(
-        pack(members, ["id", "size"], ["key", "value"]),
-        members,
-        partial(reducers.similar_pairs, jaccard=False),
-        PAIR_SCHEMA,
-        entry_count=entries,
-        posting_count=entries,
-        limits=matrix.limits,
+def sufficient_raters(matrix: RatingMatrix, k: int, min_recall: float) -> int | None:
+    """The least of 300, 600, 1,200, ... raters that finds `min_recall` of a sample's neighbors and saves work."""
+    limits = [_LEAST_RATERS << step for step in range((matrix.summary.longest_column // _LEAST_RATERS).bit_length())]
+    if not limits:
+        return None
+    products = (f"sum(double(rater_count) * least(rater_count, {limit}))" for limit in ["rater_count", *limits])
+    exact, *proposing = matrix.items.selectExpr(*products).first()
+    rescoring = matrix.summary.rating_count * _candidate_count(k)
+    limits = [limit for limit, cost in zip(limits, proposing) if cost + rescoring <= _WORTHWHILE * exact]
+    if not limits:
+        return None
+
+    sample = materialize(matrix.users.filter("user_norm > 0").orderBy(F.xxhash64("user_id")).limit(_SAMPLE_USERS))
+    truth = neighbor_lists(matrix, k, users=sample).selectExpr("user_id", "filter(similarities, s -> s > 0) AS best")
+    truth = materialize(truth)
+
+    def is_enough(limit: int) -> bool:
+        lists = truth.join(_limited_lists(matrix, k, limit, sample), "user_id", "left")
+        good = "ifnull(array_size(filter(similarities, s -> s >= array_min(best))), 0)"
+        return lists.selectExpr(f"ifnull(sum({good} - {min_recall}D * array_size(best)), 0) >= 0").first()[0]
+
+    return [*limits, None][bisect_left(limits, True, key=is_enough)]
+
+
+def _candidate_count(k: int) -> int:
+    return max(2 * k, _LEAST_CANDIDATES)
+
+
+def _limited_lists(matrix: RatingMatrix, k: int, max_raters: int, users: DataFrame | None) -> DataFrame:
+    """Like `neighbor_lists`, with the best k positive ones of the proposed candidates."""
+    count = _candidate_count(k)
+    proposed = neighbor_lists(matrix, count, users=users, offered=strongest_raters(matrix, max_raters))
+    keys = "array_append(neighbor_ids, user_id)"
+    dots, slices = multiply(
+        proposed.selectExpr("user_id AS id", f"{keys} AS key", f"array_repeat(1D, array_size({keys})) AS value"),
+        matrix.cells.filter("weight != 0").selectExpr("user_id AS key", "item_id AS id", "weight AS value"),
+        reducers.cosines_with_last,
+        "user_id bigint, ids array<bigint>, dots array<double>",
+        entry_count=matrix.summary.user_count * (count + 1),
+        posting_count=matrix.summary.rating_count,
+        limits=matrix.limits.shortlisted(),
     )
-    verified = overlaps(matrix, materialize(candidates.select(*USER_PAIR)))
-    return verified.filter(F.col("jaccard") >= threshold).selectExpr(
-        *USER_PAIR, "common_items", "jaccard AS similarity"
+    if slices > 1:
+        zeros = "array_repeat(0D, array_size(first(ids)))"
+        total = f"reduce(collect_list(dots), {zeros}, (sums, more) -> zip_with(sums, more, (a, b) -> a + b))"
+        dots = dots.groupBy("user_id").agg(F.first("ids").alias("ids"), F.expr(total).alias("dots"))
+    entries = F.arrays_zip(F.transform("dots", lambda dot: -rounded(dot)).alias("distance"), "ids")
+    best = F.filter(F.slice(F.sort_array(entries), 1, k), lambda entry: entry["distance"] < 0)
+    return dots.select("user_id", F.explode(F.array(best)).alias("best")).selectExpr(
+        "user_id", "0L AS zero_count", "best.ids AS neighbor_ids", "transform(best, e -> -e.distance) AS similarities"
     )
-
-
-def _bucket(band: int) -> str:
-    first, *others = (f"hash_{band * _BAND_WIDTH + row}" for row in range(_BAND_WIDTH))
-    differ = " OR ".join(f"({first} ^ {other}) & {_FINGERPRINT} != 0" for other in others)
-    return f"if({differ}, xxhash64({band}, {first}, {', '.join(others)}), null)"

@@ -7,10 +7,11 @@ shortlists, popular items, and joins for users who rated too much for a tile.
 import pytest
 
 from starcast.functions.numeric import rounded
-from starcast.operators.approximate import overlapping_users
+from starcast.operators.approximate import approximate_neighbors
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import full_neighborhoods
+from starcast.operators.overlap import overlapping_users
 from starcast.operators.personalized import predict_personalized
 from starcast.operators.ratings import current_ratings
 from starcast.operators.recommend import audiences, recommend
@@ -57,10 +58,15 @@ def test_result_does_not_depend_on_the_limits(outcome_of, folders, case):
     assert_rows(outcome_of(case).select(expected.column_names), expected)
 
 
-def test_min_hash_pairs_do_not_depend_on_the_limits(spark, folders, matrix):
+def test_overlapping_users_do_not_depend_on_the_limits(spark, folders, matrix):
     assert_rows(overlapping_users(matrix), overlapping_users(inputs.matrix(spark, folders["awkward"])))
 
 
+def test_rescored_candidates_do_not_depend_on_the_limits(spark, folders, matrix):
+    plain = inputs.matrix(spark, folders["awkward"])
+    assert_rows(approximate_neighbors(matrix, max_raters=10), approximate_neighbors(plain, max_raters=10))
+
+
 def test_tiles_keep_to_their_size(matrix):
     entries = as_entries(matrix.cells, "jaccard")
     sizes, slices = compare_in_tiles(matrix, entries, entries, lambda tile: [([len(tile.column)],)], "postings bigint")

@@ -5,41 +5,75 @@ Every write goes to a new subfolder and counts only once an empty file of the sa
 is ever renamed or deleted. A folder has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.plans.joins import skew_join
 from starcast.storage import files
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, scratch_path, scratch_scope
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+# Followed by its level: 1 for merged changes, 2 for merges of those, and so on.
+MERGED = "merged"
+
+# A write of n times these bytes gets about sqrt(n) shards, so that both their number and their size grow slowly.
+_SHARD_UNIT = 32 * 2**10
+_MIN_SHARDS, _MAX_SHARDS = 4, 2**16
 
 
 class _Commit(NamedTuple):
     number: int
-    kind: str
+    level: float
+    shards: int
     folder: str
 
 
 def _commits(spark: SparkSession, path: str) -> list[_Commit]:
-    """Finished writes, oldest first; a snapshot follows the changes that it includes."""
+    """Finished writes, oldest first; a merge or a snapshot follows the writes that it includes."""
     found = []
     for name in files.names_in(spark, f"{path}/_commits"):
-        number, kind, _ = name.split("-")
-        found.append(_Commit(int(number), kind, f"{path}/{name}"))
-    return sorted(found, key=lambda commit: (commit.number, commit.kind == SNAPSHOT))
+        number, kind, _, *shards = name.split("-")
+        level = 0 if kind == CHANGES else math.inf if kind == SNAPSHOT else int(kind.removeprefix(MERGED))
+        found.append(_Commit(int(number), level, int(*shards or [1]), f"{path}/{name}"))
+    return sorted(found)
+
+
+def _live(commits: list[_Commit], before: int | None = None) -> list[_Commit]:
+    """The writes that make up a table. Each one replaces those of lower levels right before it."""
+    live = []
+    for commit in commits:
+        if before is None or commit.number < before:
+            while live and (live[-1].level < commit.level or commit.level == math.inf):
+                live.pop()
+            live.append(commit)
+    return live
+
+
+def superseded(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """The markers and folders that the last `keep` versions or batches do not need, each marker before its folder.
+
+    Hand them to whatever expires files on the store; this library deletes no stored data itself.
+    """
+    if keep < 1:
+        raise ValueError(f"keep must be at least 1, got {keep}")
+    commits = _commits(spark, path)
+    oldest = min(sorted({commit.number for commit in commits})[-keep:], default=0)
+    needed = _live(commits, before=oldest + 1)
+    folders = [commit.folder for commit in commits if commit.number < oldest and commit not in needed]
+    return [stale for folder in folders for stale in (folder.replace(path, f"{path}/_commits", 1), folder)]
 
 
 @contextmanager
-def _committing(spark: SparkSession, path: str, number: int, kind: str) -> Iterator[str]:
-    name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+def _committing(spark: SparkSession, path: str, number: int, kind: str, shards: int = 1) -> Iterator[str]:
+    name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}" + f"-{shards}" * (shards > 1)
     yield f"{path}/{name}"
     files.write_text(spark, f"{path}/_commits/{name}", "")
 
@@ -81,6 +115,10 @@ class BatchTable:
 
     Without keys, batches are appended. With keys, a batch holds only the rows that it inserts,
     replaces or deletes, so a write costs as much as the batch and not as much as the table.
+
+    Larger writes are partitioned by a hash of `lookup_by`, by default the keys, and a read that matches
+    on those columns opens only the shards it needs. Once there are more than `compact_after` writes of
+    one level they are merged, so a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -89,40 +127,47 @@ class BatchTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        compact_after: int = 100,
+        compact_after: int = 15,
+        lookup_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.lookup_by = list(lookup_by or keys)
         self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
         self.columns = self._stored_schema.names[:-2]
 
+    def batches(self) -> list[int]:
+        """The numbers of the batches written, in order."""
+        return sorted({commit.number for commit in _commits(self.spark, self.path)})
+
     def has(self, batch: int) -> bool:
         """Whether the batch has been written."""
-        return any(commit.number == batch for commit in _commits(self.spark, self.path))
+        return batch in self.batches()
 
     def write(self, batch: int, rows: DataFrame, deleted: str = "false") -> None:
         """Store a batch. Rows that meet the SQL condition `deleted` remove their key."""
-        numbers = [commit.number for commit in _commits(self.spark, self.path)]
+        numbers = self.batches()
         if batch in numbers:
             return
         if numbers and batch < numbers[-1]:
             raise ValueError(f"batch {batch} is older than batch {numbers[-1]} of {self.path}")
         if not numbers:
-            files.write_json(self.spark, f"{self.path}/_table.json", {"schema": self.schema, "keys": self.keys})
-        self._store(rows, deleted, batch, CHANGES)
-        if self.keys and len(self._live(None)) > self.compact_after:
-            self._store(self.read(), "false", batch, SNAPSHOT)
+            layout = {"schema": self.schema, "keys": self.keys, "lookup_by": self.lookup_by}
+            files.write_json(self.spark, f"{self.path}/_table.json", layout)
+        self._store(rows.selectExpr(*self.columns, f"{deleted} AS _deleted", f"{batch}L AS _batch"), batch, CHANGES)
+        self._compact(batch)
 
     def add(self, batch: int, amounts: DataFrame, deleted: str = "false") -> None:
         """Store a batch that adds amounts to the running totals of their keys."""
-        if self.has(batch):
+        numbers = self.batches()
+        if batch in numbers:
             return
         sums = [F.expr(f"sum({name}) AS {name}") for name in self.columns if name not in self.keys]
         amounts = amounts.groupBy(*self.keys).agg(*sums)
-        if self._live(None):
+        if numbers:
             amounts = materialize(amounts)
             stored = self.read(matching=amounts.select(*self.keys))
             amounts = stored.unionByName(amounts).groupBy(*self.keys).agg(*sums)
@@ -130,10 +175,15 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
-        commits = _commits(self.spark, self.path)
-        folders = [commit.folder for commit in commits if commit[:2] == (batch, CHANGES)]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return rows.filter("NOT _deleted").select(*self.columns)
+        return self._written_in(batch).filter("NOT _deleted").select(*self.columns)
+
+    def keys_of(self, batch: int) -> DataFrame:
+        """The keys that one batch inserted, replaced or deleted."""
+        return self._written_in(batch).select(*self.keys)
+
+    def keys_that_met(self, condition: str, before: int | None = None) -> DataFrame:
+        """The keys whose row meets a condition, and perhaps some whose earlier row did. The scan applies it."""
+        return self._scan(_live(_commits(self.spark, self.path), before)).filter(condition).select(*self.keys)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were `before` a batch.
@@ -141,26 +191,64 @@ class BatchTable:
         With `matching`, only rows that agree with one of its rows in its columns, which must be
         key columns if the table has keys.
         """
-        folders = self._live(before)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        if not folders:
-            return rows.select(*self.columns).limit(0)
-        if matching is not None:
+        live = _live(_commits(self.spark, self.path), before)
+        rows = self._scan(live, matching)
+        if live and matching is not None:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
-        if self.keys and len(folders) > 1:
-            values = [name for name in self._stored_schema.names[:-1] if name not in self.keys]
-            latest = [F.expr(f"max_by({name}, _batch) AS {name}") for name in values]
-            rows = rows.groupBy(*self.keys).agg(*latest)
-        return rows.filter("NOT _deleted").select(*self.columns)
-
-    def _store(self, rows: DataFrame, deleted: str, batch: int, kind: str) -> None:
-        marked = rows.selectExpr(*self.columns, f"{deleted} AS _deleted", f"{batch}L AS _batch")
-        with _committing(self.spark, self.path, batch, kind) as folder:
-            marked.to(self._stored_schema).write.parquet(folder)
-
-    def _live(self, before: int | None) -> list[str]:
-        folders = []
-        for commit in _commits(self.spark, self.path):
-            if before is None or commit.number < before:
-                folders = [commit.folder] if commit.kind == SNAPSHOT else [*folders, commit.folder]
-        return folders
+        return (self._latest(rows) if len(live) > 1 else rows).filter("NOT _deleted").select(*self.columns)
+
+    def _written_in(self, batch: int) -> DataFrame:
+        return self._scan([commit for commit in _commits(self.spark, self.path) if commit[:2] == (batch, 0)])
+
+    def _scan(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        finest = max((commit.shards for commit in commits), default=1)
+        if finest > 1 and matching is not None and set(self.lookup_by) <= set(matching.columns):
+            touched = [row[0] for row in matching.select(self._shard(finest)).distinct().collect()]
+            folders = [folder for commit in commits for folder in self._shards_of(commit, touched)]
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
+
+    def _shards_of(self, commit: _Commit, touched: list[int]) -> list[str]:
+        """Shard counts are powers of two, so a finer shard lies within one coarser shard."""
+        names = {f"_shard={shard % commit.shards}" for shard in touched}
+        if len(names) == commit.shards:
+            return [commit.folder]
+        return [folder for name in names if files.exists(self.spark, folder := f"{commit.folder}/{name}")]
+
+    def _shard(self, shards: int) -> Column:
+        columns = (F.col(name).cast(self._stored_schema[name].dataType) for name in self.lookup_by)
+        return F.pmod(F.xxhash64(*columns), F.lit(shards))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [F.expr(f"max_by({name}, _batch) AS {name}") for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values) if self.keys else rows
+
+    def _compact(self, batch: int) -> None:
+        while True:
+            live = _live(_commits(self.spark, self.path))
+            newest = [commit for commit in live if commit.level == live[-1].level]
+            if len(newest) <= self.compact_after:
+                return
+            rows = self._latest(self._scan(newest))
+            # A deletion has to be remembered only while older rows lie beneath it.
+            self._store(rows.filter("NOT _deleted") if newest == live else rows, batch, f"{MERGED}{live[-1].level + 1}")
+
+    def _store(self, rows: DataFrame, batch: int, kind: str) -> None:
+        rows, shards = rows.to(self._stored_schema), 1
+        with scratch_scope(self.spark):
+            if self.lookup_by:
+                rows, shards = self._sharded(rows)
+            with _committing(self.spark, self.path, batch, kind, shards) as folder:
+                rows.write.parquet(folder, partitionBy="_shard" if shards > 1 else None)
+
+    def _sharded(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows in order of shard and key, and the number of shards that their size calls for."""
+        draft = scratch_path(self.spark)
+        rows.write.parquet(draft)
+        rows = self.spark.read.schema(rows.schema).parquet(draft)
+        shards = min(2 ** ((files.size(self.spark, draft) // _SHARD_UNIT).bit_length() // 2), _MAX_SHARDS)
+        if shards < _MIN_SHARDS:
+            return rows.coalesce(1), 1
+        spread = rows.withColumn("_shard", self._shard(shards)).hint("rebalance", "_shard")
+        return spread.sortWithinPartitions("_shard", *self.lookup_by), shards

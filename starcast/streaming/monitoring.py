@@ -68,6 +68,7 @@ class PredictionFeedback(StreamJob):
             spark,
             f"{folder}/timeline",
             "user_id bigint, item_id bigint, moment timestamp_ntz, request_id bigint, event_id bigint, rating double",
+            lookup_by=PAIR,
         )
         self.matches = BatchTable(
             spark,
@@ -112,21 +113,26 @@ class OnlineUserError(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = BatchTable(
-            spark, f"{folder}/events", "event_id bigint, user_id bigint, rating double, rated_at timestamp_ntz"
+            spark,
+            f"{folder}/events",
+            "event_id bigint, user_id bigint, rating double, rated_at timestamp_ntz, day date",
+            lookup_by=["user_id"],
         )
         self.days = BatchTable(
             spark,
             f"{folder}/days",
             "user_id bigint, day date, event_count bigint, rating_sum double, error_sum double",
             ["user_id", "day"],
+            lookup_by=["user_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rate_events(stream).dropDuplicates(["event_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = rows.withColumn("day", F.to_date("rated_at"))
         self.events.write(batch, rows)
-        users = rows.groupBy("user_id").agg(F.expr("date(min(rated_at)) AS since"))
+        users = rows.groupBy("user_id").agg(F.min("day").alias("since"))
         settled = (
             users.join(self.days.read(before=batch, matching=users.select("user_id")), "user_id", "left")
             .groupBy("user_id", "since")
@@ -135,9 +141,11 @@ class OnlineUserError(StreamJob):
                 F.expr("sum(if(day < since, rating_sum, 0)) AS settled_sum"),
             )
         )
-        events = skew_join(self.events.read(before=batch + 1), settled, "user_id")
+        # As a constant, the earliest day lets the scan skip the files of older batches.
+        is_recent = F.col("day") >= rows.agg(F.min("day")).first()[0]
+        events = self.events.read(before=batch + 1, matching=users.select("user_id")).filter(is_recent)
         events = over_earlier_rows(
-            materialize(events.filter("date(rated_at) >= since")),
+            materialize(skew_join(events, settled, "user_id").filter("day >= since")),
             ["user_id"],
             minute_number("rated_at"),
             ["rated_at", "event_id"],
@@ -146,7 +154,7 @@ class OnlineUserError(StreamJob):
             earlier_sum="rating",
         )
         prediction = "try_divide(settled_sum + earlier_sum, settled_count + earlier_count)"
-        days = events.groupBy("user_id", F.expr("date(rated_at) AS day")).agg(
+        days = events.groupBy("user_id", "day").agg(
             F.count("*").alias("event_count"),
             F.sum("rating").alias("rating_sum"),
             F.sum(absolute_error(prediction)).alias("error_sum"),

@@ -7,7 +7,7 @@ import pytest
 from starcast.plans.parallel import concurrently
 from starcast.storage.models import load_model, save_model
 from starcast.storage.scratch import materialize, scratch_scope, shared_root
-from starcast.storage.tables import BatchTable, publish, read_table
+from starcast.storage.tables import BatchTable, publish, read_table, superseded
 from tests.support import assert_rows, frame
 
 COUNTS = "id bigint, amount bigint"
@@ -68,6 +68,26 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path):
         table.add(2, frame(spark, [(1, 1)], COUNTS))
 
 
+def test_a_lookup_opens_a_small_share_of_the_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), COUNTS, ["id", "amount"], lookup_by=["id"])
+    table.write(1, spark.range(400_000).selectExpr("id div 4 AS id", "xxhash64(id) AS amount"))
+    table.write(2, spark.range(40_000).selectExpr("id", "xxhash64(id, 0) AS amount"))
+    one = table.read(matching=frame(spark, [(7,)], "id int"))
+    assert_rows(one, table.read().filter("id = 7"))
+    assert one.count() == 5 and len(one.inputFiles()) <= len(table.read().inputFiles()) / 6
+
+
+def test_appended_batches_are_merged_and_what_is_superseded_is_not_read(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), COUNTS, compact_after=1)
+    for batch in range(1, 8):
+        table.write(batch, frame(spark, [(batch, 1)] * 2, COUNTS))
+    assert_rows(table.read(), [(batch, 1) for batch in range(1, 8)] * 2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    stale = {Path(path).name for path in superseded(spark, str(tmp_path))}
+    needed = {Path(file).parent.name for before in (7, 8) for file in table.read(before).inputFiles()}
+    assert len(stale) == 7 and not stale & needed
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     kept = materialize(spark.range(1))
     with scratch_scope(spark):

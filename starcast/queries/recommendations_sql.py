@@ -10,13 +10,22 @@ SELECT item_id, prediction AS score, neighbor_count FROM ({sql.unrated_scores("S
 
 RECOMMEND_ALL_USERS = _MODEL + sql.ranked_lists(sql.unrated_scores(), 3)
 
-RECOMMEND_FOR_REQUESTS = f"""{_MODEL},
+_ANSWERS = f"""{_MODEL},
 requests AS (SELECT DISTINCT request_id, user_id, coalesce(top_n, 3) AS top_n FROM recommendation_requests),
 scores AS ({sql.unrated_scores("SELECT DISTINCT user_id FROM requests")}),
-lists AS ({sql.ranked_lists("FROM scores", "(SELECT max(top_n) FROM requests)")})
-SELECT request_id, place, requests.user_id, item_id, title, score
-FROM requests JOIN lists ON requests.user_id IS NOT DISTINCT FROM lists.user_id AND place <= top_n
-LEFT JOIN ({sql.TITLES}) USING (item_id)"""
+lists AS ({sql.ranked_lists("FROM scores", "(SELECT max(top_n) FROM requests)")}),
+answers AS (
+    SELECT request_id, place, requests.user_id, item_id, score
+    FROM requests JOIN lists ON requests.user_id IS NOT DISTINCT FROM lists.user_id AND place <= top_n
+)"""
+
+RECOMMEND_FOR_REQUESTS = f"""{_ANSWERS}
+SELECT request_id, place, user_id, item_id, title, score FROM answers LEFT JOIN ({sql.TITLES}) USING (item_id)"""
+
+SERVE_NEIGHBOR_MODEL = f"""{_ANSWERS}
+SELECT answers.*, CASE WHEN m IS NULL THEN 'global_avg' WHEN shift IS NULL THEN 'user_avg' ELSE 'neighbors' END AS basis
+FROM answers JOIN scores ON answers.user_id IS NOT DISTINCT FROM scores.user_id AND answers.item_id = scores.item_id
+LEFT JOIN users ON answers.user_id = users.user_id"""
 
 RECOMMEND_BASELINE = sql.learned_from(sql.VALID_TRAIN) + sql.ranked_lists(sql.baseline_predictions(_UNRATED), 3)
 

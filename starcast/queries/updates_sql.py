@@ -24,3 +24,16 @@ _OLD_INDEX, _NEW_INDEX = (
 )
 
 REFRESH_NEIGHBOR_INDEX = f"SELECT * FROM ({_OLD_INDEX}) FULL JOIN ({_NEW_INDEX}) USING (user_id, neighbor_id)"
+
+_OLD_LISTS, _NEW_LISTS = (
+    f"""{sql.learned_from(source)}
+    SELECT user_id, place, item_id AS {state}_item_id, score AS {state}_score
+    FROM ({sql.ranked_lists(sql.unrated_scores(), 3)})"""
+    for state, source in (("old", sql.CURRENT_TRAIN), ("new", MERGE_RATING_EVENTS))
+)
+
+REFRESH_RECOMMENDATIONS = f"""
+WITH old_lists AS ({_OLD_LISTS}), new_lists AS ({_NEW_LISTS})
+SELECT *, CASE WHEN old_item_id = new_item_id THEN 'same' WHEN old_item_id != new_item_id THEN 'replaced'
+               WHEN old_item_id IS NULL THEN 'added' ELSE 'removed' END AS outcome
+FROM old_lists FULL JOIN new_lists USING (user_id, place)"""

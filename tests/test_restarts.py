@@ -3,6 +3,8 @@
 import random
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from starcast.incremental.means import LiveBaseline
 from starcast.incremental.neighbors import NeighborIndex
 from starcast.incremental.ratings import RatingStore
+from starcast.incremental.recommendations import LiveRecommender
 from starcast.jobs.batch import train_baseline
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
@@ -21,6 +24,7 @@ from starcast.storage.tables import BatchTable
 from starcast.streaming.monitoring import DailyError, OnlineUserError, PredictionFeedback
 from starcast.streaming.ratings import CurrentRatings, ItemDeviations, RatingFileLoader, RunningAverages
 from starcast.streaming.serving import PredictionService, TrendingItems
+from tests.dense import DenseModel
 from tests.support import assert_rows, frame, run_sql
 
 EVENTS, REQUESTS = "rating_events", "prediction_requests"
@@ -148,5 +152,39 @@ def test_small_batches_keep_the_neighbor_index_equal_to_a_rebuild(spark, tmp_pat
         for _ in range(2):
             index.apply(frame(spark, rows, RATINGS), batch)
         rebuilt = NeighborModel.fit(RatingMatrix.of(current_ratings(frame(spark, history, RATINGS))), k)
-        assert_rows(index.neighbors.read(), rebuilt.neighbors)
-    assert index.neighbors.read_batch(2).count() < index.neighbors.read().count()
+        assert_rows(index.neighbors(), rebuilt.neighbors)
+    assert index.live.cells.read_batch(2).count() == 1
+    if users > 10 * k:
+        assert index.live.lists.read_batch(2).count() < index.live.lists.read().count() / 10
+
+
+@pytest.mark.parametrize(("users", "items", "k"), [(60, 90, 3), (6, 6, 4)])
+def test_live_recommendations_equal_a_rebuild_and_survive_a_stop(spark, tmp_path, stops, users, items, k):
+    chance = random.Random(users)
+    rated = {(user, item): chance.randint(1, 5) for user in range(users) for item in chance.sample(range(items), 4)}
+    rated |= {(700, -7): 3, (701, -7): 3}
+    live = LiveRecommender(spark, str(tmp_path), k)
+
+    def assert_current() -> None:
+        rows = [(*pair, rating) for pair, rating in rated.items() if rating]
+        model = DenseModel(pd.DataFrame(rows, columns=["user_id", "item_id", "rating"]))
+        assert_rows(live.lists(), list(model.lists(k, 3).itertuples(index=False, name=None)))
+        links = np.argwhere(model.weights(k))
+        expected = [(*model.users[link].tolist(), int(model.cosine[1][*link])) for link in links]
+        assert_rows(live.model().neighbors.drop("similarity"), expected)
+
+    live.start_with(frame(spark, [(*pair, float(rating), None) for pair, rating in rated.items()], RATINGS))
+    # Two strangers leave with the first movie of the catalog; then one user retracts, corrects and adds a rating.
+    retracted, corrected, *_ = rated
+    batches = [{(700, -7): None, (701, -7): None}, {retracted: None, corrected: 6 - rated[corrected], (0, -9): 5}]
+    for batch, changes in enumerate(batches, start=1):
+        rows = [(batch, *pair, "rate" if rating else "retract", rating, day(batch)) for pair, rating in changes.items()]
+        if batch == 2:
+            stops.add((live.neighbors.lists.path, batch))
+            with pytest.raises(RuntimeError, match="stopped"):
+                live.apply(frame(spark, rows, RATING_EVENTS), batch)
+            assert_current()
+        for _ in range(2):
+            live.apply(frame(spark, rows, RATING_EVENTS), batch)
+        rated |= changes
+        assert_current()

@@ -15,6 +15,11 @@ def task_slots(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def executor_count(spark: SparkSession) -> int:
+    """How many executors the session has now. On a single machine, the submitting process is the only one."""
+    return max(len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1, 1)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit jobs together, so that one's short stages leave no cores idle, and wait for all."""
     with ThreadPoolExecutor(at_once) as pool:

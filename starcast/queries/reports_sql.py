@@ -1,5 +1,6 @@
 """DuckDB statements of the results in `reports`."""
 
+from starcast.jobs.acceptance import PUBLISHED
 from starcast.queries import inputs_sql as sql
 
 _SAMPLE = "SELECT 1::BIGINT AS user_id, 1::BIGINT AS item_id"
@@ -61,3 +62,22 @@ UNION ALL SELECT 'distributed_csv', pred_user1_item1, mae FROM ({DISTRIBUTED_BAS
 UNION ALL SELECT 'personalized', pred_user1_item1, mae FROM ({PERSONALIZED_REPORT}) WHERE similarity = 'cosine'
 UNION ALL SELECT 'knn', pred_user1_item1, mae FROM ({KNN_REPORT}) WHERE k = 10
 UNION ALL SELECT 'recommender', prediction, NULL FROM ({_SHEET_MODEL} {_SHEET_SAMPLE})"""
+
+_PUBLISHED = ", ".join(
+    f"('{report}', '{answer}', '{value}'::DOUBLE)"
+    for report, answers in PUBLISHED.items()
+    for answer, value in answers.items()
+)
+
+REPLAY_PUBLISHED_ANSWERS = f"""
+WITH movies AS MATERIALIZED ({RECOMMENDER_REPORT}),
+found (report, answer, actual) AS (
+    SELECT 'baseline', * FROM (UNPIVOT (SELECT COLUMNS(*)::DOUBLE FROM ({BASELINE_REPORT})) ON COLUMNS(*))
+    UNION ALL FROM (UNPIVOT ({PERSONALIZED_REPORT}) ON COLUMNS(* EXCLUDE (similarity)))
+    UNION ALL SELECT 'knn', name, value FROM (UNPIVOT ({KNN_REPORT}) ON COLUMNS(* EXCLUDE (k))) WHERE k = 10
+    UNION ALL SELECT 'recommender', 'pred_user1_item1', pred_user1_item1 FROM movies WHERE place = 1
+    UNION ALL SELECT 'recommender', 'item_id_' || place, item_id FROM movies
+    UNION ALL SELECT 'recommender', 'score_' || place, score FROM movies
+)
+SELECT report, answer, expected, actual, coalesce(abs(actual - expected) <= 0.0001, false) AS passed
+FROM (VALUES {_PUBLISHED}) AS published (report, answer, expected) LEFT JOIN found USING (report, answer)"""

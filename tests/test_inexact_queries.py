@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from starcast.jobs.timing import PREDICTORS
 from starcast.queries import inputs_sql as sql
 from starcast.queries.predictions import approx_knn_predictions
 from starcast.queries.predictions_sql import PREDICT_BASELINE, PREDICT_KNN
+from starcast.queries.reports_sql import DISTRIBUTED_BASELINE_REPORT, PERSONALIZED_REPORT
 from tests.support import TOLERANCE, assert_rows, run_sql, sql_value
 
 MODEL = sql.learned_from(sql.CURRENT_TRAIN)
@@ -43,6 +45,16 @@ def assert_one_prediction_per_pair_with_exact_fallbacks(result, table, value):
     assert value(f"{MODEL} SELECT max(abs(prediction - coalesce(m, (FROM overall)))) {unknown}") < TOLERANCE
 
 
+@about("predictor_timing_benchmark", "small")
+def test_every_predictor_is_timed_on_both_sets_with_the_real_executors(table):
+    timed = table("SELECT dataset, predictor, executors, runs FROM result WHERE mean_ms > 0 AND std_ms > 0 AND mae > 0")
+    assert_rows(timed, [(dataset, predictor, 1, 3) for dataset in ("tsv", "csv") for predictor in PREDICTORS])
+    reported = f"""SELECT 'tsv' AS dataset, similarity AS predictor, mae FROM ({PERSONALIZED_REPORT})
+    UNION ALL SELECT 'csv', 'baseline', mae FROM ({DISTRIBUTED_BASELINE_REPORT})"""
+    errors = f"SELECT dataset, predictor, mae FROM result SEMI JOIN ({reported}) USING (dataset, predictor)"
+    assert_rows(table(errors), table(reported))
+
+
 @about("approx_cosine_neighbors")
 def test_approximate_neighbors_are_mostly_true_ones_with_exact_similarities(result, value):
     assert value("SELECT max(n) FROM (SELECT count(*) AS n FROM result GROUP BY user_id)") <= 10
@@ -55,14 +67,12 @@ def test_approximate_neighbors_are_mostly_true_ones_with_exact_similarities(resu
 
 
 @about("approx_jaccard_pairs")
-def test_overlapping_users_are_true_pairs_and_include_all_equal_sets(result, table, value):
+def test_overlapping_users_are_all_the_true_pairs(result, table):
     true_pairs = f"""{MODEL}
     SELECT u AS user_id, v AS other_user_id, common AS common_items, jaccard AS similarity FROM shared
     WHERE u < v AND jaccard >= 0.5 AND NOT EXISTS (FROM users WHERE user_id IN (u, v) AND n < 5)"""
-    assert_rows(result, table(f"FROM ({true_pairs}) SEMI JOIN result USING (user_id, other_user_id)"))
-    assert len(result) >= 0.9 * len(table(true_pairs)) > 0
-    missed = f"FROM ({true_pairs}) ANTI JOIN result USING (user_id, other_user_id)"
-    assert value(f"SELECT count(*) {missed} WHERE similarity = 1") == 0
+    assert len(result) > 0
+    assert_rows(result, table(true_pairs))
 
 
 @about("approx_knn_predictions")

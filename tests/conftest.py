@@ -29,11 +29,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: two of the given ones, and one that the tests build."""
-    root = os.environ["TEST_DATA_DIR"]
+    """Data folders by name: three of the given ones, and one that the tests build."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
     built = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(built)
-    return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "awkward": str(built)}
+    return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "odd": f"{root}/odd", "awkward": str(built)}
 
 
 @pytest.fixture(scope="module")

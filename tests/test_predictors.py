@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import mean_and_std, rounded, within_tolerance
 from starcast.functions.scale import HALF_STARS, RatingScale
+from starcast.learning.biases import fit_biases
 from starcast.learning.blend import Blend
 from starcast.learning.factor_lists import recommend_by_factors
 from starcast.learning.factors import FactorModel, FactorSettings
 from starcast.learning.likes import LikeModel
-from starcast.operators import graph, normalize
+from starcast.operators import graph, normalize, validation
 from starcast.operators.approximate import strongest_raters
 from starcast.operators.baseline import BaselineModel
 from starcast.operators.baseline_lists import recommend_by_baseline
 from starcast.operators.custom import function_predictor, score_predictors
-from starcast.operators.evaluation import knn_sweep, sample_ratings
+from starcast.operators.evaluation import hit_rates, knn_sweep, sample_ratings
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import full_neighborhoods
 from starcast.operators.ratings import PAIR, current_ratings, one_pair
-from starcast.operators.recommend import best_scored, recommend
+from starcast.operators.recommend import best_scored, recommend, recommend_to_newcomers
 from starcast.plans.tiles import TileLimits
 from starcast.sources.tables import RATINGS
 from starcast.storage.scratch import materialize
@@ -105,6 +106,70 @@ def test_items_that_no_neighbor_rated_rank_above_disliked_ones(matrix):
     assert_rows(lists, [(1, 12, 5.0), (2, 14, 3.0), (3, 15, 3.0), (4, 16, 3.0), (5, 13, 1.0)])
 
 
+def test_unknown_and_signed_out_users_get_the_smallest_ids_at_the_global_mean(spark, matrix):
+    lists = recommend(NeighborModel.fit(matrix, 1), 2, frame(spark, [(None,), (99,), (1,)], "user_id bigint"))
+    strangers = [(user, place, 9 + place, 38 / 12) for user in (None, 99) for place in (1, 2)]
+    assert_rows(lists, [*strangers, (1, 1, 12, 5.0), (1, 2, 14, 3.0)])
+
+
+def test_newcomers_learn_from_known_users_but_not_from_each_other(spark, matrix):
+    arrived = {8: {10: 5, 11: 1, 14: 1, 15: 5}, 9: {10: 5, 11: 1, 77: 3}, 1: {16: 5}}
+    rows = frame(spark, [(user, item, float(rating)) for user, row in arrived.items() for item, rating in row.items()])
+    expected = [(8, 1, 12, 5.0), (8, 2, 16, 3.0), (8, 3, 13, 1.0), (9, 1, 12, 5.0), (9, 2, 14, 3.0), (9, 3, 15, 3.0)]
+    assert_rows(recommend_to_newcomers(matrix, rows, k=2), expected)
+
+
+def test_hits_are_new_likes_of_known_users(spark, matrix):
+    # User 1's list is 12, 14, 15, 16, 13.
+    test = frame(spark, [(1, 14, 5.0), (1, 14, 4.0), (1, 13, 4.0), (1, 10, 5.0), (1, 12, 3.0), (99, 10, 5.0)])
+    expected = [(1, 1, 0, 0, 0.0, 0.0), (2, 1, 1, 1, 0.5, 0.5), (5, 1, 2, 1, 0.4, 1.0)]
+    assert_rows(hit_rates(matrix, test, (1, 2, 5), k=1), expected)
+
+
+def test_each_baseline_fold_is_predicted_from_the_others(spark):
+    # The even fold is predicted 4, 4 and 3, and the odd one 3 and 5.
+    rows = frame(spark, [(1, 1, 5.0), (1, 3, 1.0), (2, 2, 2.0), (1, 2, 4.0), (2, 1, 3.0)])
+    expected = [(0, 3, 5 / 3, 19 / 12, 1 / 12), (1, 2, 1.5, 19 / 12, 1 / 12)]
+    assert_rows(validation.cross_validate_baseline(rows, folds=2), expected)
+
+
+def test_a_neighbor_fold_is_predicted_from_the_others(spark):
+    others = [(0, 1, 5.0), (0, 4, 1.0), (1, 1, 5.0), (1, 4, 1.0), (1, 0, 5.0), (1, 3, 1.0)]
+    # These are predicted 5 and 1 from user 1, and 3 for the unknown user.
+    first_fold = [(0, 0, 4.0), (0, 3, 4.0), (2, 1, 2.0)]
+    errors = validation.cross_validate_knn(frame(spark, others + first_fold), ks=[1], folds=3)
+    assert_rows(errors.filter("fold = 0"), [(0, 1, 3, 5 / 3)])
+
+
+def test_a_backtest_learns_from_earlier_years_alone(spark):
+    # 2021 is predicted 5 and 10 / 3, and 2023 is predicted 1.
+    years = {2020: [(1, 1, 5.0), (1, 2, 3.0), (2, 2, 2.0)], 2021: [(2, 1, 4.0), (3, 1, 1.0)], 2023: [(3, 9, 3.0)]}
+    rows = [(*row, datetime(year, 12, 31, 23)) for year, listed in years.items() for row in listed]
+    errors = validation.backtest_baseline(frame(spark, [*rows, (3, 2, 5.0, None)], RATINGS))
+    assert_rows(errors, [(2021, 3, 2, 1, 5 / 3), (2023, 5, 1, 0, 2.0)])
+
+
+def test_biases_take_turns_with_items_first(spark):
+    # After the first turn both items have 0, and the users 2 / 3 and -1.
+    biases = fit_biases(frame(spark, [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 1.0)]), 2, item_damping=1, user_damping=1)
+    expected = [("item", 1, 2, 1 / 9), ("item", 2, 1, -1 / 3), ("user", 1, 2, 20 / 27), ("user", 2, 1, -19 / 18)]
+    assert_rows(biases, expected)
+
+
+def test_influence_flows_by_similarity_and_evenly_from_the_isolated(spark):
+    # After the first pass the users have 2.0625, 1, 0.575 and 0.3625.
+    links = [(1, 2, 1, 0.6), (1, 3, 2, 0.2), (2, 1, 1, 0.6), (3, 1, 1, 0.2)]
+    neighbors = frame(spark, links, "user_id bigint, neighbor_id bigint, place int, similarity double")
+    found = graph.influence(spark.range(1, 5).toDF("user_id"), neighbors, iterations=2)
+    assert_rows(found, [(1, 1.56578125), (2, 1.541875), (3, 0.6653125), (4, 0.22703125)])
+
+
+@pytest.mark.parametrize(("steps", "start"), [(3, 1), (4, 0.15)])
+def test_a_walk_follows_likes_to_unrated_items(spark, steps, start):
+    rows = frame(spark, [(9, 1, 5.0), (9, 3, 2.0), (2, 1, 4.0), (2, 2, 4.0), (2, 3, 5.0), (2, 4, 3.0)])
+    assert_rows(graph.random_walk_recommendations(rows, 9, steps=steps), [(1, 2, start * 0.85**3 / 2 / 3)])
+
+
 def test_no_ratings_give_null_errors_and_no_lists(spark):
     nothing = frame(spark, [])
     matrix = RatingMatrix.of(nothing)

@@ -1,7 +1,7 @@
 """How good predictions and recommendations are, measured on held-out ratings."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from starcast.functions.scale import LIKE_RATING
 from starcast.operators.baseline import PREDICTION_COLUMNS, BaselineModel
 from starcast.operators.knn import DEFAULT_K, SWEEP_KS, NeighborModel
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.personalized import predict_personalized
+from starcast.operators.personalized import predict_by_each
 from starcast.operators.ratings import PAIR, distinct_pairs
 from starcast.operators.recommend import recommend
 from starcast.operators.similarity import COSINE, SIMILARITIES
 from starcast.plans.joins import lookup
 from starcast.plans.parallel import concurrently
 from starcast.plans.ranking import each_of_range
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import few_rows, materialize
 
 # An error of at most half a star counts as close.
 CLOSE_ERROR = 0.5
@@ -39,15 +39,19 @@ def mae_of(predictions: DataFrame) -> float | None:
     return predictions.agg(mae()).first().mae
 
 
-def error_summary(predictions: DataFrame, predictors: Mapping[str, str]) -> DataFrame:
-    """One row of error measures per predictor, given as its name and its column, in one pass."""
+def error_summary(predictions: DataFrame, predictors: Mapping[str, str], named_in: str | None = None) -> DataFrame:
+    """One row of error measures per predictor, given as its name and its column, in one pass.
+
+    With `named_in`, a predictor counts only the rows that have its name in that column.
+    """
 
     def measures(name: str, column: str) -> Column:
-        error = absolute_error(column)
+        is_own = F.col(named_in) == name if named_in else F.lit(True)
+        error = F.when(is_own, absolute_error(column))
         return F.struct(
             F.lit(name).alias("predictor"),
-            F.count("rating").alias("test_rows"),
-            mae(column),
+            F.count(F.when(is_own, F.col("rating"))).alias("test_rows"),
+            F.avg(error).alias("mae"),
             F.stddev_pop(error).alias("error_std"),
             F.avg((rounded(error) <= CLOSE_ERROR).cast("int")).alias("close_share"),
         )
@@ -58,18 +62,15 @@ def error_summary(predictions: DataFrame, predictors: Mapping[str, str]) -> Data
 
 def compare_predictors(matrix: RatingMatrix, test: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The `error_summary` of all eight built-in predictors, learned from the same ratings."""
-
-    def summary(method: str) -> DataFrame:
-        if method == "means":
-            return materialize(error_summary(BaselineModel.of_matrix(matrix).predict_all(test), PREDICTION_COLUMNS))
-        if method == "knn":
-            predictions = NeighborModel.fit(matrix, k, users=test).predict(test)
-        else:
-            predictions = predict_personalized(matrix, test, method)
-        return materialize(error_summary(predictions, {method: "prediction"}))
-
-    jobs = (partial(summary, method) for method in ("means", *SIMILARITIES, "knn"))
-    return reduce(DataFrame.union, concurrently(test.sparkSession, *jobs))
+    by_similarity = dict.fromkeys(SIMILARITIES, "prediction")
+    by_neighbors = {"knn": "prediction"}
+    summaries = concurrently(
+        test.sparkSession,
+        lambda: few_rows(error_summary(BaselineModel.of_matrix(matrix).predict_all(test), PREDICTION_COLUMNS)),
+        lambda: few_rows(error_summary(predict_by_each(matrix, test), by_similarity, "weighted_by")),
+        lambda: few_rows(error_summary(NeighborModel.fit(matrix, k, users=test).predict(test), by_neighbors)),
+    )
+    return reduce(DataFrame.union, summaries)
 
 
 def knn_sweep(

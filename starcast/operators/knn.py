@@ -47,6 +47,13 @@ class NeighborModel:
         """Declare the neighbors of everyone, or only of the `users` who will be asked about."""
         return cls(matrix, neighbor_lists(matrix, k, similarity, users), k)
 
+    @classmethod
+    def for_few(cls, matrix: RatingMatrix, user_ids: Sequence[int], k: int = DEFAULT_K) -> "NeighborModel":
+        """Like `fit` for a handful of users, for whom only the raters of their own items are gathered."""
+        own = matrix.cells.filter(F.col("user_id").isin(*user_ids))
+        raters = skew_join(matrix.cells, own.select("item_id").distinct(), "item_id", "left_semi")
+        return cls(matrix, neighbor_lists(matrix, k, users=own, offered=raters), k)
+
     def materialized(self) -> "NeighborModel":
         """The same model with its lists computed once, for use in more than one plan."""
         return self if self.is_stored else NeighborModel(self.matrix, materialize(self.lists), self.k, True)
@@ -146,15 +153,12 @@ def with_lists(rows: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _raters_in_lists(pairs: DataFrame, ratings: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """The contributors among the given ratings, of which no item may have very many."""
-    indexed = "arrays_zip(neighbor_ids, sequence(0, array_size(neighbor_ids) - 1))"
-    searchable = (
-        lists.filter("array_size(neighbor_ids) > 0")
-        .selectExpr("user_id", "zero_count", "similarities", f"sort_array({indexed}) AS by_id")
-        .selectExpr("* EXCEPT (by_id)", "by_id.neighbor_ids AS sorted_ids", "by_id.`1` AS indexes")
-    )
+    # Spark sorts an array as plain numbers only if its type rules out nulls.
+    searchable = lists.selectExpr("*", "sort_array(transform(neighbor_ids, id -> ifnull(id, 0))) AS sorted_ids")
     raters = pack(ratings, ["item_id"], ["neighbor_id", "deviation"]).toDF("item_id", "raters", "deviations")
     asked = with_lists(skew_join(pairs, raters, "item_id"), searchable)
     candidates = asked.selectExpr("*", "posexplode(raters) AS (rater, neighbor_id)")
-    return find_in_sorted(candidates, "sorted_ids", "neighbor_id", k).selectExpr(
-        *PAIR, "neighbor_id", *describe_neighbor("indexes[found_at]"), "deviations[rater] AS deviation"
+    found = find_in_sorted(candidates, "sorted_ids", "neighbor_id", k)
+    return found.withColumn("index", F.expr("int(array_position(neighbor_ids, neighbor_id)) - 1")).selectExpr(
+        *PAIR, "neighbor_id", *describe_neighbor("index"), "deviations[rater] AS deviation"
     )

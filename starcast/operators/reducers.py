@@ -146,39 +146,40 @@ def cosines_with_last(tile: Tile) -> Iterator[tuple]:
         yield [tile.rows["id"][cells.row]], [tile.rows["key"][entries[:-1]]], [dots[:-1]]
 
 
-def weighted_deviations(tile: Tile, jaccard: bool, hits: Sequence[int] = ()) -> Iterator[tuple]:
-    """User, item, and parts of sum(s * deviation) and sum(|s|) over the raters of each `asked` entry.
+def weighted_deviations(tile: Tile, jaccard: Sequence[bool], hits: Sequence[int] = ()) -> Iterator[tuple]:
+    """User, item, kind, and parts of sum(s * deviation) and sum(|s|) over the raters of each `asked` entry.
 
+    `jaccard` gives the kind of the tile's values, and may add Jaccard over the `rated` entries as a second.
     Raters who share nothing with the user but hits are not visited one by one. Their similarity
     depends only on their values for those and on their size, so they are summed by level.
     """
     tile.fold_copies(keep=1)
-    tile.set_aside(hits)
-    deviation, own_columns = tile.postings["deviation"], tile.own_columns()
-    levels_of = lru_cache(MAX_HOT_LISTS + 1)(lambda postings, is_hot: _Levels(tile, postings, is_hot, jaccard))
+    views = {kind: tile.counting("rated") if place else tile for place, kind in enumerate(jaccard)}
+    for view in views.values():
+        view.set_aside(hits)
+    own_columns, levels_of = tile.own_columns(), lru_cache(len(views) * (MAX_HOT_LISTS + 1))(_Levels)
 
     for cells in tile.cells(visit_none):
-        user, own = tile.rows["id"][cells.row], own_columns[cells.row]
+        user, own, has_hits = tile.rows["id"][cells.row], own_columns[cells.row], tile.has_hot[cells.row]
         others = tile.copies[cells.column] - (cells.column == own)
         asked = np.flatnonzero(tile.rows["asked"][cells.entry])
-        weights = others * _similarity(tile, cells, jaccard)
-        entry, weight = cells.entry[asked], weights[cells.cell[asked]]
-        starts = np.flatnonzero(np.diff(entry, prepend=-1))
-        yield (
-            np.full(len(starts), user),
-            tile.rows["key"][entry[starts]],
-            np.add.reduceat(weight * deviation[cells.posting[asked]], starts),
-            np.add.reduceat(np.abs(weight), starts),
-        )
-        for entry in tile.unscanned_entries(cells.row):
-            if tile.rows["asked"][entry]:
-                raters = levels_of(tile.list_of(entry), tile.has_hot[cells.row])
-                counts, sums = raters.without(np.append(cells.column, own), np.append(others, 1))
+        starts = np.flatnonzero(np.diff(cells.entry[asked], prepend=-1))
+        pairs = np.full(len(starts), user), tile.rows["key"][cells.entry[asked[starts]]]
+        deviation = tile.postings["deviation"][cells.posting[asked]]
+        unscanned = [entry for entry in tile.unscanned_entries(cells.row) if tile.rows["asked"][entry]]
+        for kind, view in views.items():
+            weights = others * _similarity(view, cells, kind)
+            weight = weights[cells.cell[asked]]
+            sums = np.add.reduceat(weight * deviation, starts), np.add.reduceat(np.abs(weight), starts)
+            yield *pairs, np.full(len(starts), kind), *sums
+            for entry in unscanned:
+                raters = levels_of(view, tile.list_of(entry), has_hits, kind)
+                counts, deviations = raters.without(np.append(cells.column, own), np.append(others, 1))
                 similarity = raters.similarity(cells.row, entry)
-                totals = np.array([similarity @ sums, np.abs(similarity) @ counts])
-                if tile.has_hot[cells.row]:
-                    totals += raters.among(cells.column, weights)
-                yield [user], [tile.rows["key"][entry]], totals[:1], totals[1:]
+                sums = np.array([similarity @ deviations, np.abs(similarity) @ counts])
+                if has_hits:
+                    sums += raters.among(cells.column, weights)
+                yield [user], [tile.rows["key"][entry]], [kind], sums[:1], sums[1:]
 
 
 class _Levels:

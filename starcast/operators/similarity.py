@@ -72,6 +72,14 @@ def pair_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     )
 
 
+def similarities_of(matrix: RatingMatrix, user_id: int, other_user_id: int) -> DataFrame:
+    """One row with the weight that each of the `SIMILARITIES` gives one user for another."""
+    user, other = (matrix.cells.filter(F.col("user_id") == one) for one in (user_id, other_user_id))
+    return _compared(user, other).selectExpr(
+        f"1D AS {UNIFORM}", *(f"ifnull(max({name}), 0D) AS {name}" for name in (COSINE, JACCARD))
+    )
+
+
 def overlaps(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """common_items, union_items, cosine and jaccard of those distinct pairs that share an item.
 
@@ -140,15 +148,16 @@ def compare_by_join(cells: DataFrame, others: DataFrame, similarity: str) -> Dat
 
     Each of them costs at most one pass over the other users' ratings, spread by item.
     """
+    nonzero = _compared(cells, others).filter(f"{similarity} != 0")
+    return nonzero.selectExpr(*USER_PAIR, "common_items", "union_items", f"{similarity} AS similarity")
+
+
+def _compared(cells: DataFrame, others: DataFrame) -> DataFrame:
     other_cells = others.selectExpr(
         "item_id", "user_id AS other_user_id", "weight AS other_weight", "item_count AS other_size"
     )
     shared = skew_join(cells, other_cells, "item_id").filter("user_id != other_user_id")
-    return (
-        _sum_up(shared.withColumn("sizes", F.expr("item_count + other_size")))
-        .selectExpr(*USER_PAIR, "common_items", "union_items", f"{similarity} AS similarity")
-        .filter("similarity != 0")
-    )
+    return _sum_up(shared.withColumn("sizes", F.expr("item_count + other_size")))
 
 
 def _with_sizes(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:

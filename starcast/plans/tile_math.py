@@ -5,6 +5,7 @@ is multiplied with every posting of its list, and a row's products add up in one
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 from functools import cached_property
 from typing import NamedTuple
 
@@ -128,6 +129,13 @@ class Tile:
             original[differing] = differing
         return original
 
+    def counting(self, flag: str) -> "Tile":
+        """A tile with the same cells, in which the entries with a flag and all postings have the value 1."""
+        tile = copy(self)
+        tile.rows = self.rows | {"value": self.rows[flag].astype(float)}
+        tile.postings = self.postings | {"value": np.ones(len(self.column))}
+        return tile
+
     def own_columns(self) -> np.ndarray:
         """For each row, the column that stands for the row's own id, or -1."""
         found = pc.index_in(self.rows["id"], pa.array(self.column_ids))
@@ -152,10 +160,11 @@ class Tile:
         """A row's entries, in the order in which they were given."""
         return np.arange(self._bounds[row], self._bounds[row + 1])
 
-    def unscanned_entries(self, row: int) -> np.ndarray:
+    def unscanned_entries(self, row: int) -> list[int]:
         """A row's entries for the lists that are set aside, or its dominant entry."""
-        entries = self.entries_of(row)
-        return entries[self._is_hot[entries] | (entries == self.dominant_entry[row])]
+        if self.has_hot[row]:
+            return [entry for entry in self.entries_of(row) if self._is_hot[entry]]
+        return [self.dominant_entry[row]] if self.dominant_entry[row] >= 0 else []
 
     def dot(self, cells: Cells) -> np.ndarray:
         """The cells' values in the matrix product."""

@@ -82,3 +82,8 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         frame = compute()
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def few_rows(frame: DataFrame) -> DataFrame:
+    """Compute a result whose handful of rows does not grow with the data, and keep them in memory."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)

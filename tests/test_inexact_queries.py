@@ -83,11 +83,12 @@ def test_approximate_predictions_stay_near_the_exact_ones(result, table, value):
     assert value(mae("FROM result")) <= 1.03 * value(mae(PREDICT_KNN))
 
 
-def test_a_tight_rater_limit_changes_predictions_only_a_little(spark, folders):
-    capped = approx_knn_predictions(spark, folders["medium"], max_raters=200).toArrow()
+@pytest.mark.parametrize(("max_raters", "least", "most"), [(200, 0.0, 0.01), (100, 0.01, 0.2)])
+def test_a_tight_rater_limit_changes_predictions_only_a_little(spark, folders, max_raters, least, most):
+    capped = approx_knn_predictions(spark, folders["medium"], max_raters=max_raters).toArrow()
     both = f"capped JOIN ({PREDICT_KNN}) exact USING (user_id, item_id)"
     difference = f"SELECT avg(abs(capped.prediction - exact.prediction)) FROM {both}"
-    assert 0.01 < sql_value(difference, folders["medium"], capped=capped) <= 0.2
+    assert least < sql_value(difference, folders["medium"], capped=capped) <= most
 
 
 @about("approx_monthly_profile")

@@ -85,26 +85,28 @@ def test_nearest_users(seed, k, jaccard):
 
 
 @examples
-@given(seeds, st.booleans())
-def test_weighted_deviations(seed, jaccard):
+@given(seeds, st.sampled_from([[False], [True], [False, True]]))
+def test_weighted_deviations(seed, kinds):
     chance = np.random.default_rng(seed)
     weights = user_vectors(chance)
     rated = ~np.isnan(weights)
     sizes, deviations = rated.sum(axis=1), rated * chance.uniform(-1, 1, rated.shape)
     asked = chance.random(rated.shape) < hot_densities(chance, 25)
-    if jaccard:
-        weights = weights / weights
-    similarities = dense_similarities(weights, sizes, jaccard)
-    np.fill_diagonal(similarities, 0)
-
-    entries = np.where(asked, np.nan_to_num(weights), weights)
-    tile = tile_of(entries, weights.T, {"size": sizes, "deviation": deviations.T}, size=sizes, asked=asked)
-    found = np.zeros((2, *rated.shape))
-    for user, item, *sums in reducers.weighted_deviations(tile, jaccard):
-        found[:, user, item] += sums
-    expected = [asked * (similarities @ deviations), asked * (np.abs(similarities) @ rated)]
-    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
-    assert np.array_equal(found[1] == 0, expected[1] == 0)
+    values = [weights / weights if jaccard else weights for jaccard in kinds]
+
+    entries = np.where(asked, np.nan_to_num(values[0]), values[0])
+    per_posting = {"size": sizes, "deviation": deviations.T}
+    tile = tile_of(entries, values[0].T, per_posting, size=sizes, asked=asked, rated=rated)
+    found = {jaccard: np.zeros((2, *rated.shape)) for jaccard in kinds}
+    for user, item, kind, *sums in reducers.weighted_deviations(tile, kinds):
+        if len(kind):
+            found[kind[0]][:, user, item] += sums
+    for jaccard, vectors in zip(kinds, values):
+        similarities = dense_similarities(vectors, sizes, jaccard)
+        np.fill_diagonal(similarities, 0)
+        expected = [asked * (similarities @ deviations), asked * (np.abs(similarities) @ rated)]
+        np.testing.assert_allclose(found[jaccard], expected, rtol=0, atol=1e-12)
+        assert np.array_equal(found[jaccard][1] == 0, expected[1] == 0)
 
 
 def scoring_problem(seed: int) -> tuple[np.ndarray, ...]:

@@ -1,6 +1,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from functools import cache, partial
 
 import pyarrow as pa
@@ -22,7 +23,9 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("starcast tests", "local[*]", settings)
+    # Started elsewhere, the workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("starcast tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -40,7 +40,8 @@ def test_a_corpus_without_junk_is_kept():
 def test_prior_of_overlapping_scores():
     chance = np.random.default_rng(0)
     mixture = np.concatenate([chance.normal(2, 1, 6_000), chance.normal(-1, 1, 4_000)])
-    assert estimate_prior(chance.normal(2, 1, 5_000), mixture) == pytest.approx(0.6, abs=0.04)
+    prior, bound = estimate_prior(chance.normal(2, 1, 5_000), mixture)
+    assert prior == pytest.approx(0.6, abs=0.04) and bound > 0.6
 
 
 def test_risk_equals_the_supervised_one_and_never_goes_below_its_good_part():

@@ -5,9 +5,9 @@ table gives an empty result. Operators that judge a text on its own are column f
 repeated rows alike and cannot clash with other columns. The others read only the columns they name.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Ships with each task, so executors need only the third-party libraries, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import starcast
+
+# What a task uses of this library ships with it, so executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(starcast)

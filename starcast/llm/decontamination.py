@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from starcast.llm.bm25 import Bm25Index
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
-from starcast.llm.text import Words, chunks, ngrams, whole_text
+from starcast.llm.text import Batches, Words, map_chunks, ngrams, whole_text
 from starcast.plans.joins import broadcast_if_few, lookup
 from starcast.storage.scratch import materialize
 
@@ -134,12 +134,12 @@ def find_leaks(
 def _search(texts: DataFrame, items: ItemIndex) -> DataFrame:
     index, kind = share(items), to_arrow_type(StructType.fromDDL(_LEAKS))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def search(chunks: Batches) -> Batches:
+        for chunk in chunks:
             leaks = [(chunk["doc_id"][row].as_py(), *leak) for row, *leak in index.value.leaks(chunk["text"])]
             yield pa.RecordBatch.from_struct_array(pa.array(leaks, kind))
 
-    leaks = materialize(texts.mapInArrow(search, _LEAKS))
+    leaks = materialize(map_chunks(texts, search, _LEAKS))
     index.unpersist()
     return leaks
 

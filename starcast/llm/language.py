@@ -5,7 +5,6 @@ and are stored slot by slot, so one probe returns the bitmask of all languages t
 A text goes to the language with most hits, after taking off those that its filter gives by chance.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,17 @@ from pyspark.sql import functions as F
 
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
-from starcast.llm.text import GOLDEN_GAMMA, Words, add_up, chunks, code_points, mix, text_function, whole_text
+from starcast.llm.text import (
+    GOLDEN_GAMMA,
+    Batches,
+    Words,
+    add_up,
+    code_points,
+    map_chunks,
+    mix,
+    text_function,
+    whole_text,
+)
 from starcast.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -91,7 +100,7 @@ def learn_filters(documents: DataFrame, slot_bits: int = 21, min_ratio: float =
     Only the filters are gathered, and their size does not depend on the corpus.
     """
     labelled = documents.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    counts = labelled.mapInArrow(_count_ngrams, "lang string, gram bigint, count bigint")
+    counts = map_chunks(labelled, _count_ngrams, "lang string, gram bigint, count bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     totals = sorted(counts.groupBy("lang").sum("count").take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:
@@ -122,7 +131,7 @@ def _has_bit(masks: np.ndarray, bit: int) -> np.ndarray:
     return (masks[:, bit // 8] >> (bit % 8)) & 1
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(chunks: Batches) -> Batches:
     def of_language(chunk: pa.RecordBatch, lang: pa.Scalar) -> pa.Table:
         words = Words.split(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
         grams = word_ngrams(words.vocabulary)
@@ -131,4 +140,4 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts = np.bincount(distinct.indices.to_numpy(), uses).astype(np.int64)
         return pa.table({"lang": pa.repeat(lang, len(counts)), "gram": distinct.dictionary, "count": counts})
 
-    return add_up(of_language(chunk, lang) for chunk in chunks(batches) for lang in chunk["lang"].unique())
+    return add_up(of_language(chunk, lang) for chunk in chunks for lang in chunk["lang"].unique())

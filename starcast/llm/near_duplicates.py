@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from starcast.llm.ragged import Ragged
 from starcast.llm.setsketch import band_keys, sketch
 from starcast.llm.shingles import Resemblance
-from starcast.llm.text import chunks, text_function, whole_text
+from starcast.llm.text import Batches, map_chunks, text_function, whole_text
 from starcast.plans.components import reduce_to_stars
 from starcast.plans.joins import broadcast_if_few, lookup, skew_join
 from starcast.plans.ranking import each_of_range
@@ -190,24 +190,25 @@ def _link_tiles(
     """Bring the texts to their `seats`, leader first, join the labels in each tile and report on it."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches):
+    def members(chunks: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        for chunk in chunks:
             sets = resemblance.shingles(chunk["text"])
             yield from zip(chunk.drop_columns("text").to_pylist(), sets, sketch(sets, resemblance.registers))
 
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for _, tile in groupby(members(batches), lambda member: (member[0]["leader"], member[0]["tile"])):
+    def reports(chunks: Batches) -> Iterator[dict]:
+        for _, tile in groupby(members(chunks), lambda member: (member[0]["leader"], member[0]["tile"])):
             rows, shingles, sketches = zip(*tile)
             sets = Ragged.of_lengths(np.concatenate(shingles), [len(row) for row in shingles])
             labels = resemblance.join_linked(sets, np.array(sketches), np.array([row["label"] for row in rows]))
             yield from report(_Tile(rows, sets, labels))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(rows, fields) for rows in batched(reports(batches), _OUTPUT_ROWS))
+    def link(chunks: Batches) -> Batches:
+        return (pa.RecordBatch.from_pylist(rows, fields) for rows in batched(reports(chunks), _OUTPUT_ROWS))
 
     seats = materialize(seats)
     seated = skew_join(texts, broadcast_if_few(seats, seats.count()), "doc_id").repartition("leader", "tile")
-    return seated.sortWithinPartitions("leader", "tile", F.expr("doc_id != leader"), "doc_id").mapInArrow(link, schema)
+    ordered = seated.sortWithinPartitions("leader", "tile", F.expr("doc_id != leader"), "doc_id")
+    return map_chunks(ordered, link, schema)
 
 
 def _stars(links: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.text import chunks, whole_text
+from starcast.llm.text import Batches, map_chunks, whole_text
 from starcast.llm.tokens import ID_TYPE, shared_encoder
 
 _SEQUENCES = (
@@ -111,17 +111,17 @@ def pack_documents(
     encoder = shared_encoder(tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for chunk in chunks(batches):
+    def encoded(chunks: Batches) -> Iterator[Piece]:
+        for chunk in chunks:
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.value.encode(chunk["text"], end_id)):
                 yield Piece(doc_id, len(ids), 0, ids)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sequences in batched(packer.pack(encoded(batches)), _BATCH_TOKENS // packer.capacity + 1):
+    def pack(chunks: Batches) -> Batches:
+        for sequences in batched(packer.pack(encoded(chunks)), _BATCH_TOKENS // packer.capacity + 1):
             yield pa.RecordBatch.from_pylist([_sequence_row(pieces) for pieces in sequences], schema)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    sequences = rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCES)
+    sequences = map_chunks(rows.sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

@@ -6,7 +6,7 @@ discloses log(P(c | t) / P(c)) of it, with all chances counted over the document
 Where an entity is masked, the terms that disclose too much of it are generalised or removed as well.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +20,16 @@ from pyspark.sql.types import StructType
 
 from starcast.llm.identifiers import TELLTALE, Span, entity_of, find_identifiers
 from starcast.llm.ragged import Ragged
-from starcast.llm.text import TERM_CHARACTERS, Words, add_up, chunks, hash_strings, text_function, whole_text
+from starcast.llm.text import (
+    TERM_CHARACTERS,
+    Batches,
+    Words,
+    add_up,
+    hash_strings,
+    map_chunks,
+    text_function,
+    whole_text,
+)
 from starcast.plans.joins import broadcast_if_few, skew_join
 from starcast.storage.scratch import materialize, materialize_result
 
@@ -155,8 +164,9 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """One row per distinct text with identifiers: text_key, copies, and its entities, codes and terms as hashes."""
     names = ["entities", "codes", "terms"]
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batch.take(pa.array(_suspects(batch["text"]), pa.int64())) for batch in batches):
+    def find(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            chunk = chunk.take(pa.array(_suspects(chunk["text"]), pa.int64()))
             found = [{entity_of(text, span) for span in find_identifiers(text)} for text in chunk["text"].to_pylist()]
             chunk = chunk.filter(pa.array(map(bool, found), pa.bool_()))
             codes = ({code.lower() for code in _CODE.findall(text)} for text in chunk["text"].to_pylist())
@@ -165,7 +175,7 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             yield pa.record_batch([chunk["text_key"], *columns], ["text_key", *names])
 
     schema = ", ".join(["text_key bigint", *(f"{name} array<bigint>" for name in names)])
-    mentions = texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(find, schema)
+    mentions = map_chunks(texts.withColumn("text_key", F.xxhash64("text")), find, schema)
     return mentions.groupBy("text_key").agg(F.count("*").alias("copies"), *(F.first(n).alias(n) for n in names))
 
 
@@ -175,5 +185,5 @@ def _term_counts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> pa.Table:
         return pa.table(pc.value_counts(policy.term_sets(chunk["text"]).values).flatten(), ["term", "count"])
 
-    counts = texts.mapInArrow(lambda batches: add_up(map(count, chunks(batches))), "term bigint, count bigint")
+    counts = map_chunks(texts, lambda chunks: add_up(map(count, chunks)), "term bigint, count bigint")
     return counts.groupBy("term").agg(F.sum("count").alias("with_term"))

@@ -7,20 +7,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starcast.llm.ragged import Ragged
+from starcast.session import apply_defaults
 
 # A task works on about this much text at a time, or on one longer text, which bounds its memory.
 CHUNK_BYTES = 2 * 2**20
+# A batch is buffered several times on its way to a worker, outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _PENDING_COUNTS = 1_000_000
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -33,12 +38,19 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in _chunk_rows(columns[0])])
 
+    apply_defaults(SparkSession.active(), _SMALL_BATCHES)
     # Otherwise the optimizer copies the call into every filter on its result.
     once = F.arrow_udf(apply, returns).asNondeterministic()
     return lambda text, *others: once(whole_text(text), *others)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_chunks(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Hand `function` each partition of rows with a `text` column, chunk by chunk."""
+    apply_defaults(rows.sparkSession, _SMALL_BATCHES)
+    return rows.mapInArrow(lambda batches: function(in_chunks(batches)), schema)
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Cut batches with a `text` column into chunks."""
     return (batch[rows] for batch in batches for rows in _chunk_rows(batch["text"]))
 
@@ -49,7 +61,7 @@ def _chunk_rows(texts: pa.Array) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def add_up(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+def add_up(counts: Iterable[pa.Table]) -> Batches:
     """Sum column `count` by all other columns, as far as bounded memory allows; Spark adds up the rest."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:

@@ -6,7 +6,7 @@ lost or repeated task are never read. The folder may be anywhere that both Spark
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.addressable_codes import CHUNK_WIDTHS, TokenFile, encode_file
 from starcast.llm.ragged import Ragged
-from starcast.llm.text import chunks, to_binary, whole_text
+from starcast.llm.text import Batches, map_chunks, to_binary, whole_text
 from starcast.llm.tokens import Encoder, shared_encoder
 from starcast.plans.joins import skew_join
 from starcast.plans.parallel import task_slots
@@ -48,9 +48,9 @@ def write_tokens(
         raise FileExistsError(f"{folder} is not empty")
     location, encoder = files.uri(spark, folder), shared_encoder(tokenizer_file)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(chunks: Batches) -> Batches:
         system, root = FileSystem.from_uri(location)
-        for number, (doc_ids, rows) in enumerate(_file_contents(batches, encoder.value, end_id, file_tokens)):
+        for number, (doc_ids, rows) in enumerate(_file_contents(chunks, encoder.value, end_id, file_tokens)):
             ids = Ragged.of_lengths(np.concatenate(rows), [len(row) for row in rows])
             name = f"{uuid.uuid4().hex}.dac"
             system.create_dir(root)
@@ -60,17 +60,17 @@ def write_tokens(
 
     rows = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = ordered.mapInArrow(write, "file string, number bigint, n_tokens bigint")
+    written = map_chunks(ordered, write, "file string, number bigint, n_tokens bigint")
     written = materialize(written.withColumn("part", F.spark_partition_id()))
     manifest = over_earlier_rows(written, [], "part", ["number"], "sum", start="n_tokens")
     manifest.select("file", "start", "n_tokens").write.parquet(f"{folder}/manifest")
 
 
 def _file_contents(
-    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, file_tokens: int
+    chunks: Batches, encoder: Encoder, end_id: int, file_tokens: int
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     doc_ids, rows, size = [], [], 0
-    for chunk in chunks(batches):
+    for chunk in chunks:
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"], end_id)):
             doc_ids.append(doc_id)
             rows.append(ids)
@@ -91,7 +91,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The stored documents: doc_id, start, n_tokens, and ids as little-endian unsigned 32-bit integers."""
     location, manifest = files.uri(spark, folder), read_manifest(spark, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             file = _open(location, entry["file"])
             for first in range(0, len(file.doc_ids), _READ_DOCUMENTS):

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import text
-from starcast.llm.text import Words, add_up, chunks, code_points, ngrams, text_function
+from starcast.llm.text import Words, add_up, code_points, in_chunks, ngrams, text_function
 
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 batches = st.lists(st.text("abAÉ1 .\n\x0b 😀", max_size=25), max_size=6)
@@ -42,7 +42,7 @@ def test_ngrams_are_counted_within_each_text(texts, size):
 def test_chunks_are_bounded_and_lose_nothing(monkeypatch):
     monkeypatch.setattr(text, "CHUNK_BYTES", 100)
     texts = ["a" * length for length in (0, 40, 40, 40, 500, 0, 10, 95, 10)]
-    parts = [chunk["text"].to_pylist() for chunk in chunks([pa.record_batch({"text": texts})])]
+    parts = [chunk["text"].to_pylist() for chunk in in_chunks([pa.record_batch({"text": texts})])]
     assert sum(parts, []) == texts
     assert all(sum(map(len, part[1:])) < 100 for part in parts)
 

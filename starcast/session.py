@@ -17,6 +17,10 @@ _APPLICATION = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate takes a whole page at once, by default up to 64 MB however few its rows.
+    "spark.buffer.pageSize": "4m",
+    # An application has one session, and a class loader of its own only slows down compiling its plans.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Stream state grows with the events seen, so it belongs on disk and not on the heap.

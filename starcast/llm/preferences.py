@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starcast.llm.ragged import Ragged
 from starcast.llm.text import text_function, whole_text
 from starcast.llm.tokens import shared_encoder
-from starcast.plans.joins import lookup
+from starcast.plans.joins import broadcast_if_few, lookup, skew_join
+from starcast.storage.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -62,18 +63,17 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     and those with the same number in order of role and text. A null role is "unknown", a null pair_id
     is a pair like any other, and rows of no known side are ignored.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), whole_text().alias("text"))
-    ordered = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
-    pages = (
-        turns.filter(F.col("side").isin(*SIDES))
-        .groupBy("pair_id", F.expr(f"greatest(turn, 0) DIV {page_turns}").alias("page"))
-        .agg(*(F.transform(listed, lambda one: one.dropFields("turn")).alias(side) for side, listed in ordered.items()))
-        .withColumn("fork", F.expr("int(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false))"))
-    )
-    forks = pages.filter("fork > 0").groupBy("pair_id").agg(F.min("page").alias("fork_page"))
+    page = F.expr(f"greatest(turn, 0) DIV {page_turns}")
+    turns = turns.filter(F.col("side").isin(*SIDES)).withColumn("page", page)
+    # Only the pages of long pairs have to learn from each other where the conversations part.
+    long = materialize(turns.filter("page > 0").select("pair_id").distinct())
+    count = long.count()
+    long_pages = _pages(skew_join(turns, broadcast_if_few(long, count), "pair_id", "left_semi"))
+    forks = long_pages.filter("fork > 0").groupBy("pair_id").agg(F.min("page").alias("fork_page"))
+    pages = lookup(_pages(turns), broadcast_if_few(forks, count), "pair_id")
     common = F.expr("CASE WHEN page > fork_page THEN 0 WHEN page = fork_page THEN fork - 1 ELSE size(chosen) END")
     rest = {side: F.slice(side, common + 1, F.size(side)) for side in SIDES}
-    return lookup(pages, forks, "pair_id").select(
+    return pages.withColumn("fork_page", F.expr("ifnull(fork_page, if(fork > 0, page, null))")).select(
         "pair_id",
         "page",
         F.col("fork_page").isNotNull().alias("differs"),
@@ -84,6 +84,15 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     )
 
 
+def _pages(turns: DataFrame) -> DataFrame:
+    """Both sides' turns in order, and in `fork` the first place from 1 at which they differ, or 0."""
+    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), whole_text().alias("text"))
+    ordered = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
+    sides = (F.transform(listed, lambda one: one.dropFields("turn")).alias(side) for side, listed in ordered.items())
+    fork = F.expr("int(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false))")
+    return turns.groupBy("pair_id", "page").agg(*sides).withColumn("fork", fork)
+
+
 def tokenize_preferences(pairs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add prompt_ids, and for each side `<side>_ids` with a `<side>_mask` that is true where the loss counts.
 

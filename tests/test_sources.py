@@ -5,7 +5,6 @@ import gzip
 import pytest
 
 from starcast.operators.ratings import current_ratings
-from starcast.session import default_settings
 from starcast.sources.lines import InvalidInputError, read_lines
 from starcast.sources.rating_files import check_rating_lines, parse_rating_lines, read_ratings
 from starcast.sources.replay import in_batches
@@ -60,8 +59,9 @@ def test_malformed_lines_are_quarantined_or_fail_in_strict_mode(spark, tmp_path)
 def test_line_ids_follow_file_order_across_files_and_splits(spark, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"0\n1\n2\n"))
     (tmp_path / "b.txt").write_text("".join(f"{number}\n" for number in range(3, 900)))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_lines(spark, str(tmp_path)).collect()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    lines = read_lines(session, str(tmp_path)).collect()
     assert len({row.line_id.split for row in lines}) > 3
     assert [int(row.line) for row in sorted(lines)] == list(range(900))
 

@@ -16,7 +16,8 @@ from starcast.llm.text import Words
 
 ID_TYPE = np.dtype("<u4")
 _MAX_FILE_BYTES = 256 * 2**20
-_REMEMBERED_WORDS = 600_000
+# About 50 MB in each worker.
+_REMEMBERED_WORDS = 300_000
 _WORDS_PER_CALL = 200
 # Stands between the words that are encoded in one call.
 _SEPARATOR = " ~ "

@@ -1,6 +1,6 @@
 """Lists of unequal length in one flat array, so that a task treats many texts in a few numpy calls."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,6 +18,12 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray | list[int]) -> "Ragged":
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, in order."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     @classmethod
     def ranges(cls, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
         """Rows of consecutive integers."""

@@ -20,6 +20,8 @@ CHUNK_BYTES = 2 * 2**20
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _PENDING_COUNTS = 1_000_000
+# The first UTF-8 bytes of the white space characters beyond ASCII.
+_WIDE_SPACE_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -92,6 +94,22 @@ class Words:
         """The runs between ASCII white space, as they are written."""
         return cls._of_lists(pc.ascii_split_whitespace(texts))
 
+    @classmethod
+    def spaced(cls, texts: pa.Array) -> "Words":
+        """The whole texts, cut before every blank after which no further white space can follow."""
+        joined = pa.concat_arrays([texts]).cast(pa.large_string())
+        lengths = pc.binary_length(joined).to_numpy()
+        content = Ragged.of_lengths(np.frombuffer(joined.buffers()[2] or b"", np.uint8, lengths.sum()), lengths)
+        blanks = np.flatnonzero(content.values[:-1] == ord(" "))
+        following = content.values[blanks + 1]
+        is_cut = np.zeros(len(content.values) + 1, bool)
+        is_cut[blanks[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_BYTES)]] = is_cut[content.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content.values))
+        encoded = words.dictionary_encode()
+        index = Ragged(encoded.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, content.bounds))
+        return cls(encoded.dictionary, index)
+
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits, in lower case."""

@@ -1,14 +1,17 @@
 """Token ids of texts, from a vocabulary file of the tokenizers library."""
 
 import os
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
@@ -16,24 +19,25 @@ from starcast.llm.text import Words
 
 ID_TYPE = np.dtype("<u4")
 _MAX_FILE_BYTES = 256 * 2**20
-# About 50 MB in each worker.
-_REMEMBERED_WORDS = 300_000
+# What a worker spends on remembering words and their ids; enough for about 400,000 of them.
+_REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 200
 # Stands between the words that are encoded in one call.
 _SEPARATOR = " ~ "
 _PROBE = "It's  a probe,\tof\rthe\nspaces\x0bin\x0call 12 345 words .\n\n Été "
+_NO_IDS = Ragged.of_lengths(np.empty(0, ID_TYPE), [])
 
 
 class Encoder:
     """Encodes batches of texts without special tokens, truncation or padding.
 
-    A tokenizer that drops white space and never merges across it gives a text the ids of its words.
+    Most tokenizers never merge across the start of a word, and so give a text the ids of its words.
     Each distinct word is then encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.large_string()), _NO_IDS
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,48 +49,55 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _is_word_local(self) -> bool:
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        return np.array_equal(self._ids(_PROBE), by_word) and len(self._ids(_SEPARATOR)) == 1
+    def _drops_spaces(self) -> bool:
+        whole, separator = self._each([_PROBE, _SEPARATOR])
+        return np.array_equal(whole, self._each(_PROBE.split()).values) and len(separator) == 1
+
+    @cached_property
+    def _split(self) -> Callable[[pa.Array], Words] | None:
+        """A way to cut texts into words that changes no id, if one is known for the tokenizer."""
+        if self._drops_spaces:
+            return Words.split
+        first_step, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        is_byte_level = isinstance(first_step, ByteLevel) and first_step.use_regex and not first_step.add_prefix_space
+        takes_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        return Words.spaced if is_byte_level and self._tokenizer.normalizer is None and not takes_spaces else None
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by `end_id` if one is given."""
-        if self._is_word_local:
-            words = Words.split(texts)
-            ids = words.index.expand(self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        if self._split:
+            words = self._split(texts)
+            ids = words.index.expand(self._word_ids(words.vocabulary.cast(self._known.type)))
         else:
-            ids = _joined([self._ids(text).tobytes() for text in texts.to_pylist()])
+            ids = Ragged.stacked([_NO_IDS, *(self._each([text]) for text in texts.to_pylist())])
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _word_ids(self, words: list[str]) -> Ragged:
-        found = list(map(self._known.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            encoded = self._encode_words(new)
-            for place, ids in zip(places, encoded):
-                found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(zip(new, encoded))
-        return _joined(found)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """In one call, unless a word's own ids include the separator's."""
-        ids = self._ids(_SEPARATOR.join(["", *words, ""]))
-        cuts = (np.flatnonzero(ids == ids[0]) * ID_TYPE.itemsize).tolist()
-        if len(cuts) != len(words) + 1:
-            return [self._ids(word).tobytes() for word in words]
-        encoded = ids.tobytes()
-        return [encoded[start + ID_TYPE.itemsize : stop] for start, stop in pairwise(cuts)]
-
-
-def _joined(rows: list[bytes]) -> Ragged:
-    lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // ID_TYPE.itemsize
-    return Ragged.of_lengths(np.frombuffer(b"".join(rows), ID_TYPE), lengths)
+    def _each(self, texts: Sequence[str]) -> Ragged:
+        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), ID_TYPE), list(map(len, rows)))
+
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. These are hashed and the known ones looked up, since they are fewer."""
+        places = pc.index_in(self._known, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        ids = Ragged.stacked([self._known_ids, *map(self._encode_words, batched(new.to_pylist(), _WORDS_PER_CALL))])
+        if self._known.nbytes + new.nbytes + ids.values.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(rows)
+
+    def _encode_words(self, words: Sequence[str]) -> Ragged:
+        """As one text where a separator can tell the words apart, since every text has a cost of its own."""
+        if self._drops_spaces:
+            ids = self._each([_SEPARATOR.join(["", *words, ""])]).values
+            cuts = np.flatnonzero(ids == ids[0])
+            if len(cuts) == len(words) + 1:
+                return Ragged(ids[ids != ids[0]], cuts - np.arange(len(cuts)))
+        return self._each(words)
 
 
 def shared_encoder(tokenizer_file: str) -> Broadcast:

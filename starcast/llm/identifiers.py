@@ -36,8 +36,8 @@ _DETECTORS = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
 }
 KINDS = tuple(_DETECTORS)
-# Every identifier has one of these characters.
-TELLTALE = "[0-9@]"
+# Every identifier has such a part, and few other texts do. Java and RE2 both find it in linear time.
+TELLTALE = r"@[A-Za-z0-9-]+\.|\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){12}|\+[0-9][ ().0-9-]{8}"
 
 
 def find_identifiers(text: str) -> list[Span]:

@@ -30,7 +30,8 @@ from starcast.llm.text import (
     text_function,
     whole_text,
 )
-from starcast.plans.joins import broadcast_if_few, skew_join
+from starcast.plans import joins
+from starcast.plans.joins import lookup, skew_join
 from starcast.storage.scratch import materialize, materialize_result
 
 REMOVED = "[REMOVED]"
@@ -120,15 +121,23 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
         return pa.array(results, kind)
 
     pairs = materialize_result(documents.sparkSession, lambda: _revealing_terms(documents, policy))
-    terms = broadcast_if_few(pairs.groupBy("text_key").agg(F.collect_set("term").alias("terms")), pairs.count())
-    # A null-safe condition lets Spark split a text with very many copies; see `skew_join`.
-    joined = documents.join(terms, F.xxhash64(whole_text(documents["text"])).eqNullSafe(terms["text_key"]), "left")
-    result = text_function(rewrite, _REWRITTEN)("text", F.coalesce(terms["terms"], F.array()))
-    return (
-        joined.withColumn("spans", result)
-        .drop(terms["text_key"], terms["terms"])
-        .withColumns({"text": F.coalesce("spans.text", "text"), "spans": F.col("spans.spans")})
-    )
+    rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    result = text_function(rewrite, _REWRITTEN)("row.text", F.coalesce("terms", F.array()))
+    changed = F.col("row").withField("text", F.coalesce("new.text", "row.text")).withField("spans", F.col("new.spans"))
+    return _with_terms(rows, pairs).withColumn("new", result).select(changed.alias("row")).select("row.*")
+
+
+def _with_terms(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each `row` with the revealing `terms` of its text, if it has any.
+
+    Where those are too many to broadcast, only the texts that may hold an identifier are shuffled.
+    """
+    terms = pairs.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    keyed = rows.select("row", F.xxhash64("text").alias("text_key"), F.col("text").rlike(TELLTALE).alias("suspect"))
+    if pairs.count() <= joins.BROADCAST_ROWS:
+        return lookup(keyed, F.broadcast(terms), "text_key").select("row", "terms")
+    suspects = lookup(keyed.filter("suspect"), terms, "text_key").select("row", "terms")
+    return suspects.unionByName(keyed.filter("NOT suspect").select("row"), allowMissingColumns=True)
 
 
 def _suspects(texts: pa.Array) -> list[int]:

@@ -13,7 +13,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from starcast.llm import queries
-from starcast.llm.identifiers import find_identifiers
+from starcast.llm.identifiers import TELLTALE, find_identifiers
 from starcast.llm.sanitisation import DisclosurePolicy, sanitise
 from starcast.plans import joins
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, given, with_clashing_columns
@@ -45,6 +45,18 @@ def plain_search(text: str) -> list[tuple]:
 @for_all(st.lists(st.sampled_from(PARTS), min_size=6, max_size=30).map("".join))
 def test_identifiers_equal_the_plain_patterns(text):
     assert find_identifiers(text) == plain_search(text)
+    assert all(re.search(TELLTALE, text[start:end]) for _, start, end in plain_search(text))
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 1_000])
+def test_the_shortest_identifiers_are_found_with_and_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    shortest = {"EMAIL": "a@b.c", "IP": "1.2.3.4", "CARD": "4222222222222", "PHONE": "+123456789"}
+    ordinary = ["In 2024, 3.5% of 1,200,000 paid +12 @ once", None]
+    assert not re.search(TELLTALE, ordinary[0])
+    texts = [f"{identifier} has key{kind}0001" for kind, identifier in shortest.items()]
+    rows = sorted(sanitise(documents(spark, texts + ordinary)).collect())
+    assert [row.text for row in rows] == [f"[{kind}] has [REMOVED]" for kind in shortest] + ordinary
 
 
 def test_long_runs_take_linear_time():

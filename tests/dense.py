@@ -71,7 +71,12 @@ class DenseModel:
 
 def _with_places(similarities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.fill_diagonal(similarities, np.nan)
-    return np.nan_to_num(similarities), 1 + np.argsort(np.argsort(-similarities, axis=1, kind="stable"), axis=1)
+    return np.nan_to_num(similarities), ranks(similarities)
+
+
+def ranks(similarities: np.ndarray) -> np.ndarray:
+    """Each cell's place in its row from 1, by descending value and then by column."""
+    return 1 + np.argsort(np.argsort(-similarities, axis=1, kind="stable"), axis=1)
 
 
 def leading(scores: np.ndarray, owners: pd.Index, members: pd.Index, length: int, names: str) -> pd.DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ CHUNK_BYTES = 2 * 2**20
 # A batch is buffered several times on its way to a worker, outside the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+CLOSING_MARKS = ".,;:!?"
 _PENDING_COUNTS = 1_000_000
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -97,18 +99,19 @@ class Words:
     @classmethod
     def spaced(cls, texts: pa.Array) -> "Words":
         """The whole texts, cut before every blank after which no further white space can follow."""
-        joined = pa.concat_arrays([texts]).cast(pa.large_string())
-        lengths = pc.binary_length(joined).to_numpy()
-        content = Ragged.of_lengths(np.frombuffer(joined.buffers()[2] or b"", np.uint8, lengths.sum()), lengths)
+        content = _bytes_of(texts)
         blanks = np.flatnonzero(content.values[:-1] == ord(" "))
         following = content.values[blanks + 1]
-        is_cut = np.zeros(len(content.values) + 1, bool)
-        is_cut[blanks[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_BYTES)]] = is_cut[content.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content.values))
-        encoded = words.dictionary_encode()
-        index = Ragged(encoded.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, content.bounds))
-        return cls(encoded.dictionary, index)
+        return cls._of_runs(*_cut(content, blanks[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_BYTES)]))
+
+    @classmethod
+    def bare(cls, words: pa.Array) -> "Words":
+        """Single words, cut before a last mark that follows A to Z. What is all A to Z is put in lower case."""
+        content = _bytes_of(words)
+        last = content.bounds[1:][content.lengths > 1] - 1
+        last = last[np.isin(content.values[last], list(CLOSING_MARKS.encode()))]
+        parts, bounds = _cut(content, last[np.isin(content.values[last - 1], list(ascii_letters.encode()))])
+        return cls._of_runs(pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts), bounds)
 
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
@@ -117,6 +120,11 @@ class Words:
         parts = cls._of_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), f"[^{TERM_CHARACTERS}]+"))
         return cls(parts.vocabulary, words.index.expand(parts.index))
 
+    @classmethod
+    def _of_runs(cls, words: pa.Array, bounds: np.ndarray) -> "Words":
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy().astype(np.intp), bounds))
+
     @classmethod
     def _of_lists(cls, lists: pa.Array) -> "Words":
         encoded = lists.flatten().dictionary_encode()
@@ -132,6 +140,21 @@ class Words:
         return self.each(hash_strings(self.vocabulary))
 
 
+def _bytes_of(strings: pa.Array) -> Ragged:
+    joined = pa.concat_arrays([strings]).cast(pa.large_string())
+    lengths = pc.binary_length(joined).to_numpy()
+    return Ragged.of_lengths(np.frombuffer(joined.buffers()[2] or b"", np.uint8, lengths.sum()), lengths)
+
+
+def _cut(content: Ragged, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Rows of bytes as strings that also end at `places`, and the bounds of each row's strings."""
+    is_cut = np.zeros(len(content.values) + 1, bool)
+    is_cut[places] = is_cut[content.bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    strings = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content.values))
+    return strings, np.searchsorted(cuts, content.bounds)
+
+
 def code_points(strings: pa.Array) -> Ragged:
     """Each string as a row of unsigned 32-bit code points."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar("", strings.type))

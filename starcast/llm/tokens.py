@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
-from starcast.llm.text import Words
+from starcast.llm.text import CLOSING_MARKS, Words
 
 ID_TYPE = np.dtype("<u4")
 _MAX_FILE_BYTES = 256 * 2**20
@@ -53,6 +54,18 @@ class Encoder:
         whole, separator = self._each([_PROBE, _SEPARATOR])
         return np.array_equal(whole, self._each(_PROBE.split()).values) and len(separator) == 1
 
+    @cached_property
+    def _sees_bare_words(self) -> bool:
+        """Whether "Word," reaches the model as "word" and ",", so that a word's spellings are remembered once."""
+        normalizer, first_step = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        may_touch = any(token.content[-1] in ascii_letters + CLOSING_MARKS for token in added)
+        if may_touch or normalizer is None or first_step is None or not self._drops_spaces:
+            return False
+        parts = [(letter * 3, mark) for letter in ascii_letters for mark in CLOSING_MARKS]
+        seen = first_step.pre_tokenize_str(normalizer.normalize_str(" ".join(map("".join, parts))))
+        return [piece for piece, _ in seen] == [part.lower() for part in chain.from_iterable(parts)]
+
     @cached_property
     def _split(self) -> Callable[[pa.Array], Words] | None:
         """A way to cut texts into words that changes no id, if one is known for the tokenizer."""
@@ -79,13 +92,20 @@ class Encoder:
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), ID_TYPE), list(map(len, rows)))
 
     def _word_ids(self, words: pa.Array) -> Ragged:
+        if not self._sees_bare_words:
+            return self._remembered_ids(words)
+        bare = Words.bare(words)
+        return bare.index.expand(self._remembered_ids(bare.vocabulary))
+
+    def _remembered_ids(self, words: pa.Array) -> Ragged:
         """The ids of distinct words. These are hashed and the known ones looked up, since they are fewer."""
         places = pc.index_in(self._known, words)
         rows = np.full(len(words), -1)
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        ids = Ragged.stacked([self._known_ids, *map(self._encode_words, batched(new.to_pylist(), _WORDS_PER_CALL))])
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = Ragged.stacked([self._known_ids, *map(self._encode_words, calls)])
         if self._known.nbytes + new.nbytes + ids.values.nbytes <= _REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(rows)

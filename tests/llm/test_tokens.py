@@ -18,6 +18,7 @@ from tests.llm.support import prose
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 SPACES = [character for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
 PARTS = [" ", "  ", "\n", "a", "The", "'s", "'", "12", "~", "é", "\u0301", "я", "語", "😀", "\x00", "<|endoftext|>"]
+PARTS += [".", ",", "?", "A", "J", "\u030c", "Σ", "'S", "<|ENDOFTEXT|>"]
 texts = st.lists(st.just(" ") | st.sampled_from(PARTS) | st.sampled_from(SPACES), max_size=20).map("".join)
 
 
@@ -51,6 +52,32 @@ def test_remembered_words_are_bounded_in_bytes(vocabulary, monkeypatch):
     assert 1_000 < encoder._known.nbytes + encoder._known_ids.values.nbytes <= 10_000
 
 
+def test_the_spellings_of_a_word_are_remembered_once():
+    encoder = Encoder(definition_of("word_bpe_49k.json"))
+    assert_exact(encoder, definition_of("word_bpe_49k.json"), ["word Word WORD word, Word. word."])
+    assert sorted(encoder._known.to_pylist()) == [",", ".", "word"]
+
+
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
+@given(words=st.lists(st.lists(st.sampled_from(PARTS), max_size=4).map("".join), max_size=10))
+def test_any_word_before_a_closing_mark(words):
+    definition = definition_of("word_bpe_49k.json")
+    assert_exact(encoder_of(definition), definition, [f"{word}{end}" for word in words for end in (".", "Z,", "s!")])
+
+
+@pytest.mark.parametrize("change", ["keeps case", "keeps marks", "added word", "added abbreviation"])
+def test_spellings_stay_apart_where_the_vocabulary_tells_them_apart(change):
+    definition = json.loads(definition_of("word_bpe_49k.json"))
+    added = definition["added_tokens"]
+    definition |= {
+        "keeps case": {"normalizer": {"type": "NFC"}},
+        "keeps marks": {"pre_tokenizer": {"type": "WhitespaceSplit"}},
+        "added word": {"added_tokens": [*added, added[0] | {"id": 49_408, "content": "STOP"}]},
+        "added abbreviation": {"added_tokens": [*added, added[0] | {"id": 49_408, "content": "etc."}]},
+    }[change]
+    assert_exact(Encoder(json.dumps(definition)), json.dumps(definition), ["Stop, STOP stop etc. Etc."])
+
+
 def test_a_token_that_spans_words_makes_texts_go_whole():
     definition = json.loads(definition_of("byte_bpe_50k.json"))
     definition["added_tokens"].append(definition["added_tokens"][0] | {"id": 50_257, "content": "two words"})

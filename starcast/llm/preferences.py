@@ -85,12 +85,20 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
 
 
 def _pages(turns: DataFrame) -> DataFrame:
-    """Both sides' turns in order, and in `fork` the first place from 1 at which they differ, or 0."""
+    """Both sides' turns in order, and in `fork` the first place from 1 at which they differ, or 0.
+
+    The sides have most turns in common, so a page gathers each turn once and a side only their hashes.
+    """
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), whole_text().alias("text"))
-    ordered = {side: F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))) for side in SIDES}
-    sides = (F.transform(listed, lambda one: one.dropFields("turn")).alias(side) for side, listed in ordered.items())
+    hashes = (F.collect_set(F.when(F.col("side") == side, F.xxhash64(turn))).alias(side) for side in SIDES)
+    pages = turns.groupBy("pair_id", "page").agg(F.sort_array(F.collect_set(turn)).alias("turns"), *hashes)
+
+    def turns_of(side: str) -> Column:
+        own = F.filter("turns", lambda one: F.array_contains(side, F.xxhash64(one)))
+        return F.transform(own, lambda one: one.dropFields("turn")).alias(side)
+
     fork = F.expr("int(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false))")
-    return turns.groupBy("pair_id", "page").agg(*sides).withColumn("fork", fork)
+    return pages.select("pair_id", "page", *map(turns_of, SIDES)).withColumn("fork", fork)
 
 
 def tokenize_preferences(pairs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_odd_rows(spark):
     assert tokenize_preferences(format_preferences(turns.limit(0)), tokenizer_path("byte_bpe_50k.json")).collect() == []
 
 
+def test_a_side_gets_only_its_own_copies_of_a_turn(spark):
+    numbers = {"chosen": [None, 0, 1, 5], "rejected": [0, 2]}
+    rows = [(1, side, turn, "user", "again") for side in SIDES for turn in numbers[side]]
+    (row,) = format_preferences(frame(spark, rows, TURNS), PLAIN).collect()
+    assert (row.prompt, row.chosen, row.rejected) == ("<user>again." * 2, "<user>again." * 2, "")
+
+
 def test_masks_cover_exactly_the_assistant_tokens(spark):
     talks = {"chosen": ["Hi", "Hello 😀", "More?", "Sure"], "rejected": ["Hi"]}
     rows = [(1, side, n, ("user", "assistant")[n % 2], text) for side in SIDES for n, text in enumerate(talks[side])]

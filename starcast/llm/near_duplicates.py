@@ -74,11 +74,14 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
-    named = documents.filter("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().filter("count > 1").count() == 0:
+    """Only the rows of repeated ids are grouped, and only once, so every later pass sees the same choice."""
+    repeated = documents.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1")
+    if not (count := repeated.count()):
         return documents
-    first = named.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row"))
-    return first.select("row.*").union(documents.filter("doc_id IS NULL"))
+    ids = broadcast_if_few(materialize(repeated.select("doc_id")), count)
+    copies, others = (documents.join(ids, documents.doc_id == ids.doc_id, how) for how in ("left_semi", "left_anti"))
+    firsts = materialize(copies.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")))
+    return others.union(firsts.select("row.*"))
 
 
 def _components(documents: DataFrame, resemblance: Resemblance, limits: BlockLimits) -> DataFrame:

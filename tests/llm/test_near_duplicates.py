@@ -129,6 +129,17 @@ def test_dropping_keeps_columns_and_defines_odd_ids(spark):
     assert_rows(drop_near_duplicates(given_rows), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_only_the_rows_of_repeated_ids_are_grouped(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    written, materialize = [], operator.materialize
+    monkeypatch.setattr(operator, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    rows = [(None, "x"), (None, "x"), *((number, f"text {number}") for number in range(50))]
+    single = operator._one_row_per_id(frame(spark, [(7, "zebra"), *rows, *rows[-1:] * 30], TEXTS))
+    assert [tuple(row) for row in single.orderBy("doc_id").collect()] == rows
+    assert [table.count() for table in written] == [2, 2]
+
+
 def test_query_equals_its_sql(spark, folders):
     table = pa.Table.from_pylist(given(folders["medium"], "documents"))
     expected = run_sql(queries_sql.DUPLICATE_GROUPS, documents=table)

@@ -6,6 +6,7 @@ discloses log(P(c | t) / P(c)) of it, with all chances counted over the document
 Where an entity is masked, the terms that disclose too much of it are generalised or removed as well.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -45,7 +46,8 @@ class DisclosurePolicy:
     """A term may disclose at most the share `max_disclosure` of an entity's information.
 
     A word must meet the entity in `min_texts` different texts, since rare words stand anywhere by chance.
-    One is enough for a code, such as an account number or a key: 8 or more characters with a digit.
+    One is enough for a word within `near_words` words of an identifier, where names and addresses stand,
+    and for a code, such as an account number or a key: 8 or more characters with a digit.
 
     `broader` maps lower-case terms to more general ones, such as a town to its region. A number of 4 to
     8 digits generalises to its first half, as 94110 to 94xxx.
@@ -54,6 +56,7 @@ class DisclosurePolicy:
     max_disclosure: float = 0.9
     min_texts: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
+    near_words: int = 10
 
     def forms(self, term: str) -> list[str]:
         """The term and its ever more general forms."""
@@ -77,6 +80,16 @@ class DisclosurePolicy:
         table = Ragged.of_lengths(hashes, 1 + np.bincount(places, minlength=len(words.vocabulary)))
         return words.index.expand(table).distinct()
 
+    def salient(self, text: str, spans: list[Span]) -> str:
+        """The terms for which one text is evidence enough: its codes, and the words in and around `spans`."""
+        matches = list(_TERM.finditer(text))
+        starts, ends = [match.start() for match in matches], [match.end() for match in matches]
+        near = np.zeros(len(matches), bool)
+        for span in spans:
+            first, last = bisect_right(ends, span.start), bisect_left(starts, span.end)
+            near[max(first - self.near_words, 0) : last + self.near_words] = True
+        return " ".join([*_CODE.findall(text), *(matches[at][0] for at in np.flatnonzero(near))])
+
     def rewrite(self, text: str, revealing: Collection[int]) -> tuple[str, list[Span]]:
         """The text without its identifiers and `revealing` terms, and the spans that they had."""
         spans = find_identifiers(text)
@@ -157,29 +170,31 @@ def _revealing_terms(documents: DataFrame, policy: DisclosurePolicy) -> DataFram
     limit = F.pow(F.col("with_entity") / max(texts.count(), 1), 1 - policy.max_disclosure)
     subjects = materialize(skew_join(named, entities, "entity").drop("entity").withColumn("limit", limit).distinct())
 
-    recurring = mentions.join(subjects.filter(F.col("texts") >= policy.min_texts), "text_key", "left_semi")
-    terms = recurring.selectExpr("text_key", "explode(terms) AS term", f"{policy.min_texts} AS needed")
-    codes = mentions.selectExpr("text_key", "explode(codes) AS term", "1 AS needed")
-    counted = skew_join(terms.union(codes) if policy.min_texts > 1 else terms, _term_counts(texts, policy), "term")
-    meetings = materialize(
-        skew_join(counted, subjects, "text_key").filter("texts >= needed AND with_entity > limit * with_term")
-    )
-    tie = ["subject", "term", "needed"]
-    ties = meetings.groupBy(*tie).agg(F.expr("count(*) >= needed AND sum(copies) > max(limit * with_term) AS reveals"))
+    # Beside an entity of one text, only the salient terms can have enough evidence.
+    recurs = F.col("texts") >= min(policy.min_texts, 2)
+    recurring = mentions.join(subjects.filter(recurs), "text_key", "left_semi")
+    others = recurring.selectExpr("text_key", "explode(array_except(terms, salient)) AS term", "false AS is_salient")
+    salient = mentions.selectExpr("text_key", "explode(salient) AS term", "true AS is_salient")
+    counted = skew_join(others.union(salient), _term_counts(texts, policy), "term")
+    may_reveal = (recurs | F.col("is_salient")) & F.expr("with_entity > limit * with_term")
+    meetings = materialize(skew_join(counted, subjects, "text_key").filter(may_reveal))
+    tie, evident = ["subject", "term"], f"(count(*) >= {policy.min_texts} OR bool_or(is_salient))"
+    ties = meetings.groupBy(*tie).agg(F.expr(f"{evident} AND sum(copies) > max(limit * with_term) AS reveals"))
     return skew_join(meetings, ties.filter("reveals"), tie, "left_semi").select("text_key", "term")
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per distinct text with identifiers: text_key, copies, and its entities, codes and terms as hashes."""
-    names = ["entities", "codes", "terms"]
+    """One row per distinct text with identifiers: text_key, copies, and hashed entities, salient and all terms."""
+    names = ["entities", "salient", "terms"]
 
     def find(chunks: Batches) -> Batches:
         for chunk in chunks:
             chunk = chunk.take(pa.array(_suspects(chunk["text"]), pa.int64()))
-            found = [{entity_of(text, span) for span in find_identifiers(text)} for text in chunk["text"].to_pylist()]
-            chunk = chunk.filter(pa.array(map(bool, found), pa.bool_()))
-            codes = ({code.lower() for code in _CODE.findall(text)} for text in chunk["text"].to_pylist())
-            lists = map(_hashes, filter(None, found)), map(_hashes, codes), policy.term_sets(chunk["text"])
+            found = [(text, find_identifiers(text)) for text in chunk["text"].to_pylist()]
+            chunk = chunk.filter(pa.array([bool(spans) for _, spans in found], pa.bool_()))
+            entities = (_hashes({entity_of(text, span) for span in spans}) for text, spans in found if spans)
+            salient = pa.array([policy.salient(text, spans) for text, spans in found if spans], pa.string())
+            lists = entities, policy.term_sets(salient), policy.term_sets(chunk["text"])
             columns = [pa.array(list(rows), pa.list_(pa.int64())) for rows in lists]
             yield pa.record_batch([chunk["text_key"], *columns], ["text_key", *names])
 

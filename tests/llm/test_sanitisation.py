@@ -70,9 +70,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     personal = {
         "Write to Zorbel of Quaxton, 94110: zq@example.org": "Write to [REMOVED] of town, 94xxx: [EMAIL]",
-        "😀 ZQ@example.org is zorbel, Quaxton 94110 rare": "😀 [EMAIL] is [REMOVED], town 94xxx rare",
-        "Write to +1 (555) 010-0199, account ab12cd34": "Write to [PHONE], account [REMOVED]",
-        "From 10.0.0.1 with 4111-1111-1111-1111": "From [IP] with [CARD]",
+        "😀 ZQ@example.org is zorbel, Quaxton 94110 rare": "😀 [EMAIL] is [REMOVED], town 94xxx [REMOVED]",
+        "Write to +1 (555) 010-0199, account ab12cd34": "Write to [PHONE], [REMOVED] [REMOVED]",
+        "From 10.0.0.1 with 4111-1111-1111-1111": "[REMOVED] [IP] [REMOVED] [CARD]",
     }
     clean = [f"Write to the town of {94200 + number}, it is ab99cd99" for number in range(40)]
     texts = [*personal, *personal, *clean, *ODD_TEXTS]
@@ -81,12 +81,21 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch):
     assert result.columns == ["doc_id", "text", *CLASHING]
     rows = sorted(result.collect())
     assert [row.text for row in rows] == [personal.get(text, text) for text in texts]
-    assert [texts[1][start:end] for _, start, end in rows[1].spans] == ["ZQ@example.org", "zorbel", "Quaxton", "94110"]
+    replaced = [texts[1][start:end] for _, start, end in rows[1].spans]
+    assert replaced == ["ZQ@example.org", "zorbel", "Quaxton", "94110", "rare"]
     assert {(row.terms, row.text_key) for row in rows} == {("extra", "extra")}
 
 
-@pytest.mark.parametrize(("share", "min_texts"), [(0.9, 2), (0.55, 1)])
-def test_terms_equal_brute_force_mutual_information(spark, share, min_texts):
+def test_words_beside_an_identifier_seen_once_go_and_distant_rare_words_stay(spark):
+    filler = "and so on " * 4
+    texts = [f"Quibbling {filler}write to Zorbel of Quaxton, 94110: zq@example.org or Yarvik {filler}dawdling"]
+    texts += [f"{filler}write to one of {94200 + number} or two" for number in range(40)]
+    masked = f"Quibbling {filler}write to [REMOVED] of [REMOVED], 94xxx: [EMAIL] or [REMOVED] {filler}dawdling"
+    assert [row.text for row in sorted(sanitise(documents(spark, texts)).collect())] == [masked, *texts[1:]]
+
+
+@pytest.mark.parametrize(("share", "min_texts", "near_words"), [(0.9, 2, 10), (0.55, 1, 10), (0.9, 2, 0), (0.55, 3, 1)])
+def test_terms_equal_brute_force_mutual_information(spark, share, min_texts, near_words):
     chance, corpus = random.Random(0), []
     for _ in range(150):
         people = chance.sample(range(15), chance.choice([0, 0, 1, 2]))
@@ -96,13 +105,18 @@ def test_terms_equal_brute_force_mutual_information(spark, share, min_texts):
     texts = [" ".join(terms + entities) for entities, terms in corpus]
     counts = Counter(name for entities, terms in corpus for name in {*entities, *terms})
 
+    def is_near(term: str, text: str) -> bool:
+        return term in [word for word in reversed(text.split()) if "@" not in word][:near_words]
+
     def reveals(term: str, entity: str) -> bool:
         both = [text for text in texts if {term, entity} <= set(text.split())]
         disclosed = math.log(len(both) * len(texts) / counts[term] / counts[entity])
-        return len(set(both)) >= min_texts and disclosed > -share * math.log(counts[entity] / len(texts))
+        evident = len(set(both)) >= min_texts or any(is_near(term, text) for text in both)
+        return evident and disclosed > -share * math.log(counts[entity] / len(texts))
 
     expected = [[term for term in terms if any(reveals(term, one) for one in entities)] for entities, terms in corpus]
-    rows = sorted(sanitise(documents(spark, texts), DisclosurePolicy(share, min_texts)).collect())
+    policy = DisclosurePolicy(share, min_texts, near_words=near_words)
+    rows = sorted(sanitise(documents(spark, texts), policy).collect())
     assert [[texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"] for row in rows] == expected
     assert any(expected)
 

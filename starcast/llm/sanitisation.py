@@ -1,13 +1,13 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
 Masking an address does not help if the words around it occur with no other. The protected entities
-are the identifiers found in the corpus. An entity c carries -log P(c) of information, and a term t
+are the corpus's identifiers and secrets. An entity c carries -log P(c) of information, and a term t
 discloses log(P(c | t) / P(c)) of it, with all chances counted over the documents of the whole corpus.
-Where an entity is masked, the terms that disclose too much of it are generalised or removed as well.
+Entities are masked, and the terms that disclose too much of one are generalised or removed in every text.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from starcast.llm.credentials import SECRET_TELLTALE, find_secrets
 from starcast.llm.identifiers import TELLTALE, Span, entity_of, find_identifiers
 from starcast.llm.ragged import Ragged
+from starcast.llm.sharing import share
 from starcast.llm.text import (
     TERM_CHARACTERS,
     Batches,
@@ -39,6 +41,8 @@ REMOVED = "[REMOVED]"
 _TERM = regex.compile(f"[{TERM_CHARACTERS}]+")
 _CODE = regex.compile(f"(?<![{TERM_CHARACTERS}])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{8,}}+(?![{TERM_CHARACTERS}])")
 _REWRITTEN = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+# A sieve takes at most 16 MB. A crowded one only lets more rows through to the exact join behind it.
+_MAX_SIEVE_CELLS = 2**21
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class DisclosurePolicy:
     """A term may disclose at most the share `max_disclosure` of an entity's information.
 
     A word must meet the entity in `min_texts` different texts, since rare words stand anywhere by chance.
-    One is enough for a word within `near_words` words of an identifier, where names and addresses stand,
+    One is enough for a word within `near_words` words of an entity, where names and addresses stand,
     and for a code, such as an account number or a key: 8 or more characters with a digit.
 
     `broader` maps lower-case terms to more general ones, such as a town to its region. A number of 4 to
@@ -91,8 +95,8 @@ class DisclosurePolicy:
         return " ".join([*_CODE.findall(text), *(matches[at][0] for at in np.flatnonzero(near))])
 
     def rewrite(self, text: str, revealing: Collection[int]) -> tuple[str, list[Span]]:
-        """The text without its identifiers and `revealing` terms, and the spans that they had."""
-        spans = find_identifiers(text)
+        """The text without its entities and `revealing` terms, and the spans that they had."""
+        spans = _find_entities(text)
         edits = [(span.start, span.end, f"[{span.kind.upper()}]") for span in spans]
         if revealing:
             masked = np.zeros(len(text), bool)
@@ -114,6 +118,10 @@ class DisclosurePolicy:
         return "".join(parts) + text[done:], spans
 
 
+def _find_entities(text: str) -> list[Span]:
+    return find_identifiers(text) + find_secrets(text)
+
+
 def _hashes(strings: pa.Array | Collection[str]) -> np.ndarray:
     return hash_strings(pa.array(strings, pa.string())).view(np.int64)
 
@@ -121,19 +129,23 @@ def _hashes(strings: pa.Array | Collection[str]) -> np.ndarray:
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The documents with their `text` sanitised, and in `spans` what was replaced in the original.
 
-    Spans list the identifiers by kind and start, then the terms. A text without identifiers stays as it
-    is, also a null one. Repeated rows are treated alike, and an existing column `spans` is replaced.
+    Spans list the identifiers by kind and start, then the secrets, then the terms. A text with none of them
+    stays as it is, also a null one. Repeated rows are treated alike, and an existing column `spans` is replaced.
     """
     kind = to_arrow_type(StructType.fromDDL(_REWRITTEN))
 
     def rewrite(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
-        for row in _suspects(texts):
+        for row in {*_suspects(texts), *np.flatnonzero(pc.list_value_length(revealing)).tolist()}:
             text, spans = policy.rewrite(texts[row].as_py(), set(revealing[row].as_py()))
             results[row] = (text if spans else None, spans)
         return pa.array(results, kind)
 
-    pairs = materialize_result(documents.sparkSession, lambda: _revealing_terms(documents, policy))
+    def find_pairs() -> DataFrame:
+        texts = documents.select(whole_text().alias("text"))
+        return _occurrences(texts, materialize(_revealing_terms(texts, policy)), policy)
+
+    pairs = materialize_result(documents.sparkSession, find_pairs)
     rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
     result = text_function(rewrite, _REWRITTEN)("row.text", F.coalesce("terms", F.array()))
     changed = F.col("row").withField("text", F.coalesce("new.text", "row.text")).withField("spans", F.col("new.spans"))
@@ -143,23 +155,53 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 def _with_terms(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each `row` with the revealing `terms` of its text, if it has any.
 
-    Where those are too many to broadcast, only the texts that may hold an identifier are shuffled.
+    Where those are too many to broadcast, only the texts that may have some are shuffled.
     """
     terms = pairs.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
-    keyed = rows.select("row", F.xxhash64("text").alias("text_key"), F.col("text").rlike(TELLTALE).alias("suspect"))
+    keyed = rows.select("row", F.xxhash64("text").alias("text_key"))
     if pairs.count() <= joins.BROADCAST_ROWS:
         return lookup(keyed, F.broadcast(terms), "text_key").select("row", "terms")
+    passes = _sieve(pairs.select("text_key"))
+
+    def is_suspect(keys: pa.Array) -> pa.Array:
+        return pa.array(passes(keys.to_numpy()))
+
+    keyed = keyed.withColumn("suspect", F.arrow_udf(is_suspect, "boolean")("text_key"))
     suspects = lookup(keyed.filter("suspect"), terms, "text_key").select("row", "terms")
     return suspects.unionByName(keyed.filter("NOT suspect").select("row"), allowMissingColumns=True)
 
 
 def _suspects(texts: pa.Array) -> list[int]:
-    return np.flatnonzero(pc.match_substring_regex(texts, TELLTALE)).tolist()
+    return np.flatnonzero(pc.match_substring_regex(texts, f"{TELLTALE}|{SECRET_TELLTALE}")).tolist()
+
+
+def _sieve(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for the workers that all hashes of a one-column table pass, and few others."""
+    table = np.zeros(min(2 ** hashes.count().bit_length(), _MAX_SIEVE_CELLS), np.int64)
+    last = len(table) - 1
+    cells = hashes.toDF("hashed").groupBy(F.expr(f"shiftright(hashed, 6) & {last} AS cell"))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(hashed & 63))) AS bits")).toArrow()
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    shared = share(table)
+    return lambda values: (shared.value[(values >> 6) & last] >> (values & 63) & 1).astype(bool)
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Hashes of a text (`text_key`) and of a `term` in it, for all texts that have one of `terms`."""
+    passes = _sieve(terms)
+
+    def find(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            held = policy.term_sets(chunk["text"])
+            held = held.where(passes(held.values))
+            yield pa.record_batch([chunk["text_key"].take(held.owners), held.values], ["text_key", "term"])
+
+    candidates = map_chunks(texts.withColumn("text_key", F.xxhash64("text")), find, "text_key bigint, term bigint")
+    return skew_join(candidates, terms, "term", "left_semi")
 
 
-def _revealing_terms(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Hashes of a text (`text_key`) and of a `term` in it that discloses too much of one of its entities."""
-    texts = documents.select(whole_text().alias("text"))
+def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The hash of each `term` that discloses too much of some entity."""
     mentions = materialize(_mentions(texts, policy))
     named = mentions.selectExpr("text_key", "copies", "explode(entities) AS entity")
     # Entities that occur in the same texts have the same revealing terms, so a directory counts as one.
@@ -177,20 +219,20 @@ def _revealing_terms(documents: DataFrame, policy: DisclosurePolicy) -> DataFram
     salient = mentions.selectExpr("text_key", "explode(salient) AS term", "true AS is_salient")
     counted = skew_join(others.union(salient), _term_counts(texts, policy), "term")
     may_reveal = (recurs | F.col("is_salient")) & F.expr("with_entity > limit * with_term")
-    meetings = materialize(skew_join(counted, subjects, "text_key").filter(may_reveal))
+    meetings = skew_join(counted, subjects, "text_key").filter(may_reveal)
     tie, evident = ["subject", "term"], f"(count(*) >= {policy.min_texts} OR bool_or(is_salient))"
     ties = meetings.groupBy(*tie).agg(F.expr(f"{evident} AND sum(copies) > max(limit * with_term) AS reveals"))
-    return skew_join(meetings, ties.filter("reveals"), tie, "left_semi").select("text_key", "term")
+    return ties.filter("reveals").select("term").distinct()
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per distinct text with identifiers: text_key, copies, and hashed entities, salient and all terms."""
+    """One row per distinct text with entities: text_key, copies, and hashed entities, salient and all terms."""
     names = ["entities", "salient", "terms"]
 
     def find(chunks: Batches) -> Batches:
         for chunk in chunks:
             chunk = chunk.take(pa.array(_suspects(chunk["text"]), pa.int64()))
-            found = [(text, find_identifiers(text)) for text in chunk["text"].to_pylist()]
+            found = [(text, _find_entities(text)) for text in chunk["text"].to_pylist()]
             chunk = chunk.filter(pa.array([bool(spans) for _, spans in found], pa.bool_()))
             entities = (_hashes({entity_of(text, span) for span in spans}) for text, spans in found if spans)
             salient = pa.array([policy.salient(text, spans) for text, spans in found if spans], pa.string())

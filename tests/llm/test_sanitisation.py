@@ -13,6 +13,7 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from starcast.llm import queries
+from starcast.llm.credentials import find_secrets
 from starcast.llm.identifiers import TELLTALE, find_identifiers
 from starcast.llm.sanitisation import DisclosurePolicy, sanitise
 from starcast.plans import joins
@@ -94,6 +95,41 @@ def test_words_beside_an_identifier_seen_once_go_and_distant_rare_words_stay(spa
     assert [row.text for row in sorted(sanitise(documents(spark, texts)).collect())] == [masked, *texts[1:]]
 
 
+@pytest.mark.parametrize("broadcast_rows", [-1, 1_000])
+def test_a_revealing_term_also_goes_where_the_identifier_is_absent(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    personal = {
+        "Ask Zorbel at zq@example.org": "Ask [REMOVED] at [EMAIL]",
+        "Zorbel is zq@example.org": "[REMOVED] is [EMAIL]",
+        "Zorbel is at home": "[REMOVED] is at home",
+    }
+    clean = [f"Ask who is at home in room {number}" for number in range(200)]
+    rows = sorted(sanitise(documents(spark, [*personal, *clean])).collect())
+    assert [row.text for row in rows] == [*personal.values(), *clean]
+
+
+def test_secrets_are_protected_without_an_identifier(spark):
+    # These credentials are made up for the test.
+    secrets = {
+        f'Zorbel has token = "{"0a1b" * 10}"': '[REMOVED] has token = "[SECRET]"',
+        "PASSWORD: 'made up phrase'": "PASSWORD: '[SECRET]'",
+        "api_key=madeup123": "api_key=[SECRET]",
+        "Bearer made.up.456": "Bearer [SECRET]",
+        f"has ghp_{'x' * 36} {'2c3d' * 8}": "has [SECRET] [SECRET]",
+        "BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END": "BEGIN PRIVATE KEY-----\n[SECRET]-----END",
+    }
+    clean = ["The secret: begin as the bearer has, and end with a private API key, token or password"] * 20
+    rows = sorted(sanitise(documents(spark, [*secrets, *clean])).collect())
+    assert [row.text for row in rows] == [*secrets.values(), *clean]
+
+
+def test_secrets_are_searched_in_linear_time():
+    start = time.process_time()
+    for text in ("token=" * 50_000, "token" + " " * 300_000, "a1" * 150_000 + "x", "PRIVATE KEY-----\nx" * 20_000):
+        assert find_secrets(text) == []
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize(("share", "min_texts", "near_words"), [(0.9, 2, 10), (0.55, 1, 10), (0.9, 2, 0), (0.55, 3, 1)])
 def test_terms_equal_brute_force_mutual_information(spark, share, min_texts, near_words):
     chance, corpus = random.Random(0), []
@@ -114,7 +150,8 @@ def test_terms_equal_brute_force_mutual_information(spark, share, min_texts, nea
         evident = len(set(both)) >= min_texts or any(is_near(term, text) for text in both)
         return evident and disclosed > -share * math.log(counts[entity] / len(texts))
 
-    expected = [[term for term in terms if any(reveals(term, one) for one in entities)] for entities, terms in corpus]
+    revealing = {term for entities, terms in corpus for term in terms if any(reveals(term, one) for one in entities)}
+    expected = [[term for term in terms if term in revealing] for _, terms in corpus]
     policy = DisclosurePolicy(share, min_texts, near_words=near_words)
     rows = sorted(sanitise(documents(spark, texts), policy).collect())
     assert [[texts[row.doc_id][s.start : s.end] for s in row.spans if s.kind == "term"] for row in rows] == expected

@@ -50,6 +50,13 @@ class Bm25Index:
         found = self.terms[terms] == hashes[places]
         return places[found], terms[found]
 
+    def score(self, terms: Iterable[int], entry: int) -> float:
+        """One entry's score on these distinct terms."""
+        cursors = [_Cursor(self, term) for term in terms]
+        for cursor in cursors:
+            cursor.advance(entry)
+        return sum(cursor.impact for cursor in cursors if cursor.entry == entry)
+
     def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every entry that scores at least a positive `threshold` on these distinct terms, with its score.
 

@@ -2,7 +2,8 @@
 
 The test items are indexed, and every passage of every document is a query. Terms are word n-grams
 without case or punctuation, so an ordinary passage has few terms in the index, and the first bound of
-the search dismisses it. The corpus is read once per index and is never shuffled.
+the search dismisses it. Long runs, long answers and short items are also searched for word for word,
+since they need not score high. The corpus is read once per index and is never shuffled.
 """
 
 import math
@@ -20,13 +21,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from starcast.llm.bm25 import Bm25Index
+from starcast.llm.phrases import Phrases
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
-from starcast.llm.text import Batches, Words, map_chunks, ngrams, whole_text
+from starcast.llm.text import TERM_CHARACTERS, Batches, Words, code_points, map_chunks, ngrams, whole_text
 from starcast.plans.joins import broadcast_if_few, lookup
 from starcast.storage.scratch import materialize
 
 _LEAKS = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,13 @@ class LeakRule:
     most `stride` terms, so a copied entry lies within one passage. Entries are retrieved from
     `min_score` on. The item has leaked if the text around those passages has the share `min_overlap` of
     its question's n-grams, or of the whole item's, and these are `min_matches` or all that it has.
-    Items of under `min_words` words are too common to be evidence, and are not searched for.
+
+    Whatever its length, an item has also leaked if a text has `run_words` of its words in a row, or its
+    whole answer of at least `answer_words` words.
+
+    An item of under `min_words` words, or its question, must be copied exactly; in scripts without spaces
+    the copy may lie within a longer run of letters. Under `min_bytes` of letters and digits, such a phrase
+    stands anywhere by chance, so it counts only if it has several words and the text has no others.
     """
 
     term_words: int = 3
@@ -46,6 +55,9 @@ class LeakRule:
     min_overlap: float = 0.4
     min_matches: int = 8
     min_words: int = 5
+    run_words: int = 13
+    answer_words: int = 8
+    min_bytes: int = 12
 
 
 class ItemIndex:
@@ -65,18 +77,65 @@ class ItemIndex:
         starts = terms.bounds[item] + terms.lengths[item] * parts.values // parts.lengths[item]
         self._index = Bm25Index(Ragged(terms.values, np.append(starts, len(terms.values))))
 
+        # The phrases are spans of the items' words: all long runs, long answers, short items and their questions.
+        begins, answered = self._words.bounds[:-1], lengths - self._answer_starts
+        runs = Ragged.ranges(begins, np.maximum(lengths - rule.run_words + 1, 0))
+        long = np.flatnonzero((answered >= rule.answer_words) & (answered < rule.run_words))
+        self._is_short = lengths < rule.min_words
+        question_bytes, answer_bytes = (pc.binary_length(_letters(part)).to_numpy() for part in (questions, answers))
+        self._is_slight = self._is_short & (question_bytes + answer_bytes < rule.min_bytes)
+        short = np.flatnonzero(self._is_short & ((lengths > 1) | ~self._is_slight))
+        asking = np.flatnonzero(self._is_short & (asked < lengths) & (question_bytes >= rule.min_bytes))
+        spans = Ragged.ranges(
+            np.concatenate([runs.values, (begins + self._answer_starts)[long], begins[short], begins[asking]]),
+            np.concatenate([np.full(len(runs.values), rule.run_words), answered[long], lengths[short], asked[asking]]),
+        )
+        self._phrase_items = np.concatenate([runs.owners, long, short, asking])
+        self._phrases = Phrases(spans.holding(self._words.values[spans.values]), rule.run_words)
+
+        unspaced = _is_unspaced(questions) & (asked < rule.min_words) & (question_bytes >= rule.min_bytes)
+        self._unspaced_items = np.flatnonzero(unspaced)
+        self._unspaced = Phrases(_spelled(questions.take(self._unspaced_items)), rule.run_words)
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float, float, float]]:
         """The row of a text, an item's id, its best score, and its question's and answer's overlap."""
-        words, stride = Words.terms(texts).hashes(), self._rule.stride
-        retrieved = defaultdict(list)
-        for row, start, query in self._queries(ngrams(words, self._rule.term_words)):
-            for entry, score in self._index.search(query, self._rule.min_score):
-                context = words[row][max(start - stride, 0) : start + 3 * stride + self._rule.term_words]
-                retrieved[row, self._item_of[entry]].append((score, context))
-        for (row, item), hits in retrieved.items():
-            scores, contexts = zip(*hits)
-            if overlaps := self._verify(item, contexts):
-                yield row, self._ids[item], min(max(scores), 1.0), *overlaps
+        rule, words = self._rule, Words.terms(texts).hashes()
+        passages, scores, copied = defaultdict(set), defaultdict(float), set()
+        for row, start, query in self._queries(ngrams(words, rule.term_words)):
+            for entry, score in self._index.search(query, rule.min_score):
+                pair = row, self._item_of.item(entry)
+                passages[pair].add(start)
+                scores[pair] = max(scores[pair], score)
+        for row, start, phrase in self._phrases.find(words):
+            item = self._phrase_items.item(phrase)
+            if not self._is_slight[item] or len(words[row]) == len(self._words[item]):
+                passages[row, item].add(start - start % rule.stride)
+                copied.add((row, item))
+        spelled = self._unspaced_copies(texts)
+        for row, item in sorted(passages.keys() | spelled):
+            starts, reach = passages[row, item], 3 * rule.stride + rule.term_words
+            contexts = [words[row][max(start - rule.stride, 0) : start + reach] for start in starts]
+            enough, question, answer = self._verify(item, contexts or [words[row]])
+            if (row, item) in spelled:
+                yield row, self._ids[item], 1.0, 1.0, answer
+            elif enough or (row, item) in copied:
+                score = 1.0 if self._is_short[item] else scores[row, item] or self._score(item, words[row], starts)
+                yield row, self._ids[item], min(score, 1.0), question, answer
+
+    def _unspaced_copies(self, texts: pa.Array) -> set[tuple[int, int]]:
+        """Row and item wherever a text has the letters of a question written without spaces."""
+        if not len(self._unspaced_items):
+            return set()
+        rows = np.flatnonzero(_is_unspaced(texts))
+        found = self._unspaced.find(_spelled(texts.take(rows)))
+        return {(rows.item(row), self._unspaced_items.item(phrase)) for row, _, phrase in found}
+
+    def _score(self, item: int, words: np.ndarray, starts: set[int]) -> float:
+        """The item's best score on the passages at `starts`, however low."""
+        rule, entries = self._rule, range(*np.searchsorted(self._item_of, [item, item + 1]))
+        terms = ngrams(Ragged.of_lengths(words, [len(words)]), rule.term_words).values
+        queries = (set(self._index.find(terms[start : start + 2 * rule.stride])[1].tolist()) for start in starts)
+        return max((self._index.score(query, entry) for query in queries for entry in entries), default=0.0)
 
     def _queries(self, terms: Ragged) -> Iterator[tuple[int, int, set[int]]]:
         """Row, start and indexed terms of the passages. Those that have no pivot are dismissed all at once."""
@@ -90,7 +149,8 @@ class ItemIndex:
         for at in np.flatnonzero(bounds[last] - bounds[first] >= self._rule.min_score - 1e-6):
             yield int(rows[at]), int(starts[at]), set(found[first[at] : last[at]].tolist())
 
-    def _verify(self, item: int, contexts: tuple[np.ndarray, ...]) -> tuple[float, float] | None:
+    def _verify(self, item: int, contexts: list[np.ndarray]) -> tuple[bool, float, float]:
+        """Whether the overlaps alone make a leak, and those of the question and of the answer."""
         rule, matches, sizes = self._rule, [], []
         for part in np.split(self._words[item], [self._answer_starts[item]]):
             length = min(rule.term_words, len(part))
@@ -99,7 +159,20 @@ class ItemIndex:
             sizes.append(len(grams))
         question, answer = (count / max(size, 1) for count, size in zip(matches, sizes))
         enough = sum(matches) >= min(rule.min_matches, sum(sizes))
-        return (question, answer) if enough and max(question, sum(matches) / sum(sizes)) >= rule.min_overlap else None
+        return enough and max(question, sum(matches) / sum(sizes)) >= rule.min_overlap, question, answer
+
+
+def _letters(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{TERM_CHARACTERS}]+", "")
+
+
+def _spelled(texts: pa.Array) -> Ragged:
+    characters = code_points(_letters(texts))
+    return characters.holding(characters.values.astype(np.uint64))
+
+
+def _is_unspaced(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _UNSPACED).to_numpy(zero_copy_only=False)
 
 
 def _grams(words: np.ndarray, length: int) -> set[tuple]:

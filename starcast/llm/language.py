@@ -5,6 +5,7 @@ and are stored slot by slot, so one probe returns the bitmask of all languages t
 A text goes to the language with most hits, after taking off those that its filter gives by chance.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 NGRAM_SIZES = (2, 4)
 _PROBES = 3
+# Probes are computed from the 32-bit halves of a hash.
+_MIN_SLOT_BITS, _MAX_SLOT_BITS = 21, 32
 
 
 def word_ngrams(vocabulary: pa.Array) -> Ragged:
@@ -92,13 +95,24 @@ class LanguageFilters:
         return text_function(decide, "lang string, score double")(text)
 
 
-def learn_filters(documents: DataFrame, slot_bits: int = 21, min_ratio: float = 0.25) -> LanguageFilters:
+def learn_filters(
+    documents: DataFrame,
+    slot_bits: int | None = None,
+    min_ratio: float = 0.25,
+    *,
+    false_rate: float = 0.01,
+    max_bytes: int = 2**27,
+) -> LanguageFilters:
     """Count the n-grams of every `text` that has a `lang`, and fill filters of 2 ** slot_bits slots.
 
     A language holds an n-gram if it uses it at least `min_ratio` times as often as the language that
     uses it most; otherwise quotes and wrong labels would put everything everywhere as the corpus grows.
-    Only the filters are gathered, and their size does not depend on the corpus.
+
+    Only the filters are gathered. Unless `slot_bits` is given, they are sized to keep the language with
+    most n-grams within `false_rate`; a ValueError says so if they would then exceed `max_bytes`.
     """
+    if not 0 < false_rate < 1:
+        raise ValueError(f"false_rate must lie between 0 and 1, got {false_rate}")
     labelled = documents.filter(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     counts = map_chunks(labelled, _count_ngrams, "lang string, gram bigint, count bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -110,11 +124,17 @@ def learn_filters(documents: DataFrame, slot_bits: int = 21, min_ratio: float =
     numbered = [(lang, total, bit) for bit, (lang, total) in enumerate(totals)]
     languages = documents.sparkSession.createDataFrame(numbered, "lang string, total bigint, bit int")
     slots = (f"((gram & {2**32 - 1}) + {probe} * shiftrightunsigned(gram, 32))" for probe in range(_PROBES))
-    cells = (
+    held = materialize(
         counts.join(F.broadcast(languages), "lang")
         .selectExpr("gram", "bit", "count / total / max(count / total) OVER (PARTITION BY gram) AS ratio")
         .filter(F.col("ratio") >= min_ratio)
-        .selectExpr("bit", f"explode(array({', '.join(slots)})) AS slot")
+        .select("gram", "bit")
+    )
+    if slot_bits is None:
+        most = held.groupBy("bit").count().agg(F.max("count")).first()[0] or 0
+        slot_bits = _slot_bits_for(most, width, false_rate, max_bytes)
+    cells = (
+        held.selectExpr("bit", f"explode(array({', '.join(slots)})) AS slot")
         .selectExpr(f"slot % {2**slot_bits} * {8 * width} + bit AS position")
         .groupBy(F.expr("position DIV 64 AS cell"))
         .agg(F.expr("bit_or(shiftleft(1L, int(position % 64))) AS bits"))
@@ -127,6 +147,18 @@ def learn_filters(documents: DataFrame, slot_bits: int = 21, min_ratio: float =
     return LanguageFilters([lang for lang, _ in totals], masks, false_rates)
 
 
+def _slot_bits_for(grams: int, width: int, false_rate: float, max_bytes: int) -> int:
+    """By the Bloom formula, for slots of `width` bytes."""
+    slots = math.ceil(-_PROBES * grams / math.log1p(-(false_rate ** (1 / _PROBES))))
+    bits, limit = max((slots - 1).bit_length(), _MIN_SLOT_BITS), min(max_bytes, 2**_MAX_SLOT_BITS * width)
+    if 2**bits * width > limit:
+        raise ValueError(
+            f"filters for {grams} n-grams of one language at a false rate of {false_rate} take {2**bits * width} "
+            f"bytes, but at most {limit} can be broadcast; raise max_bytes or false_rate, or learn fewer languages"
+        )
+    return bits
+
+
 def _has_bit(masks: np.ndarray, bit: int) -> np.ndarray:
     return (masks[:, bit // 8] >> (bit % 8)) & 1
 

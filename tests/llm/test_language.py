@@ -37,6 +37,16 @@ def test_shares_equal_exact_sets_once_false_hits_are_taken_off(spark, slot_bits,
     assert (filters.false_rates.min() > 0.1) == (slot_bits == 11)
 
 
+def test_filters_grow_with_a_large_alphabet_or_say_why_they_cannot(spark):
+    # Random ideographs, made up for the test: about 800,000 distinct n-grams.
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (400, 1_000)).tolist()
+    rows = [("wide", "".join(map(chr, text))) for text in codes] + [("l00", speech("l00", 0, 300))]
+    training = frame(spark, rows, LABELLED)
+    assert learn_filters(training).false_rates.max() <= 0.01
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        learn_filters(training, max_bytes=2**21)
+
+
 def test_wrong_labels_do_not_fill_the_filters(spark):
     rows = [(lang, speech(lang, seed, 300)) for lang in ("l00", "l05") for seed in range(30)]
     rows += [("l00", speech("l05", seed, 300)) for seed in range(2)]

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from math import inf
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,15 +18,36 @@ from starcast.llm.ragged import Ragged
 _SLOTS_PER_TERM = 8
 
 
-class Bm25Index:
-    """Posting lists over `entries`, which are rows of 64-bit term hashes."""
+class Statistics(NamedTuple):
+    """A collection's number of entries, their total length, and how many hold each of some ascending `terms`."""
+
+    entries: int
+    length: int
+    terms: np.ndarray
+    holders: np.ndarray
 
-    def __init__(self, entries: Ragged, k1: float = 1.2, b: float = 0.75, block_size: int = 64):
+
+class Bm25Index:
+    """Posting lists over `entries`, which are rows of 64-bit term hashes.
+
+    If they are only a part of a collection, its `statistics` give them the scores that they have in the whole.
+    """
+
+    def __init__(
+        self,
+        entries: Ragged,
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 64,
+        statistics: Statistics | None = None,
+    ):
         distinct, frequency = entries.counted()
         entry = distinct.owners
         self.terms, term, list_lengths = np.unique(distinct.values, return_inverse=True, return_counts=True)
-        rarity = np.log1p((len(entries) - list_lengths + 0.5) / (list_lengths + 0.5))
-        length = entries.lengths[entry] * len(entries) / max(len(entries.values), 1)
+        whole = statistics or Statistics(len(entries), len(entries.values), self.terms, list_lengths)
+        holders = whole.holders[np.searchsorted(whole.terms, self.terms)]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        length = entries.lengths[entry] * whole.entries / max(whole.length, 1)
         impact = rarity[term] * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * length))
         impact /= distinct.holding(impact).reduce()[entry]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starcast.llm.bm25 import Bm25Index
+from starcast.llm.bm25 import Bm25Index, Statistics
 from starcast.llm.phrases import Phrases
 from starcast.llm.ragged import Ragged
 from starcast.llm.sharing import share
@@ -63,19 +63,15 @@ class LeakRule:
 class ItemIndex:
     """Searches texts for some test items. An item without an answer is answered by its last quarter."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None = None):
         questions, answers = (items[name].combine_chunks() for name in ("question", "answer"))
-        blank = pa.scalar(" ", questions.type)
         self._rule, self._ids = rule, items["item_id"].to_pylist()
-        self._words = Words.terms(pc.binary_join_element_wise(questions, answers, blank)).hashes()
+        self._words = _item_words(questions, answers)
         lengths, asked = self._words.lengths, Words.terms(questions).index.lengths
         self._answer_starts = np.where(asked < lengths, asked, lengths - lengths // 4)
 
-        terms = ngrams(self._words.where((lengths >= rule.min_words)[self._words.owners]), rule.term_words)
-        parts = Ragged.ranges(np.zeros(len(terms), np.int64), -(-terms.lengths // rule.stride))
-        self._item_of = item = parts.owners
-        starts = terms.bounds[item] + terms.lengths[item] * parts.values // parts.lengths[item]
-        self._index = Bm25Index(Ragged(terms.values, np.append(starts, len(terms.values))))
+        entries, self._item_of = _entries(self._words, rule)
+        self._index = Bm25Index(entries, statistics=statistics)
 
         # The phrases are spans of the items' words: all long runs, long answers, short items and their questions.
         begins, answered = self._words.bounds[:-1], lengths - self._answer_starts
@@ -162,6 +158,19 @@ class ItemIndex:
         return enough and max(question, sum(matches) / sum(sizes)) >= rule.min_overlap, question, answer
 
 
+def _item_words(questions: pa.Array, answers: pa.Array) -> Ragged:
+    return Words.terms(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type))).hashes()
+
+
+def _entries(words: Ragged, rule: LeakRule) -> tuple[Ragged, np.ndarray]:
+    """The items' terms, cut into entries, and the item of each entry."""
+    terms = ngrams(words.where((words.lengths >= rule.min_words)[words.owners]), rule.term_words)
+    parts = Ragged.ranges(np.zeros(len(terms), np.int64), -(-terms.lengths // rule.stride))
+    item = parts.owners
+    starts = terms.bounds[item] + terms.lengths[item] * parts.values // parts.lengths[item]
+    return Ragged(terms.values, np.append(starts, len(terms.values))), item
+
+
 def _letters(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), f"[^{TERM_CHARACTERS}]+", "")
 
@@ -191,7 +200,7 @@ def find_leaks(
     """A row for each document and item that leaked into it: doc_id, item_id, score and the two overlaps.
 
     `items` has item_id and text, and the column `answer` if one is named. An index holds about
-    `index_characters`; more items are dealt over several, each with its own term statistics. Repeated
+    `index_characters`; more items are dealt over several, which share their term statistics. Repeated
     items count once, repeated documents repeat their rows, and null ids are carried along.
     """
     answers = whole_text(answer) if answer else F.lit("")
@@ -200,8 +209,35 @@ def find_leaks(
     size = items.selectExpr("ifnull(sum(length(question) + length(answer) + 1), 1)").first()[0]
     count = math.ceil(size / index_characters)
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shares = (items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number) for number in range(count))
-    return reduce(DataFrame.union, [_search(texts, ItemIndex(part.toArrow(), rule)) for part in shares])
+    if count == 1:
+        return _search(texts, ItemIndex(items.toArrow(), rule))
+    items = materialize(items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(count))))
+    indexes = (
+        ItemIndex(items.filter(F.col("part") == part).toArrow(), rule, statistics)
+        for part, statistics in enumerate(_statistics(items, rule, count))
+    )
+    return reduce(DataFrame.union, [_search(texts, index) for index in indexes])
+
+
+def _statistics(items: DataFrame, rule: LeakRule, parts: int) -> Iterator[Statistics]:
+    """For each `part` of the items in turn, the statistics of its terms over all items."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            entries, item = _entries(_item_words(batch["question"], batch["answer"]), rule)
+            distinct = entries.distinct()
+            terms = pa.ListArray.from_arrays(distinct.bounds, distinct.values.view(np.int64))
+            yield pa.record_batch([batch["part"].take(item), entries.lengths, terms], ["part", "length", "terms"])
+
+    entries = materialize(items.mapInArrow(cut, "part bigint, length bigint, terms array<bigint>"))
+    totals = entries.selectExpr("count(*)", "ifnull(sum(length), 0)").first()
+    postings = entries.selectExpr("part", "explode(terms) AS term")
+    counts = materialize(postings.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")))
+    for part in range(parts):
+        own = counts.filter(F.array_contains("parts", part)).select("term", "n").toArrow()
+        terms = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        yield Statistics(*totals, terms[order], own["n"].to_numpy()[order])
 
 
 def _search(texts: DataFrame, items: ItemIndex) -> DataFrame:

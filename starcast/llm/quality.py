@@ -8,6 +8,7 @@ it would overfit (Kiryo et al., 2017).
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.ragged import Ragged
-from starcast.llm.text import Words, code_points, from_binary, mix, ngrams, text_function, to_binary
+from starcast.llm.text import Batches, Words, add_up, code_points, from_binary, mix, ngrams, text_function, to_binary
 
 SIGNALS = (
     "word_length",
@@ -41,6 +42,15 @@ _KNOTS = (1, 2, 4)
 _NOISY_WORDS = 30
 _WEIGHT_DECAY = 1e-3
 _STEPS = 300
+# The corpus norm counts values to so many decimals, which bounds its histograms.
+_DECIMALS = 4
+
+# Distinct values in ascending order, and how many texts have each.
+Histogram = tuple[np.ndarray, np.ndarray]
+# Turns rows of signals into rows of values, of which few are distinct.
+Measure = Callable[[np.ndarray], np.ndarray]
+# Gives a histogram over all texts of a corpus for each column of a measure.
+Tally = Callable[[Measure], list[Histogram]]
 
 
 def signals(texts: pa.Array) -> np.ndarray:
@@ -94,6 +104,14 @@ class Norm:
         center = np.median(rows[:, 1:], axis=0)
         return cls(center, np.maximum(np.quantile(np.abs(cls(center, 1).offsets(rows)), share, axis=0) / 2, 0.02))
 
+    @classmethod
+    def of_corpus(cls, tally: Tally, share: float) -> "Norm":
+        """The same for texts that are too many to gather."""
+        values = tally(lambda rows: rows[:, 1:].round(_DECIMALS))
+        center = np.array([_quantile(histogram, 0.5) for histogram in values])
+        strays = tally(lambda rows: np.abs(cls(center, 1).offsets(rows)).round(_DECIMALS))
+        return cls(center, np.maximum([_quantile(histogram, share) / 2 for histogram in strays], 0.02))
+
     def offsets(self, rows: np.ndarray) -> np.ndarray:
         """How many spreads the signals lie from the center, discounted for short texts."""
         return (rows[:, 1:] - self.center) / self.spread * np.sqrt(rows[:, :1] / (rows[:, :1] + _NOISY_WORDS))
@@ -119,23 +137,34 @@ class QualityModel:
 
     @classmethod
     def fit(cls, trusted: DataFrame, unlabelled: DataFrame, sample_size: int = SAMPLE_SIZE) -> "QualityModel":
-        """Learn from at most `sample_size` distinct texts of each table, chosen by their hash.
+        """Fit the weights on at most `sample_size` distinct texts of each table, chosen by their hash.
 
+        The norm of the unlabelled texts and the share of good ones are counted over all of them.
         Copies count once. If either table has no words there is nothing to learn, and texts score 0.5.
         """
-        return cls.of_signals(_sampled_signals(trusted, sample_size), _sampled_signals(unlabelled, sample_size))
+        # This class is sent to the workers with all it refers to, and the scratch folders' state cannot be.
+        from starcast.storage.scratch import materialize, scratch_scope
+
+        with scratch_scope(unlabelled.sparkSession):
+            corpus = materialize(_distinct_signals(unlabelled))
+            sample = _gathered(corpus.orderBy("key").limit(sample_size))
+            return cls.of_signals(_sampled_signals(trusted, sample_size), sample, partial(_tally_table, corpus))
 
     @classmethod
-    def of_signals(cls, trusted: np.ndarray, unlabelled: np.ndarray) -> "QualityModel":
+    def of_signals(cls, trusted: np.ndarray, unlabelled: np.ndarray, tally: Tally | None = None) -> "QualityModel":
+        """If `unlabelled` is a sample, `tally` counts over the corpus that it was drawn from."""
         trusted, unlabelled = trusted[trusted[:, 0] > 0], unlabelled[unlabelled[:, 0] > 0]
         if not len(trusted) or not len(unlabelled):
             return cls((), np.zeros(1), 1.0)
-        norms = Norm.of(trusted, 0.95), Norm.of(unlabelled, 0.75)
+        tally = tally or partial(_tally_rows, unlabelled)
+        norms = Norm.of(trusted, 0.95), Norm.of_corpus(tally, 0.75)
         positive, mixture = _features(trusted, norms), _features(unlabelled, norms)
         # The prior needs only a ranking with good texts on top. These two are too plain to flatter the sample.
         typical = (np.arange(positive.shape[1]) <= positive.shape[1] // 2).astype(np.float32)
-        contrasting = np.maximum(positive.mean(axis=0) - mixture.mean(axis=0), 0)
-        estimates = [(*estimate_prior(positive @ start, mixture @ start), start) for start in (typical, contrasting)]
+        features = tally(lambda rows: _features(rows, norms).astype(float).round(2))
+        means = [np.average(values, weights=counts) for values, counts in features]
+        contrasting = np.maximum(positive.mean(axis=0) - means, 0).astype(np.float32)
+        estimates = [(*_corpus_prior(trusted, tally, norms, start), start) for start in (typical, contrasting)]
         prior, _, start = min(estimates, key=itemgetter(1))
         start = start / max(2 * start.max(), 1e-6)
         start[0] -= np.quantile(positive @ start, 0.05)
@@ -163,9 +192,43 @@ def _sampled_signals(documents: DataFrame, size: int) -> np.ndarray:
     last = keyed.select("key").distinct().orderBy("key").limit(size).agg(F.max("key")).first()[0]
     if last is None:
         return np.empty((0, 1 + len(SIGNALS)))
+    return _gathered(_distinct_signals(keyed.filter(F.col("key") <= last)))
+
+
+def _distinct_signals(documents: DataFrame) -> DataFrame:
     measure = text_function(lambda texts: to_binary(signals(texts)), "binary")
-    sample = keyed.filter(F.col("key") <= last).select("key", measure("text").alias("signals"))
-    return from_binary(sample.distinct().toArrow().sort_by("key")["signals"], "f8")
+    return documents.select(F.xxhash64("text").alias("key"), measure("text").alias("signals")).distinct()
+
+
+def _gathered(measured: DataFrame) -> np.ndarray:
+    rows = measured.toArrow().sort_by("key")["signals"]
+    return from_binary(rows, "f8") if len(rows) else np.empty((0, 1 + len(SIGNALS)))
+
+
+def _tally_rows(rows: np.ndarray, measure: Measure) -> list[Histogram]:
+    """Texts without words are not counted."""
+    return [np.unique(column, return_counts=True) for column in measure(rows[rows[:, 0] > 0]).T]
+
+
+def _tally_table(measured: DataFrame, measure: Measure) -> list[Histogram]:
+    def count(batches: Batches) -> Batches:
+        return add_up(
+            pa.table({"place": np.full(len(values), place), "value": values.astype(float), "count": counts})
+            for batch in filter(len, batches)
+            for place, (values, counts) in enumerate(_tally_rows(from_binary(batch["signals"], "f8"), measure))
+        )
+
+    bins = measured.select("signals").mapInArrow(count, "place bigint, value double, count bigint")
+    bins = bins.groupBy("place", "value").sum("count").toArrow().sort_by("value")
+    places, values, counts = (column.to_numpy() for column in bins.columns)
+    return [(values[places == place], counts[places == place]) for place in np.unique(places)]
+
+
+def _quantile(histogram: Histogram, share: float) -> float:
+    values, counts = histogram
+    rank = share * (counts.sum() - 1)
+    low, high = values[np.searchsorted(counts.cumsum(), [np.floor(rank), np.ceil(rank)], "right")]
+    return low + (high - low) * (rank % 1)
 
 
 def _features(rows: np.ndarray, norms: tuple[Norm, ...]) -> np.ndarray:
@@ -183,9 +246,27 @@ def estimate_prior(
     score is chosen where the upper confidence bound on their ratio is lowest.
     """
     cuts = np.unique(trusted_scores)
-    samples = (trusted_scores, unlabelled_scores)
-    trusted, unlabelled = (1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in samples)
-    slack = sum(np.sqrt(np.log(4 / error_chance) / (2 * len(scores))) for scores in samples)
+    reached = (np.searchsorted(cuts, scores, "right") for scores in (trusted_scores, unlabelled_scores))
+    return _best_bin([np.bincount(bins, minlength=len(cuts) + 1) for bins in reached], error_chance)
+
+
+def _corpus_prior(
+    trusted: np.ndarray, tally: Tally, norms: tuple[Norm, ...], weights: np.ndarray
+) -> tuple[float, float]:
+    """What `estimate_prior` gives for the scores of all texts of a corpus under these weights."""
+
+    def scores(rows: np.ndarray) -> np.ndarray:
+        return (_features(rows, norms) * weights).sum(axis=1, dtype=np.float64, keepdims=True)
+
+    cuts, at_cuts = np.unique(scores(trusted), return_counts=True)
+    [(reached, counts)] = tally(lambda rows: np.searchsorted(cuts, scores(rows), "right"))
+    return _best_bin([np.append(0, at_cuts), np.bincount(reached.astype(int), counts, len(cuts) + 1)])
+
+
+def _best_bin(samples: list[np.ndarray], error_chance: float = 0.1) -> tuple[float, float]:
+    """`samples` count the trusted and the unlabelled texts by how many cuts their scores reach."""
+    trusted, unlabelled = (1 - counts.cumsum()[:-1] / counts.sum() for counts in samples)
+    slack = sum(np.sqrt(np.log(4 / error_chance) / (2 * counts.sum())) for counts in samples)
     bounds = (unlabelled + slack) / trusted
     return min(float((unlabelled / trusted)[bounds.argmin()]), 1.0), float(bounds.min())
 

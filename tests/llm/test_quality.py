@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.quality import QualityModel, estimate_prior, non_negative_risk, signals, trusted_documents
+from starcast.llm.quality import Norm, QualityModel, estimate_prior, non_negative_risk, signals, trusted_documents
 from tests.llm.support import ODD_TEXTS, documents, given, prose, words
 from tests.support import frame
 
@@ -51,6 +51,16 @@ def test_risk_equals_the_supervised_one_and_never_goes_below_its_good_part():
     assert non_negative_risk(positive, negative, weights, 0.9)[0] == pytest.approx(0.9 * losses[:2].mean())
 
 
+def test_the_norm_and_the_prior_come_from_all_unlabelled_texts(spark):
+    trusted, unlabelled = good(range(50)), good(range(1_000, 1_400)) + junk(range(200))
+    model = QualityModel.fit(documents(spark, trusted), documents(spark, [*unlabelled, None, ""]), sample_size=50)
+    rows = signals(pa.array(unlabelled))
+    norm = Norm.of(rows, 0.75)
+    assert model.prior == pytest.approx(QualityModel.of_signals(signals(pa.array(trusted)), rows).prior)
+    assert model.norms[1].center == pytest.approx(norm.center, abs=1e-4)
+    assert model.norms[1].spread == pytest.approx(norm.spread, abs=1e-4)
+
+
 def test_odd_rows_and_nothing_to_learn_from(spark):
     rows = documents(spark, [*ODD_TEXTS, *ODD_TEXTS, *good(range(60)), *junk(range(20))])
     labels = frame(spark, [(None, 1), (0, None), (99, 0), *((n, 1) for n in range(20, 80))], "doc_id long, quality int")

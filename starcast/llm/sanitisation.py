@@ -102,11 +102,11 @@ class DisclosurePolicy:
             masked = np.zeros(len(text), bool)
             for span in spans:
                 masked[span.start : span.end] = True
-            matches = [match for match in _TERM.finditer(text) if not masked[match.start() : match.end()].all()]
+            matches = list(_TERM.finditer(text))
             terms = pc.utf8_lower(pa.array([match[0] for match in matches], pa.string()))
-            for match, term, hashed in zip(matches, terms, _hashes(terms).tolist()):
-                if hashed in revealing:
-                    forms = self.forms(term.as_py())
+            for at, (match, hashed) in enumerate(zip(matches, _hashes(terms).tolist())):
+                if hashed in revealing and not masked[match.start() : match.end()].all():
+                    forms = self.forms(terms[at].as_py())
                     safe = (form for form, code in zip(forms, _hashes(forms).tolist()) if code not in revealing)
                     spans.append(Span("term", *match.span()))
                     edits.append((*match.span(), next(safe, REMOVED)))

@@ -10,15 +10,19 @@ from starcast.plans.joins import lookup
 
 
 def profile(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> DataFrame:
-    """One row: the number of rows, and the counts, id ranges, mean and spread of the valid ones."""
+    """One row: the number of rows, and the counts, id ranges, mean and spread of the valid ones.
+
+    Distinct values are counted apart. In one aggregate, Spark would keep all the other figures for each of them.
+    """
     valid = scale.contains()
     masked = ratings.select(*(F.when(valid, F.col(name)).alias(name) for name in [*PAIR, "rating"]))
-    return masked.selectExpr(
+    distinct_counts = (
+        masked.select(*keys).dropna().distinct().groupBy().count().scalar().alias(f"{name}_count")
+        for name, keys in {"user": ["user_id"], "item": ["item_id"], "pair": PAIR}.items()
+    )
+    totals = masked.selectExpr(
         "count(*) AS row_count",
         "count(rating) AS rating_count",
-        "count(DISTINCT user_id) AS user_count",
-        "count(DISTINCT item_id) AS item_count",
-        "count(DISTINCT user_id, item_id) AS pair_count",
         "min(user_id) AS min_user_id",
         "max(user_id) AS max_user_id",
         "min(item_id) AS min_item_id",
@@ -26,6 +30,7 @@ def profile(ratings: DataFrame, scale: RatingScale = WHOLE_STARS) -> DataFrame:
         "avg(rating) AS global_avg",
         "ifnull(stddev_pop(rating), 0D) AS rating_std",
     )
+    return totals.select(*totals.columns[:2], *distinct_counts, *totals.columns[2:])
 
 
 def user_statistics(ratings: DataFrame) -> DataFrame:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.learning.blocks import BLOCK_ROWS, RatingBlocks
 from starcast.operators.ratings import PAIR
 from starcast.plans.iteration import iterate
-from starcast.plans.joins import skew_join
 from starcast.storage.scratch import materialize
 
 
 def fit_biases(
-    ratings: DataFrame, iterations: int = 10, item_damping: float = 10, user_damping: float = 15
+    ratings: DataFrame,
+    iterations: int = 10,
+    item_damping: float = 10,
+    user_damping: float = 15,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each user's and item's rating_count and bias in: rating = mean + user bias + item bias.
 
@@ -21,16 +25,17 @@ def fit_biases(
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total")))
     mean = pairs.selectExpr("ifnull(sum(total) / sum(times), 0)").first()[0]
+    blocks = RatingBlocks.of(pairs, block_rows)
 
     def refit(others: DataFrame, side: str, damping: float) -> DataFrame:
         bias = f"sum(total - times * ({mean!r}D + bias)) / (sum(times) + {damping}D) AS bias"
-        known = skew_join(pairs, others.drop("rating_count"), others.columns[0])
+        known = blocks.joined(others.drop("rating_count"), others.columns[0])
         return known.groupBy(side).agg(F.expr("sum(times) AS rating_count"), F.expr(bias))
 
     def refit_both(users: DataFrame, _: int) -> DataFrame:
         return refit(refit(users, "item_id", item_damping), "user_id", user_damping)
 
-    users = pairs.selectExpr("user_id", "0D AS bias").distinct()
+    users = blocks.ids("user_id").selectExpr("user_id", "0D AS bias")
     users = iterate(users, refit_both, iterations - 1, save_every=3)
     items = materialize(refit(users, "item_id", item_damping))
     users = refit(items, "user_id", user_damping)

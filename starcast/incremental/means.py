@@ -1,6 +1,7 @@
 """Stored averages and a stored baseline model that follow the current ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.functions.scale import WHOLE_STARS, RatingScale
 from starcast.incremental.ratings import RatingStore
@@ -41,14 +42,27 @@ class LiveAverages:
         if self.totals.has(batch):
             return
         shares = self._contributions(batch).selectExpr(
-            "sign AS rating_count",
-            """stack(3, 'global', 0L, rating, 'user', user_id, rating, 'item', item_id, item_value)
-               AS (entity, entity_id, value)""",
+            "sign",
+            "stack(3, 0, 0L, rating, 1, user_id, rating, 2, item_id, item_value) AS (entity, entity_id, value)",
         )
-        amounts = shares.selectExpr("*", "CAST(rating_count * value AS decimal(28, 15)) AS total")
+        amounts = exact_totals(shares, "entity", "entity_id")
+        amounts = amounts.withColumn("entity", F.expr("array('global', 'user', 'item')[entity]"))
         self.totals.add(batch, amounts, deleted="rating_count = 0")
 
 
+def exact_totals(shares: DataFrame, *keys: str) -> DataFrame:
+    """Per key the sum of `sign` in rating_count, and that of sign times `value` to 15 decimals in total.
+
+    Values are summed as two integers each, since making a decimal of every one is many times slower.
+    """
+    coarse = "floor(value * 1e7)"
+    fine = f"floor((value * 1e7 - {coarse}) * 1e8 + 0.5D)"
+    total = " + ".join(
+        f"CAST(sum(sign * {units}) AS decimal(19, 0)) * 1e-{places}BD" for units, places in [(coarse, 7), (fine, 15)]
+    )
+    return shares.groupBy(*keys).agg(F.expr("sum(sign) AS rating_count"), F.expr(f"{total} AS total"))
+
+
 class LiveBaseline(LiveAverages):
     """The baseline model: like `LiveAverages`, but an item's mean is that of its deviations.
 

@@ -9,7 +9,7 @@ from starcast.plans.components import reduce_to_stars
 from starcast.plans.iteration import iterate
 from starcast.plans.joins import lookup, skew_join
 from starcast.plans.ranking import top_per_group
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_result
 
 DAMPING = 0.85
 
@@ -36,6 +36,10 @@ def influence(users: DataFrame, neighbors: DataFrame, iterations: int = 20) -> D
     Users without neighbors spread their influence over everyone. Similarity is symmetric, so
     nobody lists them either; they all share one value, which follows from arithmetic alone.
     """
+    return materialize_result(users.sparkSession, lambda: _page_rank(users, neighbors, iterations))
+
+
+def _page_rank(users: DataFrame, neighbors: DataFrame, iterations: int) -> DataFrame:
     share = "similarity / sum(similarity) OVER (PARTITION BY user_id) AS share"
     shares = materialize(neighbors.selectExpr("user_id", "neighbor_id", share, "place = 1 AS is_first"))
     linked = shares.filter("is_first").select("user_id")

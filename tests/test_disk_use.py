@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark import SparkFiles
 
+from starcast.operators.graph import influence
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import positive_neighbors
 from starcast.storage.scratch import materialize, shared_root
@@ -49,3 +50,9 @@ def test_the_search_is_over_before_the_neighbor_graph_is_walked(spark, matrix):
     with leaving_no_shuffles(), leaving_tables(spark, 1):
         neighbors = positive_neighbors(matrix, 3)
         assert neighbors.collect()
+
+
+def test_influence_keeps_none_of_its_passes(spark, matrix):
+    neighbors = positive_neighbors(matrix, 3)
+    with leaving_tables(spark, 1):
+        assert sum(row.influence for row in influence(matrix.users, neighbors, 6).collect()) == pytest.approx(40)

@@ -11,7 +11,9 @@ from pyspark import SparkFiles
 from starcast.operators.graph import influence
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import positive_neighbors
+from starcast.operators.similarity import all_similarities
 from starcast.storage.scratch import materialize, shared_root
+from starcast.storage.tables import publish
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,8 @@ def test_influence_keeps_none_of_its_passes(spark, matrix):
     neighbors = positive_neighbors(matrix, 3)
     with leaving_tables(spark, 1):
         assert sum(row.influence for row in influence(matrix.users, neighbors, 6).collect()) == pytest.approx(40)
+
+
+def test_published_similarities_leave_no_shuffles(matrix, tmp_path):
+    with leaving_no_shuffles():
+        assert publish(all_similarities(matrix, "cosine"), str(tmp_path)).collect()

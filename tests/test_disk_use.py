@@ -12,6 +12,7 @@ from starcast.operators.graph import influence
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import positive_neighbors
 from starcast.operators.similarity import all_similarities
+from starcast.queries.neighbors import jaccard_similarities
 from starcast.storage.scratch import materialize, shared_root
 from starcast.storage.tables import publish
 
@@ -63,3 +64,14 @@ def test_influence_keeps_none_of_its_passes(spark, matrix):
 def test_published_similarities_leave_no_shuffles(matrix, tmp_path):
     with leaving_no_shuffles():
         assert publish(all_similarities(matrix, "cosine"), str(tmp_path)).collect()
+
+
+def test_all_pairs_take_less_room_than_in_plain_parquet(spark, tmp_path):
+    ratings = spark.range(3_000).selectExpr("id div 3 AS user_id", "pmod(xxhash64(id), 9) AS item_id", "3D AS rating")
+    ratings.selectExpr("*", "timestamp_ntz'2020-01-01' AS rated_at").write.parquet(f"{tmp_path}/train_ratings.parquet")
+    pairs = jaccard_similarities(spark, str(tmp_path))
+    stored, plain = (
+        sum(Path(name.removeprefix("file:")).stat().st_size for name in table.inputFiles())
+        for table in (pairs, materialize(pairs))
+    )
+    assert stored < 0.7 * plain

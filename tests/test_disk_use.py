@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark import SparkFiles
 
+from starcast.jobs import batch
 from starcast.operators.graph import influence
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import positive_neighbors
@@ -75,3 +76,8 @@ def test_all_pairs_take_less_room_than_in_plain_parquet(spark, tmp_path):
         for table in (pairs, materialize(pairs))
     )
     assert stored < 0.7 * plain
+
+
+def test_training_leaves_only_the_stored_model(spark, history, tmp_path):
+    with leaving_tables(spark, 0):
+        assert batch.train_neighbors(history, str(tmp_path), 3).neighbors.collect()

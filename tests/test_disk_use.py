@@ -10,8 +10,10 @@ from pyspark import SparkFiles
 
 from starcast.jobs import batch
 from starcast.operators.graph import influence
+from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import positive_neighbors
+from starcast.operators.recommend import audiences
 from starcast.operators.similarity import all_similarities
 from starcast.queries.neighbors import jaccard_similarities
 from starcast.storage.scratch import materialize, shared_root
@@ -81,3 +83,10 @@ def test_all_pairs_take_less_room_than_in_plain_parquet(spark, tmp_path):
 def test_training_leaves_only_the_stored_model(spark, history, tmp_path):
     with leaving_tables(spark, 0):
         assert batch.train_neighbors(history, str(tmp_path), 3).neighbors.collect()
+
+
+def test_audiences_do_not_keep_the_neighbor_lists(spark, matrix):
+    model = NeighborModel.fit(matrix, 3)
+    with leaving_tables(spark, 1):
+        assert audiences(model).collect()
+    assert model.neighbors.collect()

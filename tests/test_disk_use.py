@@ -90,3 +90,10 @@ def test_audiences_do_not_keep_the_neighbor_lists(spark, matrix):
     with leaving_tables(spark, 1):
         assert audiences(model).collect()
     assert model.neighbors.collect()
+
+
+def test_answering_requests_keeps_only_the_answers(spark, history, tmp_path):
+    requests = spark.sql("SELECT 1L AS request_id, 1L AS user_id, 2 AS top_n")
+    titles = spark.range(12).selectExpr("id AS item_id", "string(id) AS title")
+    with leaving_tables(spark, 1):
+        assert batch.store_answers(history, requests, titles, str(tmp_path), 3).count() == 2

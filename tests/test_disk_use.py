@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkFiles
 
 from starcast.jobs import batch
+from starcast.operators import evaluation
 from starcast.operators.graph import influence
 from starcast.operators.knn import NeighborModel
 from starcast.operators.matrix import RatingMatrix
@@ -32,6 +33,11 @@ def matrix(history):
     return RatingMatrix.of_history(history)
 
 
+@pytest.fixture(scope="module")
+def held_out(spark):
+    return spark.range(40).selectExpr("id AS user_id", "(id + 5 + id % 2) % 12 AS item_id", "5D AS rating")
+
+
 @contextmanager
 def leaving_tables(spark, count: int) -> Iterator[None]:
     before = set(Path(shared_root(spark)).glob("scratch-*/**/_SUCCESS"))
@@ -97,3 +103,8 @@ def test_answering_requests_keeps_only_the_answers(spark, history, tmp_path):
     titles = spark.range(12).selectExpr("id AS item_id", "string(id) AS title")
     with leaving_tables(spark, 1):
         assert batch.store_answers(history, requests, titles, str(tmp_path), 3).count() == 2
+
+
+def test_hit_rates_keep_only_the_likes_and_the_recommendations(spark, matrix, held_out):
+    with leaving_tables(spark, 2):
+        assert evaluation.hit_rates(matrix, held_out, [12], 3).first().hits == 40

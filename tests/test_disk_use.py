@@ -108,3 +108,8 @@ def test_answering_requests_keeps_only_the_answers(spark, history, tmp_path):
 def test_hit_rates_keep_only_the_likes_and_the_recommendations(spark, matrix, held_out):
     with leaving_tables(spark, 2):
         assert evaluation.hit_rates(matrix, held_out, [12], 3).first().hits == 40
+
+
+def test_errors_by_activity_keep_only_the_predictions(spark, matrix, held_out):
+    with leaving_tables(spark, 1):
+        assert sum(row.test_rows for row in evaluation.mae_by_activity(matrix, held_out, 3).collect()) == 40

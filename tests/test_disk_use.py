@@ -113,3 +113,8 @@ def test_hit_rates_keep_only_the_likes_and_the_recommendations(spark, matrix, he
 def test_errors_by_activity_keep_only_the_predictions(spark, matrix, held_out):
     with leaving_tables(spark, 1):
         assert sum(row.test_rows for row in evaluation.mae_by_activity(matrix, held_out, 3).collect()) == 40
+
+
+def test_a_blend_keeps_only_its_ingredients(spark, history, held_out, tmp_path):
+    with leaving_tables(spark, 1):
+        assert batch.blend_predictions(history, held_out, f"{tmp_path}/blend.json", 3).count() == 20

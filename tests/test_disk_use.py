@@ -1,5 +1,6 @@
 """A step gives back the disk of its shuffles and intermediate tables before the next one begins."""
 
+import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from starcast.operators.neighbors import positive_neighbors
 from starcast.operators.recommend import audiences
 from starcast.operators.similarity import all_similarities
 from starcast.queries.neighbors import jaccard_similarities
-from starcast.storage.scratch import materialize, shared_root
+from starcast.storage.scratch import few_rows, materialize, shared_root
 from starcast.storage.tables import publish
 
 
@@ -118,3 +119,22 @@ def test_errors_by_activity_keep_only_the_predictions(spark, matrix, held_out):
 def test_a_blend_keeps_only_its_ingredients(spark, history, held_out, tmp_path):
     with leaving_tables(spark, 1):
         assert batch.blend_predictions(history, held_out, f"{tmp_path}/blend.json", 3).count() == 20
+
+
+def test_a_summary_leaves_no_shuffles(history):
+    summary = history.groupBy("rating").count()
+    with leaving_no_shuffles():
+        assert len(few_rows(summary).collect()) == 5
+
+
+def test_predictors_of_many_ratings_are_scored_one_after_the_other(matrix, held_out, monkeypatch):
+    threads = set()
+
+    def recording(summary):
+        threads.add(threading.get_ident())
+        return few_rows(summary)
+
+    monkeypatch.setattr(evaluation, "SIDE_BY_SIDE_ROWS", 100)
+    monkeypatch.setattr(evaluation, "few_rows", recording)
+    assert evaluation.compare_predictors(matrix, held_out, 3).count() == 8
+    assert len(threads) == 1

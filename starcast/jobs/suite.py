@@ -1,7 +1,8 @@
 """All reports in one run that can be resumed."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import within_tolerance
 from starcast.jobs import reports
 from starcast.jobs.inputs import RatingInput, SheetInput
-from starcast.plans.parallel import concurrently
+from starcast.plans.parallel import SIDE_BY_SIDE_ROWS, concurrently
 from starcast.sources.lines import read_datasets, read_lines
 from starcast.sources.rating_files import COMMA, TAB
 from starcast.storage import files
+from starcast.storage.scratch import scratch_scope
 
 # How far the two reports on the comma-separated ratings may differ.
 AGREEMENT = 0.0001
@@ -102,6 +104,7 @@ class RunFolder:
         self.spark = spark
         self.path = path
         self._log_lock = threading.Lock()
+        self._turn = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, settings: dict[str, Any]) -> "RunFolder":
@@ -134,10 +137,18 @@ class RunFolder:
             self.log(name, "finished earlier")
         return finished
 
+    @contextmanager
+    def turn(self, data: RatingInput) -> Iterator[None]:
+        """Room for one report, whose intermediate tables end with it. Reports on many ratings run one at a time."""
+        is_large = data.ratings.count() > SIDE_BY_SIDE_ROWS
+        with self._turn if is_large else nullcontext(), scratch_scope(self.spark):
+            yield
+
     def write_report(self, name: str, report: Report, data: RatingInput) -> None:
         """Run one report and log its outcome."""
         try:
-            report(data, f"{self.path}/{name}.json")
+            with self.turn(data):
+                report(data, f"{self.path}/{name}.json")
         except Exception as error:
             self.log(name, f"failed with {type(error).__name__}")
             raise

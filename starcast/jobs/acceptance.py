@@ -1,5 +1,6 @@
 """The acceptance run: recompute the reports' answers and compare each with its published value."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +78,13 @@ def replay_answers(
     AcceptanceError, once all have been made.
     """
     run = RunFolder.open(spark, root, {"inputs": [data and data.options for data in (split, whole)], "strict": strict})
-    jobs = [partial(job, split) for job in (_baseline, _personalized, _knn) if split]
-    jobs += [partial(_recommender, whole, sheet)] if whole and sheet else []
+
+    def in_turn(job: Callable[..., Answers], data: RatingInput, *more: SheetInput) -> Answers:
+        with run.turn(data):
+            return job(data, *more)
+
+    jobs = [partial(in_turn, job, split) for job in (_baseline, _personalized, _knn) if split]
+    jobs += [partial(in_turn, _recommender, whole, sheet)] if whole and sheet else []
     found = {report: values for answers in concurrently(spark, *jobs) for report, values in answers.items()}
 
     def outcome(report: str, holds: bool) -> str:

@@ -1,15 +1,16 @@
 """Each user's exact best items under a factor model, without scoring the whole catalog.
 
 An item adds to a score at most its bias plus the length of its factors times that of the user's.
-The catalog is cut into a grid of regions by bias and length. A first pass over the most promising
-regions gives each user a score to beat, and a second visits only the regions that could beat it.
-Pruning by length follows Teflioudi et al., "LEMP: Fast Retrieval of Large Entries in a Matrix
-Product".
+The catalog is cut into a grid of regions by bias and length. A first pass searches the outer regions,
+and settles every user whose whole list beats what the inner ones could reach. Only the other users
+meet the whole catalog. Pruning by length follows Teflioudi et al., "LEMP: Fast Retrieval of Large
+Entries in a Matrix Product".
 """
 
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import STEP
@@ -17,13 +18,14 @@ from starcast.learning.factors import FactorModel
 from starcast.operators.ratings import PAIR
 from starcast.operators.recommend import best_scored
 from starcast.operators.reducers import highest_scores
-from starcast.plans.tiles import TileLimits, multiply
+from starcast.plans.joins import broadcast_if_few
+from starcast.plans.tiles import TileLimits, dense_tiling, pack, reduced
 from starcast.storage.scratch import materialize
 
 # Regions per side of the grid.
 _GRID = 16
-# How many unrated items the first pass scores at least, where there are that many.
-_DRAFT_ITEMS = 200
+# The share of the catalog that the first pass searches, as far as it fits one tile.
+_OUTER_SHARE = 1 / 6
 
 
 def recommend_by_factors(
@@ -34,43 +36,72 @@ def recommend_by_factors(
     factors = [f"terms[{j}] AS factor_{j}" for j in places]
     length = f"sqrt({' + '.join(['0D', *(f'terms[{j}] * terms[{j}]' for j in places)])}) AS length"
     items, regions = _in_regions(model.items.selectExpr("item_id AS id", "terms[0] AS value", length, *factors))
-    users = model.users.selectExpr(
-        "user_id AS id",
-        f"rating_count + {top_n} AS wanted",
-        f"{model.global_avg or 0.0!r}D + terms[0] AS base",
-        length,
-        *factors,
-    )
-    sizes = {"entry_count": model.users.count() * _GRID**2, "posting_count": model.items.count()}
+    base = f"{model.global_avg or 0.0!r}D + terms[0] AS base"
+    users, rated = model.users.selectExpr("user_id", "rating_count", base, length, *factors), rated.select(*PAIR)
+    search = partial(_best_unrated, rank=model.settings.rank, top_n=top_n, limits=limits)
 
-    def lists(users: DataFrame, worth_visiting: str) -> DataFrame:
-        rows = users.withColumn("regions", regions).selectExpr(
-            *users.columns,
-            f"filter(regions, region -> {worth_visiting}).key AS key",
-            "array_repeat(1D, array_size(key)) AS value",
-        )
-        reducer = partial(highest_scores, rank=model.settings.rank)
-        schema = "user_id bigint, item_id bigint, score double"
-        scored, _ = multiply(rows, items.drop("length"), reducer, schema, limits=limits, **sizes)
-        return best_scored(scored.join(rated, PAIR, "left_anti"), top_n)
+    totals = [0, *accumulate(region.size for region in regions)]
+    outer = sum(total <= min(_OUTER_SHARE * totals[-1], limits.postings) for total in totals[1:])
+    no_cutoff = F.lit(float("-inf"))
+    if not outer:
+        return search(users.withColumn("cutoff", no_cutoff), rated, items, totals[-1])
 
-    drafts = lists(users.withColumn("cutoff", F.lit(float("-inf"))), f"region.ahead < wanted + {_DRAFT_ITEMS}")
-    to_beat = drafts.groupBy(F.col("user_id").alias("id")).agg((F.min("score") - STEP).alias("cutoff"))
-    return lists(materialize(users.join(to_beat, "id")), "base + region.bias + length * region.length >= cutoff")
+    leaders = items.filter(F.col("key").isin([region.key for region in regions[:outer]]))
+    seen = rated.join(broadcast_if_few(leaders.selectExpr("id AS item_id"), totals[outer]), "item_id", "left_semi")
+    reaches = ", ".join(f"{region.bias!r}D + length * {region.length!r}D" for region in regions[outer:])
+    cutoff = F.expr(f"base + array_max(array({reaches}))") + 2 * STEP
+    drafts = materialize(search(users.withColumn("cutoff", cutoff), seen, leaders, totals[outer]))
 
+    unsure = materialize(users.select("user_id").join(drafts.filter(f"place = {top_n}"), "user_id", "left_anti"))
+    if not (unsure_count := unsure.count()):
+        return drafts
+    unsure = broadcast_if_few(unsure, unsure_count)
+    users, rated = (rows.join(unsure, "user_id", "left_semi") for rows in (users, rated))
+    redone = search(users.withColumn("cutoff", no_cutoff), rated, items, totals[-1])
+    return drafts.join(unsure, "user_id", "left_anti").unionByName(redone)
 
-def _in_regions(items: DataFrame) -> tuple[DataFrame, Column]:
-    """The items with their region as `key`, and an array of the at most _GRID**2 regions.
 
-    Each has its key, highest bias and length, and how many items lie `ahead` in more promising ones.
+def _best_unrated(
+    users: DataFrame, rated: DataFrame, items: DataFrame, item_count: int, rank: int, top_n: int, limits: TileLimits
+) -> DataFrame:
+    """The users' lists of those items that reach their `cutoff`.
+
+    A user takes their rated items into the tile, which then returns no more than the list. For one who
+    rated too much for that, it returns as many more, and the rated ones are removed by a join.
+    """
+    fits = f"rating_count <= {limits.row_entries}"
+    entries = f"ifnull(sum(if({fits}, rating_count, 0) + {top_n}), 0)"
+    entry_count, heavy_count = users.selectExpr(entries, f"count_if(NOT {fits})").first()
+    heavy = broadcast_if_few(users.filter(f"NOT {fits}").select("user_id"), heavy_count)
+    carried = rated.join(heavy, "user_id", "left_anti") if heavy_count else rated
+    carried = pack(carried.dropna().repartition("user_id"), ["user_id"], ["item_id"]).hint("merge")
+    rows = users.join(carried, "user_id", "left").selectExpr(
+        "user_id AS id",
+        f"{top_n} + if({fits}, 0, rating_count) AS wanted",
+        "ifnull(item_id, array(0L)) AS key",
+        "array_repeat(item_id IS NOT NULL, array_size(key)) AS value",
+        "* EXCEPT (user_id, item_id, rating_count, length)",
+    )
+    tiling = dense_tiling(rows, items.drop("length"), entry_count, item_count, limits)
+    scored = reduced(tiling, partial(highest_scores, rank=rank), "user_id bigint, item_id bigint, score double")
+    if heavy_count:
+        scored = scored.join(rated.join(heavy, "user_id", "left_semi"), PAIR, "left_anti")
+    return best_scored(scored, top_n)
+
+
+def _in_regions(items: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The items with their region as `key`, and the at most _GRID**2 regions, outermost first.
+
+    Each has its key, size, and highest bias and length. It lies further in the more items are ahead in both.
     """
     extremes = items.selectExpr("ifnull(max(abs(value)), 0) AS bias", "ifnull(max(length), 0) AS length").first()
     bias_step = f"floor({_GRID // 2} * value / {extremes.bias + STEP!r}D)"
     length_step = f"floor({_GRID} * length / {extremes.length + STEP!r}D)"
     items = items.withColumn("key", F.expr(f"{bias_step} * {_GRID} + {length_step}"))
-    regions = (
-        items.groupBy("key")
-        .agg(F.max("value").alias("bias"), F.max("length").alias("length"), F.count("*").alias("size"))
-        .selectExpr("key", "bias", "length", "sum(size) OVER (ORDER BY bias + length DESC, key) - size AS ahead")
-    )
-    return items, materialize(regions.selectExpr("collect_list(struct(*)) AS regions")).scalar()
+    figures = F.max("value").alias("bias"), F.max("length").alias("length"), F.count("*").alias("size")
+    regions = items.groupBy("key").agg(*figures).collect()
+
+    def ahead(own: Row) -> int:
+        return sum(other.size for other in regions if other.key >= own.key and other.key % _GRID >= own.key % _GRID)
+
+    return items, sorted(sorted(regions), key=ahead)
